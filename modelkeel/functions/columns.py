@@ -1,9 +1,16 @@
 """Small expressions that several operators share."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(values: list | tuple, element_type: str) -> Column:
+    """A list, which may be nested, as one array literal. ``lit`` would make a plan node of every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def evaluated_once(value: Column) -> Column:
     """The value itself, computed once per row however many later filters and projections use it.
 

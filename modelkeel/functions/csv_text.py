@@ -10,28 +10,20 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 
 def is_well_formed(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(_LINE)
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on, or null if the line is malformed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
-
-
-def unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_value(field: Column) -> Column:
-    """The text of a raw field, null if it is empty."""
-    return F.when(~field.isin("", '""'), unquote(field))
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line, or null if the line is malformed."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    unescaped = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unescaped)
 
 
 def header_names(line: Column) -> Column:
     """The column names in a header line. An absent, empty or malformed line has none."""
-    return F.coalesce(F.when(line != "", F.transform(raw_fields(line), unquote)), F.array().cast("array<string>"))
+    return F.coalesce(F.when(line != "", split_fields(line)), F.array().cast("array<string>"))

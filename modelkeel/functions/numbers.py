@@ -48,9 +48,8 @@ def type_width(text: Column) -> Column:
 def magnitude_block(value: Column) -> Column:
     """Cut the number line into blocks that are each under 1% wide, numbered in the order of their values.
 
-    Sorting within blocks and then adding up whole blocks orders any number of values without one task seeing
-    them all. The cuts are fixed, so no pass over the data is needed to find them, and all finite doubles
-    together fill fewer than 400,000 blocks.
+    The cuts are fixed, so no pass over the data is needed to find them, and all finite doubles together fill
+    fewer than 400,000 blocks.
     """
     steps = F.ceil((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * _BLOCKS_PER_LOG_UNIT)
     return F.when(value == 0, 0).otherwise(F.signum(value).cast("bigint") * steps)

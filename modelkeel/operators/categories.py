@@ -5,30 +5,34 @@ A column may hold any number of categories, so they are counted, joined and summ
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.stability import psi_term
 from modelkeel.operators.joins import Lookup, join_on
 from modelkeel.operators.ordering import numbered_rows
-from modelkeel.operators.prepare import category_values, is_labelled, is_positive, with_copies
-from modelkeel.spec import CHURN, COPIES, DatasetSpec
+from modelkeel.operators.prepare import category_values, is_labelled, is_positive, with_feature_names
+from modelkeel.session import run_together
+from modelkeel.sources.workspace import materialize
+from modelkeel.spec import CHURN, DatasetSpec
+
+_CATEGORY = ["feature_no", "category"]
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` per group, ``feature`` and ``category``, null included, from one pass."""
-    values = category_values(with_copies(rows), features, [*keys, COPIES])
-    return values.groupBy(*keys, "feature", "category").agg(F.sum(COPIES).alias("n_rows"))
+    """``n_rows`` per group, ``feature_no`` and ``category``, null included, from one pass."""
+    return category_values(rows, features, keys).groupBy(*keys, *_CATEGORY).agg(F.count("*").alias("n_rows"))
 
 
-def by_frequency() -> list:
+def by_frequency() -> list[Column]:
     """The order of category indexes: most frequent first, ties by code point."""
     return [F.desc("n_rows"), F.asc("category")]
 
 
 def index_categories(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``category_index``, which numbers each feature's non-null categories from 0 by frequency."""
-    numbered = numbered_rows(counts.dropna(subset="category"), [*keys, "feature"], by_frequency(), "category_index")
+    counts = materialize(counts.dropna(subset="category"), "category-counts")
+    numbered = numbered_rows(counts, [*keys, "feature_no"], by_frequency(), "category_index")
     return numbered.withColumn("category_index", F.expr("int(category_index - 1)"))
 
 
@@ -38,19 +42,20 @@ def categorical_psi(base_rows: DataFrame, rows: DataFrame, features: Sequence[st
     Baseline categories that a group lacks are not copied to it. What they add is what all baseline categories
     would add if absent, less that amount for those the group does have.
     """
-    base = (
-        category_counts(base_rows, features)
-        .select("feature", "category", F.try_divide("n_rows", F.lit(base_rows.count())).alias("base_share"))
-        .withColumn("term_if_absent", psi_term(F.col("base_share"), F.lit(0.0)))
+    base_counts, base_size, sizes = run_together(
+        rows.sparkSession,
+        lambda: materialize(category_counts(base_rows, features), "category-counts"),
+        base_rows.count,
+        lambda: Lookup(rows.groupBy(*keys).agg(F.count("*").alias("size"))),
     )
-    per_feature = base.groupBy("feature").agg(
+    base = base_counts.select(*_CATEGORY, F.try_divide("n_rows", F.lit(base_size)).alias("base_share"))
+    base = base.withColumn("term_if_absent", psi_term(F.col("base_share"), F.lit(0.0)))
+    per_feature = base.groupBy("feature_no").agg(
         F.count("*").alias("n_known"), F.sum("term_if_absent").alias("all_absent")
     )
-    sizes = Lookup(rows.groupBy(*keys).agg(F.count("*").alias("size")))
-    counts = sizes.join(category_counts(rows, features, keys), keys)
     present = (
-        join_on(counts, base, ["feature", "category"])
-        .groupBy(*keys, "feature")
+        join_on(sizes.join(category_counts(rows, features, keys), keys), base, _CATEGORY)
+        .groupBy(*keys, "feature_no")
         .agg(
             F.expr("count_if(base_share IS NULL) AS n_new"),
             F.expr("count(base_share) AS n_shared"),
@@ -58,7 +63,7 @@ def categorical_psi(base_rows: DataFrame, rows: DataFrame, features: Sequence[st
             F.sum(psi_term(F.expr("coalesce(base_share, 0)"), F.expr("n_rows / size"))).alias("present"),
         )
     )
-    return present.join(F.broadcast(per_feature), "feature", "left").selectExpr(
+    return with_feature_names(present.join(F.broadcast(per_feature), "feature_no", "left"), features).selectExpr(
         *keys,
         "feature",
         "coalesce(n_known, 0) + n_new AS n_categories",
@@ -82,10 +87,11 @@ def unseen_categories(
     ]
     return (
         category_counts(rows, features, keys)
-        .join(known, ["feature", "category"], "left")
+        .join(known, _CATEGORY, "left")
         .withColumn("is_unseen", F.expr("category IS NOT NULL AND is_known IS NULL"))
-        .groupBy(*keys, "feature")
+        .groupBy(*keys, "feature_no")
         .agg(*map(F.expr, aggregates))
+        .transform(with_feature_names, features)
     )
 
 

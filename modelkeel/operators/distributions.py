@@ -1,116 +1,109 @@
 """Drift measures that rest on the order of values, and mergeable sketches of batches.
 
 Missing values are left out here, not filled. The exact measures never sort a whole column: one pass counts the
-values per magnitude block, and a second pass looks only into the blocks where the answer can lie.
+values per magnitude block, and later passes look only into the blocks where the answer can lie.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from modelkeel.functions.columns import constant
 from modelkeel.functions.numbers import magnitude_block
 from modelkeel.functions.stability import psi
 from modelkeel.operators.joins import Lookup
-from modelkeel.operators.prepare import numeric_values
+from modelkeel.operators.prepare import numeric_values, with_feature_names, with_numbers
+from modelkeel.operators.skew import RANGE, with_ranges
+from modelkeel.sources.workspace import local_frame
 
 # Sketch sizes: ranks are right to about 0.15% and distinct counts to about 0.6%.
 QUANTILE_SKETCH_SIZE = 2048
 DISTINCT_SKETCH_BITS = 15
 
+# Each pass of the quantile search narrows an interval by this factor. Three passes get from a block to one double.
+CELLS_PER_INTERVAL = 65_536
 
-def quantile_buckets(rows: DataFrame, features: Sequence[str], buckets: int = 10) -> DataFrame:
-    """Per feature, the exact ``cuts`` between equally filled buckets and the ``base_counts`` of those buckets.
+_INTERVALS = "feature_no int, lo double, hi double, before bigint, reached bigint, total bigint, n_cuts bigint"
+
+
+def quantile_buckets(rows: DataFrame, features: Sequence[str], buckets: int = 10) -> list[tuple[list, list]]:
+    """Per feature, the exact cuts between equally filled buckets and the counts of those buckets.
 
     Of n sorted values, cut k is the one at position ceil(k * n / buckets). A cut belongs to the bucket below it.
+    A feature without values has no cuts.
     """
-    values = _blocked_values(rows, features, [])
-    in_order = Window.partitionBy("feature").orderBy("block")
-    targets = (
-        values.groupBy("feature", "block")
-        .agg(F.count("value").alias("n"))
-        .withColumn("before", F.sum("n").over(in_order) - F.col("n"))
-        .withColumn("total", F.sum("n").over(Window.partitionBy("feature")))
-        .selectExpr("*", f"explode(sequence(1, {buckets - 1})) AS cut_no")
-        .selectExpr("*", f"(cut_no * total + {buckets - 1}) DIV {buckets} AS position")
-        .where("before < position AND position <= before + n")
-    )
-    up_to_value = Window.partitionBy("feature", "cut_no").orderBy("value")
-    return (
-        Lookup(targets)
-        .join(values, ["feature", "block"], "inner")
-        .groupBy("feature", "cut_no", "position", "before", "total", "value")
-        .count()
-        .withColumn("reached", F.col("before") + F.sum("count").over(up_to_value))
-        .where("reached >= position AND reached - count < position")
-        .groupBy("feature", "total")
-        .agg(F.expr("sort_array(collect_list(value)) AS cuts"), F.expr("sort_array(collect_list(reached)) AS reached"))
-        .selectExpr(
-            "feature",
-            "cuts",
-            "zip_with(reached || array(total), array(0L) || reached, (upper, lower) -> upper - lower) AS base_counts",
-        )
-    )
+    values = numeric_values(rows, features).where("value IS NOT NULL")
+    start = {"cell": magnitude_block(F.col("value")), "before": F.lit(0), "total": F.lit(None).cast("bigint")}
+    intervals = _cells_with_cuts(values.withColumns(start), buckets)
+    while any(interval.lo < interval.hi for interval in intervals):
+        known = F.broadcast(local_frame(rows.sparkSession, intervals, _INTERVALS))
+        inside = values.join(known, "feature_no").where("value BETWEEN lo AND hi")
+        cell = F.expr(f"floor(try_divide(value - lo, hi - lo) * {CELLS_PER_INTERVAL})")
+        intervals = _cells_with_cuts(inside.withColumn("cell", cell), buckets)
+
+    def cuts_and_counts(feature_no: int) -> tuple[list, list]:
+        at_cuts = [each for each in sorted(intervals) if each.feature_no == feature_no for _ in range(each.n_cuts)]
+        reached = [0, *(each.reached for each in at_cuts), at_cuts[0].total] if at_cuts else [0] * (buckets + 1)
+        return [each.lo for each in at_cuts], [upper - lower for lower, upper in pairwise(reached)]
+
+    return [cuts_and_counts(feature_no) for feature_no in range(len(features))]
 
 
 def quantile_psi(
     base_rows: DataFrame, rows: DataFrame, features: Sequence[str], keys: Sequence[str], buckets: int = 10
 ) -> DataFrame:
     """Per group and feature, ``n_values`` and the ``psi`` over the baseline's open-ended quantile buckets."""
-    baseline = Lookup(quantile_buckets(base_rows, features, buckets))
-    bucket = " + ".join(f"int(cuts[{cut}] < value)" for cut in range(buckets - 1))
+    cuts, base_counts = zip(*quantile_buckets(base_rows, features, buckets))
+    bucket = " + ".join(f"int(get(cuts, {cut}) < value)" for cut in range(buckets - 1))
     counts = ", ".join(f"count_if(bucket = {each})" for each in range(buckets))
-    tallies = (
-        baseline.join(numeric_values(rows, features, keys), ["feature"])
+    return (
+        numeric_values(rows, features, keys)
+        .withColumn("cuts", constant(cuts, "array<double>")[F.col("feature_no")])
         .withColumn("bucket", F.expr(bucket))
-        .groupBy(*keys, "feature")
+        .groupBy(*keys, "feature_no")
         .agg(F.count("value").alias("n_values"), F.expr(f"array({counts}) AS counts"))
+        .withColumn("psi", psi(constant(base_counts, "array<bigint>")[F.col("feature_no")], F.col("counts")))
+        .drop("counts")
+        .transform(with_feature_names, features)
     )
-    score = psi(F.col("base_counts"), F.col("counts"))
-    return baseline.join(tallies, ["feature"]).select(*keys, "feature", "n_values", score.alias("psi"))
 
 
 def ks_distance(base_rows: DataFrame, rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group and feature, the exact Kolmogorov-Smirnov distance to the baseline and both sides' value counts."""
-    group = [*keys, "feature"]
+    group = [*keys, "feature_no"]
     base_values, values = _blocked_values(base_rows, features, []), _blocked_values(rows, features, keys)
-    groups = rows.select(*keys).distinct().withColumn("feature", F.explode(F.lit(list(features))))
-    base_blocks = base_values.groupBy("feature", "block").agg(F.count("value").alias("base_n"))
-    blocks = values.groupBy(*group, "block").agg(F.count("value").alias("n"))
-
-    # The gap is known exactly at the end of every block. Inside a block it can only be wider than the widest of
-    # those if it would be with all the block's values of one side coming first.
-    whole = Window.partitionBy(*group)
-    in_order = whole.orderBy("block")
-    widest_inside = F.greatest(_gap("base_before + base_n", "before"), _gap("base_before", "before + n"))
-    doubtful = Lookup(
-        _side_by_side(groups.join(base_blocks, "feature"), blocks, [*group, "block"])
-        .withColumns(
-            {
-                "base_values": F.sum("base_n").over(whole),
-                "batch_values": F.sum("n").over(whole),
-                "base_before": F.sum("base_n").over(in_order) - F.col("base_n"),
-                "before": F.sum("n").over(in_order) - F.col("n"),
-                "opens_group": F.row_number().over(in_order) == 1,
-            }
-        )
-        .withColumn("known_gap", F.max(_gap("base_before", "before")).over(whole))
-        .where((widest_inside > F.col("known_gap")) | F.col("opens_group"))
-        .drop("base_n", "n", "opens_group")
-    )
+    groups = rows.select(*keys).distinct().selectExpr("*", f"explode(sequence(0, {len(features) - 1})) AS feature_no")
+    doubtful = Lookup(_blocks_in_doubt(base_values, values, groups))
 
     block_facts = doubtful.table.columns
-    base_counts = base_values.groupBy("feature", "block", "value").agg(F.count("value").alias("base_n"))
+    base_counts = (
+        doubtful.join(base_values, ["feature_no", "block"], "left_semi")
+        .groupBy("feature_no", "block", "value")
+        .agg(F.count("value").alias("base_n"))
+    )
     inside = _side_by_side(
-        doubtful.join(base_counts, ["feature", "block"], "inner"),
+        doubtful.join(base_counts, ["feature_no", "block"], "inner"),
         doubtful.join(values.withColumn("n", F.expr("bigint(value IS NOT NULL)")), [*group, "block"], "inner"),
         [*block_facts, "value"],
     )
-    up_to_value = Window.partitionBy(*group, "block").orderBy("value")
+
+    # A block may hold any number of values, so the gap is followed range by range and the ranges are then chained.
+    up_to_value = Window.partitionBy(*group, "block", RANGE).orderBy("value")
+    up_to_range = Window.partitionBy(*group, "block").orderBy(RANGE)
     return (
-        inside.withColumns({"base_n": F.sum("base_n").over(up_to_value), "n": F.sum("n").over(up_to_value)})
+        with_ranges(inside, [*group, "value"])
+        .withColumns({"base_n": F.sum("base_n").over(up_to_value), "n": F.sum("n").over(up_to_value)})
+        .withColumn("change", _gap("base_n", "n"))
+        .groupBy(*block_facts, RANGE)
+        .agg(*map(F.expr, ["max(base_n) AS base_n", "max(n) AS n", "min(change) AS fall", "max(change) AS rise"]))
+        .withColumns({"base_upto": F.sum("base_n").over(up_to_range), "upto": F.sum("n").over(up_to_range)})
+        .withColumn("start", _gap("base_before + base_upto - base_n", "before + upto - n"))
         .groupBy(*group, "base_values", "batch_values")
-        .agg(F.max(F.greatest("known_gap", _gap("base_before + base_n", "before + n"))).alias("ks_distance"))
+        .agg(F.expr("max(greatest(known_gap, abs(start + fall), abs(start + rise))) AS widest"))
+        .selectExpr("* EXCEPT (widest)", "if(widest > 1, 1, widest) AS ks_distance")
+        .transform(with_feature_names, features)
     )
 
 
@@ -121,7 +114,8 @@ def running_quantiles(
 
     One row per batch, feature and ``quantile_no``. Every row is sketched once; only the sketches are merged.
     """
-    values = numeric_values(_history(base_rows, rows, features, batch), features, ["is_batch", batch])
+    history = _history(with_numbers(base_rows, features), with_numbers(rows, features), features, batch)
+    values = numeric_values(history, features, ["is_batch", batch])
     so_far = Window.partitionBy("feature").orderBy("is_batch", batch)
     ranks = F.lit([number / parts for number in range(1, parts)])
 
@@ -129,11 +123,12 @@ def running_quantiles(
         return F.when(F.col(count) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
 
     return (
-        values.groupBy("is_batch", batch, "feature")
+        values.groupBy("is_batch", batch, "feature_no")
         .agg(
             F.count("value").alias("batch_count"),
             F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .transform(with_feature_names, features)
         .withColumn("combined_count", F.sum("batch_count").over(so_far))
         .withColumn("merged", F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).over(so_far))
         .where("is_batch")
@@ -174,6 +169,56 @@ def running_distinct_counts(base_rows: DataFrame, rows: DataFrame, column: str,
     )
 
 
+def _cells_with_cuts(values: DataFrame, buckets: int) -> list[Row]:
+    """Count the values per ``cell`` of their interval, and fetch the cells that hold a cut: under ``buckets`` each."""
+
+    def cuts_up_to(position: str) -> str:
+        return f"least({buckets - 1}, ({position}) * {buckets} DIV total)"
+
+    return (
+        values.groupBy("feature_no", "before", "total", "cell")
+        .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        .withColumns(
+            {
+                "total": F.coalesce("total", F.sum("n").over(Window.partitionBy("feature_no"))),
+                "reached": F.col("before") + F.sum("n").over(Window.partitionBy("feature_no", "before").orderBy("lo")),
+            }
+        )
+        .withColumn("n_cuts", F.expr(f"{cuts_up_to('reached')} - {cuts_up_to('reached - n')}"))
+        .where("n_cuts > 0")
+        .selectExpr("feature_no", "lo", "hi", "reached - n AS before", "reached", "total", "n_cuts")
+        .collect()
+    )
+
+
+def _blocks_in_doubt(base_values: DataFrame, values: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group's first block, and those inside which the gap might be wider than it is between any two blocks.
+
+    Inside a block the gap is at most what it would be if all the block's values of one side came first.
+    """
+    group = groups.columns
+    base_blocks = base_values.groupBy("feature_no", "block").agg(F.count("value").alias("base_n"))
+    blocks = values.groupBy(*group, "block").agg(F.count("value").alias("n"))
+    whole = Window.partitionBy(*group)
+    in_order = whole.orderBy("block")
+    widest_inside = F.greatest(_gap("base_before + base_n", "before"), -_gap("base_before", "before + n"))
+    return (
+        _side_by_side(Lookup(groups).join(base_blocks, ["feature_no"], "inner"), blocks, [*group, "block"])
+        .withColumns(
+            {
+                "base_values": F.sum("base_n").over(whole),
+                "batch_values": F.sum("n").over(whole),
+                "base_before": F.sum("base_n").over(in_order) - F.col("base_n"),
+                "before": F.sum("n").over(in_order) - F.col("n"),
+                "opens_group": F.row_number().over(in_order) == 1,
+            }
+        )
+        .withColumn("known_gap", F.max(F.abs(_gap("base_before", "before"))).over(whole))
+        .where((widest_inside > F.col("known_gap")) | F.col("opens_group"))
+        .drop("base_n", "n", "opens_group")
+    )
+
+
 def _blocked_values(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     return numeric_values(rows, features, keys).withColumn("block", magnitude_block(F.col("value")))
 
@@ -184,7 +229,7 @@ def _side_by_side(base_counts: DataFrame, counts: DataFrame, keys: Sequence[str]
 
 
 def _gap(base_count: str, count: str) -> Column:
-    return F.expr(f"abs(try_divide({base_count}, base_values) - try_divide({count}, batch_values))")
+    return F.expr(f"try_divide({base_count}, base_values) - try_divide({count}, batch_values)")
 
 
 def _history(base_rows: DataFrame, rows: DataFrame, columns: Sequence[str], batch: str) -> DataFrame:

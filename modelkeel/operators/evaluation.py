@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.numbers import magnitude_block
 from modelkeel.functions.stability import psi
 from modelkeel.operators.ordering import first_rows, top_rows
 from modelkeel.operators.prepare import is_positive, mean_of, with_copies
+from modelkeel.operators.skew import RANGE, with_ranges
 from modelkeel.spec import CHURN, COPIES, DatasetSpec
 
 # The keys that quality is logged under, and the columns of `quality` that hold it.
@@ -108,7 +108,7 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Per group, ``n_yes``, ``n_no`` and the exact area under the ROC curve; null if a class is absent.
 
     The area is the share of Yes-No pairs that the score puts in the right order, ties counting half. The pairs
-    are counted from running totals, first within each magnitude block of the score and then between blocks.
+    are counted from running totals, first within evenly filled ranges of the score and then between ranges.
     """
 
     def add_up(counts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -119,9 +119,9 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     per_score = (
         rows.groupBy(*keys, score)
         .agg(F.expr("count_if(actual) AS n_yes"), F.expr("count_if(NOT actual) AS n_no"))
-        .withColumns({"wins": F.expr("double(n_yes) * n_no / 2"), "block": magnitude_block(F.col(score))})
+        .withColumn("wins", F.expr("double(n_yes) * n_no / 2"))
     )
-    per_group = add_up(add_up(per_score, [*keys, "block"], score), keys, "block")
+    per_group = add_up(add_up(with_ranges(per_score, [*keys, score]), [*keys, RANGE], score), keys, RANGE)
     return per_group.selectExpr(*keys, "n_yes", "n_no", "try_divide(wins, double(n_yes) * n_no) AS roc_auc")
 
 

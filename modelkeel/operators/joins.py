@@ -1,46 +1,42 @@
-"""Joins that stay balanced when one key holds a large share of the rows. Null keys match each other."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.columns import hour_number
+from modelkeel.operators.skew import PIECES, RANGE, HotKeys, split_hot_groups
 from modelkeel.sources.workspace import local_frame, materialize
 
 # A table is broadcast only if it is within both limits, which caps it at about 20 MB.
 BROADCAST_ROWS = 20_000
 BROADCAST_ROW_BYTES = 1_000
 
-# An as-of join spreads a key with more rows than this over many tasks.
-HOT_KEY_ROWS = 10_000
-
 
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti equi-join that keeps the key columns of ``rows``."""
+    """An inner, left, semi or anti equi-join that keeps the key columns of ``rows``. Null keys match each other."""
     other = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{renamed}`" for key, renamed in other.items()))
     return rows.join(table.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt: Column | None = None
-) -> DataFrame:
-    """Like ``join_on``, but a key's rows are spread over tasks by ``salt``, by default a hash of the row.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``join_on``, but the rows of a hot key are spread over many tasks, each with a copy of its ``table`` rows.
 
-    A row of ``table`` is copied only to the salts that its key really has. The salt must be a function of the
-    row, so that a task that is run again sends each row where it went before.
+    The salt is the number of the task that read the row. That spreads even identical rows, and a task that is run
+    again sends each row where it went before.
     """
-    if salt is None:
-        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", salt)
-    copies = join_on(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
-    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    hot_keys = HotKeys(rows, keys)
+    if not hot_keys:
+        return join_on(rows, table, keys, how)
+    pieces = F.coalesce(PIECES, F.lit(1))
+    salted = hot_keys.mark(rows).withColumn("_salt", F.spark_partition_id() % pieces)
+    copies = hot_keys.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_on(salted.drop(PIECES), copies.drop(PIECES), [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:
-    """A table that is computed once and then joined onto many rows.
+    """A table that is computed ahead and then joined onto many rows.
 
     Its size is checked first. A small table is broadcast, so the rows are not shuffled at all. A large one is
     kept in the shared folder and joined with salt.
@@ -69,31 +65,31 @@ def as_of_join(
     The greatest ``tie_breaker`` wins among simultaneous events. Null keys and null times match nothing.
 
     Rows and events are sorted into one timeline, so no pairs are formed. The timeline of a hot key is cut into
-    hours, and each hour is handed the last event that came before it.
+    ranges, and each range is handed the last event that came before it.
     """
     carried = [name for name in events.columns if name not in (key, event_time, tie_breaker)]
     usable = events.dropna(subset=[key, event_time]).select(
         key, F.col(event_time).alias("_time"), F.struct(event_time, tie_breaker, *carried).alias("_event")
     )
-    timeline = rows.withColumn("_time", F.col(row_time)).unionByName(usable, allowMissingColumns=True)
-
-    hot_keys = timeline.groupBy(key).agg(F.count("*").alias("_hot_rows")).where(F.col("_hot_rows") > HOT_KEY_ROWS)
-    timeline = Lookup(hot_keys).join(timeline, [key])
-    timeline = timeline.withColumn("_hour", F.when(F.col("_hot_rows").isNotNull(), hour_number("_time")))
-
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    handed_over = (
-        timeline.where("_hot_rows IS NOT NULL")
-        .groupBy(key, "_hour")
-        .agg(F.max("_event").alias("_event"))
-        .withColumn("_event", F.max("_event").over(earlier_hours))
-        .where("_event IS NOT NULL")
-        .withColumn("_time", F.col("_event")[event_time])
-    )
-    so_far = Window.partitionBy(key, "_hour").orderBy("_time")
+    everything = rows.withColumn("_time", F.col(row_time)).unionByName(usable, allowMissingColumns=True)
+
+    timeline, hot = split_hot_groups(everything, [key], ["_time", F.col("_event").isNull()])
+    piece = [key]
+    if hot is not None:
+        piece = [key, RANGE]
+        earlier_ranges = Window.partitionBy(key).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        handed_over = (
+            hot.groupBy(*piece)
+            .agg(F.max("_event").alias("_event"))
+            .withColumn("_event", F.max("_event").over(earlier_ranges))
+            .where("_event IS NOT NULL")
+            .withColumn("_time", F.col("_event")[event_time])
+        )
+        hot = hot.unionByName(handed_over, allowMissingColumns=True)
+        timeline = timeline.unionByName(hot, allowMissingColumns=True)
+
     return (
-        timeline.unionByName(handed_over, allowMissingColumns=True)
-        .withColumn("_match", F.max("_event").over(so_far))
+        timeline.withColumn("_match", F.max("_event").over(Window.partitionBy(*piece).orderBy("_time")))
         .where("_event IS NULL")
         .select(*rows.columns, *[f"_match.{name}" for name in (tie_breaker, *carried)])
     )

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelkeel.operators.joins import join_on
-from modelkeel.sources.workspace import materialize
+from modelkeel.operators.joins import Lookup, join_on
+from modelkeel.operators.skew import RANGE, split_hot_groups
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
@@ -29,33 +29,34 @@ def numbered_rows(
     name: str,
     from_next_row: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Number all rows of each group from 1, without a whole group passing through one task.
+    """Number all rows of each group from 1, without a hot group passing through one task.
 
     ``from_next_row`` maps new column names to columns whose value in the group's next row they receive.
 
-    The rows are cut into ranges of even size and numbered within those. The ranges rest on a sample, so they are
-    written down once. Only a group at the end of a range needs anything from its neighbours, which bounds the
-    broadcast to two rows per range.
+    A hot group is numbered range by range. Each range then learns how many rows came before it and what the first
+    row after it holds.
     """
     leads = dict(from_next_row or {})
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
-    piece = [*keys, "_range"]
-    within = Window.partitionBy(*piece).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_range")
 
-    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("_size"))
+    def number_within(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*order)
+        following = {target: F.lead(source).over(window) for target, source in leads.items()}
+        return part.withColumns({name: F.row_number().over(window).cast("bigint"), **following})
+
+    ordinary, hot = split_hot_groups(rows, keys, order)
+    numbered = number_within(ordinary, keys)
+    if hot is None:
+        return numbered
+
+    piece, across = [*keys, RANGE], Window.partitionBy(*keys).orderBy(RANGE)
+    pieces = hot.groupBy(*piece).agg(F.count("*").alias("_size"))
+    pieces = pieces.withColumn("_before", F.sum("_size").over(across) - F.col("_size"))
     if leads:
-        heads = first_rows(ranged, piece, order).select(*piece, F.struct(*leads.values()).alias("_next"))
+        heads = first_rows(hot, piece, order).select(*piece, F.struct(*leads.values()).alias("_next"))
         pieces = join_on(pieces, heads, piece).withColumn("_next", F.lead("_next").over(across))
-    borders = (
-        pieces.withColumn("_before", F.sum("_size").over(across) - F.col("_size"))
-        .withColumn("_continues", F.lead("_range").over(across).isNotNull())
-        .where("_before > 0 OR _continues")
-    )
-
-    place = F.row_number().over(within)
-    added = [(place + F.coalesce("_before", F.lit(0))).alias(name)]
+
+    corrections = {name: F.col(name) + F.col("_before")}
     for target, source in leads.items():
-        over_border = F.when(place == F.col("_size"), F.col("_next")[source])
-        added.append(F.coalesce(F.lead(source).over(within), over_border).alias(target))
-    return join_on(ranged, F.broadcast(borders), piece).select(*rows.columns, *added)
+        corrections[target] = F.when(F.col(name) == F.col("_size"), F.col("_next")[source]).otherwise(F.col(target))
+    corrected = Lookup(pieces).join(number_within(hot, piece), piece).withColumns(corrections)
+    return numbered.unionByName(corrected.select(*numbered.columns))

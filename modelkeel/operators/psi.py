@@ -1,89 +1,110 @@
 """Drift of numeric features, by the population stability index over equal-width buckets.
 
 The buckets span the baseline's extremes, values outside them are ignored, and each side's missing values take
-that side's own mean. Filling needs no pass of its own: the missing values all land in the bucket of the mean,
-so they are only counted, and added to that bucket after aggregation. The compared side is therefore read once,
-and its tallies can be summed over days or kept as streaming state.
+that side's own mean. The compared side is read once, however many groups it has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelkeel.functions.stability import BUCKETS, EPSILON, bucket_of, drifts, psi, psi_term, shares
+from modelkeel.functions.columns import constant
+from modelkeel.functions.stability import BUCKETS, EPSILON, drifts, psi, psi_term, shares
+from modelkeel.operators.histograms import (
+    Histogram,
+    Span,
+    extremes,
+    fill_gaps,
+    histograms_between,
+    tally,
+    tally_between,
+)
 from modelkeel.operators.joins import Lookup
-from modelkeel.operators.prepare import numeric_values, with_copies
-from modelkeel.spec import COPIES
+from modelkeel.operators.prepare import with_feature_names, with_numbers
 
+HISTOGRAM_SCHEMA = "feature string, bucket int, lower_edge double, upper_edge double, n_rows bigint"
 
-class Baseline:
-    """The histograms of a training set, which other rows are measured against.
-
-    ``table`` has one row per feature: its extremes ``lo`` and ``hi`` and its ``base_counts`` per bucket. It can be
-    stored and passed to the constructor later.
-    """
 
-    SCHEMA = "feature string, lo double, hi double, base_counts array<bigint>"
+@dataclass(frozen=True)
+class Baseline:
+    """The histograms of a training set's numeric features, which other rows are measured against."""
 
-    def __init__(self, table: DataFrame, features: Sequence[str], buckets: int = BUCKETS):
-        self._lookup = Lookup(table)
-        self.table = self._lookup.table
-        self.features = list(features)
-        self.buckets = buckets
+    histograms: Mapping[str, Histogram]
+    buckets: int = BUCKETS
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], buckets: int = BUCKETS) -> "Baseline":
-        values = _values(rows, features, [])
-        ranged = Lookup(_extremes(values, [])).join(values, ["feature"])
-        histograms = _fill_gaps(_tally(ranged, [], buckets), buckets)
-        return cls(histograms.selectExpr("feature", "lo", "hi", "counts AS base_counts"), features, buckets)
+        found = extremes(rows, features).first()
+        return cls(histograms_between(rows, dict(zip(features, zip(found.lows, found.highs))), buckets), buckets)
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.histograms)
+
+    @property
+    def spans(self) -> dict[str, Span]:
+        return {feature: histogram.span for feature, histogram in self.histograms.items()}
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature and bucket. A constant feature has one bucket, and one without numbers has none."""
+        records = []
+        for feature, (lo, hi) in self.spans.items():
+            if lo is not None:
+                buckets = self.buckets if lo < hi else 1
+                edges = [lo, *(bucket * ((hi - lo) / buckets) + lo for bucket in range(1, buckets)), hi]
+                counts = self.histograms[feature].counts
+                records += [(feature, bucket, *edges[bucket : bucket + 2], counts[bucket]) for bucket in range(buckets)]
+        return local_frame(spark, records, HISTOGRAM_SCHEMA)
 
-    def histogram(self) -> DataFrame:
-        """One row per feature and bucket with its edges and count. A constant feature has a single bucket."""
-        return (
-            self.table.selectExpr("*", f"(hi - lo) / {self.buckets} AS width", "posexplode(base_counts) (bucket, n_rows)")
-            .where("lo < hi OR lo = hi AND bucket = 0")
-            .selectExpr(
-                "feature",
-                "bucket",
-                "bucket * width + lo AS lower_edge",
-                f"if(bucket = {self.buckets - 1}, hi, (bucket + 1) * width + lo) AS upper_edge",
-                "n_rows",
-            )
-        )
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str], buckets: int = BUCKETS) -> "Baseline":
+        """The baseline whose ``to_table`` was stored."""
+        records = sorted(table.collect(), key=lambda record: record.bucket)
 
-    def tally(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """One fixed-size summary per group and feature. ``rows`` may be a stream."""
-        return _tally(self._lookup.join(_values(rows, self.features, keys), ["feature"]), keys, self.buckets)
+        def histogram(feature: str) -> Histogram:
+            own = [record for record in records if record.feature == feature]
+            span = (own[0].lower_edge, own[-1].upper_edge) if own else (None, None)
+            return Histogram(span, tuple(record.n_rows for record in own) + (0,) * (buckets - len(own)))
 
-    def score(self, tallies: DataFrame) -> DataFrame:
-        """Add ``psi``, ``psi_status``, ``n_missing``, ``n_below``, ``n_above``, ``counts`` and ``base_counts``."""
-        histograms = _fill_gaps(self._lookup.join(tallies.drop("lo", "hi"), ["feature"]), self.buckets)
-        status = """CASE WHEN lo IS NULL OR n_values = 0 THEN 'no_values'
-                         WHEN n_below + n_above = n_rows THEN 'no_overlap' ELSE 'ok' END"""
-        return histograms.withColumns({"psi": psi(F.col("base_counts"), F.col("counts")), "psi_status": F.expr(status)})
+        return cls({feature: histogram(feature) for feature in features}, buckets)
+
+    def scores(self, rows: DataFrame) -> dict[str, float | None]:
+        """Each feature's score for all of ``rows`` together."""
+        found = histograms_between(rows, self.spans, self.buckets)
+        return {feature: histogram.psi(found[feature]) for feature, histogram in self.histograms.items()}
 
     def compare(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Score each group of ``rows`` on its own, one row per group and feature."""
-        return self.score(self.tally(rows, keys))
+        """Score each group of ``rows`` on its own. See ``compare_tallies`` for the columns."""
+        return self.compare_tallies(self.tally(rows, keys), keys)
+
+    def tally(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """A few cells per group and feature, from which its score follows. ``rows`` may be a stream."""
+        return tally_between(rows, self.spans, keys, self.buckets)
+
+    def compare_tallies(self, cells: DataFrame, keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+        """One row per group and ``feature``: ``psi``, ``psi_status``, ``base_counts`` and those of ``fill_gaps``."""
+        status = """CASE WHEN lo IS NULL OR n_missing = n_rows THEN 'no_values'
+                         WHEN n_below + n_above = n_rows THEN 'no_overlap' ELSE 'ok' END"""
+        return (
+            fill_gaps(cells, keys, self.buckets, also)
+            .withColumn("base_counts", self._base_counts())
+            .withColumns({"psi": psi(F.col("base_counts"), F.col("counts")), "psi_status": F.expr(status)})
+            .transform(with_feature_names, self.features)
+        )
 
     def compare_trailing(self, rows: DataFrame, day: str, days: int) -> DataFrame:
         """Score, for each date in the column ``day``, the rows of the ``days`` days that end with it.
 
-        Each row is tallied once, for its own day; the window runs over one tally per calendar day.
+        Each row is tallied once, for its own day. Only the tallies are handed to the windows that hold that day.
         """
-        span = f"OVER (PARTITION BY feature ORDER BY `{day}` RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
-        slots = ", ".join(f"sum(slots[{slot}]) {span}" for slot in range(self.buckets + 2))
-        trailing = self.tally(rows.dropna(subset=day), [day]).selectExpr(
-            day,
-            "feature",
-            *[f"sum({name}) {span} AS {name}" for name in ("n_rows", "n_values", "total")],
-            f"min(smallest) {span} AS smallest",
-            f"max(largest) {span} AS largest",
-            f"array({slots}) AS slots",
-        )
-        return self.score(trailing)
+        cells = self.tally(rows.dropna(subset=day), [day]).selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
+        windows = cells.withColumn(day, F.date_add(day, "age"))
+        scores = self.compare_tallies(windows, [day], also=[F.expr("min(age) = 0 AS ends_with_rows")])
+        return scores.where("ends_with_rows").drop("ends_with_rows")
 
     def noise_level(self, sizes: DataFrame, quantile: float = 0.95, trials: int = 10_000) -> DataFrame:
         """For each ``n_rows`` in ``sizes`` and each feature, the ``noise_psi`` that chance alone reaches.
@@ -92,34 +113,37 @@ class Baseline:
         draws bucket counts, not rows, so its cost does not grow with the size. The seed is fixed.
         """
 
-        @F.arrow_udf("double")
-        def score_quantile(base_counts, n_rows):
-            import numpy as np
-            import pyarrow as pa
-
-            def level(counts: list[int], size: int) -> float:
-                base = np.array([count for count in counts if count]) / sum(counts)
-                drawn = np.random.default_rng(size).multinomial(size, base, trials) / size
-                scores = ((drawn - base) * np.log((drawn + EPSILON) / (base + EPSILON))).sum(axis=1)
-                return np.quantile(scores, quantile, method="inverted_cdf")
+        def level(counts: list[int], size: int) -> float:
+            base = np.array([count for count in counts if count]) / sum(counts)
+            drawn = np.random.default_rng(size).multinomial(size, base, trials) / size
+            scores = ((drawn - base) * np.log((drawn + EPSILON) / (base + EPSILON))).sum(axis=1)
+            return np.quantile(scores, quantile, method="inverted_cdf")
 
+        @F.arrow_udf("double")
+        def levels(base_counts: pa.Array, n_rows: pa.Array) -> pa.Array:
             cases = zip(base_counts.to_pylist(), n_rows.to_pylist())
-            return pa.array([level(counts, n) if n and any(counts or ()) else None for counts, n in cases], "float64")
+            return pa.array([level(counts, n) if n and any(counts) else None for counts, n in cases], "float64")
 
-        cases = self._lookup.join(sizes.withColumn("feature", F.explode(F.lit(self.features))), ["feature"])
-        return cases.select(*sizes.columns, "feature", score_quantile("base_counts", "n_rows").alias("noise_psi"))
+        return (
+            sizes.selectExpr("*", f"explode(sequence(0, {len(self.features) - 1})) AS feature_no")
+            .withColumn("noise_psi", levels(self._base_counts(), "n_rows"))
+            .transform(with_feature_names, self.features)
+        )
+
+    def _base_counts(self) -> Column:
+        return constant([each.counts for each in self.histograms.values()], "array<bigint>")[F.col("feature_no")]
 
 
-def bucket_terms(scores: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+def bucket_terms(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread the rows of ``Baseline.compare`` into one per bucket, with both sides' shares and the bucket's term."""
     return (
         scores.withColumns({"base_shares": shares(F.col("base_counts")), "shares": shares(F.col("counts"))})
-        .selectExpr("*", f"explode(sequence(0, {buckets - 1})) AS bucket")
+        .selectExpr("*", "posexplode(base_counts) AS (bucket, base_rows)")
         .selectExpr(
             *keys,
             "feature",
             "bucket",
-            "coalesce(base_counts[bucket], 0) AS base_rows",
+            "base_rows",
             "counts[bucket] AS batch_rows",
             "base_shares[bucket] AS base_share",
             "shares[bucket] AS batch_share",
@@ -130,13 +154,11 @@ def bucket_terms(scores: DataFrame, keys: Sequence[str], buckets: int = BUCKETS)
 
 def verdicts(scores: DataFrame, keys: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
     """Per group and threshold, the sorted ``drifted_features`` and ``drift_detected``, 1 if there are any."""
-    drifted = F.transform(
-        F.filter("scores", lambda score: drifts(score["psi"], F.col("threshold"))), lambda score: score["feature"]
-    )
+    drifted = F.filter("scores", lambda score: drifts(score["psi"], F.col("threshold")))["feature"]
     return (
         scores.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("feature", "psi"))).alias("scores"))
-        .withColumn("threshold", F.explode(F.lit([float(threshold) for threshold in thresholds])))
+        .withColumn("threshold", F.explode(constant(list(thresholds), "double")))
         .select(*keys, "threshold", drifted.alias("drifted_features"))
         .withColumn("drift_detected", F.expr("int(size(drifted_features) > 0)"))
     )
@@ -146,66 +168,32 @@ def compare_segments(
     base_rows: DataFrame, rows: DataFrame, features: Sequence[str], keys: Sequence[str], buckets: int = BUCKETS
 ) -> DataFrame:
     """Score every segment of ``rows`` against the same segment of ``base_rows``, with its own means and extremes."""
-    base_values = _values(base_rows, features, keys).withColumn("is_base", F.lit(True))
-    values = base_values.unionByName(_values(rows, features, keys).withColumn("is_base", F.lit(False)))
-    return _score_pairs(Lookup(_extremes(base_values, keys)).join(values, [*keys, "feature"]), keys, buckets)
+    base, other = (
+        with_numbers(side, features).select(*keys, *features, F.lit(is_base).alias("is_base"))
+        for side, is_base in ((base_rows, True), (rows, False))
+    )
+    spans = Lookup(extremes(base_rows, features, keys).drop("n_rows"))
+    return _score_pairs(spans.join(base.unionByName(other), keys), features, keys, buckets)
 
 
 def compare_consecutive(rows: DataFrame, features: Sequence[str], batch: str, buckets: int = BUCKETS) -> DataFrame:
-    """Score every batch against the nearest earlier one, named in ``base_batch``, in two passes over the rows."""
-    values = _values(rows, features, [batch])
+    """Score every batch against the nearest earlier one, named in ``base_batch``, in two passes over the rows.
+
+    The window runs over one row per batch.
+    """
     roles = (
-        _extremes(values, [batch])
-        .withColumnRenamed(batch, "base_batch")
-        .withColumn("next_batch", F.lead("base_batch").over(Window.partitionBy("feature").orderBy("base_batch")))
+        extremes(rows, features, [batch])
+        .select(F.col(batch).alias("base_batch"), "lows", "highs")
+        .withColumn("next_batch", F.lead("base_batch").over(Window.orderBy("base_batch")))
         .where("next_batch IS NOT NULL")
         .selectExpr("*", f"stack(2, base_batch, true, next_batch, false) AS (`{batch}`, is_base)")
     )
-    ranged = Lookup(roles).join(values, [batch, "feature"], "inner")
-    return _score_pairs(ranged, ["next_batch", "base_batch"], buckets).withColumnRenamed("next_batch", batch)
-
-
-def _values(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    return numeric_values(with_copies(rows), features, [*keys, COPIES])
-
-
-def _extremes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys, "feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-
-
-def _tally(ranged: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """``slots`` counts the values below ``lo``, in each bucket and above ``hi``; the rest gives their mean."""
-    slots = ", ".join(f"sum(if(slot = {slot}, {COPIES}, 0))" for slot in range(-1, buckets + 1))
-    aggregates = [
-        "first(lo) AS lo",
-        "first(hi) AS hi",
-        f"sum({COPIES}) AS n_rows",
-        f"sum(if(value IS NULL, 0, {COPIES})) AS n_values",
-        f"sum(value * {COPIES}) AS total",
-        "min(value) AS smallest",
-        "max(value) AS largest",
-        f"array({slots}) AS slots",
-    ]
-    return ranged.withColumn("slot", bucket_of("value", buckets)).groupBy(*keys, "feature").agg(*map(F.expr, aggregates))
-
-
-def _fill_gaps(tallies: DataFrame, buckets: int) -> DataFrame:
-    return (
-        tallies.selectExpr(
-            "*",
-            "n_rows - n_values AS n_missing",
-            "least(largest, greatest(smallest, try_divide(total, n_values))) AS mean",
-        )
-        .withColumn("mean_slot", bucket_of("mean", buckets))
-        .selectExpr("*", "transform(slots, (n, place) -> n + if(place - 1 = mean_slot, n_missing, 0)) AS filled")
-        .selectExpr(
-            "*", "filled[0] AS n_below", f"slice(filled, 2, {buckets}) AS counts", f"filled[{buckets + 1}] AS n_above"
-        )
-        .drop("total", "smallest", "largest", "slots", "mean_slot", "filled")
-    )
+    both_sides = Lookup(roles).join(with_numbers(rows, features).select(batch, *features), [batch], "inner")
+    scores = _score_pairs(both_sides, features, ["next_batch", "base_batch"], buckets)
+    return scores.withColumnRenamed("next_batch", batch)
 
 
-def _score_pairs(ranged: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+def _score_pairs(rows: DataFrame, features: Sequence[str], keys: Sequence[str], buckets: int) -> DataFrame:
     """Score groups that hold both sides, told apart by ``is_base``."""
     sides = [
         "sum(if(is_base, n_rows, 0)) AS base_rows",
@@ -214,8 +202,9 @@ def _score_pairs(ranged: DataFrame, keys: Sequence[str], buckets: int) -> DataFr
         "max(if(is_base, NULL, counts)) AS counts",
     ]
     return (
-        _fill_gaps(_tally(ranged, [*keys, "is_base"], buckets), buckets)
-        .groupBy(*keys, "feature")
+        fill_gaps(tally(rows, features, [*keys, "is_base"], buckets), [*keys, "is_base"], buckets)
+        .groupBy(*keys, "feature_no")
         .agg(*map(F.expr, sides))
         .withColumn("psi", psi(F.col("base_counts"), F.col("counts")))
+        .transform(with_feature_names, features)
     )

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField
 
-from modelkeel.functions.columns import evaluated_once
-from modelkeel.functions.csv_text import field_value, header_names, is_well_formed, raw_fields
+from modelkeel.functions.columns import constant, evaluated_once
+from modelkeel.functions.csv_text import header_names, is_well_formed, split_fields
 from modelkeel.functions.numbers import TYPES_BY_WIDTH, parse_decimal, parse_integer, type_width
 from modelkeel.functions.uris import bucket_and_key
 from modelkeel.operators.joins import salted_join
@@ -19,8 +19,6 @@ from modelkeel.operators.ordering import numbered_rows
 from modelkeel.operators.psi import Baseline
 from modelkeel.spec import CHURN, COPIES, DatasetSpec
 
-LINES_PER_SALT = 5_000
-
 
 def resolve_locations(files: DataFrame) -> DataFrame:
     """Add each upload's ``bucket``, ``object_key``, ``version_no`` there, ``replaced_at`` and ``is_current``."""
@@ -39,7 +37,8 @@ def resolve_locations(files: DataFrame) -> DataFrame:
 
 def check_headers(file_ids: DataFrame, lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """For each ``file_id``, the required names that its header lacks or repeats, its other names, and a verdict."""
-    wanted = F.lit(sorted(required))
+    wanted = constant(sorted(required), "string")
+    repeated = F.filter("names", lambda name, place: F.array_position("names", name) <= place)
     return (
         file_ids.select("file_id")
         .join(_headers(lines), "file_id", "left")
@@ -48,7 +47,7 @@ def check_headers(file_ids: DataFrame, lines: DataFrame, required: Sequence[str]
             "file_id",
             F.size("names").alias("n_names"),
             F.array_except(wanted, "names").alias("absent_columns"),
-            F.filter(wanted, lambda name: _occurrences(name) > 1).alias("repeated_columns"),
+            F.array_intersect(wanted, repeated).alias("repeated_columns"),
             F.sort_array(F.array_except("names", wanted)).alias("extra_columns"),
         )
         .withColumn("accepted", F.expr("size(absent_columns) + size(repeated_columns) = 0"))
@@ -59,15 +58,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """For each column of each file, its ``n_values`` and the narrowest ``inferred_type`` that holds them all."""
     headers = _headers(lines)
     widths = (
-        _with_headers(lines, headers)
+        salted_join(lines, headers, ["file_id"], "inner")
         .where(_holds_record())
-        .select("file_id", F.posexplode(raw_fields(F.col("line_text"))).alias("place", "field"))
-        .withColumn("value", field_value(F.col("field")))
+        .select("file_id", F.posexplode(split_fields(F.col("line_text"))).alias("place", "value"))
+        .where("value != ''")
         .groupBy("file_id", "place")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.max(F.when(F.col("value").isNotNull(), type_width(F.col("value")))).alias("width"),
-        )
+        .agg(F.count("*").alias("n_values"), F.max(type_width(F.col("value"))).alias("width"))
     )
     return (
         headers.select("file_id", F.posexplode(header_names(F.col("header"))).alias("place", "column_name"))
@@ -137,41 +133,32 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").selectExpr("file_id", "line_text AS header")
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return salted_join(lines, headers, ["file_id"], salt=F.expr(f"line_no DIV {LINES_PER_SALT}"))
-
-
 def _holds_record() -> Column:
     return F.expr("line_no > 1 AND line_text != '' AND line_text != header")
 
 
-def _occurrences(name: Column) -> Column:
-    return F.size("names") - F.size(F.array_remove("names", name))
-
-
 def _split_lines(lines: DataFrame, required: Sequence[str], files: DataFrame | None = None) -> DataFrame:
-    """Add each line's raw ``fields`` and, if its file is accepted, ``header``, ``n_names`` and ``places``."""
-    wanted = F.lit(list(required))
+    """Add each line's ``fields`` and, if its file is accepted, ``header``, ``n_names`` and ``places``."""
+    wanted = constant(list(required), "string")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    n_wanted = F.size(F.filter("names", lambda name: F.array_contains(wanted, name)))
     accepted = (
         _headers(lines)
         .withColumn("names", evaluated_once(header_names(F.col("header"))))
-        .where(F.forall(wanted, lambda name: _occurrences(name) == 1))
-        .select(
-            "file_id",
-            "header",
-            F.size("names").alias("n_names"),
-            F.transform(wanted, lambda name: F.array_position("names", name).cast("int")).alias("places"),
-        )
+        .where(n_wanted == len(required))
+        .select("file_id", "header", F.size("names").alias("n_names"), evaluated_once(places).alias("places"))
+        .where("array_min(places) >= 0")
     )
     if files is not None:
         accepted = accepted.join(files, "file_id")
-    return _with_headers(lines, accepted).withColumn("fields", evaluated_once(raw_fields(F.col("line_text"))))
+    fields = evaluated_once(split_fields(F.col("line_text")))
+    return salted_join(lines, accepted, ["file_id"]).withColumn("fields", fields)
 
 
 def _pick(fields: DataFrame, required: Sequence[str], columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The text of ``columns``, each taken from the place that the line's own header gives it."""
-    raw = [f"try_element_at(fields, get(places, {required.index(name)})) AS `{name}`" for name in columns]
-    return fields.selectExpr(*keep, *raw).withColumns({name: field_value(F.col(name)) for name in columns})
+    """The text of ``columns``, null if empty, each taken from the place that the line's own header gives it."""
+    texts = [f"nullif(get(fields, get(places, {required.index(name)})), '') AS `{name}`" for name in columns]
+    return fields.selectExpr(*keep, *texts)
 
 
 def _parse_number(field: StructField) -> Column:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,17 @@ def materialize(rows: DataFrame, purpose: str = "rows", partition_by: Sequence[s
     return store(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def as_schema(schema: StructType | str) -> StructType:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 

@@ -8,10 +8,12 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from modelkeel.errors import MissingColumnsError
 
-# An optional column that says how often its row counts. Drift checks, training and evaluation honour it, so
-# a batch that a dataset holds many times is read and processed once.
+# An optional column that says how often its row counts in a drift score or a quality measure.
 COPIES = "row_copies"
 
+# A column that numbers, from 0, the few pieces that training sets are put together from, such as batches or folds.
+SLICE = "slice_no"
+
 
 @dataclass(frozen=True)
 class DatasetSpec:
