@@ -16,7 +16,7 @@ ANY_SHIFT, MODERATE_SHIFT, LARGE_SHIFT = 0.0, 0.1, 0.25
 
 def drift_metrics(baseline: Baseline, rows: DataFrame, threshold: float = ANY_SHIFT) -> dict[str, float | None]:
     """Each feature's score, and ``drift_detected``: 1 if any score is null or above the threshold, else 0."""
-    scores = dict.fromkeys(baseline.features) | dict(baseline.compare(rows).select("feature", "psi").collect())
+    scores = baseline.scores(rows)
     drifted = any(score is None or score > threshold for score in scores.values())
     return {psi_metric(feature): score for feature, score in scores.items()} | {DRIFT_METRIC: float(drifted)}
 

@@ -30,6 +30,7 @@ from modelkeel.operators.prepare import (
     is_positive,
     is_trainable,
     with_copies,
+    with_feature_names,
     with_flags_as_text,
     with_numbers,
 )
@@ -225,11 +226,12 @@ class FeatureStatistics:
             category_counts(training, self._spec.categorical, [SLICE])
             .select("*", F.posexplode(F.from_json(F.lit(self._sets_as_json()), "array<array<int>>")))
             .where(f"category IS NOT NULL AND array_contains(col, {SLICE})")
-            .groupBy(F.col("pos").alias("model"), "feature", "category")
+            .groupBy(F.col("pos").alias("model"), "feature_no", "category")
             .agg(F.sum("n_rows").alias("n_rows"))
             .withColumn("category_key", _category_key("category"))
         )
-        leaders = top_rows(counts, ["model", "feature"], by_frequency(), COMMON_CATEGORIES + 1, "place")
+        leaders = top_rows(counts, ["model", "feature_no"], by_frequency(), COMMON_CATEGORIES + 1, "place")
+        leaders = with_feature_names(leaders, self._spec.categorical)
         keys = defaultdict(list)
         for _, model, feature, key in sorted(leaders.select("place", "model", "feature", "category_key").collect()):
             keys[model, feature].append(key)
@@ -237,7 +239,8 @@ class FeatureStatistics:
         if all(count <= COMMON_CATEGORIES for count in n_categories.values()):
             return keys, n_categories, None
 
-        ranks = index_categories(counts, ["model"]).select("model", "feature", "category_key", "category_index")
+        ranks = with_feature_names(index_categories(counts, ["model"]), self._spec.categorical)
+        ranks = ranks.select("model", "feature", "category_key", "category_index")
         rare = materialize(ranks.where(F.col("category_index") >= COMMON_CATEGORIES), "rare-categories")
         for model, feature, n_rare in rare.groupBy("model", "feature").count().collect():
             n_categories[model, feature] = COMMON_CATEGORIES + n_rare

@@ -14,7 +14,7 @@ from modelkeel.spec import CHURN
 
 def baseline_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the ten equal-width buckets of each numeric training column."""
-    return materialize(_baseline(spark, data_dir).histogram(), "baseline-histogram")
+    return materialize(_baseline(spark, data_dir).to_table(spark), "baseline-histogram")
 
 
 def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

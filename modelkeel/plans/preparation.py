@@ -34,8 +34,10 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the index by frequency of every category of the categorical features and of the label."""
-    counts = categories.category_counts(_trainable_rows(spark, data_dir), [*CHURN.categorical, CHURN.label])
-    return materialize(categories.index_categories(counts).withColumnRenamed("feature", "column_name"), "indexes")
+    columns = [*CHURN.categorical, CHURN.label]
+    indexes = categories.index_categories(categories.category_counts(_trainable_rows(spark, data_dir), columns))
+    named = prepare.with_feature_names(indexes, columns).withColumnRenamed("feature", "column_name")
+    return materialize(named, "indexes")
 
 
 def standardize_numerics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from modelkeel.functions.columns import month_of, week_of
 from modelkeel.jobs.upkeep import upsert
 from modelkeel.operators.evaluation import QUALITY_COLUMNS, checkable_predictions, quality
-from modelkeel.operators.prepare import category_values, text_columns
-from modelkeel.operators.psi import Baseline
+from modelkeel.operators.prepare import category_values, text_columns, with_feature_names
+from modelkeel.operators.psi import HISTOGRAM_SCHEMA, Baseline
 from modelkeel.operators.tracking import DRIFT_METRIC, metric_columns, next_step, psi_metric
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.spec import CHURN, DatasetSpec
@@ -25,14 +25,13 @@ def follow_weekly_psi(records: DataFrame, training: DataFrame, location: str, sp
 
     The baseline is stored at the first start and kept, because the state's bucket counts depend on its edges.
     """
-    stored = VersionedTable(records.sparkSession, f"{location}/baseline", Baseline.SCHEMA)
+    stored = VersionedTable(records.sparkSession, f"{location}/baseline", HISTOGRAM_SCHEMA)
     if not stored.version().parts:
-        stored.publish(Baseline.fit(training, spec.numeric).table)
-    baseline = Baseline(stored.read(), spec.numeric)
+        stored.publish(Baseline.fit(training, spec.numeric).to_table(records.sparkSession))
+    baseline = Baseline.from_table(stored.read(), spec.numeric)
     weeks = records.dropna(subset="observed_at").withColumn("week_start", week_of("observed_at"))
-    keys = ["week_start", "feature"]
-    scores = baseline.compare(weeks, ["week_start"]).select(*keys, "n_rows", "psi")
-    return _follow(scores, keys, location)
+    cells = _follow(baseline.tally(weeks, ["week_start"]), ["week_start", "feature_no", "slot"], location)
+    return baseline.compare_tallies(cells, ["week_start"]).select("week_start", "feature", "n_rows", "psi")
 
 
 def follow_new_categories(
@@ -43,7 +42,7 @@ def follow_new_categories(
     Known categories are counted too and dropped afterwards. Joining first would send every row that holds a
     popular category to the same task.
     """
-    features, keys = text_columns(training, spec.categorical), ["feature", "category"]
+    features, keys = text_columns(training, spec.categorical), ["feature_no", "category"]
     known = category_values(training, features).distinct()
     seen = (
         category_values(records, features, ["arrived_at"])
@@ -55,7 +54,8 @@ def follow_new_categories(
             F.max("arrived_at").alias("last_arrived_at"),
         )
     )
-    return _follow(seen, keys, location, lambda changed: changed.join(known, keys, "left_anti"))
+    alerts = _follow(seen, keys, location, lambda changed: changed.join(known, keys, "left_anti"))
+    return with_feature_names(alerts, features)
 
 
 def follow_monthly_quality(scored: DataFrame, location: str, spec: DatasetSpec = CHURN) -> DataFrame:
