@@ -1,14 +1,15 @@
 """Small expressions that several operators share."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: list | tuple, element_type: str) -> Column:
-    """A list, which may be nested, as one array literal. ``lit`` would make a plan node of every element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+def constant(value: list | tuple | dict, data_type: str) -> Column:
+    """A list or dict, which may be nested, as one literal. ``lit`` would make a plan node of every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def evaluated_once(value: Column) -> Column:
@@ -20,6 +21,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def parameters(values: Mapping[str, float]) -> Column:
+    """Numbers as columns of those names, to be selected beside others.
+
+    A literal number is written into the generated code, so every model would get code of its own, to be compiled
+    and warmed up anew. As columns, the numbers leave the code the same for all models.
+    """
+    fields = ", ".join(f"coalesce(double('{value!r}'), 0) AS `{name}`" for name, value in values.items())
+    return F.expr(f"inline(array(struct({fields})))")
+
+
 def month_of(moment: str) -> Column:
     """The first day of a timestamp's month."""
     return F.trunc(F.col(moment).cast("date"), "month")
@@ -28,8 +39,3 @@ def month_of(moment: str) -> Column:
 def week_of(moment: str) -> Column:
     """The Monday of a timestamp's week."""
     return F.trunc(F.col(moment).cast("date"), "week")
-
-
-def hour_number(moment: str) -> Column:
-    """The hours from 1970 to a timestamp, by its wall clock."""
-    return F.unix_date(F.col(moment).cast("date")).cast("bigint") * 24 + F.hour(moment)

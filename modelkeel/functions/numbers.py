@@ -1,8 +1,11 @@
-"""Reading numbers out of dirty columns. A value is missing if it is null, not finite or unparsable."""
+"""Reading numbers out of dirty columns. A value is missing if it is null, not finite or unparsable.
+
+The ``*_sql`` functions take and return SQL text, so that a wide projection is built in one call to the JVM.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 # A cast alone is too lenient: it also takes "1d", "0x1p3", "inf" and text padded with control characters.
 DECIMAL_TEXT = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -14,32 +17,36 @@ _BLOCKS_PER_LOG_UNIT = 128
 _LOG_OF_SMALLEST_DOUBLE = -745
 
 
-def finite(value: Column) -> Column:
+def finite_sql(value: str) -> str:
     """The double itself, or null for NaN and the infinities (whose product with 0 is NaN)."""
-    return F.nanvl(value + value * 0, F.lit(None))
+    return f"nanvl({value} + {value} * 0, NULL)"
 
 
-def parse_decimal(text: Column) -> Column:
+def decimal_sql(text: str) -> str:
     """The finite number that ``text`` spells in ASCII digits with optional sign, point and exponent, else null."""
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+    return finite_sql(f"if({text} RLIKE r'{DECIMAL_TEXT}', try_cast({text} AS double), NULL)")
 
 
-def parse_integer(text: Column) -> Column:
-    """The 32-bit integer that ``text`` spells in optionally signed ASCII digits, else null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+def integer_sql(text: str, integer_type: str = "int") -> str:
+    """The integer that ``text`` spells in optionally signed ASCII digits if it fits the type, else null."""
+    return f"if({text} RLIKE r'{INTEGER_TEXT}', try_cast({text} AS {integer_type}), NULL)"
 
 
-def as_number(field: StructField) -> Column:
+def number_sql(field: StructField) -> str:
     """A text or numeric column as doubles, null where the value is missing."""
-    column = F.col(field.name)
-    return parse_decimal(column) if isinstance(field.dataType, StringType) else finite(column.cast("double"))
+    if isinstance(field.dataType, StringType):
+        return decimal_sql(f"`{field.name}`")
+    value = f"double(`{field.name}`)"
+    return value if isinstance(field.dataType, IntegralType) else finite_sql(value)
 
 
 def type_width(text: Column) -> Column:
     """The position in ``TYPES_BY_WIDTH`` of the narrowest type that holds ``text``."""
     integer_width = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1)
+    # Digits, signs, points and spaces all sort below letters, so most words need no pattern matching.
+    is_decimal = (text < "A") & text.rlike(DECIMAL_TEXT)
     return (
-        F.when(text.rlike(DECIMAL_TEXT), F.coalesce(F.when(text.rlike(INTEGER_TEXT), integer_width), F.lit(2)))
+        F.when(is_decimal, F.coalesce(F.when(text.rlike(INTEGER_TEXT), integer_width), F.lit(2)))
         .when(text.isin("NaN", "Infinity"), 2)
         .otherwise(3)
     )

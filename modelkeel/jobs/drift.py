@@ -1,6 +1,6 @@
 """The drift job: score production data against the training set and log the verdict."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.operators.psi import Baseline
@@ -14,9 +14,8 @@ from modelkeel.spec import CHURN, DatasetSpec
 ANY_SHIFT, MODERATE_SHIFT, LARGE_SHIFT = 0.0, 0.1, 0.25
 
 
-def drift_metrics(baseline: Baseline, rows: DataFrame, threshold: float = ANY_SHIFT) -> dict[str, float | None]:
+def drift_metrics(scores: Mapping[str, float | None], threshold: float = ANY_SHIFT) -> dict[str, float | None]:
     """Each feature's score, and ``drift_detected``: 1 if any score is null or above the threshold, else 0."""
-    scores = baseline.scores(rows)
     drifted = any(score is None or score > threshold for score in scores.values())
     return {psi_metric(feature): score for feature, score in scores.items()} | {DRIFT_METRIC: float(drifted)}
 
@@ -34,6 +33,6 @@ def detect_drift(
     schema = spec.schema_of(spec.features)
     training = read_dataset(tracker.spark, training_uri, schema, files)
     production = read_dataset(tracker.spark, production_uri, schema, files)
-    metrics = drift_metrics(Baseline.fit(training, spec.numeric), production, threshold)
+    metrics = drift_metrics(Baseline.fit(training, spec.numeric).scores(production), threshold)
     tracker.log_metrics(run_id, metrics)
     return metrics

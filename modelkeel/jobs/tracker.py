@@ -124,7 +124,7 @@ class Tracker:
 
     def log_metrics(self, run_id: str, values: Mapping[str, float | None], step: int = 0) -> None:
         now = _now()
-        self.metrics.append_records([(run_id, key, value, step, now) for key, value in values.items()])
+        self.metrics.append_records([(run_id, key, value, step, now) for key, value in values.items()], batch=run_id)
 
     def log_metric_columns(self, rows: DataFrame, columns: Mapping[str, str]) -> None:
         """For each row's ``run_id``, log the non-null values of ``columns``, a mapping from metric key to column."""
@@ -139,7 +139,8 @@ class Tracker:
 
     def current_metrics(self, run_id: str, required: str | None = None) -> dict[str, float | None]:
         """The run's current value of each metric. It is an error if the ``required`` one was never logged."""
-        entries = current_metrics(self.metrics.read().where(F.col("run_id") == run_id))
+        parts = [part for part in self.metrics.version().parts if part.batch in (run_id, None)]
+        entries = current_metrics(self.metrics.read_parts(parts).where(F.col("run_id") == run_id))
         values = dict(entries.select("metric_key", "metric_value").collect())
         if required and values.get(required) is None:
             raise MissingMetricError(f"run {run_id} has not logged {required}")

@@ -60,11 +60,11 @@ def quantile_psi(
     counts = ", ".join(f"count_if(bucket = {each})" for each in range(buckets))
     return (
         numeric_values(rows, features, keys)
-        .withColumn("cuts", constant(cuts, "array<double>")[F.col("feature_no")])
+        .withColumn("cuts", constant(cuts, "array<array<double>>")[F.col("feature_no")])
         .withColumn("bucket", F.expr(bucket))
         .groupBy(*keys, "feature_no")
         .agg(F.count("value").alias("n_values"), F.expr(f"array({counts}) AS counts"))
-        .withColumn("psi", psi(constant(base_counts, "array<bigint>")[F.col("feature_no")], F.col("counts")))
+        .withColumn("psi", psi(constant(base_counts, "array<array<bigint>>")[F.col("feature_no")], F.col("counts")))
         .drop("counts")
         .transform(with_feature_names, features)
     )

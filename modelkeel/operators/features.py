@@ -2,86 +2,51 @@
 
 A category becomes its rank by frequency among the training rows; null and unseen categories share the next rank.
 A number has its gaps filled with the mean over all given rows and is then standardised by the training rows.
-
-This gives the numbers of MLlib's ``StringIndexer``, ``Imputer`` and ``StandardScaler``. The indexer is not used
-because it holds every category of a column in one process, and a free-text column gains categories with every
-batch. Here only the most frequent categories are part of the query plan, and the others stay in a table.
+These are the numbers that MLlib's ``StringIndexer``, ``Imputer`` and ``StandardScaler`` give, in fewer passes.
 """
 
-import json
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
-from functools import reduce
-from operator import or_
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError
-from modelkeel.functions.numbers import as_number
-from modelkeel.operators.categories import by_frequency, category_counts, index_categories
-from modelkeel.operators.joins import salted_join
-from modelkeel.operators.ordering import top_rows
-from modelkeel.operators.prepare import (
-    Moments,
-    is_positive,
-    is_trainable,
-    with_copies,
-    with_feature_names,
-    with_flags_as_text,
-    with_numbers,
-)
+from modelkeel.functions.columns import parameters
+from modelkeel.functions.numbers import number_sql
+from modelkeel.operators.prepare import Moments, is_positive, is_trainable, with_copies, with_numbers
+from modelkeel.operators.vocabulary import Vocabulary, encoded, fit_vocabularies
 from modelkeel.session import run_together
-from modelkeel.sources.files import Folder, Revisions
-from modelkeel.sources.workspace import materialize
-from modelkeel.spec import CHURN, COPIES, DatasetSpec, require_columns
-
-# Per feature, this many categories are looked up without a join.
-COMMON_CATEGORIES = 256
-
-SLICE = "slice_no"
-
-
-def encoded(feature: str) -> str:
-    """The name of the column that holds a feature's number."""
-    return f"{feature}_encoded"
+from modelkeel.sources.files import Revisions
+from modelkeel.spec import CHURN, COPIES, SLICE, DatasetSpec, require_columns
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """Everything that encoding learns from the training rows.
-
-    ``common`` lists the keys of each feature's most frequent categories in order of rank, and ``rare`` holds the
-    ranks of all others, if there are any. ``n_categories`` counts both.
-    """
+    """Everything that encoding learns from the training rows."""
 
     spec: DatasetSpec
     n_rows: int
     n_positive: int
     fills: Mapping[str, float]
     moments: Mapping[str, Moments]
-    common: Mapping[str, Sequence[str]]
-    n_categories: Mapping[str, int]
-    rare: DataFrame | None = None
+    vocabulary: Vocabulary
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: DatasetSpec = CHURN) -> "Preparation":
         """Learn from the trainable ones among ``rows``."""
-        statistics = FeatureStatistics(rows.withColumn(SLICE, F.lit(0)), spec, [[0]])
-        return statistics.preparation(0)
+        return FeatureStatistics(rows.withColumn(SLICE, F.lit(0)), spec, [[0]]).preparation(0)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``encoded(feature)`` for every feature. No row is lost and no number is null."""
         schema = require_columns(rows, self.spec.features).schema
-        numbers = {
-            encoded(name): self.moments[name].standardize(F.coalesce(as_number(schema[name]), F.lit(fill)))
-            for name, fill in self.fills.items()
-        }
-        ranks = {encoded(name): self._common_rank(name) for name in self.spec.categorical}
-        return self._with_rare_ranks(rows.withColumns(ranks)).withColumns(numbers)
+        learned, numbers = {}, []
+        for name, fill in self.fills.items():
+            moments = self.moments[name]
+            learned |= {f"_fill_{name}": fill, f"_mean_{name}": moments.mean, f"_deviation_{name}": moments.deviation}
+            scaled = f"(coalesce({number_sql(schema[name])}, `_fill_{name}`) - `_mean_{name}`) / `_deviation_{name}`"
+            numbers.append(f"{scaled if moments.deviation else '0D'} AS `{encoded(name)}`")
+        return self.vocabulary.with_ranks(rows).select("*", parameters(learned)).selectExpr("*", *numbers).drop(*learned)
 
     @property
     def order(self) -> list[str]:
@@ -92,63 +57,40 @@ class Preparation:
         """The encoded columns as one array."""
         return F.expr(f"array({', '.join(f'double(`{encoded(name)}`)' for name in self.order)})")
 
-    def n_unknown(self) -> Column:
-        """How many of an encoded row's categories were null or unseen."""
-        return F.expr(" + ".join(f"int(`{encoded(name)}` = {n})" for name, n in self.n_categories.items()) or "0")
-
     def label_index(self) -> Column:
         """0 for the label that is more frequent in training, on a tie the lower by code point; 1 for the other."""
         counts = {self.spec.positive: self.n_positive, self.spec.negative: self.n_rows - self.n_positive}
         return (F.col(self.spec.label) != max(sorted(counts), key=counts.get)).cast("int")
 
-    def save(self, spark: SparkSession, location: str, **extra: object) -> None:
-        """Store the preparation, and any ``extra`` JSON values, as the next revision at ``location``."""
-        rare_folder = None if self.rare is None else f"rare-categories-{uuid4().hex}"
-        if rare_folder:
-            self.rare.write.parquet(f"{Folder(spark, location).uri}/{rare_folder}")
-        document = {
-            **vars(self),
-            "spec": {**vars(self.spec), "schema": self.spec.schema.jsonValue()},
-            "moments": {name: astuple(moments) for name, moments in self.moments.items()},
-            "rare": rare_folder,
-        }
-        Revisions(spark, location).write({"preparation": document, **extra})
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the preparation as the next revision at ``location``."""
+        Revisions(spark, location).write(self.to_document(location))
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str, revision: int | None = None) -> "Preparation":
-        stored = Revisions(spark, location).read(revision)["preparation"]
-        roles = {name: tuple(value) if isinstance(value, list) else value for name, value in stored["spec"].items()}
-        restored = {
-            "spec": DatasetSpec(**{**roles, "schema": StructType.fromJson(roles["schema"])}),
-            "moments": {name: Moments(*values) for name, values in stored["moments"].items()},
-            "rare": stored["rare"] and spark.read.parquet(f"{Folder(spark, location).uri}/{stored['rare']}"),
+    def load(cls, spark: SparkSession, location: str) -> "Preparation":
+        return cls.from_document(spark, Revisions(spark, location).read(), location)
+
+    def to_document(self, location: str) -> dict:
+        """The preparation as JSON values. What is too large for that is written to a table below ``location``."""
+        return {
+            "spec": self.spec.to_document(),
+            "n_rows": self.n_rows,
+            "n_positive": self.n_positive,
+            "fills": self.fills,
+            "moments": {name: astuple(moments) for name, moments in self.moments.items()},
+            "vocabulary": self.vocabulary.to_document(location),
         }
-        return cls(**{**stored, **restored})
-
-    def _key(self, feature: str) -> Column:
-        return F.expr(f"if(`{feature}` = 1, 'Yes', 'No')") if feature in self.spec.flags else _category_key(feature)
-
-    def _common_rank(self, feature: str) -> Column:
-        """A map constant is searched from its start, so the frequent categories are found at once."""
-        ranks = json.dumps({key: rank for rank, key in enumerate(self.common[feature])})
-        rank = F.try_element_at(F.from_json(F.lit(ranks), "map<string, int>"), self._key(feature))
-        return F.coalesce(rank, F.lit(self.n_categories[feature]))
 
-    def _with_rare_ranks(self, rows: DataFrame) -> DataFrame:
-        """Join the rare ranks onto just those rows that the common categories did not cover."""
-        features = [name for name, count in self.n_categories.items() if count > len(self.common[name])]
-        if not features:
-            return rows
-        uncovered = reduce(
-            or_, [(F.col(encoded(name)) == self.n_categories[name]) & F.col(name).isNotNull() for name in features]
+    @classmethod
+    def from_document(cls, spark: SparkSession, document: dict, location: str) -> "Preparation":
+        return cls(
+            spec=DatasetSpec.from_document(document["spec"]),
+            n_rows=document["n_rows"],
+            n_positive=document["n_positive"],
+            fills=document["fills"],
+            moments={name: Moments(*values) for name, values in document["moments"].items()},
+            vocabulary=Vocabulary.from_document(spark, document["vocabulary"], location),
         )
-        others = rows.where(uncovered)
-        for name in features:
-            ranks = self.rare.where(F.col("feature") == name).select("category_key", "category_index")
-            keyed = materialize(others.withColumn("category_key", self._key(name)), "rare-rows")
-            found = salted_join(keyed, ranks, ["category_key"])
-            others = found.withColumn(encoded(name), F.coalesce("category_index", encoded(name))).select(*rows.columns)
-        return rows.where(~uncovered).unionByName(materialize(others, "rare-ranks"))
 
 
 class FeatureStatistics:
@@ -175,8 +117,10 @@ class FeatureStatistics:
                 "positive": is_positive(spec) if positive is None else positive,
             }
         )
-        self._cells, (self._common, self._n_categories, self._rare) = run_together(
-            rows.sparkSession, lambda: self._measure_numbers(rows), lambda: self._rank_categories(rows)
+        self._cells, self._vocabularies = run_together(
+            rows.sparkSession,
+            lambda: self._measure_numbers(rows),
+            lambda: fit_vocabularies(rows.where("trainable"), spec, training_sets),
         )
 
     def preparation(self, model: int, fill_from_all_slices: bool = False) -> Preparation:
@@ -201,9 +145,7 @@ class FeatureStatistics:
             n_positive=sum(cell.n_positive for cell in training),
             fills={name: moments.mean for name, moments in given.items()},
             moments={name: after_filling(name) for name in given},
-            common={name: self._common[model, name] for name in self._spec.categorical},
-            n_categories={name: self._n_categories.get((model, name), 0) for name in self._spec.categorical},
-            rare=None if self._rare is None else self._rare.where(F.col("model") == model).drop("model"),
+            vocabulary=self._vocabularies[model],
         )
 
     def _measure_numbers(self, rows: DataFrame) -> list[Row]:
@@ -219,42 +161,6 @@ class FeatureStatistics:
             .collect()
         )
 
-    def _rank_categories(self, rows: DataFrame) -> tuple[dict, dict, DataFrame | None]:
-        """The common categories and the number of categories by model and feature, and the table of rare ones."""
-        training = with_flags_as_text(rows.where("trainable"), self._spec.flags)
-        counts = (
-            category_counts(training, self._spec.categorical, [SLICE])
-            .select("*", F.posexplode(F.from_json(F.lit(self._sets_as_json()), "array<array<int>>")))
-            .where(f"category IS NOT NULL AND array_contains(col, {SLICE})")
-            .groupBy(F.col("pos").alias("model"), "feature_no", "category")
-            .agg(F.sum("n_rows").alias("n_rows"))
-            .withColumn("category_key", _category_key("category"))
-        )
-        leaders = top_rows(counts, ["model", "feature_no"], by_frequency(), COMMON_CATEGORIES + 1, "place")
-        leaders = with_feature_names(leaders, self._spec.categorical)
-        keys = defaultdict(list)
-        for _, model, feature, key in sorted(leaders.select("place", "model", "feature", "category_key").collect()):
-            keys[model, feature].append(key)
-        n_categories = {group: len(found) for group, found in keys.items()}
-        if all(count <= COMMON_CATEGORIES for count in n_categories.values()):
-            return keys, n_categories, None
-
-        ranks = with_feature_names(index_categories(counts, ["model"]), self._spec.categorical)
-        ranks = ranks.select("model", "feature", "category_key", "category_index")
-        rare = materialize(ranks.where(F.col("category_index") >= COMMON_CATEGORIES), "rare-categories")
-        for model, feature, n_rare in rare.groupBy("model", "feature").count().collect():
-            n_categories[model, feature] = COMMON_CATEGORIES + n_rare
-            keys[model, feature].pop()
-        return keys, n_categories, rare
-
-    def _sets_as_json(self) -> str:
-        return json.dumps([list(slices) for slices in self._training_sets])
-
-
-def _category_key(column: str) -> Column:
-    """The category itself or, from 64 bytes on, its SHA-256 in hex. This bounds the size of a list of keys."""
-    return F.expr(f"if(octet_length(string(`{column}`)) < 64, string(`{column}`), sha2(string(`{column}`), 256))")
-
 
 def _pooled(cells: Sequence[Row], feature: str) -> Moments:
     return Moments.pool(Moments.from_row(cell[feature], cell[COPIES]) for cell in cells)

@@ -55,7 +55,7 @@ def tally_between(
     rows: DataFrame, spans: Mapping[str, Span], keys: Sequence[str] = (), buckets: int = BUCKETS
 ) -> DataFrame:
     """Like ``tally``, with the same span for all rows of a feature."""
-    lows, highs = (constant(edges, "double") for edges in zip(*spans.values()))
+    lows, highs = (constant(edges, "array<double>") for edges in zip(*spans.values()))
     return tally(rows.withColumns({"lows": lows, "highs": highs}), list(spans), keys, buckets)
 
 
@@ -90,19 +90,19 @@ class Histogram:
     counts: tuple[int, ...]
 
     @classmethod
-    def pool(cls, span: Span, cells: Sequence[tuple[Row, int]], buckets: int = BUCKETS) -> "Histogram":
-        """Sum a feature's tallied cells, each paired with how often it counts, and place the missing values."""
-        present = [(cell, copies) for cell, copies in cells if cell.slot is not None]
+    def pool(cls, span: Span, cells: Sequence[Row], buckets: int = BUCKETS) -> "Histogram":
+        """Sum a feature's tallied cells and place its missing values, as ``fill_gaps`` does for many groups."""
+        placed = [cell for cell in cells if cell.slot is not None]
         slots = Counter()
-        for cell, copies in present:
-            slots[cell.slot] += cell.n_rows * copies
+        for cell in placed:
+            slots[cell.slot] += cell.n_rows
         if n_values := slots.total():
-            mean = sum(cell.total * copies for cell, copies in present) / n_values
-            mean = min(max(cell.largest for cell, _ in present), max(min(cell.smallest for cell, _ in present), mean))
+            mean = sum(cell.total for cell in placed) / n_values
+            mean = min(max(cell.largest for cell in placed), max(min(cell.smallest for cell in placed), mean))
             lo, hi = span
             if lo <= mean <= hi:
                 width = (hi - lo) / buckets
-                n_missing = sum(cell.n_rows * copies for cell, copies in cells) - n_values
+                n_missing = sum(cell.n_rows for cell in cells) - n_values
                 slots[int(min(buckets - 1, (mean - lo) / width)) if width else 0] += n_missing
         return cls(span, tuple(slots[bucket] for bucket in range(buckets)))
 
@@ -119,6 +119,6 @@ def histograms_between(rows: DataFrame, spans: Mapping[str, Span], buckets: int
     """The histogram of each feature over all of ``rows``, from one pass."""
     cells = tally_between(rows, spans, buckets=buckets).collect()
     return {
-        feature: Histogram.pool(span, [(cell, 1) for cell in cells if cell.feature_no == number], buckets)
+        feature: Histogram.pool(span, [cell for cell in cells if cell.feature_no == number], buckets)
         for number, (feature, span) in enumerate(spans.items())
     }

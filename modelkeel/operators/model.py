@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from modelkeel.functions.columns import evaluated_once, parameters
 from modelkeel.operators.evaluation import checkable_predictions, quality
-from modelkeel.operators.features import Preparation, encoded
+from modelkeel.operators.features import Preparation
 from modelkeel.operators.prepare import is_positive, is_trainable, with_copies
+from modelkeel.operators.vocabulary import encoded
 from modelkeel.sources.files import Revisions
 from modelkeel.spec import CHURN, COPIES, DatasetSpec
 
@@ -68,10 +70,13 @@ class Classifier:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``probability`` and ``prediction`` to raw rows, or fail naming the absent features."""
         spec = self.preparation.spec
+        weights = {"_intercept": self.intercept} | {f"_weight_{name}": each for name, each in self.coefficients.items()}
+        log_odds = " + ".join(["_intercept", *(f"`_weight_{name}` * `{encoded(name)}`" for name in self.coefficients)])
         return (
             self.preparation.transform(rows)
-            .withColumn("log_odds", self.log_odds())
-            .drop(*map(encoded, spec.features))
+            .select("*", parameters(weights))
+            .withColumn("log_odds", evaluated_once(F.expr(log_odds)))
+            .drop(*weights, *map(encoded, spec.features))
             .withColumn("probability", F.expr("1 / (1 + exp(-log_odds))"))
             .withColumn("prediction", F.when(F.expr("probability > 0.5D"), spec.positive).otherwise(spec.negative))
         )
@@ -90,17 +95,16 @@ class Classifier:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store preparation, coefficients and signature together; they appear at once or not at all."""
-        self.preparation.save(
-            spark,
-            location,
-            coefficients=self.coefficients,
-            intercept=self.intercept,
-            signature={side: schema.jsonValue() for side, schema in self.signature.items()},
-        )
+        document = {
+            "preparation": self.preparation.to_document(location),
+            "coefficients": self.coefficients,
+            "intercept": self.intercept,
+            "signature": {side: schema.jsonValue() for side, schema in self.signature.items()},
+        }
+        Revisions(spark, location).write(document)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Classifier":
-        revisions = Revisions(spark, location)
-        revision = max(revisions.latest(), 0)
-        stored = revisions.read(revision)
-        return cls(Preparation.load(spark, location, revision), stored["coefficients"], stored["intercept"])
+        stored = Revisions(spark, location).read()
+        preparation = Preparation.from_document(spark, stored["preparation"], location)
+        return cls(preparation, stored["coefficients"], stored["intercept"])

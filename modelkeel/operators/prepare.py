@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from modelkeel.errors import NoNumbersError
 from modelkeel.functions.columns import constant
-from modelkeel.functions.numbers import as_number
+from modelkeel.functions.numbers import number_sql
 from modelkeel.operators.joins import Lookup
 from modelkeel.spec import CHURN, COPIES, DatasetSpec, require_columns
 
@@ -64,12 +64,16 @@ def with_copies(rows: DataFrame) -> DataFrame:
 def with_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn ``columns`` into doubles, null where the value is missing."""
     schema = require_columns(rows, columns).schema
-    return rows.withColumns({name: as_number(schema[name]) for name in columns})
+    return rows.withColumns({name: F.expr(number_sql(schema[name])) for name in columns})
+
+
+def flag_sql(column: str) -> str:
+    """SQL that gives Yes for 1, and No for anything else, null included."""
+    return f"if(`{column}` = 1, 'Yes', 'No')"
 
 
 def with_flags_as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Yes for 1; No for anything else, null included."""
-    return rows.withColumns({name: F.expr(f"if(`{name}` = 1, 'Yes', 'No')") for name in columns})
+    return rows.withColumns({name: F.expr(flag_sql(name)) for name in columns})
 
 
 def text_columns(rows: DataFrame, among: Sequence[str]) -> list[str]:
@@ -91,7 +95,7 @@ def category_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str
 
 def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn ``feature_no`` into the name ``feature``. Grouping by the number first takes half the time."""
-    names = constant(list(features), "string")[F.col("feature_no")]
+    names = constant(list(features), "array<string>")[F.col("feature_no")]
     return rows.withColumn("feature_no", names).withColumnRenamed("feature_no", "feature")
 
 
@@ -121,7 +125,7 @@ def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments
 def standardize(rows: DataFrame, moments: Mapping[str, Moments]) -> DataFrame:
     """Add the column ``z_<name>`` for each column in ``moments``."""
     return rows.withColumns(
-        {f"z_{name}": each.standardize(as_number(rows.schema[name])) for name, each in moments.items()}
+        {f"z_{name}": each.standardize(F.expr(number_sql(rows.schema[name]))) for name, each in moments.items()}
     )
 
 

@@ -132,7 +132,7 @@ class Baseline:
         )
 
     def _base_counts(self) -> Column:
-        return constant([each.counts for each in self.histograms.values()], "array<bigint>")[F.col("feature_no")]
+        return constant([each.counts for each in self.histograms.values()], "array<array<bigint>>")[F.col("feature_no")]
 
 
 def bucket_terms(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,7 +159,7 @@ def verdicts(scores: DataFrame, keys: Sequence[str], thresholds: Sequence[float]
     return (
         scores.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("feature", "psi"))).alias("scores"))
-        .withColumn("threshold", F.explode(constant(list(thresholds), "double")))
+        .withColumn("threshold", F.explode(constant(list(thresholds), "array<double>")))
         .select(*keys, "threshold", drifted.alias("drifted_features"))
         .withColumn("drift_detected", F.expr("int(size(drifted_features) > 0)"))
     )

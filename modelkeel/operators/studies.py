@@ -13,12 +13,13 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError, SingleClassError
 from modelkeel.operators.evaluation import roc_auc, with_outcomes
-from modelkeel.operators.features import SLICE, FeatureStatistics, Preparation, encoded
+from modelkeel.operators.features import FeatureStatistics, Preparation
 from modelkeel.operators.model import Classifier
 from modelkeel.operators.prepare import is_trainable, with_numbers
+from modelkeel.operators.vocabulary import encoded
 from modelkeel.session import run_each
 from modelkeel.sources.workspace import local_frame, materialize
-from modelkeel.spec import CHURN, DatasetSpec
+from modelkeel.spec import CHURN, SLICE, DatasetSpec
 
 
 def cross_validate(rows: DataFrame, spec: DatasetSpec = CHURN, folds: int = 5) -> DataFrame:

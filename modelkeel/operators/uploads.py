@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from modelkeel.functions.columns import constant, evaluated_once
 from modelkeel.functions.csv_text import header_names, is_well_formed, split_fields
-from modelkeel.functions.numbers import TYPES_BY_WIDTH, parse_decimal, parse_integer, type_width
+from modelkeel.functions.numbers import TYPES_BY_WIDTH, decimal_sql, integer_sql, type_width
 from modelkeel.functions.uris import bucket_and_key
 from modelkeel.operators.joins import salted_join
 from modelkeel.operators.ordering import numbered_rows
@@ -37,7 +37,7 @@ def resolve_locations(files: DataFrame) -> DataFrame:
 
 def check_headers(file_ids: DataFrame, lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """For each ``file_id``, the required names that its header lacks or repeats, its other names, and a verdict."""
-    wanted = constant(sorted(required), "string")
+    wanted = constant(sorted(required), "array<string>")
     repeated = F.filter("names", lambda name, place: F.array_position("names", name) <= place)
     return (
         file_ids.select("file_id")
@@ -139,7 +139,7 @@ def _holds_record() -> Column:
 
 def _split_lines(lines: DataFrame, required: Sequence[str], files: DataFrame | None = None) -> DataFrame:
     """Add each line's ``fields`` and, if its file is accepted, ``header``, ``n_names`` and ``places``."""
-    wanted = constant(list(required), "string")
+    wanted = constant(list(required), "array<string>")
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     n_wanted = F.size(F.filter("names", lambda name: F.array_contains(wanted, name)))
     accepted = (
@@ -162,5 +162,6 @@ def _pick(fields: DataFrame, required: Sequence[str], columns: Sequence[str], ke
 
 
 def _parse_number(field: StructField) -> Column:
-    parse = parse_integer if isinstance(field.dataType, IntegerType) else parse_decimal
-    return parse(F.col(field.name))
+    if isinstance(field.dataType, IntegralType):
+        return F.expr(integer_sql(f"`{field.name}`", field.dataType.simpleString()))
+    return F.expr(decimal_sql(f"`{field.name}`"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.operators import categories, prepare
-from modelkeel.operators.features import Preparation, encoded
+from modelkeel.operators.features import Preparation
+from modelkeel.operators.vocabulary import encoded
 from modelkeel.session import background_jobs
 from modelkeel.sources.tables import BATCH, load_table, load_tables
 from modelkeel.sources.versioned import VersionedTable
@@ -69,7 +70,7 @@ def encode_prod_features(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation = Preparation.load(spark, folder)
     records = preparation.transform(production).select("record_id", *map(encoded, CHURN.features))
     return records.dropDuplicates(["record_id"]).select(
-        "record_id", preparation.vector().alias("features"), preparation.n_unknown().alias("n_unknown")
+        "record_id", preparation.vector().alias("features"), preparation.vocabulary.n_unknown().alias("n_unknown")
     )
 
 

@@ -11,7 +11,7 @@ One application may write to a table at a time. Its threads may share the object
 import io
 import threading
 import uuid
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelkeel.errors import PublicationError
-from modelkeel.functions.columns import evaluated_once
 from modelkeel.sources.files import Folder, Revisions
 from modelkeel.sources.formats import PARQUET, FileFormat
 from modelkeel.sources.workspace import arrow_table, as_schema, local_frame
-from modelkeel.spec import COPIES, require_columns
+from modelkeel.spec import require_columns
 
 _BATCH_FOLDER = "batch_name"
 _NULL_BATCH = "__HIVE_DEFAULT_PARTITION__"
@@ -79,29 +78,20 @@ class VersionedTable:
         return label in self.version().labels
 
     def read(self, number: int | None = None) -> DataFrame:
-        rows = self.read_counted(number)
-        if COPIES not in rows.columns:
-            return rows
-        return rows.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)
-
-    def read_counted(self, number: int | None = None) -> DataFrame:
-        """Like ``read``, but a part listed several times is read once, with that count in the column ``COPIES``."""
-        by_copies = defaultdict(list)
-        for part, copies in Counter(self.version(number).parts).items():
-            by_copies[copies].append(part)
-        if set(by_copies) <= {1}:
-            return self.read_parts(by_copies[1])
-        scans = [self.read_parts(parts).withColumn(COPIES, F.lit(copies)) for copies, parts in by_copies.items()]
-        return reduce(DataFrame.unionByName, scans).withColumn(COPIES, evaluated_once(F.col(COPIES)))
+        """The rows of a version, by default the current one. A part counts as often as it is listed."""
+        listed = Counter(self.version(number).parts)
+        repeats = range(max(listed.values(), default=1))
+        scans = [self.read_parts([part for part in listed if listed[part] > repeat]) for repeat in repeats]
+        return reduce(DataFrame.unionByName, scans)
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return local_frame(self.spark, [], self.schema)
         return self._files.read(self.spark, [part.folder for part in parts], self.schema)
 
-    def stage(self, rows: DataFrame) -> Part:
+    def stage(self, rows: DataFrame, batch: str | None = None) -> Part:
         """Write rows as a part that no version lists yet."""
-        part = Part(self._new_folder())
+        part = Part(self._new_folder(), batch)
         self._files.write(self._conform(rows), part.folder)
         return part
 
@@ -143,13 +133,13 @@ class VersionedTable:
         if not self.has_label(label):
             self.commit([self.stage(rows)], label)
 
-    def append_records(self, records: Iterable[Sequence], label: str | None = None) -> None:
+    def append_records(self, records: Iterable[Sequence], label: str | None = None, batch: str | None = None) -> None:
         """Append a few records, such as the metrics of one run, to a Parquet table without starting a job."""
         if self.has_label(label):
             return
         content = io.BytesIO()
         pq.write_table(arrow_table(records, self.schema), content)
-        part = Part(self._new_folder())
+        part = Part(self._new_folder(), batch)
         Folder(self.spark, part.folder).create("records.parquet", content.getvalue())
         self.commit([part], label)
 

@@ -41,7 +41,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. What a lost executor held is computed again."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -50,6 +50,15 @@ class DatasetSpec:
     def schema_of(self, columns: Iterable[str]) -> StructType:
         return StructType([self.schema[name] for name in columns])
 
+    def to_document(self) -> dict:
+        """The spec as JSON values."""
+        return {**vars(self), "schema": self.schema.jsonValue()}
+
+    @classmethod
+    def from_document(cls, document: dict) -> "DatasetSpec":
+        roles = {name: tuple(value) if isinstance(value, list) else value for name, value in document.items()}
+        return cls(**{**roles, "schema": StructType.fromJson(document["schema"])})
+
 
 def require_columns(rows: DataFrame, columns: Iterable[str], dataset: str = "input") -> DataFrame:
     """Return ``rows`` if it has all of ``columns``, else raise an error that names each absent one."""

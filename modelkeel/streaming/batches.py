@@ -5,6 +5,7 @@ is known by its month: files of a month that was consumed before are taken to be
 """
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,18 +33,20 @@ def score_and_retrain(records: DataFrame, workflow: MonthlyWorkflow) -> DataFram
     schema = StructType([*workflow.inbox.schema, *StructType.fromDDL(_SCORES)])
     predictions = VersionedTable(workflow.spark, f"{workflow.location}/predictions", schema)
 
-    def score(batch: Part, run_id: str) -> None:
+    def score(batch: Part, training: Future[str]) -> None:
         if not predictions.has_label(batch.batch):
+            run_id = training.result()
             scored = workflow.load_model(run_id).score(workflow.inbox.read_parts([batch]))
             predictions.append(scored.withColumn("model_run_id", F.lit(run_id)), label=batch.batch)
 
     def work_through_batches() -> None:
-        in_service = workflow.train_first_model()
-        with background_jobs(workflow.spark) as submit:
+        with background_jobs(workflow.spark) as train, background_jobs(workflow.spark) as submit:
+            in_service = train(workflow.train_first_model)
             for batch in workflow.batches():
                 submit(score, batch, in_service)
                 workflow.consume(batch)
-                in_service = workflow.retrain(batch) or in_service
+                if workflow.led_to_promotion(batch):
+                    in_service = train(workflow.retrain, batch)
 
     _on_arrival(records, workflow, work_through_batches)
     return predictions.read()
