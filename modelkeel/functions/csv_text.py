@@ -18,12 +18,17 @@ def is_well_formed(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if the line is malformed."""
+    """The fields of a line without their enclosing quotes, or null if it is malformed. Inner quotes stay doubled."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
-    unescaped = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), unescaped)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), contents)
+
+
+def field_text_sql(field: str) -> str:
+    """The text that one of ``split_fields`` stands for, null if it is empty."""
+    return f"""nullif(replace({field}, '""', '"'), '')"""
 
 
 def header_names(line: Column) -> Column:
     """The column names in a header line. An absent, empty or malformed line has none."""
-    return F.coalesce(F.when(line != "", split_fields(line)), F.array().cast("array<string>"))
+    names = F.transform(split_fields(line), lambda name: F.replace(name, F.lit('""'), F.lit('"')))
+    return F.coalesce(F.when(line != "", names), F.array().cast("array<string>"))

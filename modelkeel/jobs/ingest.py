@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from modelkeel.functions.columns import month_of
 from modelkeel.jobs.monthly import MonthlyWorkflow
-from modelkeel.jobs.upkeep import append_if_any
+from modelkeel.jobs.upkeep import append_absent
 from modelkeel.operators.uploads import check_headers, faulty_lines, malformed_lines, parse_records, resolve_locations
 from modelkeel.session import run_together
 from modelkeel.sources.tables import BATCH
@@ -37,14 +37,14 @@ class UploadStore:
         headers = check_headers(lines.select("file_id").distinct(), lines, self.spec.required)
         run_together(
             self.spark,
-            lambda: _add(self.records, parse_records(lines, self.spec), _LINE_KEY),
-            lambda: _add(self.refused_files, headers.where("NOT accepted"), ["file_id"]),
-            lambda: _add(self.malformed_lines, malformed_lines(lines), _LINE_KEY),
+            lambda: append_absent(self.records, parse_records(lines, self.spec), _LINE_KEY),
+            lambda: append_absent(self.refused_files, headers.where("NOT accepted"), ["file_id"]),
+            lambda: append_absent(self.malformed_lines, malformed_lines(lines), _LINE_KEY),
         )
 
     def quarantine(self, lines: DataFrame) -> None:
         """Store every faulty line with its reason."""
-        _add(self.quarantined_lines, faulty_lines(lines, self.spec), _LINE_KEY)
+        append_absent(self.quarantined_lines, faulty_lines(lines, self.spec), _LINE_KEY)
 
     def feed(self, workflow: MonthlyWorkflow, files: DataFrame, lines: DataFrame) -> None:
         """Queue one batch per month of uploads with the workflow, and record each file's fate.
@@ -80,7 +80,3 @@ class UploadStore:
                 F.expr(f"coalesce(sum(if(fate = '{LOADED}', count, 0)), 0) AS faulty_lines"),
             )
         )
-
-
-def _add(table: VersionedTable, rows: DataFrame, key: list[str]) -> None:
-    append_if_any(table, rows.join(table.read(), key, "left_anti"))

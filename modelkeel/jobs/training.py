@@ -9,7 +9,7 @@ from modelkeel.operators.prepare import is_labelled, is_trainable
 from modelkeel.operators.tracking import TRAINING_EXPERIMENT
 from modelkeel.session import background_jobs
 from modelkeel.sources.datasets import read_dataset
-from modelkeel.sources.formats import CSV, FileFormat
+from modelkeel.sources.formats import CSV, PARQUET, FileFormat
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.sources.workspace import materialize
 from modelkeel.spec import CHURN, DatasetSpec
@@ -37,7 +37,7 @@ def train_under_run(
     return report
 
 
-def train_from_csv(
+def train_from_files(
     tracker: Tracker,
     run_id: str,
     training_uri: str,
@@ -45,11 +45,13 @@ def train_from_csv(
     max_iter: int = QUICK_FIT,
     files: FileFormat = CSV,
 ) -> Row:
-    """Train on a CSV dataset, and keep its rows without a valid label in ``unlabelled_rows`` of the run.
+    """Train on a stored dataset, and keep its rows without a valid label in ``unlabelled_rows`` of the run.
 
-    Training reads the rows several times, so the text is parsed once, into Parquet.
+    Training reads the rows several times, so CSV text is parsed once, into Parquet.
     """
-    rows = materialize(read_dataset(tracker.spark, training_uri, spec.schema_of(spec.required), files), "training")
+    rows = read_dataset(tracker.spark, training_uri, spec.schema_of(spec.required), files)
+    if files is not PARQUET:
+        rows = materialize(rows, "training")
     with background_jobs(tracker.spark) as submit:
         submit(unlabelled_rows(tracker, run_id, spec).publish, rows.where(~is_labelled(spec)))
         return train_under_run(tracker, run_id, rows, training_uri, spec=spec, max_iter=max_iter)

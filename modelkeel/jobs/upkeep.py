@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.operators.joins import join_on, salted_join
-from modelkeel.operators.ordering import first_rows
+from modelkeel.operators.ordering import first_rows, without_copies
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.spec import CHURN, DatasetSpec, require_columns
 
@@ -62,8 +62,13 @@ def promote_new_batches(training: VersionedTable, pending: VersionedTable, batch
 
 def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append one row for each combination of ``keys`` that the table does not hold yet."""
-    unseen = join_on(rows.dropDuplicates(list(keys)), table.read().select(*keys), keys, "left_anti")
-    append_if_any(table, unseen)
+    once = without_copies(require_columns(rows, table.schema.names).select(*table.schema.names), keys)
+    append_absent(table, once, keys)
+
+
+def append_absent(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose combination of ``keys`` the table does not hold yet."""
+    append_if_any(table, join_on(rows, table.read().select(*keys), keys, "left_anti"))
 
 
 def append_if_any(table: VersionedTable, rows: DataFrame) -> None:

@@ -22,6 +22,11 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each combination of ``keys``. Each task drops its own copies first, comparing the keys alone."""
+    return rows.distinct() if set(keys) == set(rows.columns) else first_rows(rows, keys, keys[:1])
+
+
 def numbered_rows(
     rows: DataFrame,
     keys: Sequence[str],

@@ -14,6 +14,10 @@ HOT_KEY_ROWS = 100_000
 # ordinary path, which gives the same result.
 MOST_HOT_KEYS = 10_000
 
+# A join spreads a key that is just hot over this many pieces, and a larger one over more in proportion.
+FEWEST_PIECES = 32
+MOST_PIECES = 65_536
+
 PIECES = "_pieces"
 RANGE = "_range"
 
@@ -30,8 +34,8 @@ class HotKeys:
         return bool(self._sizes)
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``PIECES``: the number of tasks that the row's key should be spread over, null if it is not hot."""
-        pieces = [(key_hash, size // HOT_KEY_ROWS + 1) for key_hash, size in self._sizes]
+        """Add ``PIECES``: the number of pieces to spread the row's key over, null if it is not hot."""
+        pieces = [(key, min(FEWEST_PIECES * size // HOT_KEY_ROWS, MOST_PIECES)) for key, size in self._sizes]
         known = local_frame(rows.sparkSession, pieces, f"_hash bigint, {PIECES} bigint")
         return rows.join(F.broadcast(known), self._hash == F.col("_hash"), "left").drop("_hash")
 

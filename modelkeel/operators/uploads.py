@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from modelkeel.functions.columns import constant, evaluated_once
-from modelkeel.functions.csv_text import header_names, is_well_formed, split_fields
+from modelkeel.functions.csv_text import field_text_sql, header_names, is_well_formed, split_fields
 from modelkeel.functions.numbers import TYPES_BY_WIDTH, decimal_sql, integer_sql, type_width
 from modelkeel.functions.uris import bucket_and_key
 from modelkeel.operators.joins import salted_join
@@ -157,8 +157,8 @@ def _split_lines(lines: DataFrame, required: Sequence[str], files: DataFrame | N
 
 def _pick(fields: DataFrame, required: Sequence[str], columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The text of ``columns``, null if empty, each taken from the place that the line's own header gives it."""
-    texts = [f"nullif(get(fields, get(places, {required.index(name)})), '') AS `{name}`" for name in columns]
-    return fields.selectExpr(*keep, *texts)
+    texts = {name: field_text_sql(f"get(fields, get(places, {required.index(name)}))") for name in columns}
+    return fields.selectExpr(*keep, *[f"{text} AS `{name}`" for name, text in texts.items()])
 
 
 def _parse_number(field: StructField) -> Column:

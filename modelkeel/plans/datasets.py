@@ -1,7 +1,7 @@
 """Upkeep of the stored datasets. Several of these repeat a change on purpose, as a retried job would."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from modelkeel.errors import PublicationError
 from modelkeel.jobs import upkeep
-from modelkeel.session import run_together
+from modelkeel.operators.prepare import is_positive
+from modelkeel.session import run_each, run_together
 from modelkeel.sources.formats import CSV
 from modelkeel.sources.tables import BATCH, batched_schema, load_table, load_tables, record_schema
 from modelkeel.sources.versioned import VersionedTable
@@ -36,9 +37,7 @@ def accumulate_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_pending_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the pending set twice. The training set gains each batch that it lacks, once."""
-    training, pending = run_together(
-        spark, lambda: _stored_set(spark, data_dir, "train_data"), lambda: _stored_set(spark, data_dir, "untrained_data")
-    )
+    training, pending = run_each(spark, partial(_stored_set, spark, data_dir), ["train_data", "untrained_data"])
     for _ in range(2):
         upkeep.promote_new_batches(training, pending, BATCH)
     return training.read()
@@ -77,21 +76,19 @@ def _stored_set(spark: SparkSession, data_dir: str, name: str) -> VersionedTable
 
 
 def _version_summaries(training: VersionedTable) -> DataFrame:
+    """Versions share most of their parts, so each part is summed once and a version adds up the parts it lists."""
     current = training.version().number
     versions = [training.version(number) for number in range(current + 1)]
-    facts = local_frame(
-        training.spark,
-        [(version.number, version.parts[-1].batch, version.number == current) for version in versions],
-        "version_no int, batch string, is_current boolean",
-    )
-    contents = [training.read(each.number).selectExpr(f"{each.number} version_no", "churn", "tenure") for each in versions]
-    totals = (
-        reduce(DataFrame.union, contents)
-        .groupBy("version_no")
-        .agg(*map(F.expr, ["count(*) n_rows", "count_if(churn = 'Yes') n_churned", "sum(tenure) tenure_sum"]))
-    )
+    parts = list(dict.fromkeys(part for version in versions for part in version.parts))
+    listed = [(each.number, each.parts[-1].batch, parts.index(part)) for each in versions for part in each.parts]
+    contents = [training.read_parts([part]).withColumn("part_no", F.lit(no)) for no, part in enumerate(parts)]
+    measures = {"n_rows": F.count("*"), "n_churned": F.count_if(is_positive()), "tenure_sum": F.sum("tenure")}
     return (
-        facts.join(totals, "version_no", "left")
-        .fillna(0)
-        .selectExpr("version_no", f"date(batch) AS {BATCH}", "n_rows", "n_churned", "tenure_sum", "is_current")
+        reduce(DataFrame.union, contents)
+        .groupBy("part_no")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .join(local_frame(training.spark, listed, "version_no int, batch string, part_no int"), "part_no", "right")
+        .groupBy("version_no", F.col("batch").cast("date").alias(BATCH))
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
+        .withColumn("is_current", F.col("version_no") == current)
     )

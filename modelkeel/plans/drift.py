@@ -8,13 +8,13 @@ from modelkeel.operators import categories, distributions
 from modelkeel.operators.psi import Baseline, bucket_terms, compare_consecutive, compare_segments, verdicts
 from modelkeel.operators.tracking import next_step
 from modelkeel.sources.tables import BATCH, load_table, load_tables
-from modelkeel.sources.workspace import materialize
+from modelkeel.sources.workspace import scratch_folder, store
 from modelkeel.spec import CHURN
 
 
 def baseline_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the ten equal-width buckets of each numeric training column."""
-    return materialize(_baseline(spark, data_dir).to_table(spark), "baseline-histogram")
+    return store(_baseline(spark, data_dir).to_table(spark), scratch_folder(spark, "baseline"))
 
 
 def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

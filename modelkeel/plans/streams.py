@@ -1,8 +1,9 @@
 """The streaming jobs, fed with the files of the churn tables where they lie."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from modelkeel.jobs.drift import LARGE_SHIFT, MODERATE_SHIFT
 from modelkeel.jobs.monthly import MonthlyWorkflow, Rules
@@ -11,13 +12,15 @@ from modelkeel.operators.prepare import is_labelled
 from modelkeel.plans.models import train_and_save
 from modelkeel.sources.tables import BATCH, RUN_METRICS, SCORED_ROWS, load_table, record_schema, table_path
 from modelkeel.sources.workspace import scratch_folder
+from modelkeel.spec import CHURN
 from modelkeel.streaming import batches, monitors, records
 from modelkeel.streaming.files import arriving_files
 
 
 def stream_accumulate_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream production records into a pending set, each once, and sum up that set per batch."""
-    pending = records.accumulate_records(_production(spark, data_dir), scratch_folder(spark, "pending"))
+    arriving = _production(spark, data_dir, CHURN.required)
+    pending = records.accumulate_records(arriving, scratch_folder(spark, "pending"))
     return pending.groupBy(BATCH).agg(
         F.count("*").alias("n_records"),
         F.expr("count_if(arrived_at > observed_at + INTERVAL 72 HOURS) AS n_late"),
@@ -29,38 +32,39 @@ def stream_accumulate_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly drift scores up to date as production records come in, late ones included."""
-    training = load_table(spark, data_dir, "train_data")
-    return monitors.follow_weekly_psi(_production(spark, data_dir), training, scratch_folder(spark, "weekly-psi"))
+    training, arriving = load_table(spark, data_dir, "train_data"), _production(spark, data_dir, CHURN.numeric)
+    return monitors.follow_weekly_psi(arriving, training, scratch_folder(spark, "weekly-psi"))
 
 
 def stream_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of alerts for arriving categories that the training set has never held."""
-    training = load_table(spark, data_dir, "train_data")
-    return monitors.follow_new_categories(_production(spark, data_dir), training, scratch_folder(spark, "alerts"))
+    training, arriving = load_table(spark, data_dir, "train_data"), _production(spark, data_dir, CHURN.categorical)
+    return monitors.follow_new_categories(arriving, training, scratch_folder(spark, "alerts"))
 
 
 def stream_monthly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each model's monthly quality up to date as predictions and outcomes come in."""
-    scored = _table_stream(spark, data_dir, "scored_rows", SCORED_ROWS)
+    scored = arriving_files(spark, _landing(data_dir, "scored_rows"), SCORED_ROWS, ["prediction", CHURN.label])
     return monitors.follow_monthly_quality(scored, scratch_folder(spark, "quality"))
 
 
 def stream_drift_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one status row per drift run as its metrics come in, in any order."""
-    metrics = _table_stream(spark, data_dir, "run_metrics", RUN_METRICS)
+    metrics = arriving_files(spark, _landing(data_dir, "run_metrics"), RUN_METRICS)
     return monitors.follow_drift_runs(metrics, scratch_folder(spark, "run-status"))
 
 
 def stream_score_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each production record, as it arrives, with the saved model."""
     model_folder = train_and_save(spark, load_table(spark, data_dir, "train_data"))
-    return records.score_records(_production(spark, data_dir), model_folder, scratch_folder(spark, "predictions"))
+    arriving = _production(spark, data_dir, CHURN.features)
+    return records.score_records(arriving, model_folder, scratch_folder(spark, "predictions"))
 
 
 def stream_consume_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the batches through the monthly workflow at threshold 0.25 as their files arrive."""
     workflow = _started_workflow(spark, data_dir, LARGE_SHIFT)
-    batches.consume_arriving_batches(_production(spark, data_dir), workflow)
+    batches.consume_arriving_batches(_landing(data_dir, "prod_data"), workflow)
     steps = workflow.steps.read()
     return steps.selectExpr(f"date(batch) AS {BATCH}", "max_psi", "drift_detected", "pending_rows", "train_rows")
 
@@ -72,7 +76,7 @@ def stream_score_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     model; the model's quality on the batch's labelled rows; the drift verdict; and the version that serves next.
     """
     workflow = _started_workflow(spark, data_dir, MODERATE_SHIFT)
-    predictions = batches.score_and_retrain(_production(spark, data_dir), workflow)
+    predictions = batches.score_and_retrain(_landing(data_dir, "prod_data"), workflow)
     checked = checkable_predictions(predictions)
     served = predictions.groupBy(BATCH, F.col("model_run_id").alias("run_id")).agg(F.count("*").alias("n_scored"))
     return (
@@ -96,13 +100,13 @@ def stream_score_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+def _landing(data_dir: str, name: str) -> str:
     """A file stream takes a folder or a pattern. Written as a pattern, the table may be a single file too."""
-    return arriving_files(spark, table_path(data_dir, f"{{{name}}}"), schema)
+    return table_path(data_dir, f"{{{name}}}")
 
 
-def _production(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table_stream(spark, data_dir, "prod_data", record_schema())
+def _production(spark: SparkSession, data_dir: str, required: Sequence[str]) -> DataFrame:
+    return arriving_files(spark, _landing(data_dir, "prod_data"), record_schema(), required)
 
 
 def _started_workflow(spark: SparkSession, data_dir: str, threshold: float) -> MonthlyWorkflow:

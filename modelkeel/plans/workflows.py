@@ -13,7 +13,7 @@ from modelkeel.jobs.drift import MODERATE_SHIFT, detect_drift
 from modelkeel.jobs.ingest import UploadStore
 from modelkeel.jobs.monthly import CUMULATIVE_RULES, MonthlyWorkflow, Rules, Stage
 from modelkeel.jobs.tracker import Tracker
-from modelkeel.jobs.training import train_from_csv, train_in_new_run
+from modelkeel.jobs.training import train_from_files, train_in_new_run
 from modelkeel.operators.joins import Lookup
 from modelkeel.operators.tracking import DRIFT_EXPERIMENT, TRAINING_EXPERIMENT
 from modelkeel.session import run_each, run_together
@@ -48,7 +48,7 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     (training_uri,) = _as_csv(spark, data_dir, "train_data")
     tracker = Tracker(spark, scratch_folder(spark, "tracking"))
     with tracker.run(TRAINING_EXPERIMENT) as run_id:
-        report = train_from_csv(tracker, run_id, training_uri)
+        report = train_from_files(tracker, run_id, training_uri)
     return local_frame(spark, [report], _TRAINING_REPORT)
 
 

@@ -1,30 +1,42 @@
-"""Named CSV datasets, read where they lie and replaced without being overwritten.
+"""Named datasets, read where they lie and replaced without being overwritten.
 
-A location starts as a plain CSV file or folder. Publishing to it leaves those files alone and keeps versions in
+A location starts as a plain file or folder. Publishing to it leaves those files alone and keeps versions, as CSV, in
 ``<location>.versions``; from then on, reading the location gives its newest version.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from modelkeel.errors import MissingColumnsError
 from modelkeel.sources.files import spark_uri
-from modelkeel.sources.formats import CSV, FileFormat
+from modelkeel.sources.formats import CSV, PARQUET, FileFormat
 from modelkeel.sources.versioned import VersionedTable
 
 
-def read_dataset(spark: SparkSession, location: str, schema: StructType, files: FileFormat = CSV) -> DataFrame:
-    """Read the columns of ``schema`` from CSV files with header, or fail naming all that are absent.
+def read_dataset(
+    spark: SparkSession, location: str, schema: StructType | None = None, files: FileFormat = CSV
+) -> DataFrame:
+    """Read the columns of ``schema`` from CSV files with header or from Parquet, or fail naming all that are absent.
 
-    The header may give them in any order and letter case; other columns are skipped. A field that does not fit
-    its declared type is null.
+    The files may give them in any order and letter case; other columns are skipped. A value that does not fit its
+    declared type is null. Without a schema all columns are read, and the types of CSV are inferred in an extra pass.
     """
-    published = [part.folder for part in _versions(spark, location, schema).version().parts]
-    if published:
-        return _read_by_header(spark, published, schema, CSV, location)
-    return _read_by_header(spark, [spark_uri(spark, location)], schema, files, location)
+    paths = [spark_uri(spark, location)]
+    if published := _versions(spark, location, StructType()).version().parts:
+        paths, files = [part.folder for part in published], CSV
+    if schema is None:
+        return spark.read.load(paths, files.name, inferSchema=True, **files.read_options)
+
+    found = files.read(spark, paths)
+    spelled = {name.lower(): name for name in found.columns}
+    if absent := [name for name in schema.names if name.lower() not in spelled]:
+        raise MissingColumnsError(absent, location)
+    types = {spelled[field.name.lower()]: field.dataType for field in schema}
+    if files is PARQUET:
+        return found.select([F.col(name).try_cast(wanted) for name, wanted in types.items()]).toDF(*schema.names)
+    layout = StructType([StructField(name, types.get(name, StringType())) for name in found.columns])
+    return files.read(spark, paths, layout).select(*types).toDF(*schema.names)
 
 
 def publish_dataset(rows: DataFrame, location: str, single_file: bool = False, label: str | None = None) -> str:
@@ -39,16 +51,3 @@ def publish_dataset(rows: DataFrame, location: str, single_file: bool = False, l
 
 def _versions(spark: SparkSession, location: str, schema: StructType) -> VersionedTable:
     return VersionedTable(spark, f"{spark_uri(spark, location)}.versions", schema, CSV)
-
-
-def _read_by_header(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, files: FileFormat, location: str
-) -> DataFrame:
-    header = files.read(spark, paths).columns
-    spelled = {name.lower(): name for name in header}
-    absent = [name for name in schema.names if name.lower() not in spelled]
-    if absent:
-        raise MissingColumnsError(absent, location)
-    types = {field.name.lower(): field.dataType for field in schema}
-    layout = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header])
-    return files.read(spark, paths, layout).select([spelled[name] for name in types]).toDF(*schema.names)

@@ -1,4 +1,4 @@
-"""The monthly workflow, driven by the arrival of batch files.
+"""The monthly workflow, driven by the arrival of Parquet files at a landing location.
 
 All files of a batch must be in place when the stream starts, for instance by moving its finished folder in. A batch
 is known by its month: files of a month that was consumed before are taken to be a redelivery and are skipped.
@@ -13,24 +13,25 @@ from pyspark.sql.types import StructType
 
 from modelkeel.jobs.monthly import MonthlyWorkflow
 from modelkeel.session import background_jobs
+from modelkeel.sources.tables import batched_schema
 from modelkeel.sources.versioned import Part, VersionedTable
-from modelkeel.streaming.files import catch_up, require_file_columns
+from modelkeel.streaming.files import arriving_files, catch_up
 
 _SCORES = "model_run_id string, log_odds double, probability double, prediction string"
 
 
-def consume_arriving_batches(records: DataFrame, workflow: MonthlyWorkflow) -> None:
+def consume_arriving_batches(landing: str, workflow: MonthlyWorkflow) -> None:
     """Take each batch that has arrived through the workflow, by ascending month, and end."""
-    _on_arrival(records, workflow, workflow.run)
+    _on_arrival(landing, workflow, workflow.run)
 
 
-def score_and_retrain(records: DataFrame, workflow: MonthlyWorkflow) -> DataFrame:
+def score_and_retrain(landing: str, workflow: MonthlyWorkflow) -> DataFrame:
     """Score each arriving batch with the model in service, then consume it and switch to the model it leads to.
 
     Return all predictions so far, with the ``model_run_id`` that made them. No batch is ever scored by a model that
     was trained on it, so the predictions show the quality that users really got.
     """
-    schema = StructType([*workflow.inbox.schema, *StructType.fromDDL(_SCORES)])
+    schema = StructType([*batched_schema(workflow.spec), *StructType.fromDDL(_SCORES)])
     predictions = VersionedTable(workflow.spark, f"{workflow.location}/predictions", schema)
 
     def score(batch: Part, training: Future[str]) -> None:
@@ -40,22 +41,24 @@ def score_and_retrain(records: DataFrame, workflow: MonthlyWorkflow) -> DataFram
             predictions.append(scored.withColumn("model_run_id", F.lit(run_id)), label=batch.batch)
 
     def work_through_batches() -> None:
-        with background_jobs(workflow.spark) as train, background_jobs(workflow.spark) as submit:
-            in_service = train(workflow.train_first_model)
+        with background_jobs(workflow.spark) as submit_training, background_jobs(workflow.spark) as submit_scoring:
+            in_service = submit_training(workflow.train_first_model)
             for batch in workflow.batches():
-                submit(score, batch, in_service)
+                submit_scoring(score, batch, in_service)
                 workflow.consume(batch)
                 if workflow.led_to_promotion(batch):
-                    in_service = train(workflow.retrain, batch)
+                    in_service = submit_training(workflow.retrain, batch)
 
-    _on_arrival(records, workflow, work_through_batches)
+    _on_arrival(landing, workflow, work_through_batches)
     return predictions.read()
 
 
-def _on_arrival(records: DataFrame, workflow: MonthlyWorkflow, work: Callable[[], None]) -> None:
+def _on_arrival(landing: str, workflow: MonthlyWorkflow, work: Callable[[], None]) -> None:
+    """The size of a micro-batch is not limited, because a limit could cut a monthly batch in two."""
+
     def receive_and_work(rows: DataFrame) -> None:
-        require_file_columns(rows, workflow.spec.required)
         workflow.receive(rows)
         work()
 
-    catch_up(records, f"{workflow.location}/checkpoint", receive_and_work)
+    arriving = arriving_files(workflow.spark, landing, batched_schema(workflow.spec), workflow.spec.required)
+    catch_up(arriving, f"{workflow.location}/checkpoint", receive_and_work)

@@ -1,44 +1,44 @@
 """Streams of arriving Parquet files, and running one until it has caught up."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from modelkeel.errors import MissingColumnsError
 from modelkeel.sources.files import spark_uri
-from modelkeel.spec import require_columns
 
-SOURCE_FILE = "source_file"
+# Under a declared schema a column that a file lacks would read as nulls. A required one reads as this value instead.
+_ABSENT = -2_146_913_587
+_COMPLAINT = re.compile(r"absent columns <(?P<columns>[^>]+)> in <(?P<file>[^>]+)>")
 
 
 def arriving_files(
-    spark: SparkSession, location: str, schema: StructType, max_bytes_per_step: str | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    required: Sequence[str] = (),
+    max_bytes_per_step: str | None = None,
 ) -> DataFrame:
-    """The rows of the Parquet files that appear at a location, with the column ``SOURCE_FILE``.
+    """The rows of the Parquet files that appear at a location. A file is taken however old it is.
 
-    ``max_bytes_per_step``, such as ``"500g"``, divides a long backlog into several micro-batches. A file is
-    taken however old it is.
+    A file that lacks any of the ``required`` text or number columns fails the scan, so the check needs no pass of
+    its own. ``max_bytes_per_step``, such as ``"500g"``, divides a long backlog into several micro-batches.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    marks = {name: f"CAST({_ABSENT} AS {schema[name].dataType.simpleString()})" for name in required}
+    defaults = {name: {"EXISTS_DEFAULT": mark} for name, mark in marks.items()}
+    marked = StructType([StructField(each.name, each.dataType, metadata=defaults.get(each.name)) for each in schema])
+    reader = spark.readStream.schema(marked).option("maxFileAge", "36500d")
     if max_bytes_per_step:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_step)
-    return reader.parquet(spark_uri(spark, location)).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-
-
-def require_file_columns(rows: DataFrame, columns: Sequence[str]) -> None:
-    """Fail, naming file and columns, if a file of this micro-batch lacks any of ``columns``.
-
-    Under a declared schema an absent column reads as nulls, so only files in which a column is all null need
-    their own schema looked at.
-    """
-    require_columns(rows, columns, "arriving data")
-    if SOURCE_FILE not in rows.columns:
-        return
-    fewest_values = F.expr(f"array_min(array({', '.join(f'count(`{name}`)' for name in columns)})) AS fewest")
-    suspects = rows.groupBy(SOURCE_FILE).agg(fewest_values).where("fewest = 0")
-    for (path,) in suspects.selectExpr(f"url_decode(replace({SOURCE_FILE}, '+', '%2B'))").toLocalIterator():
-        require_columns(rows.sparkSession.read.parquet(path), columns, path)
+    rows = reader.parquet(spark_uri(spark, location))
+    if not required:
+        return rows
+    is_absent = {name: f"`{name}` <=> {mark}" for name, mark in marks.items()}
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in is_absent.items())
+    complaint = f"concat('absent columns <', concat_ws(',', {names}), '> in <', _metadata.file_path, '>')"
+    return rows.where(f"if({' OR '.join(is_absent.values())}, raise_error({complaint}), true)")
 
 
 def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
@@ -53,10 +53,11 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], N
         try:
             handle(rows)
         except Exception as error:
-            failures.append(error)
+            found = _COMPLAINT.search(str(error))
+            failures.append(MissingColumnsError(found["columns"].split(","), found["file"]) if found else error)
             raise
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", spark_uri(stream.sparkSession, checkpoint))
     query = writer.foreachBatch(guarded).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -1,7 +1,7 @@
 """Summary tables that follow a stream.
 
-Each is a streaming aggregation with one fixed-size state row per result row. There is no watermark, because a row
-counts however late it comes. Only changed rows leave the aggregation, and they are upserted, which is safe to repeat.
+Each is a streaming aggregation whose state is about as large as its result. There is no watermark, because a row
+counts however late it comes. What leaves the aggregation replaces stored rows, which is safe to repeat.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,15 +23,25 @@ from modelkeel.streaming.files import catch_up
 def follow_weekly_psi(records: DataFrame, training: DataFrame, location: str, spec: DatasetSpec = CHURN) -> DataFrame:
     """The drift score of each calendar week of ``observed_at`` and numeric feature.
 
-    The baseline is stored at the first start and kept, because the state's bucket counts depend on its edges.
+    The state is the bucket counts of each week, a few dozen rows, so all scores are published anew after each
+    micro-batch. The baseline is stored at the first start and kept, because those counts depend on its edges.
     """
-    stored = VersionedTable(records.sparkSession, f"{location}/baseline", HISTOGRAM_SCHEMA)
-    if not stored.version().parts:
-        stored.publish(Baseline.fit(training, spec.numeric).to_table(records.sparkSession))
-    baseline = Baseline.from_table(stored.read(), spec.numeric)
+    spark, week = records.sparkSession, ["week_start"]
+    stored = VersionedTable(spark, f"{location}/baseline", HISTOGRAM_SCHEMA)
+    if stored.version().parts:
+        baseline = Baseline.from_table(stored.read(), spec.numeric)
+    else:
+        baseline = Baseline.fit(training, spec.numeric)
+        stored.publish(baseline.to_table(spark))
+
+    scores = VersionedTable(spark, f"{location}/table", "week_start date, feature string, n_rows bigint, psi double")
+
+    def publish_scores(cells: DataFrame) -> None:
+        scores.publish(baseline.compare_tallies(cells, week))
+
     weeks = records.dropna(subset="observed_at").withColumn("week_start", week_of("observed_at"))
-    cells = _follow(baseline.tally(weeks, ["week_start"]), ["week_start", "feature_no", "slot"], location)
-    return baseline.compare_tallies(cells, ["week_start"]).select("week_start", "feature", "n_rows", "psi")
+    catch_up(baseline.tally(weeks, week), f"{location}/checkpoint", publish_scores, "complete")
+    return scores.read()
 
 
 def follow_new_categories(

@@ -6,25 +6,22 @@ not kept as state: each micro-batch is checked against the id column of the tabl
 
 from pyspark.sql import DataFrame
 
-from modelkeel.jobs.upkeep import append_if_any
+from modelkeel.jobs.upkeep import append_unseen
 from modelkeel.operators.model import Classifier
 from modelkeel.sources.tables import record_schema
 from modelkeel.sources.versioned import VersionedTable
-from modelkeel.spec import CHURN, DatasetSpec
-from modelkeel.streaming.files import catch_up, require_file_columns
+from modelkeel.spec import CHURN, DatasetSpec, require_columns
+from modelkeel.streaming.files import catch_up
 
 _PREDICTIONS = "record_id bigint, arrived_at timestamp_ntz, probability double, prediction string"
+_KEY = ["record_id"]
 
 
 def accumulate_records(records: DataFrame, location: str, spec: DatasetSpec = CHURN) -> DataFrame:
     """Add the arriving records to the pending set at ``location``, and return that set."""
+    require_columns(records, spec.required, "arriving data")
     pending = VersionedTable(records.sparkSession, f"{location}/table", record_schema(spec))
-
-    def store(rows: DataFrame) -> None:
-        require_file_columns(rows, spec.required)
-        _append_new_records(pending, rows)
-
-    catch_up(records, f"{location}/checkpoint", store)
+    catch_up(records, f"{location}/checkpoint", lambda rows: append_unseen(pending, rows, _KEY))
     return pending.read()
 
 
@@ -32,16 +29,5 @@ def score_records(records: DataFrame, model_location: str, location: str) -> Dat
     """Add the saved model's predictions for the arriving records to the table at ``location``, and return it."""
     model = Classifier.load(records.sparkSession, model_location)
     predictions = VersionedTable(records.sparkSession, f"{location}/table", _PREDICTIONS)
-
-    def store(rows: DataFrame) -> None:
-        require_file_columns(rows, model.signature["input"].names)
-        _append_new_records(predictions, model.score(rows))
-
-    catch_up(records, f"{location}/checkpoint", store)
+    catch_up(records, f"{location}/checkpoint", lambda rows: append_unseen(predictions, model.score(rows), _KEY))
     return predictions.read()
-
-
-def _append_new_records(table: VersionedTable, rows: DataFrame) -> None:
-    """Rows with equal ``record_id`` are copies, so dropping equal rows leaves one per id."""
-    once = rows.select(*table.schema.names).distinct()
-    append_if_any(table, once.join(table.read(), "record_id", "left_anti"))
