@@ -101,11 +101,12 @@ def consume_arrived(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"steps": [step.asDict() for step in workflow.steps.read().orderBy("batch").collect()]}
 
 
+_TRACKED = ["--tracking-uri", "--run-id"]
 _RULES = ["--threshold", "--keep-pending", "--max-iter"]
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], dict], list[str]]] = {
-    "detect-drift": (check_drift, ["--train-uri", "--prod-uri", "--tracking-uri", "--run-id", "--threshold", "--format"]),
+    "detect-drift": (check_drift, ["--train-uri", "--prod-uri", *_TRACKED, "--threshold", "--format"]),
     "combine": (combine, ["--data-a-uri", "--data-b-uri", "--dest-uri", "--run-id", "--single-file", "--format"]),
-    "train": (train, ["--train-uri", "--tracking-uri", "--run-id", "--max-iter", "--format"]),
+    "train": (train, ["--train-uri", *_TRACKED, "--max-iter", "--format"]),
     "score": (score, ["--model-uri", "--prod-uri", "--dest-uri", "--format"]),
     "start": (start, ["--workflow-uri", "--train-uri", "--pending-uri", "--format"]),
     "consume": (consume, ["--workflow-uri", "--prod-uri", "--batch", "--format", *_RULES]),

@@ -129,7 +129,8 @@ class Tracker:
     def log_metric_columns(self, rows: DataFrame, columns: Mapping[str, str]) -> None:
         """For each row's ``run_id``, log the non-null values of ``columns``, a mapping from metric key to column."""
         values = rows.select("run_id", *[F.col(column).cast("double").alias(key) for key, column in columns.items()])
-        entries = values.unpivot("run_id", list(columns), "metric_key", "metric_value").where("metric_value IS NOT NULL")
+        entries = values.unpivot("run_id", list(columns), "metric_key", "metric_value")
+        entries = entries.where("metric_value IS NOT NULL")
         logged_at = F.lit(_now().isoformat()).cast("timestamp_ntz")
         self.metrics.append(entries.withColumns({"step_no": F.lit(0), "logged_at": logged_at}))
 
@@ -162,7 +163,9 @@ class Tracker:
     def log_input(
         self, run_id: str, context: str, uri: str, schema: StructType, n_rows: int, version: int | None = None
     ) -> None:
-        self.inputs.append_records([(run_id, context, uri, version, schema.json(), n_rows, _now())])
+        """Record which dataset a run read. A retry that reads the same one does not record it again."""
+        entry = run_id, context, uri, version, schema.json(), n_rows, _now()
+        self.inputs.append_records([entry], label=f"{run_id} {context} {uri} {version} {n_rows}")
 
     def artifact_folder(self, run_id: str, name: str) -> str:
         if not run_id or "/" in run_id or run_id.startswith("."):

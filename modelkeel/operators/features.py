@@ -46,7 +46,8 @@ class Preparation:
             learned |= {f"_fill_{name}": fill, f"_mean_{name}": moments.mean, f"_deviation_{name}": moments.deviation}
             scaled = f"(coalesce({number_sql(schema[name])}, `_fill_{name}`) - `_mean_{name}`) / `_deviation_{name}`"
             numbers.append(f"{scaled if moments.deviation else '0D'} AS `{encoded(name)}`")
-        return self.vocabulary.with_ranks(rows).select("*", parameters(learned)).selectExpr("*", *numbers).drop(*learned)
+        ranked = self.vocabulary.with_ranks(rows)
+        return ranked.select("*", parameters(learned)).selectExpr("*", *numbers).drop(*learned)
 
     @property
     def order(self) -> list[str]:

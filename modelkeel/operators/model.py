@@ -1,6 +1,6 @@
 """The classifier: MLlib's logistic regression on prepared features."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from modelkeel.functions.columns import evaluated_once, parameters
+from modelkeel.functions.columns import constant, evaluated_once, parameters
 from modelkeel.operators.evaluation import checkable_predictions, quality
 from modelkeel.operators.features import Preparation
-from modelkeel.operators.prepare import is_positive, is_trainable, with_copies
+from modelkeel.operators.prepare import is_positive, is_trainable, with_copies, with_feature_names
 from modelkeel.operators.vocabulary import encoded
 from modelkeel.sources.files import Revisions
 from modelkeel.spec import CHURN, COPIES, DatasetSpec
@@ -88,6 +88,29 @@ class Classifier:
         measured = quality(checkable_predictions(self.score(rows), self.preparation.spec), also=[log_loss])
         return measured.selectExpr("* EXCEPT (log_loss)", "log_loss")
 
+    def explain_shift(self, base_rows: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per group of ``rows`` and feature, the ``mean_shift`` of its number and the ``log_odds_shift`` it causes.
+
+        The model is linear, so a group's shifts add up to the change of its mean log-odds from that of ``base_rows``.
+        """
+        features = list(self.coefficients)
+        means = F.expr(f"array({', '.join(f'avg(`{encoded(name)}`)' for name in features)}) AS means")
+        base_means = self.preparation.transform(base_rows).agg(means).first().means
+
+        def of_feature(values: list[float]) -> Column:
+            return constant(values, "array<double>")[F.col("feature_no")]
+
+        return (
+            self.preparation.transform(rows)
+            .groupBy(*keys)
+            .agg(F.count("*").alias("n_rows"), means)
+            .selectExpr(*keys, "posexplode(means) AS (feature_no, mean)", "n_rows")
+            .withColumn("mean_shift", F.col("mean") - of_feature(base_means))
+            .withColumn("log_odds_shift", F.col("mean_shift") * of_feature(list(self.coefficients.values())))
+            .drop("mean")
+            .transform(with_feature_names, features)
+        )
+
     @property
     def signature(self) -> dict[str, StructType]:
         spec = self.preparation.spec

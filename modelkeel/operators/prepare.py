@@ -100,7 +100,7 @@ def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def is_labelled(spec: DatasetSpec = CHURN) -> Column:
-    return F.coalesce(F.col(spec.label).isin(spec.positive, spec.negative), F.lit(False))
+    return F.isnotnull(spec.label) & F.col(spec.label).isin(spec.positive, spec.negative)
 
 
 def is_positive(spec: DatasetSpec = CHURN) -> Column:

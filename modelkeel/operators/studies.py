@@ -1,10 +1,11 @@
-"""Studies that fit many models: cross-validation, penalty tuning, backtests and joint drift detection.
+"""Studies that fit many models: cross-validation, tuning, backtests and joint drift detection.
 
 The models of a study share their work. The rows are parsed once and stored by slice, so that each model reads only
 its own slices; one set of statistics yields all their preparations; and the fits run side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -43,23 +44,32 @@ def cross_validate(rows: DataFrame, spec: DatasetSpec = CHURN, folds: int = 5) -
     return reduce(DataFrame.unionByName, scored).withColumnRenamed(SLICE, "fold")
 
 
-def try_penalties(
-    rows: DataFrame, test_rows: DataFrame, penalties: Sequence[float], spec: DatasetSpec = CHURN
-) -> list[tuple[Classifier, int, float]]:
-    """For each penalty: the model fitted with it, the number of labelled test rows and its ROC area on them."""
+@dataclass(frozen=True)
+class Candidate:
+    """A model, and how it did on the labelled test rows."""
+
+    model: Classifier
+    n_tested: int
+    roc_auc: float
+
+
+def try_settings(
+    rows: DataFrame, test_rows: DataFrame, settings: Sequence[Mapping[str, float]], spec: DatasetSpec = CHURN
+) -> list[Candidate]:
+    """Fit one model for each set of arguments to ``Classifier.fit``, and test them all in one pass."""
     preparation = Preparation.fit(rows, spec)
     if preparation.n_positive in (0, preparation.n_rows):
         raise SingleClassError("the training rows do not hold both labels")
     examples = preparation.transform(rows.where(is_trainable(spec))).select(spec.label, *map(encoded, spec.features))
     examples = materialize(examples, "examples")
-    models = run_each(rows.sparkSession, lambda each: Classifier.fit(preparation, examples, penalty=each), penalties)
+    models = run_each(rows.sparkSession, lambda each: Classifier.fit(preparation, examples, **each), settings)
 
     log_odds = F.posexplode(F.array(*[model.log_odds() for model in models])).alias("candidate", "log_odds")
     scores = preparation.transform(with_outcomes(test_rows, spec)).select("actual", log_odds)
     areas = sorted(roc_auc(scores, ["candidate"], "log_odds").collect())
     if not areas or areas[0].roc_auc is None:
         raise SingleClassError("the test rows do not hold both labels")
-    return [(model, area.n_yes + area.n_no, area.roc_auc) for model, area in zip(models, areas)]
+    return [Candidate(model, area.n_yes + area.n_no, area.roc_auc) for model, area in zip(models, areas)]
 
 
 def backtest(base_rows: DataFrame, rows: DataFrame, batch: str, spec: DatasetSpec = CHURN) -> DataFrame:
@@ -121,6 +131,6 @@ def _area(model: Classifier, rows: DataFrame) -> tuple[int, int, float | None]:
     return area.n_yes or 0, area.n_no or 0, area.roc_auc
 
 
-def _per_batch(rows: DataFrame, batch: str, counts: Sequence[str], results) -> DataFrame:
+def _per_batch(rows: DataFrame, batch: str, counts: Sequence[str], results: Iterable[tuple]) -> DataFrame:
     fields = [rows.schema[batch], *[StructField(name, LongType()) for name in counts]]
     return local_frame(rows.sparkSession, results, StructType([*fields, StructField("roc_auc", DoubleType())]))

@@ -74,7 +74,7 @@ class Vocabulary:
     @classmethod
     def from_document(cls, spark: SparkSession, document: dict, location: str) -> "Vocabulary":
         rare = spark.read.parquet(f"{spark_uri(spark, location)}/{document['rare']}") if document["rare"] else None
-        return cls(document["flags"], document["common"], document["sizes"], rare)
+        return cls(tuple(document["flags"]), document["common"], document["sizes"], rare)
 
     def _text(self, feature: str) -> str:
         return flag_sql(feature) if feature in self.flags else f"string(`{feature}`)"

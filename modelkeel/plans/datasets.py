@@ -3,12 +3,13 @@
 from contextlib import suppress
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from modelkeel.errors import PublicationError
 from modelkeel.jobs import upkeep
+from modelkeel.operators.batches import count_repeats
 from modelkeel.operators.prepare import is_positive
 from modelkeel.session import run_each, run_together
 from modelkeel.sources.formats import CSV
@@ -69,6 +70,21 @@ def upsert_training_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.read()
 
 
+def audit_repeated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the batches that weigh double in training, or would after the next promotion.
+
+    One row per batch of the training set and of the pending set; a null month stands for the rows that came with no
+    batch. ``n_copies`` above 1 means that the whole batch was appended that often, and ``in_both_sets`` that it is
+    still pending although it has been promoted.
+    """
+    training, pending = (
+        load_table(spark, data_dir, name).select(F.lit(name).alias("dataset"), BATCH, *CHURN.required)
+        for name in ("train_data", "untrained_data")
+    )
+    batches = count_repeats(training.union(pending), CHURN.required, ["dataset", BATCH])
+    return batches.withColumn("in_both_sets", F.count(BATCH).over(Window.partitionBy(BATCH)) == 2)
+
+
 def _stored_set(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     table = VersionedTable(spark, scratch_folder(spark, name), batched_schema())
     upkeep.replace_batches(table, load_table(spark, data_dir, name), BATCH)

@@ -51,3 +51,14 @@ UNION ALL
 SELECT customerid, {REQUIRED}, 'updated' FROM latest SEMI JOIN train_data USING (customerid)
 UNION ALL
 SELECT customerid, {REQUIRED}, 'inserted' FROM latest ANTI JOIN train_data USING (customerid)"""
+
+REPEATED_BATCHES = f"""
+WITH stored AS (
+    SELECT 'train_data' AS dataset, batch_month, row({REQUIRED}) AS content FROM train_data
+    UNION ALL
+    SELECT 'untrained_data', batch_month, row({REQUIRED}) FROM untrained_data
+), shared AS (SELECT batch_month AS month FROM train_data INTERSECT SELECT batch_month FROM untrained_data)
+SELECT dataset, batch_month, count(*) AS n_rows, count(DISTINCT content) AS n_distinct, min(occurrences) AS n_copies,
+       EXISTS (FROM shared WHERE month = batch_month) AS in_both_sets
+FROM (SELECT *, count(*) OVER (PARTITION BY dataset, batch_month, content) AS occurrences FROM stored)
+GROUP BY dataset, batch_month"""

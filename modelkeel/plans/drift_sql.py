@@ -11,7 +11,8 @@ _SEGMENT = "{'contract': contract, 'internetservice': internetservice}"
 _BOTH_SIDES = f"""(
     SELECT false AS is_base, * FROM {_MONTHS}
     UNION ALL
-    SELECT true, m.grp, feature, v FROM (SELECT DISTINCT grp, feature FROM {_MONTHS}) m JOIN {_TRAINING} t USING (feature)
+    SELECT true, m.grp, feature, v
+    FROM (SELECT DISTINCT grp, feature FROM {_MONTHS}) m JOIN {_TRAINING} t USING (feature)
 )"""
 
 BASELINE_HISTOGRAM = f"""
@@ -37,7 +38,8 @@ DRIFT_VERDICTS_BY_THRESHOLD = f"""
 WITH {psi_tables(_MONTHS)}
 SELECT grp AS batch_month, threshold,
        coalesce(list(feature ORDER BY feature) FILTER (psi IS NULL OR psi > threshold), []) AS drifted_features,
-       (len(drifted_features) > 0)::INT AS drift_detected, if(drift_detected = 1, 'start_retrain', 'end_run') AS next_step
+       (len(drifted_features) > 0)::INT AS drift_detected,
+       if(drift_detected = 1, 'start_retrain', 'end_run') AS next_step
 FROM (SELECT *, unnest([0, 0.1, 0.25]::DOUBLE[]) AS threshold FROM scores)
 GROUP BY grp, threshold"""
 
@@ -78,7 +80,8 @@ KS_DISTANCE_BY_MONTH = f"""
 SELECT grp AS batch_month, feature, base_values, batch_values,
        max(abs(base_so_far / nullif(base_values, 0) - batch_so_far / nullif(batch_values, 0))) AS ks_distance
 FROM (SELECT grp, feature,
-             count(v) FILTER (is_base) OVER pair AS base_values, count(v) FILTER (NOT is_base) OVER pair AS batch_values,
+             count(v) FILTER (is_base) OVER pair AS base_values,
+             count(v) FILTER (NOT is_base) OVER pair AS batch_values,
              count(v) FILTER (is_base) OVER so_far AS base_so_far,
              count(v) FILTER (NOT is_base) OVER so_far AS batch_so_far
       FROM {_BOTH_SIDES}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.operators import studies
 from modelkeel.operators.evaluation import QUALITY_METRICS, checkable_predictions, quality, roc_auc
-from modelkeel.operators.model import Classifier
+from modelkeel.operators.model import CONVERGED_FIT, QUICK_FIT, Classifier
 from modelkeel.operators.prepare import is_trainable
 from modelkeel.session import run_each
 from modelkeel.sources.tables import BATCH, load_table, load_tables
@@ -15,6 +15,7 @@ from modelkeel.sources.workspace import local_frame, materialize, scratch_folder
 from modelkeel.spec import CHURN
 
 PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
+ITERATION_LIMITS = (QUICK_FIT, 5, 10, CONVERGED_FIT)
 
 
 def train_and_save(spark: SparkSession, training: DataFrame) -> str:
@@ -66,19 +67,41 @@ def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try several penalties, each under a run of its own, and save the model that ranks production rows best."""
-    candidates = studies.try_penalties(*load_tables(spark, data_dir, "train_data", "prod_data"), PENALTIES)
-    best, _, _ = max(candidates, key=lambda candidate: candidate[2])
+    settings = [{"penalty": penalty} for penalty in PENALTIES]
+    candidates = studies.try_settings(*load_tables(spark, data_dir, "train_data", "prod_data"), settings)
+    best = max(candidates, key=lambda candidate: candidate.roc_auc)
     tracker, report = Tracker(spark, scratch_folder(spark, "tracking")), []
-    for penalty, (model, n_tested, area) in zip(PENALTIES, candidates):
+    for penalty, candidate in zip(PENALTIES, candidates):
         with tracker.run("PENALTY_TUNING") as run_id:
             tracker.log_params(run_id, {"penalty": penalty})
-            tracker.log_metrics(run_id, {"roc_auc": area})
-            if model is best:
-                model.save(spark, tracker.model_folder(run_id))
-        report.append((penalty, n_tested, area, model is best))
+            tracker.log_metrics(run_id, {"roc_auc": candidate.roc_auc})
+            if candidate is best:
+                candidate.model.save(spark, tracker.model_folder(run_id))
+        report.append((penalty, candidate.n_tested, candidate.roc_auc, candidate is best))
     return local_frame(spark, report, "penalty double, n_tested bigint, roc_auc double, is_best boolean")
 
 
+def compare_iteration_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what it costs that scheduled trainings stop after two iterations.
+
+    One row per iteration limit, with that model's ROC area on the labelled production rows and ``auc_lost``, the
+    amount by which the area falls short of the converged model's.
+    """
+    settings = [{"max_iter": limit} for limit in ITERATION_LIMITS]
+    candidates = studies.try_settings(*load_tables(spark, data_dir, "train_data", "prod_data"), settings)
+    report = [
+        (limit, candidate.n_tested, candidate.roc_auc, candidates[-1].roc_auc - candidate.roc_auc)
+        for limit, candidate in zip(ITERATION_LIMITS, candidates)
+    ]
+    return local_frame(spark, report, "max_iter int, n_tested bigint, roc_auc double, auc_lost double")
+
+
+def drift_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which drift matters to the model: how far each feature moves a batch's mean log-odds from training's."""
+    training, production = load_tables(spark, data_dir, "train_data", "prod_data")
+    return Classifier.train(training).explain_shift(training.where(is_trainable()), production, [BATCH])
+
+
 def compare_label_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how accuracy is inflated if the label is indexed along with the other text columns and used as a feature."""
     training = load_table(spark, data_dir, "train_data")

@@ -49,7 +49,8 @@ WITH traced AS (
 )
 SELECT run_id, input_context, dataset_uri, logged_at, upload AS file_id,
        if(upload IS NULL, NULL,
-          (SELECT count(*) FROM csv_lines WHERE csv_lines.file_id = upload AND line_no > 1 AND line_text != '')) AS n_lines,
+          (SELECT count(*) FROM csv_lines
+           WHERE csv_lines.file_id = upload AND line_no > 1 AND line_text != '')) AS n_lines,
        if(upload IS NULL, NULL,
           EXISTS (FROM csv_files WHERE file_uri = dataset_uri AND uploaded_at > logged_at)) AS is_replaced
 FROM traced"""

@@ -15,7 +15,7 @@ from modelkeel.jobs.monthly import CUMULATIVE_RULES, MonthlyWorkflow, Rules, Sta
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.jobs.training import train_from_files, train_in_new_run
 from modelkeel.operators.joins import Lookup
-from modelkeel.operators.tracking import DRIFT_EXPERIMENT, TRAINING_EXPERIMENT
+from modelkeel.operators.tracking import DRIFT_EXPERIMENT, TRAINING_EXPERIMENT, metric_columns
 from modelkeel.session import run_each, run_together
 from modelkeel.sources.datasets import read_dataset
 from modelkeel.sources.formats import CSV
@@ -126,11 +126,11 @@ def consume_uploads_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, take_over_stored_state, lambda: uploads.feed(workflow, files, lines))
     workflow.run()
     steps = workflow.steps.read().selectExpr(f"date(batch) AS {BATCH}", "* EXCEPT (batch, drift_run_id)")
-    scores = workflow.tracker.metrics.read().where("metric_key = 'f1_score'")
+    scores = metric_columns(workflow.tracker.metrics.read(), ["f1_score"])
     return (
         uploads.monthly_account()
         .join(steps, BATCH, "left")
-        .join(scores.selectExpr("run_id AS retrain_run_id", "metric_value AS retrained_f1"), "retrain_run_id", "left")
+        .join(scores.selectExpr("run_id AS retrain_run_id", "f1_score AS retrained_f1"), "retrain_run_id", "left")
         .drop("retrain_run_id")
     )
 

@@ -57,8 +57,8 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], N
             failures.append(MissingColumnsError(found["columns"].split(","), found["file"]) if found else error)
             raise
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", spark_uri(stream.sparkSession, checkpoint))
-    query = writer.foreachBatch(guarded).trigger(availableNow=True).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(guarded).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=spark_uri(stream.sparkSession, checkpoint))
     try:
         query.awaitTermination()
     finally:

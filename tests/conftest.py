@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from modelkeel.session import start_session
-from tests import made_up
+from tests import brute_force, made_up
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,21 @@ def untrained_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("untrained"), {**made_up.awkward_tables(), "train_data": []})
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def training(data_dir) -> list[dict]:
+    return brute_force.read(data_dir, "train_data")
+
+
+@pytest.fixture
+def production(data_dir) -> list[dict]:
+    return brute_force.read(data_dir, "prod_data")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

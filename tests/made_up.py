@@ -1,7 +1,9 @@
 """Small tables that are made up for the tests. The damaged text, odd ids and odd locations in them are deliberate."""
 
+import csv
 import math
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -33,10 +35,12 @@ SCHEMAS = {
     ),
 }
 
-# The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_TEXTS = [None, "", " ", "yes", "Yes ", 'a,"b"\\', "two\nlines\r\n", "Ch\u00e8que", "Che\u0300que", "\uffee", "\U0001f4b3"]
+# One word in two Unicode forms, and two signs that sort one way by code point and the other way by UTF-16 unit.
+_UNICODE = ["Ch\u00e8que", "Che\u0300que", "\uffee", "\U0001f4b3"]
+ODD_TEXTS = [None, "", " ", "yes", "Yes ", 'a,"b"\\', "two\nlines\r\n", *_UNICODE]
 LONG_NOTES = ["note, " * 400 + ending for ending in ("one", "two")]
-ODD_NUMBERS = [None, "", " ", "n/a", "NaN", "Infinity", "1.2e+03", "1,234.50", " 12.5 ", "1d", "\t7", "1e999", "5.", "+.5"]
+_NO_DIGITS = [None, "", " ", "n/a", "NaN", "Infinity"]
+ODD_NUMBERS = [*_NO_DIGITS, "1.2e+03", "1,234.50", " 12.5 ", "1d", "\t7", "1e999", "5.", "+.5"]
 HEADER = ",".join(CHURN.schema.names)
 
 
@@ -47,11 +51,17 @@ def customer(**values: object) -> dict:
 
 
 def record(record_id: int, month: int = 1, **values: object) -> dict:
-    moment = datetime(2023, month, 10)
-    delivery = {"record_id": record_id, "batch_month": date(2023, month, 1), "observed_at": moment, "arrived_at": moment}
+    batch, moment = date(2023, month, 1), datetime(2023, month, 10)
+    delivery = {"record_id": record_id, "batch_month": batch, "observed_at": moment, "arrived_at": moment}
     return customer(**delivery | values)
 
 
+# A training set, a January batch that equals it and a February batch whose tenure has drifted.
+TRAINING = [customer(tenure=tenure, churn="Yes" if tenure % 3 else "No") for tenure in range(1, 21)]
+STEADY = [record(number, 1, **row) for number, row in enumerate(TRAINING)]
+SHIFTED = [record(100 + number, 2, tenure=20) for number in range(5)]
+
+
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[name]))
 
@@ -61,6 +71,14 @@ def write_file(path: Path, name: str, rows: list[dict], without: tuple[str, ...]
     pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]).drop_columns(list(without)), path)
 
 
+def write_csv(path: Path, rows: list[dict], columns: Sequence[str] = tuple(CHURN.schema.names)) -> str:
+    with path.open("w", newline="") as file:
+        writer = csv.DictWriter(file, columns, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def write_tables(folder: Path, contents: dict[str, list[dict]]) -> str:
     for name in SCHEMAS:
         write_file(folder / f"{name}.parquet", name, contents.get(name, []))
@@ -158,7 +176,8 @@ def _uploads(pick: random.Random) -> dict[str, list[dict]]:
             if pick.random() < 0.3:
                 row[pick.choice(["seniorcitizen", *CHURN.numeric])] = pick.choice(numbers)
             line = ",".join(field(row.get(name)) for name in layout)
-            texts.append(pick.choice([line] * 16 + ["", header, line[:40], line + ",x", 'x"' + line, '""x,' + line, " "]))
+            damaged = ["", header, line[:40], line + ",x", 'x"' + line, '""x,' + line, " "]
+            texts.append(pick.choice([line] * 16 + damaged))
         numbered = [{"file_id": file_id + 2, "line_no": no, "line_text": text} for no, text in enumerate(texts, 1)]
         lines += numbered[1:] if pick.random() < 0.05 else numbered
     return {"csv_files": files, "csv_lines": lines}

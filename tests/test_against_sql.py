@@ -39,6 +39,7 @@ SQL = {
     datasets.promote_pending_once: datasets_sql.PROMOTED_TRAINING,
     datasets.publish_training_versions: datasets_sql.TRAINING_VERSIONS,
     datasets.upsert_training_customers: datasets_sql.UPSERTED_CUSTOMERS,
+    datasets.audit_repeated_batches: datasets_sql.REPEATED_BATCHES,
     preparation.clean_training_rows: preparation_sql.CLEAN_TRAINING_ROWS,
     preparation.impute_batch_means: preparation_sql.IMPUTE_BATCH_MEANS,
     preparation.profile_numeric_columns: preparation_sql.PROFILE_NUMERIC_COLUMNS,
