@@ -18,8 +18,7 @@ def held_batches(table: VersionedTable, batch_column: str) -> set[str]:
     parts = table.version().parts
     held = {part.batch for part in parts}
     if mixed := [part for part in parts if part.batch is None]:
-        names = table.read_parts(mixed).select(batch_column).distinct().select(F.col(batch_column).cast("string"))
-        held.update(row[0] for row in names.collect())
+        held |= _batch_names(table.read_parts(mixed), batch_column)
     return held - {None}
 
 
@@ -66,6 +65,18 @@ def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -
     append_absent(table, once, keys)
 
 
+def append_unseen_by_batch(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch_column: str) -> None:
+    """Like ``append_unseen`` for rows whose ``keys`` determine their batch. No other batch of the table is read."""
+    rows = require_columns(rows, table.schema.names).select(*table.schema.names)
+    unseen = without_copies(rows, keys)
+    if stored := table.version().parts:
+        names = _batch_names(rows, batch_column)
+        held = table.read_parts([part for part in stored if part.batch is None or part.batch in names])
+        unseen = join_on(unseen, held.select(*keys), keys, "left_anti")
+    if parts := table.stage_batches(unseen, batch_column):
+        table.commit(parts)
+
+
 def append_absent(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose combination of ``keys`` the table does not hold yet."""
     append_if_any(table, join_on(rows, table.read().select(*keys), keys, "left_anti"))
@@ -103,3 +114,8 @@ def merge_latest_records(
     merged = latest.select(*columns).join(known, key, "left").fillna({MERGE_ACTION: "inserted"})
     kept = salted_join(stored, identified.select(key).distinct(), [key], "left_anti")
     training.publish(merged.unionByName(kept.withColumn(MERGE_ACTION, F.lit("kept"))))
+
+
+def _batch_names(rows: DataFrame, batch_column: str) -> set[str | None]:
+    names = rows.select(batch_column).distinct().select(F.col(batch_column).cast("string"))
+    return {row[0] for row in names.collect()}

@@ -58,7 +58,7 @@ def stream_score_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each production record, as it arrives, with the saved model."""
     model_folder = train_and_save(spark, load_table(spark, data_dir, "train_data"))
     arriving = _production(spark, data_dir, CHURN.features)
-    return records.score_records(arriving, model_folder, scratch_folder(spark, "predictions"))
+    return records.score_records(arriving, model_folder, scratch_folder(spark, "predictions")).drop(BATCH)
 
 
 def stream_consume_batches(spark: SparkSession, data_dir: str) -> DataFrame:

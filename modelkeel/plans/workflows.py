@@ -97,13 +97,15 @@ def consume_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every batch through the workflow at threshold 0.1, promoting each once, across a stop and a restart.
 
     The stop comes at the worst moment: the training set has taken the pending batches, which are still pending.
+    The first restart finishes the work from what is stored, and a second one finds nothing to do.
     """
     stopped = _loaded_workflow(spark, data_dir, Rules(MODERATE_SHIFT))
     for stage in (stage for batch in stopped.batches() for stage in stopped.stages(batch)):
         if stage is Stage.PROMOTED:
             break
-    restarted = MonthlyWorkflow(spark, stopped.location, stopped.rules)
-    restarted.run()
+    for _ in range(2):
+        restarted = MonthlyWorkflow(spark, stopped.location, stopped.rules)
+        restarted.run()
     return _scores_and_sizes(restarted)
 
 

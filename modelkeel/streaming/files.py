@@ -4,9 +4,11 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from modelkeel.errors import MissingColumnsError
+from modelkeel.functions.columns import evaluated_once
 from modelkeel.sources.files import spark_uri
 
 # Under a declared schema a column that a file lacks would read as nulls. A required one reads as this value instead.
@@ -38,7 +40,8 @@ def arriving_files(
     is_absent = {name: f"`{name}` <=> {mark}" for name, mark in marks.items()}
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in is_absent.items())
     complaint = f"concat('absent columns <', concat_ws(',', {names}), '> in <', _metadata.file_path, '>')"
-    return rows.where(f"if({' OR '.join(is_absent.values())}, raise_error({complaint}), true)")
+    check = F.expr(f"if({' OR '.join(is_absent.values())}, raise_error({complaint}), true)")
+    return rows.withColumn("_checked", evaluated_once(check)).drop("_checked")
 
 
 def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], None], mode: str = "append") -> None:

@@ -16,6 +16,7 @@ from modelkeel.operators.prepare import category_values, text_columns, with_feat
 from modelkeel.operators.psi import HISTOGRAM_SCHEMA, Baseline
 from modelkeel.operators.tracking import DRIFT_METRIC, metric_columns, next_step, psi_metric
 from modelkeel.sources.versioned import VersionedTable
+from modelkeel.sources.workspace import materialize
 from modelkeel.spec import CHURN, DatasetSpec
 from modelkeel.streaming.files import catch_up
 
@@ -53,7 +54,7 @@ def follow_new_categories(
     popular category to the same task.
     """
     features, keys = text_columns(training, spec.categorical), ["feature_no", "category"]
-    known = category_values(training, features).distinct()
+    known = materialize(category_values(training, features).distinct(), "known-categories")
     seen = (
         category_values(records, features, ["arrived_at"])
         .dropna(subset="category")

@@ -1,27 +1,27 @@
 """Streams that store each production record, or its score, exactly once.
 
 A record may be delivered again at any distance in time, so no watermark could bound the ids to remember. They are
-not kept as state: each micro-batch is checked against the id column of the table itself.
+not kept as state: a copy belongs to the same monthly batch as its original, so each micro-batch is checked against
+the stored ids of just the months that occur in it.
 """
 
 from pyspark.sql import DataFrame
 
-from modelkeel.jobs.upkeep import append_unseen
+from modelkeel.jobs.upkeep import append_unseen_by_batch
 from modelkeel.operators.model import Classifier
-from modelkeel.sources.tables import record_schema
+from modelkeel.sources.tables import BATCH, record_schema
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.spec import CHURN, DatasetSpec, require_columns
 from modelkeel.streaming.files import catch_up
 
-_PREDICTIONS = "record_id bigint, arrived_at timestamp_ntz, probability double, prediction string"
-_KEY = ["record_id"]
+_PREDICTIONS = f"record_id bigint, {BATCH} date, arrived_at timestamp_ntz, probability double, prediction string"
 
 
 def accumulate_records(records: DataFrame, location: str, spec: DatasetSpec = CHURN) -> DataFrame:
     """Add the arriving records to the pending set at ``location``, and return that set."""
     require_columns(records, spec.required, "arriving data")
     pending = VersionedTable(records.sparkSession, f"{location}/table", record_schema(spec))
-    catch_up(records, f"{location}/checkpoint", lambda rows: append_unseen(pending, rows, _KEY))
+    catch_up(records, f"{location}/checkpoint", lambda rows: _store_once(pending, rows))
     return pending.read()
 
 
@@ -29,5 +29,9 @@ def score_records(records: DataFrame, model_location: str, location: str) -> Dat
     """Add the saved model's predictions for the arriving records to the table at ``location``, and return it."""
     model = Classifier.load(records.sparkSession, model_location)
     predictions = VersionedTable(records.sparkSession, f"{location}/table", _PREDICTIONS)
-    catch_up(records, f"{location}/checkpoint", lambda rows: append_unseen(predictions, model.score(rows), _KEY))
+    catch_up(records, f"{location}/checkpoint", lambda rows: _store_once(predictions, model.score(rows)))
     return predictions.read()
+
+
+def _store_once(table: VersionedTable, rows: DataFrame) -> None:
+    append_unseen_by_batch(table, rows, ["record_id"], BATCH)
