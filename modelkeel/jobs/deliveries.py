@@ -6,13 +6,14 @@ only the new batch, unless a promotion has moved the bucket edges.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import constant
-from modelkeel.operators.histograms import Histogram, Span, extremes, tally_between
+from modelkeel.operators.histograms import extremes, pool_histograms, tally_between
+from modelkeel.sources.files import Revisions
 from modelkeel.sources.versioned import Part, VersionedTable
 from modelkeel.spec import COPIES
 
@@ -20,13 +21,12 @@ DELIVERY = "delivery"
 
 
 class Deliveries:
-    """Reads deliveries with the schema of ``table``, and remembers a few dozen numbers about each."""
+    """Reads deliveries with the schema of ``table``, and keeps a few dozen summary rows of each at ``location``."""
 
-    def __init__(self, table: VersionedTable, features: Sequence[str]):
+    def __init__(self, table: VersionedTable, features: Sequence[str], location: str):
         self._table, self._features = table, features
-        self._extremes: dict[Part, list[Row]] = {}
-        self._spans: dict[str, Span] = {}
-        self._cells: dict[Part, list[Row]] = {}
+        self._stored = Revisions(table.spark, location)
+        self._known = self._stored.read() if self._stored.latest() >= 0 else {"extremes": {}, "spans": {}, "cells": {}}
 
     def read(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of the parts. A part that is listed several times is read once, with that count in ``COPIES``."""
@@ -34,39 +34,31 @@ class Deliveries:
         repeats = constant({part.batch: count for part, count in listed.items() if count > 1}, "map<string, int>")
         return self._table.read_parts(list(listed)).withColumn(COPIES, F.coalesce(repeats[F.col(DELIVERY)], F.lit(1)))
 
-    def measure(self, parts: Iterable[Part]) -> None:
-        """Find the sizes and extremes of all parts that are new, in one pass."""
-        if new := list(set(parts) - self._extremes.keys()):
-            self._extremes |= _by_part(extremes(self._table.read_parts(new), self._features, [DELIVERY]), new)
+    def measure(self, parts: Sequence[Part]) -> list[Row]:
+        """The size and extremes of each of the parts that has rows."""
+        return self._summarize("extremes", parts, lambda rows: extremes(rows, self._features, [DELIVERY]))
 
     def size(self, parts: Sequence[Part]) -> int:
-        self.measure(parts)
-        return sum(found.n_rows for part in parts for found in self._extremes[part])
+        return sum(found.n_rows for found in self.measure(parts))
 
     def scores(self, baseline: Sequence[Part], batch: Part) -> dict[str, float | None]:
-        """The batch's population stability index for each feature."""
-        spans = self._spans_of(baseline)
-        if spans != self._spans:
-            self._spans, self._cells = spans, {}
-        if new := list({*baseline, batch} - self._cells.keys()):
-            self._cells |= _by_part(tally_between(self._table.read_parts(new), spans, [DELIVERY]), new)
-
-        def histogram(parts: Sequence[Part], feature_no: int) -> Histogram:
-            cells = [cell for part in parts for cell in self._cells[part] if cell.feature_no == feature_no]
-            return Histogram.pool(spans[self._features[feature_no]], cells)
-
-        return {name: histogram(baseline, no).psi(histogram([batch], no)) for no, name in enumerate(self._features)}
-
-    def _spans_of(self, parts: Sequence[Part]) -> dict[str, Span]:
-        self.measure(parts)
-        measured = [found for part in parts for found in self._extremes[part]]
-        spans = {}
+        """The population stability index of each feature, for a batch that is not part of the baseline."""
+        measured, spans = self.measure(baseline), {}
         for no, name in enumerate(self._features):
             edges = [edge for found in measured for edge in (found.lows[no], found.highs[no]) if edge is not None]
-            spans[name] = min(edges, default=None), max(edges, default=None)
-        return spans
-
-
-def _by_part(summary: DataFrame, parts: Sequence[Part]) -> dict[Part, list[Row]]:
-    rows = summary.collect()
-    return {part: [row for row in rows if row[DELIVERY] == part.batch] for part in parts}
+            spans[name] = [min(edges, default=None), max(edges, default=None)]
+        if spans != self._known["spans"]:
+            self._known |= {"spans": spans, "cells": {}}
+        cells = self._summarize("cells", [*baseline, batch], lambda rows: tally_between(rows, spans, [DELIVERY]))
+        base = pool_histograms([cell for cell in cells if cell[DELIVERY] != batch.batch], spans)
+        other = pool_histograms([cell for cell in cells if cell[DELIVERY] == batch.batch], spans)
+        return {name: base[name].psi(other[name]) for name in self._features}
+
+    def _summarize(self, kind: str, parts: Sequence[Part], summary: Callable[[DataFrame], DataFrame]) -> list[Row]:
+        """The summary rows of the parts, as often as each is listed. Those not yet known are found in one pass."""
+        known = self._known[kind]
+        if new := [part for part in set(parts) if part.batch not in known]:
+            found = summary(self._table.read_parts(new)).collect()
+            known |= {part.batch: [row.asDict() for row in found if row[DELIVERY] == part.batch] for part in new}
+            self._stored.write(self._known)
+        return [Row(**row) for part in parts for row in known[part.batch]]

@@ -30,9 +30,11 @@ def by_frequency() -> list[Column]:
 
 
 def index_categories(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``category_index``, which numbers each feature's non-null categories from 0 by frequency."""
-    counts = materialize(counts.dropna(subset="category"), "category-counts")
-    numbered = numbered_rows(counts, [*keys, "feature_no"], by_frequency(), "category_index")
+    """Add ``category_index``, which numbers each feature's non-null categories from 0 by frequency.
+
+    ``counts`` is read more than once, so it should be a stored table.
+    """
+    numbered = numbered_rows(counts.dropna(subset="category"), [*keys, "feature_no"], by_frequency(), "category_index")
     return numbered.withColumn("category_index", F.expr("int(category_index - 1)"))
 
 

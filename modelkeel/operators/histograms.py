@@ -115,10 +115,14 @@ class Histogram:
         return sum((q - p) * math.log((q + EPSILON) / (p + EPSILON)) for p, q in shares)
 
 
-def histograms_between(rows: DataFrame, spans: Mapping[str, Span], buckets: int = BUCKETS) -> dict[str, Histogram]:
-    """The histogram of each feature over all of ``rows``, from one pass."""
-    cells = tally_between(rows, spans, buckets=buckets).collect()
+def pool_histograms(cells: Sequence[Row], spans: Mapping[str, Span], buckets: int = BUCKETS) -> dict[str, Histogram]:
+    """The histogram of each feature, from the fetched cells of ``tally_between``."""
     return {
         feature: Histogram.pool(span, [cell for cell in cells if cell.feature_no == number], buckets)
         for number, (feature, span) in enumerate(spans.items())
     }
+
+
+def histograms_between(rows: DataFrame, spans: Mapping[str, Span], buckets: int = BUCKETS) -> dict[str, Histogram]:
+    """The histogram of each feature over all of ``rows``, from one pass."""
+    return pool_histograms(tally_between(rows, spans, buckets=buckets).collect(), spans, buckets)

@@ -20,16 +20,18 @@ def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Like ``join_on``, but the rows of a hot key are spread over many tasks, each with a copy of its ``table`` rows.
 
-    The salt is a hash of the row and of the task that read it. That spreads even identical rows, and a task that is
-    run again sends each row where it went before.
+    The salt is a hash of the task that read the row, which spreads even identical rows, and of the ``spread_by``
+    columns, which spreads rows that are stored together. A task that is run again sends each row where it went before.
     """
     hot_keys = HotKeys(rows, keys)
     if not hot_keys:
         return join_on(rows, table, keys, how)
-    salted = hot_keys.mark(rows).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), PIECES))
+    salted = hot_keys.mark(rows).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), PIECES))
     copies = hot_keys.mark(table).withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), F.col(PIECES) - 1)))
     return join_on(salted.drop(PIECES), copies.drop(PIECES), [*keys, "_salt"], how).drop("_salt")
 

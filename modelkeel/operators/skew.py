@@ -14,10 +14,13 @@ HOT_KEY_ROWS = 100_000
 # ordinary path, which gives the same result.
 MOST_HOT_KEYS = 10_000
 
-# A join spreads a key that is just hot over this many pieces, and a larger one over more in proportion.
+# A key that is just hot is spread over this many pieces, and a larger one over more in proportion.
 FEWEST_PIECES = 32
 MOST_PIECES = 65_536
 
+# Ranges are later hashed to tasks. With several per task, those that collide even out.
+RANGES_PER_PARTITION = 4
+
 PIECES = "_pieces"
 RANGE = "_range"
 
@@ -28,24 +31,27 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         sizes = rows.groupBy(self._hash.alias("_hash")).count().where(F.col("count") > HOT_KEY_ROWS)
-        self._sizes = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
+        largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
+        self._pieces = {key: min(FEWEST_PIECES * size // HOT_KEY_ROWS, MOST_PIECES) for key, size in largest}
+        self.n_pieces = sum(self._pieces.values())
 
     def __bool__(self) -> bool:
-        return bool(self._sizes)
+        return bool(self._pieces)
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``PIECES``: the number of pieces to spread the row's key over, null if it is not hot."""
-        pieces = [(key, min(FEWEST_PIECES * size // HOT_KEY_ROWS, MOST_PIECES)) for key, size in self._sizes]
-        known = local_frame(rows.sparkSession, pieces, f"_hash bigint, {PIECES} bigint")
+        known = local_frame(rows.sparkSession, self._pieces.items(), f"_hash bigint, {PIECES} bigint")
         return rows.join(F.broadcast(known), self._hash == F.col("_hash"), "left").drop("_hash")
 
 
-def with_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_ranges(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
     """Cut the rows into stretches of about equal size, numbered along ``order`` in the column ``RANGE``.
 
-    The cuts rest on a sample, so a plan may use the result only once unless it is materialized first.
+    By default Spark chooses their ``count``. The cuts rest on a sample, so a plan may use the result only once unless
+    it is materialized first.
     """
-    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return ranged.withColumn(RANGE, F.spark_partition_id())
 
 
 def split_hot_groups(
@@ -58,5 +64,6 @@ def split_hot_groups(
     marked, is_hot = hot_keys.mark(rows), F.col(PIECES).isNotNull()
     # Rows that tie in the order are told apart by the task that read them, so a cut can fall between copies too.
     hot = marked.where(is_hot).select(*rows.columns, F.spark_partition_id().alias("_origin"))
-    ranged = with_ranges(hot, [*keys, *order, "_origin"]).drop("_origin")
+    count = RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = with_ranges(hot, [*keys, *order, "_origin"], min(count, hot_keys.n_pieces)).drop("_origin")
     return marked.where(~is_hot).drop(PIECES), materialize(ranged, "ranges")

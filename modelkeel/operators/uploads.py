@@ -58,7 +58,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """For each column of each file, its ``n_values`` and the narrowest ``inferred_type`` that holds them all."""
     headers = _headers(lines)
     widths = (
-        salted_join(lines, headers, ["file_id"], "inner")
+        salted_join(lines, headers, ["file_id"], "inner", spread_by=["line_no"])
         .where(_holds_record())
         .select("file_id", F.posexplode(split_fields(F.col("line_text"))).alias("place", "value"))
         .where("value != ''")
@@ -152,7 +152,7 @@ def _split_lines(lines: DataFrame, required: Sequence[str], files: DataFrame | N
     if files is not None:
         accepted = accepted.join(files, "file_id")
     fields = evaluated_once(split_fields(F.col("line_text")))
-    return salted_join(lines, accepted, ["file_id"]).withColumn("fields", fields)
+    return salted_join(lines, accepted, ["file_id"], spread_by=["line_no"]).withColumn("fields", fields)
 
 
 def _pick(fields: DataFrame, required: Sequence[str], columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

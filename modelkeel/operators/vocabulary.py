@@ -5,7 +5,7 @@ with free text gains categories with every batch. Here only the most frequent ca
 plan. The others stay in a table.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -19,11 +19,11 @@ from modelkeel.operators.joins import salted_join
 from modelkeel.operators.ordering import top_rows
 from modelkeel.operators.prepare import flag_sql, with_feature_names, with_flags_as_text
 from modelkeel.sources.files import spark_uri
-from modelkeel.sources.workspace import cached, materialize
+from modelkeel.sources.workspace import materialize
 from modelkeel.spec import COPIES, SLICE, DatasetSpec
 
 # Per feature, this many categories are looked up without a join.
-COMMON_CATEGORIES = 256
+COMMON_CATEGORIES = 900
 
 # Up to this many further categories are broadcast. No key is longer than a digest, so that is under 20 MB.
 BROADCAST_CATEGORIES = 200_000
@@ -76,7 +76,7 @@ class Vocabulary:
         rare = spark.read.parquet(f"{spark_uri(spark, location)}/{document['rare']}") if document["rare"] else None
         return cls(tuple(document["flags"]), document["common"], document["sizes"], rare)
 
-    def _text(self, feature: str) -> str:
+    def _text_sql(self, feature: str) -> str:
         return flag_sql(feature) if feature in self.flags else f"string(`{feature}`)"
 
     def _with_common_ranks(self, rows: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class Vocabulary:
         maps, ranks = [], []
         for no, (name, keys) in enumerate(self.common.items()):
             maps.append({key: rank for rank, key in enumerate(keys)})
-            key = _key(self._text(name)) if _DIGEST_LENGTH in map(len, keys) else self._text(name)
+            key = _key_sql(self._text_sql(name)) if _DIGEST_LENGTH in map(len, keys) else self._text_sql(name)
             ranks.append(f"_ranks[{no}][{key}] AS `{encoded(name)}`")
         known = constant(maps, "array<map<string, int>>")
         return rows.withColumn("_ranks", known).selectExpr("* EXCEPT (_ranks)", *ranks)
@@ -102,47 +102,52 @@ class Vocabulary:
     def _join_rare_ranks(self, rows: DataFrame, features: Sequence[str], broadcast: bool) -> DataFrame:
         for name in features:
             ranks = self.rare.where(F.col("feature") == name).select("category_key", "category_index")
-            keyed = rows.selectExpr("*", f"if(`{encoded(name)}` IS NULL, {_key(self._text(name))}, NULL) category_key")
+            key = _key_sql(self._text_sql(name))
+            keyed = rows.selectExpr("*", f"if(`{encoded(name)}` IS NULL, {key}, NULL) AS category_key")
             if broadcast:
                 found = keyed.join(F.broadcast(ranks), "category_key", "left")
             else:
-                found = salted_join(materialize(keyed, "rare-rows"), ranks, ["category_key"])
+                found = salted_join(keyed, ranks, ["category_key"])
             rows = found.withColumn(encoded(name), F.coalesce("category_index", encoded(name))).select(*rows.columns)
         return rows
 
 
 def fit_vocabularies(rows: DataFrame, spec: DatasetSpec, training_sets: Sequence[Collection[int]]) -> list[Vocabulary]:
     """One vocabulary for each set of values of the column ``SLICE``, from one pass over the rows."""
-    features, models = spec.categorical, range(len(training_sets))
-    slices = constant([list(each) for each in training_sets], "array<array<int>>")
-    counts = (
-        category_counts(with_flags_as_text(rows, spec.flags), features, [SLICE, COPIES])
-        .select("*", F.posexplode(slices).alias("model", "slices"))
-        .where(f"category IS NOT NULL AND array_contains(slices, {SLICE})")
-        .groupBy("model", "feature_no", "category")
-        .agg(F.expr(f"sum(n_rows * {COPIES}) AS n_rows"), F.expr(f"{_key('category')} AS category_key"))
-    )
-    keys, n_rare, rare = defaultdict(list), {}, None
-    with cached(counts):
-        leaders = top_rows(counts, ["model", "feature_no"], by_frequency(), COMMON_CATEGORIES + 1, "place")
-        leaders = sorted(leaders.select("place", "model", "feature_no", "category_key").collect())
-        if leaders and leaders[-1].place > COMMON_CATEGORIES:
-            ranks = index_categories(counts, ["model"]).where(F.col("category_index") >= COMMON_CATEGORIES)
-            rare = materialize(with_feature_names(ranks, features).drop("category", "n_rows"), "rare-categories")
-            n_rare = {(model, name): count for model, name, count in rare.groupBy("model", "feature").count().collect()}
-    for place, model, feature_no, key in leaders:
-        if place <= COMMON_CATEGORIES:
-            keys[model, features[feature_no]].append(key)
+    features = spec.categorical
+    counts = materialize(_counts_by_model(rows, spec, training_sets), "category-counts")
+    leaders = top_rows(counts, ["model", "feature_no"], by_frequency(), COMMON_CATEGORIES + 1, "place")
+    keys = defaultdict(list)
+    for _, model, feature_no, key in sorted(leaders.select("place", "model", "feature_no", "category_key").collect()):
+        keys[model, features[feature_no]].append(key)
+
+    sizes, rare = Counter({group: len(found) for group, found in keys.items()}), None
+    if any(size > COMMON_CATEGORIES for size in sizes.values()):
+        ranks = index_categories(counts, ["model"]).where(F.col("category_index") >= COMMON_CATEGORIES)
+        rare = materialize(with_feature_names(ranks, features).drop("category", "n_rows"), "rare-categories")
+        for model, name, n_rare in rare.groupBy("model", "feature").count().collect():
+            sizes[model, name] = COMMON_CATEGORIES + n_rare
     return [
         Vocabulary(
             flags=spec.flags,
-            common={name: keys[model, name] for name in features},
-            sizes={name: len(keys[model, name]) + n_rare.get((model, name), 0) for name in features},
+            common={name: keys[model, name][:COMMON_CATEGORIES] for name in features},
+            sizes={name: sizes[model, name] for name in features},
             rare=None if rare is None else rare.where(F.col("model") == model).drop("model"),
         )
-        for model in models
+        for model in range(len(training_sets))
     ]
 
 
-def _key(text: str) -> str:
+def _counts_by_model(rows: DataFrame, spec: DatasetSpec, training_sets: Sequence[Collection[int]]) -> DataFrame:
+    slices = constant([list(each) for each in training_sets], "array<array<int>>")
+    return (
+        category_counts(with_flags_as_text(rows, spec.flags), spec.categorical, [SLICE, COPIES])
+        .select("*", F.posexplode(slices).alias("model", "slices"))
+        .where(f"category IS NOT NULL AND array_contains(slices, {SLICE})")
+        .groupBy("model", "feature_no", "category")
+        .agg(F.expr(f"sum(n_rows * {COPIES}) AS n_rows"), F.expr(f"{_key_sql('category')} AS category_key"))
+    )
+
+
+def _key_sql(text: str) -> str:
     return f"if(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))"

@@ -14,7 +14,8 @@ from modelkeel.spec import CHURN
 
 def baseline_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the ten equal-width buckets of each numeric training column."""
-    return store(_baseline(spark, data_dir).to_table(spark), scratch_folder(spark, "baseline"))
+    baseline = Baseline.fit(load_table(spark, data_dir, "train_data"), CHURN.numeric)
+    return store(baseline.to_table(spark), scratch_folder(spark, "baseline"))
 
 
 def psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,9 @@ def drift_verdicts_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame
 
 def psi_noise_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the score that a batch of each size stays under 19 times in 20 when nothing has drifted."""
-    sizes = load_table(spark, data_dir, "prod_data").groupBy(BATCH).agg(F.count("*").alias("n_rows"))
-    return _baseline(spark, data_dir).noise_level(sizes).select(BATCH, "feature", "n_rows", "noise_psi")
+    baseline, production = _baseline_and_production(spark, data_dir)
+    sizes = production.groupBy(BATCH).agg(F.count("*").alias("n_rows"))
+    return baseline.noise_level(sizes).select(BATCH, "feature", "n_rows", "noise_psi")
 
 
 def psi_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +58,9 @@ def psi_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date a shift to the day, by scoring the 30 days of observations that end with each date."""
-    days = load_table(spark, data_dir, "prod_data").selectExpr("*", "date(observed_at) AS window_end")
-    scores = _baseline(spark, data_dir).compare_trailing(days, "window_end", days=30)
+    baseline, production = _baseline_and_production(spark, data_dir)
+    days = production.selectExpr("*", "date(observed_at) AS window_end")
+    scores = baseline.compare_trailing(days, "window_end", days=30)
     return scores.select("window_end", "feature", "n_rows", "psi")
 
 
@@ -97,9 +100,11 @@ def _both_sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return load_tables(spark, data_dir, "train_data", "prod_data")
 
 
-def _baseline(spark: SparkSession, data_dir: str) -> Baseline:
-    return Baseline.fit(load_table(spark, data_dir, "train_data"), CHURN.numeric)
+def _baseline_and_production(spark: SparkSession, data_dir: str) -> tuple[Baseline, DataFrame]:
+    training, production = _both_sides(spark, data_dir)
+    return Baseline.fit(training, CHURN.numeric), production
 
 
 def _monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _baseline(spark, data_dir).compare(load_table(spark, data_dir, "prod_data"), [BATCH])
+    baseline, production = _baseline_and_production(spark, data_dir)
+    return baseline.compare(production, [BATCH])

@@ -9,7 +9,7 @@ from modelkeel.operators.vocabulary import encoded
 from modelkeel.session import background_jobs
 from modelkeel.sources.tables import BATCH, load_table, load_tables
 from modelkeel.sources.versioned import VersionedTable
-from modelkeel.sources.workspace import scratch_folder, store
+from modelkeel.sources.workspace import materialize, scratch_folder, store
 from modelkeel.spec import CHURN
 
 
@@ -36,9 +36,9 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the index by frequency of every category of the categorical features and of the label."""
     columns = [*CHURN.categorical, CHURN.label]
-    indexes = categories.index_categories(categories.category_counts(_trainable_rows(spark, data_dir), columns))
-    named = prepare.with_feature_names(indexes, columns).withColumnRenamed("feature", "column_name")
-    return store(named, scratch_folder(spark, "indexes"))
+    counts = materialize(categories.category_counts(_trainable_rows(spark, data_dir), columns), "category-counts")
+    indexes = prepare.with_feature_names(categories.index_categories(counts), columns)
+    return store(indexes.withColumnRenamed("feature", "column_name"), scratch_folder(spark, "indexes"))
 
 
 def standardize_numerics(spark: SparkSession, data_dir: str) -> DataFrame:

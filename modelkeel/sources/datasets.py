@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from modelkeel.errors import MissingColumnsError
 from modelkeel.sources.files import spark_uri
-from modelkeel.sources.formats import CSV, PARQUET, FileFormat
+from modelkeel.sources.formats import CSV, PARQUET, UNDIVIDED_CSV, FileFormat
 from modelkeel.sources.versioned import VersionedTable
 
 
@@ -23,7 +23,7 @@ def read_dataset(
     declared type is null. Without a schema all columns are read, and the types of CSV are inferred in an extra pass.
     """
     paths = [spark_uri(spark, location)]
-    if published := _versions(spark, location, StructType()).version().parts:
+    if published := _versions(spark, location, StructType(), CSV).version().parts:
         paths, files = [part.folder for part in published], CSV
     if schema is None:
         return spark.read.load(paths, files.name, inferSchema=True, **files.read_options)
@@ -44,10 +44,10 @@ def publish_dataset(rows: DataFrame, location: str, single_file: bool = False, l
 
     ``single_file`` sends every row through one task. It is meant for small datasets that other tools must open.
     """
-    versions = _versions(rows.sparkSession, location, rows.schema)
+    versions = _versions(rows.sparkSession, location, rows.schema, UNDIVIDED_CSV if single_file else CSV)
     versions.publish(rows.repartition(1) if single_file else rows, label)
     return versions.version().parts[0].folder
 
 
-def _versions(spark: SparkSession, location: str, schema: StructType) -> VersionedTable:
-    return VersionedTable(spark, f"{spark_uri(spark, location)}.versions", schema, CSV)
+def _versions(spark: SparkSession, location: str, schema: StructType, files: FileFormat) -> VersionedTable:
+    return VersionedTable(spark, f"{spark_uri(spark, location)}.versions", schema, files)

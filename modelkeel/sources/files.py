@@ -78,7 +78,7 @@ class Revisions:
 
     def write(self, document: dict, number: int | None = None) -> None:
         name = self._name(self.latest() + 1 if number is None else number)
-        self._folder.create(name, json.dumps(document, indent=1).encode())
+        self._folder.create(name, json.dumps(document).encode())
 
     @staticmethod
     def _name(number: int) -> str:

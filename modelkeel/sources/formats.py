@@ -41,8 +41,13 @@ CSV = FileFormat(
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        # Each file will be read by a single task.
+        "maxRecordsPerFile": 250_000,
     },
 )
 
 # For files without line breaks inside values. Many tasks can then share one large file.
 SPLITTABLE_CSV = FileFormat("csv", {**CSV.read_options, "multiLine": False}, CSV.write_options)
+
+# For writing everything that a task holds to one file.
+UNDIVIDED_CSV = FileFormat("csv", CSV.read_options, {**CSV.write_options, "maxRecordsPerFile": 0})

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from modelkeel.session import run_each
 from modelkeel.spec import CHURN, DatasetSpec
 
 BATCH = "batch_month"
@@ -54,4 +55,4 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, data_dir, name) for name in names]
+    return run_each(spark, lambda name: load_table(spark, data_dir, name), names)

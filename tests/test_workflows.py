@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from itertools import islice
+from unittest import mock
 
 import pytest
 from pytest import approx
@@ -48,6 +49,17 @@ def test_a_steady_batch_only_waits(spark, workflow):
     assert outcomes(workflow) == ["no_drift"]
 
 
+def test_a_later_start_reads_only_the_new_batch(spark, tmp_path, workflow):
+    workflow.receive(frame(spark, "prod_data", STEADY))
+    workflow.run()
+    restarted = MonthlyWorkflow(spark, str(tmp_path))
+    restarted.receive_as(frame(spark, "prod_data", STEADY), "next")
+    with mock.patch.object(restarted.inbox, "read_parts", wraps=restarted.inbox.read_parts) as reads:
+        restarted.run()
+    assert {part.batch for call in reads.call_args_list for part in call.args[0]} == {"next"}
+    assert sizes(restarted) == (40, 20)
+
+
 @pytest.mark.parametrize("last_stage", Stage)
 def test_a_stop_after_any_stage_is_made_good(spark, tmp_path, workflow, last_stage):
     workflow.receive(frame(spark, "prod_data", STEADY + SHIFTED))
