@@ -20,7 +20,6 @@ from modelkeel.spec import CHURN, COPIES, DatasetSpec
 # Iteration limits: that of the scheduled trainings, and one that the optimiser stops well short of.
 QUICK_FIT = 2
 CONVERGED_FIT = 500
-TOLERANCE = 1e-7
 
 _OUTPUT_SCHEMA = StructType([StructField("probability", DoubleType()), StructField("prediction", StringType())])
 
@@ -56,9 +55,7 @@ class Classifier:
         examples = with_copies(encoded_rows).select(
             array_to_vector(preparation.vector()).alias("features"), positive.cast("double").alias("label"), COPIES
         )
-        estimator = LogisticRegression(
-            family="binomial", weightCol=COPIES, maxIter=max_iter, regParam=penalty, tol=TOLERANCE
-        )
+        estimator = LogisticRegression(family="binomial", weightCol=COPIES, maxIter=max_iter, regParam=penalty)
         fitted = estimator.fit(examples)
         return cls(preparation, dict(zip(preparation.order, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
