@@ -79,11 +79,11 @@ def score(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def start(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Set up the monthly workflow with its first training set."""
-    workflow = MonthlyWorkflow(spark, args.workflow_uri)
+    """Set up the monthly workflow with its first training set, and train its first model."""
+    workflow = MonthlyWorkflow(spark, args.workflow_uri, Rules(max_iter=args.max_iter))
     pending = _read(spark, args.pending_uri, args) if args.pending_uri else None
     workflow.start_from(_read(spark, args.train_uri, args), pending)
-    return {"train_rows": workflow.training.read().count(), "pending_rows": workflow.pending.read().count()}
+    return {"model_uri": workflow.model_in_service()}
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -91,14 +91,16 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> dict:
     workflow = _workflow(spark, args)
     workflow.receive_as(_read(spark, args.prod_uri, args), args.batch)
     workflow.run()
-    return workflow.steps.read().where(F.col("batch") == args.batch).first().asDict()
+    step = workflow.steps.read().where(F.col("batch") == args.batch).first()
+    return {"model_uri": workflow.model_in_service(), **step.asDict()}
 
 
 def consume_arrived(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Take every batch that has newly arrived through the monthly workflow."""
     workflow = _workflow(spark, args)
     consume_arriving_batches(args.landing_uri, workflow)
-    return {"steps": [step.asDict() for step in workflow.steps.read().orderBy("batch").collect()]}
+    steps = workflow.steps.read().orderBy("batch").collect()
+    return {"model_uri": workflow.model_in_service(), "steps": [step.asDict() for step in steps]}
 
 
 _TRACKED = ["--tracking-uri", "--run-id"]
@@ -108,7 +110,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], dict], li
     "combine": (combine, ["--data-a-uri", "--data-b-uri", "--dest-uri", "--run-id", "--single-file", "--format"]),
     "train": (train, ["--train-uri", *_TRACKED, "--max-iter", "--format"]),
     "score": (score, ["--model-uri", "--prod-uri", "--dest-uri", "--format"]),
-    "start": (start, ["--workflow-uri", "--train-uri", "--pending-uri", "--format"]),
+    "start": (start, ["--workflow-uri", "--train-uri", "--pending-uri", "--max-iter", "--format"]),
     "consume": (consume, ["--workflow-uri", "--prod-uri", "--batch", "--format", *_RULES]),
     "consume-arrived": (consume_arrived, ["--workflow-uri", "--landing-uri", *_RULES]),
 }

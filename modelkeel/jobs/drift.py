@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from modelkeel.jobs.tracker import Tracker
-from modelkeel.operators.psi import Baseline
+from modelkeel.operators.psi import psi_scores
 from modelkeel.operators.tracking import DRIFT_METRIC, psi_metric
 from modelkeel.sources.datasets import read_dataset
 from modelkeel.sources.formats import CSV, FileFormat
@@ -20,6 +20,16 @@ def drift_metrics(scores: Mapping[str, float | None], threshold: float = ANY_SHI
     return {psi_metric(feature): score for feature, score in scores.items()} | {DRIFT_METRIC: float(drifted)}
 
 
+def log_drift(
+    tracker: Tracker, run_id: str, scores: Mapping[str, float | None], threshold: float
+) -> dict[str, float | None]:
+    """Log the threshold and the ``drift_metrics`` under the run, and return the metrics."""
+    metrics = drift_metrics(scores, threshold)
+    tracker.log_params(run_id, {"psi_threshold": threshold})
+    tracker.log_metrics(run_id, metrics)
+    return metrics
+
+
 def detect_drift(
     tracker: Tracker,
     run_id: str,
@@ -29,10 +39,8 @@ def detect_drift(
     spec: DatasetSpec = CHURN,
     files: FileFormat = CSV,
 ) -> dict[str, float | None]:
-    """Compare two CSV datasets, which must have all feature columns, and log the metrics under the run."""
+    """Compare two stored datasets, which must have all feature columns, and log the metrics under the run."""
     schema = spec.schema_of(spec.features)
     training = read_dataset(tracker.spark, training_uri, schema, files)
     production = read_dataset(tracker.spark, production_uri, schema, files)
-    metrics = drift_metrics(Baseline.fit(training, spec.numeric).scores(production), threshold)
-    tracker.log_metrics(run_id, metrics)
-    return metrics
+    return log_drift(tracker, run_id, psi_scores(training, production, spec.numeric), threshold)

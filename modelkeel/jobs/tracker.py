@@ -148,8 +148,10 @@ class Tracker:
         return values
 
     def log_params(self, run_id: str, values: Mapping[str, object]) -> None:
+        """Log the values that are not None, as text."""
         now = _now()
-        self.param_calls.append_records([(run_id, key, str(value), now) for key, value in values.items()])
+        calls = [(run_id, key, str(value), now) for key, value in values.items() if value is not None]
+        self.param_calls.append_records(calls)
 
     def log_param_entries(self, entries: DataFrame) -> None:
         append_unseen(self.param_calls, entries, RUN_PARAMS.names)

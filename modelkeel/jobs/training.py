@@ -31,6 +31,7 @@ def train_under_run(
     model = Classifier.train(rows, spec, max_iter)
     schema = rows.select(*spec.required).schema
     tracker.log_input(run_id, "training", source_uri, schema, model.preparation.n_rows, source_version)
+    tracker.log_params(run_id, {"max_iter": max_iter, "data_version": source_version})
     model.save(tracker.spark, tracker.model_folder(run_id))
     report = model.evaluate(rows.where(is_trainable(spec))).first()
     tracker.log_metrics(run_id, {key: report[column] for key, column in QUALITY_METRICS.items()})

@@ -28,6 +28,11 @@ def extremes(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ())
     return with_numbers(rows, features).groupBy(*keys).agg(*totals)
 
 
+def spans_of(rows: DataFrame, features: Sequence[str]) -> dict[str, Span]:
+    found = extremes(rows, features).first()
+    return dict(zip(features, zip(found.lows, found.highs)))
+
+
 def tally(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
     """Count rows that carry ``lows`` and ``highs`` per group, ``feature_no`` and ``slot``. ``rows`` may be a stream.
 

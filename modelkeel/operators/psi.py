@@ -20,11 +20,13 @@ from modelkeel.operators.histograms import (
     extremes,
     fill_gaps,
     histograms_between,
+    spans_of,
     tally,
     tally_between,
 )
 from modelkeel.operators.joins import Lookup
 from modelkeel.operators.prepare import with_feature_names, with_numbers
+from modelkeel.session import run_each
 from modelkeel.sources.workspace import local_frame
 
 HISTOGRAM_SCHEMA = "feature string, bucket int, lower_edge double, upper_edge double, n_rows bigint"
@@ -39,8 +41,7 @@ class Baseline:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], buckets: int = BUCKETS) -> "Baseline":
-        found = extremes(rows, features).first()
-        return cls(histograms_between(rows, dict(zip(features, zip(found.lows, found.highs))), buckets), buckets)
+        return cls(histograms_between(rows, spans_of(rows, features), buckets), buckets)
 
     @property
     def features(self) -> list[str]:
@@ -73,11 +74,6 @@ class Baseline:
 
         return cls({feature: histogram(feature) for feature in features}, buckets)
 
-    def scores(self, rows: DataFrame) -> dict[str, float | None]:
-        """Each feature's score for all of ``rows`` together."""
-        found = histograms_between(rows, self.spans, self.buckets)
-        return {feature: histogram.psi(found[feature]) for feature, histogram in self.histograms.items()}
-
     def compare(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Score each group of ``rows`` on its own. See ``compare_tallies`` for the columns."""
         return self.compare_tallies(self.tally(rows, keys), keys)
@@ -135,6 +131,15 @@ class Baseline:
         return constant([each.counts for each in self.histograms.values()], "array<array<bigint>>")[F.col("feature_no")]
 
 
+def psi_scores(
+    base_rows: DataFrame, rows: DataFrame, features: Sequence[str], buckets: int = BUCKETS
+) -> dict[str, float | None]:
+    """Each feature's score for all of ``rows`` together. Once the edges are known, both sides are counted at once."""
+    spans = spans_of(base_rows, features)
+    base, other = run_each(rows.sparkSession, lambda side: histograms_between(side, spans, buckets), [base_rows, rows])
+    return {feature: base[feature].psi(other[feature]) for feature in features}
+
+
 def bucket_terms(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread the rows of ``Baseline.compare`` into one per bucket, with both sides' shares and the bucket's term."""
     return (

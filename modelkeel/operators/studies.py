@@ -10,9 +10,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError, SingleClassError
+from modelkeel.functions.columns import constant
 from modelkeel.operators.evaluation import roc_auc, with_outcomes
 from modelkeel.operators.features import FeatureStatistics, Preparation
 from modelkeel.operators.model import Classifier
@@ -119,7 +120,7 @@ def _slice_by_batch(
 ) -> tuple[list, DataFrame]:
     """The batches in order, and all rows stored by slice: 0 for the baseline, then one slice per batch."""
     batches = sorted(row[batch] for row in rows.select(batch).distinct().collect())
-    known = F.lit(batches).cast(f"array<{rows.schema[batch].dataType.simpleString()}>")
+    known = constant(list(map(str, batches)), "array<string>").cast(ArrayType(rows.schema[batch].dataType))
     both = base_rows.select(*columns, F.lit(0).alias(SLICE)).unionByName(
         rows.select(*columns, F.array_position(known, F.col(batch)).cast("int").alias(SLICE))
     )

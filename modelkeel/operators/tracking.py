@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.operators.joins import Lookup, as_of_join
 from modelkeel.operators.ordering import first_rows, numbered_rows, top_rows
+from modelkeel.sources.workspace import materialize
 
 # The names that the workflows track their work under, and the steps that can follow a drift check.
 DRIFT_EXPERIMENT = "DATA_DRIFT_DETECTION"
@@ -137,6 +138,8 @@ def trace_inputs(inputs: DataFrame, files: DataFrame, lines: DataFrame) -> DataF
             "is_newest IS NULL AS is_replaced",
         )
     )
+    # The join reads its inputs more than once, and the lines should be counted only once.
+    uploads = materialize(uploads, "uploads")
     return as_of_join(inputs.distinct(), uploads, "dataset_uri", "logged_at", "uploaded_at", "file_id")
 
 

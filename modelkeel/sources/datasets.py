@@ -24,7 +24,7 @@ def read_dataset(
     """
     paths = [spark_uri(spark, location)]
     if published := _versions(spark, location, StructType(), CSV).version().parts:
-        paths, files = [part.folder for part in published], CSV
+        paths, files = [part.path for part in published], CSV
     if schema is None:
         return spark.read.load(paths, files.name, inferSchema=True, **files.read_options)
 
@@ -46,7 +46,7 @@ def publish_dataset(rows: DataFrame, location: str, single_file: bool = False, l
     """
     versions = _versions(rows.sparkSession, location, rows.schema, UNDIVIDED_CSV if single_file else CSV)
     versions.publish(rows.repartition(1) if single_file else rows, label)
-    return versions.version().parts[0].folder
+    return versions.version().parts[0].path
 
 
 def _versions(spark: SparkSession, location: str, schema: StructType, files: FileFormat) -> VersionedTable:

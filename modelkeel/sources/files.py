@@ -23,6 +23,9 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._to_path(spark_uri(spark, location))
         self._file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._file_system.getScheme() == "file":
+            # Otherwise every file would get a checksum file beside it.
+            self._file_system = self._file_system.getRawFileSystem()
         self._path = self._file_system.makeQualified(path)
         self.uri: str = self._path.toString()
 

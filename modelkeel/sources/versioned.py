@@ -34,9 +34,9 @@ _NULL_BATCH = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of rows that never changes, with the name of the batch it holds if it holds just one."""
+    """A folder or file of rows that never changes, with the name of the batch it holds if it holds just one."""
 
-    folder: str
+    path: str
     batch: str | None = None
 
 
@@ -58,7 +58,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str, files: FileFormat = PARQUET):
         self.spark = spark
         self.schema = as_schema(schema)
-        self.uri = Folder(spark, location).uri
+        self._folder = Folder(spark, location)
+        self.uri = self._folder.uri
         self._files = files
         self._versions = Revisions(spark, f"{self.uri}/versions")
         self._last_read = Version()
@@ -87,12 +88,12 @@ class VersionedTable:
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return local_frame(self.spark, [], self.schema)
-        return self._files.read(self.spark, [part.folder for part in parts], self.schema)
+        return self._files.read(self.spark, [part.path for part in parts], self.schema)
 
     def stage(self, rows: DataFrame, batch: str | None = None) -> Part:
         """Write rows as a part that no version lists yet."""
         part = Part(self._new_folder(), batch)
-        self._files.write(self._conform(rows), part.folder)
+        self._files.write(self._conform(rows), part.path)
         return part
 
     def stage_batches(self, rows: DataFrame, batch_column: str) -> list[Part]:
@@ -139,9 +140,9 @@ class VersionedTable:
             return
         content = io.BytesIO()
         pq.write_table(arrow_table(records, self.schema), content)
-        part = Part(self._new_folder(), batch)
-        Folder(self.spark, part.folder).create("records.parquet", content.getvalue())
-        self.commit([part], label)
+        name = f"parts/{uuid.uuid4().hex}.parquet"
+        self._folder.create(name, content.getvalue())
+        self.commit([Part(f"{self.uri}/{name}", batch)], label)
 
     def _new_folder(self) -> str:
         return f"{self.uri}/parts/{uuid.uuid4().hex}"

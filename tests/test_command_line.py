@@ -5,6 +5,7 @@ import json
 import pytest
 
 from modelkeel.__main__ import main
+from modelkeel.operators.model import Classifier
 from modelkeel.spec import CHURN
 from tests.made_up import SHIFTED, STEADY, TRAINING, write_csv, write_file
 
@@ -29,14 +30,15 @@ def test_check_combine_train_and_score(run, tmp_path):
     assert run("score", model_uri=trained["model_uri"], prod_uri=batch, dest_uri=tmp_path / "scores") == {"n_rows": 5}
 
 
-def test_monthly_workflow_from_a_named_batch_and_from_arriving_files(run, tmp_path):
+def test_monthly_workflow_from_a_named_batch_and_from_arriving_files(spark, run, tmp_path):
     folder, train = tmp_path / "workflow", write_csv(tmp_path / "train.csv", TRAINING)
-    assert run("start", workflow_uri=folder, train_uri=train) == {"train_rows": 20, "pending_rows": 0}
+    first_model = run("start", workflow_uri=folder, train_uri=train)["model_uri"]
     step = run("consume", workflow_uri=folder, prod_uri=write_csv(tmp_path / "batch.csv", STEADY), batch="2023-01")
-    assert (step["next_step"], step["pending_rows"]) == ("end_run", 20)
+    assert (step["next_step"], step["pending_rows"], step["model_uri"]) == ("end_run", 20, first_model)
     write_file(tmp_path / "landing" / "batch.parquet", "prod_data", SHIFTED)
-    steps = run("consume-arrived", workflow_uri=folder, landing_uri=tmp_path / "landing")["steps"]
+    last_model, steps = run("consume-arrived", workflow_uri=folder, landing_uri=tmp_path / "landing").values()
     assert [(step["next_step"], step["train_rows"]) for step in steps] == [("end_run", 20), ("start_retrain", 45)]
+    assert [Classifier.load(spark, uri).preparation.n_rows for uri in (first_model, last_model)] == [20, 45]
 
 
 def test_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):

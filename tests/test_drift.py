@@ -13,7 +13,7 @@ from modelkeel.jobs.drift import detect_drift, drift_metrics
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.operators.distributions import ks_distance, quantile_buckets
 from modelkeel.operators.prepare import with_numbers
-from modelkeel.operators.psi import Baseline
+from modelkeel.operators.psi import Baseline, psi_scores
 from modelkeel.plans import drift
 from modelkeel.sources.tables import load_table
 from modelkeel.sources.workspace import local_frame
@@ -72,13 +72,14 @@ def test_each_side_fills_its_gaps_with_its_own_mean(column):
 def test_degenerate_sides(spark, column, base, other, score, status):
     baseline = Baseline.fit(column(base), ["x"])
     assert baseline.compare(column(other)).select("psi", "psi_status").first() == (score, status)
-    assert baseline.scores(column(other)) == {"x": score}
+    assert psi_scores(column(base), column(other), ["x"]) == {"x": score}
     assert Baseline.from_table(baseline.to_table(spark), ["x"]) == baseline
 
 
 def test_the_number_of_buckets_can_be_chosen(column):
-    baseline, other = Baseline.fit(column(range(8)), ["x"], buckets=2), column([0, 1, 2, 7])
-    assert baseline.compare(other).first().psi == approx(baseline.scores(other)["x"]) == approx(math.log(3) / 4, 1e-5)
+    base, other, expected = column(range(8)), column([0, 1, 2, 7]), approx(math.log(3) / 4, rel=1e-5)
+    assert Baseline.fit(base, ["x"], buckets=2).compare(other).first().psi == expected
+    assert psi_scores(base, other, ["x"], buckets=2) == {"x": expected}
 
 
 @pytest.mark.parametrize("score, threshold, verdict", [(0.0, 0, 0), (1e-12, 0, 1), (0.1, 0.1, 0), (None, 9, 1)])

@@ -7,8 +7,8 @@ import pytest
 from modelkeel.errors import MissingColumnsError
 from modelkeel.jobs.monthly import MonthlyWorkflow
 from modelkeel.operators.model import QUICK_FIT, Classifier
-from modelkeel.plans import streams_sql
-from modelkeel.sources.tables import load_table, load_tables, record_schema
+from modelkeel.plans import streams, streams_sql
+from modelkeel.sources.tables import load_table, load_tables, record_schema, table_path
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.spec import CHURN
 from modelkeel.streaming import monitors
@@ -102,6 +102,12 @@ def test_streamed_scores_equal_those_of_the_whole_table(spark, awkward_dir, tmp_
     assert_same_rows(table, model.score(production).select(table.columns).distinct())
 
 
+def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
+    load_table(spark, awkward_dir, "prod_data").repartition(3).write.parquet(table_path(tmp_path / "a b", "prod_data"))
+    summary = streams.stream_accumulate_pending(spark, str(tmp_path / "a b"))
+    assert_matches_sql(summary, awkward_dir, streams_sql.PENDING_BY_BATCH)
+
+
 def test_a_file_that_lacks_columns_is_named_and_nothing_of_it_is_stored(spark, tmp_path):
     def start():
         stream = arriving_files(spark, str(tmp_path / "landing"), record_schema(), CHURN.required)
