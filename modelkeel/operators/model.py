@@ -24,6 +24,13 @@ CONVERGED_FIT = 500
 _OUTPUT_SCHEMA = StructType([StructField("probability", DoubleType()), StructField("prediction", StringType())])
 
 
+def training_examples(preparation: Preparation, rows: DataFrame, positive: Column | None = None) -> DataFrame:
+    """Raw rows as the weighted, labelled vectors that MLlib takes. By default the spec says which are positive."""
+    label = is_positive(preparation.spec) if positive is None else positive
+    features = array_to_vector(preparation.vector()).alias("features")
+    return preparation.transform(with_copies(rows)).select(features, label.cast("double").alias("label"), COPIES)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted preparation with the coefficients fitted on its features. It scores raw rows.
@@ -39,22 +46,13 @@ class Classifier:
     def train(cls, rows: DataFrame, spec: DatasetSpec = CHURN, max_iter: int = CONVERGED_FIT) -> "Classifier":
         """Fit preparation and model on the trainable ones among ``rows``."""
         preparation = Preparation.fit(rows, spec)
-        return cls.fit(preparation, preparation.transform(rows.where(is_trainable(spec))), max_iter=max_iter)
+        return cls.fit(preparation, training_examples(preparation, rows.where(is_trainable(spec))), max_iter)
 
     @classmethod
     def fit(
-        cls,
-        preparation: Preparation,
-        encoded_rows: DataFrame,
-        positive: Column | None = None,
-        max_iter: int = CONVERGED_FIT,
-        penalty: float = 0.0,
+        cls, preparation: Preparation, examples: DataFrame, max_iter: int = CONVERGED_FIT, penalty: float = 0.0
     ) -> "Classifier":
         """Minimise the mean log loss plus ``penalty / 2`` times the squared coefficients of the scaled features."""
-        positive = is_positive(preparation.spec) if positive is None else positive
-        examples = with_copies(encoded_rows).select(
-            array_to_vector(preparation.vector()).alias("features"), positive.cast("double").alias("label"), COPIES
-        )
         estimator = LogisticRegression(family="binomial", weightCol=COPIES, maxIter=max_iter, regParam=penalty)
         fitted = estimator.fit(examples)
         return cls(preparation, dict(zip(preparation.order, fitted.coefficients.toArray().tolist())), fitted.intercept)

@@ -4,26 +4,34 @@ The models of a study share their work. The rows are parsed once and stored by s
 its own slices; one set of statistics yields all their preparations; and the fits run side by side.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError, SingleClassError
 from modelkeel.functions.columns import constant
 from modelkeel.operators.evaluation import roc_auc, with_outcomes
 from modelkeel.operators.features import FeatureStatistics, Preparation
-from modelkeel.operators.model import Classifier
+from modelkeel.operators.model import Classifier, training_examples
 from modelkeel.operators.prepare import is_trainable, with_numbers
-from modelkeel.operators.vocabulary import encoded
 from modelkeel.session import run_each
 from modelkeel.sources.workspace import local_frame, materialize
 from modelkeel.spec import CHURN, SLICE, DatasetSpec
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A model, and how it did on the labelled test rows."""
+
+    model: Classifier
+    n_tested: int
+    roc_auc: float
+
+
 def cross_validate(rows: DataFrame, spec: DatasetSpec = CHURN, folds: int = 5) -> DataFrame:
     """Score each trainable row that has an id with a model fitted on the other folds, and add its ``fold``.
 
@@ -38,22 +46,13 @@ def cross_validate(rows: DataFrame, spec: DatasetSpec = CHURN, folds: int = 5) -
 
     def score_fold(held_out: int) -> DataFrame:
         preparation = statistics.preparation(held_out, fill_from_all_slices=True)
-        model = Classifier.fit(preparation, preparation.transform(trainable.where(F.col(SLICE).isin(others[held_out]))))
-        return materialize(model.score(trainable.where(F.col(SLICE) == held_out)), "held-out")
+        examples = training_examples(preparation, trainable.where(F.col(SLICE).isin(others[held_out])))
+        return Classifier.fit(preparation, examples).score(trainable.where(F.col(SLICE) == held_out))
 
     scored = run_each(rows.sparkSession, score_fold, range(folds))
     return reduce(DataFrame.unionByName, scored).withColumnRenamed(SLICE, "fold")
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A model, and how it did on the labelled test rows."""
-
-    model: Classifier
-    n_tested: int
-    roc_auc: float
-
-
 def try_settings(
     rows: DataFrame, test_rows: DataFrame, settings: Sequence[Mapping[str, float]], spec: DatasetSpec = CHURN
 ) -> list[Candidate]:
@@ -61,8 +60,7 @@ def try_settings(
     preparation = Preparation.fit(rows, spec)
     if preparation.n_positive in (0, preparation.n_rows):
         raise SingleClassError("the training rows do not hold both labels")
-    examples = preparation.transform(rows.where(is_trainable(spec))).select(spec.label, *map(encoded, spec.features))
-    examples = materialize(examples, "examples")
+    examples = materialize(training_examples(preparation, rows.where(is_trainable(spec))), "examples")
     models = run_each(rows.sparkSession, lambda each: Classifier.fit(preparation, examples, **each), settings)
 
     log_odds = F.posexplode(F.array(*[model.log_odds() for model in models])).alias("candidate", "log_odds")
@@ -75,21 +73,16 @@ def try_settings(
 
 def backtest(base_rows: DataFrame, rows: DataFrame, batch: str, spec: DatasetSpec = CHURN) -> DataFrame:
     """Per batch: ``n_trained``, ``n_tested`` and the ``roc_auc`` on it of a model fitted on everything before it."""
-    batches, sliced = _slice_by_batch(base_rows, rows, batch, spec, spec.required)
-    statistics = FeatureStatistics(sliced, spec, [range(place + 1) for place in range(len(batches))])
+    history = _History(base_rows, rows, batch, spec.required, spec.numeric)
+    statistics = FeatureStatistics(history.rows, spec, [range(place) for place in history.places])
 
-    def test_batch(place: int) -> tuple:
-        tested = with_outcomes(sliced.where(F.col(SLICE) == place + 1), spec)
-        try:
-            preparation = statistics.preparation(place)
-        except (NoNumbersError, NoTrainingRowsError):
-            return batches[place], 0, tested.count(), None
-        history = sliced.where((F.col(SLICE) <= place) & is_trainable(spec))
-        n_yes, n_no, area = _area(Classifier.fit(preparation, preparation.transform(history)), tested)
-        return batches[place], preparation.n_rows, n_yes + n_no, area
+    def fit_before(place: int) -> Classifier:
+        preparation = statistics.preparation(place - 1)
+        earlier = history.rows.where((F.col(SLICE) < place) & is_trainable(spec))
+        return Classifier.fit(preparation, training_examples(preparation, earlier))
 
-    results = run_each(rows.sparkSession, test_batch, reversed(range(len(batches))))
-    return _per_batch(rows, batch, ["n_trained", "n_tested"], reversed(results))
+    areas = history.test_each(fit_before, lambda place: with_outcomes(history.rows.where(F.col(SLICE) == place), spec))
+    return areas.selectExpr(batch, "n_trained", "n_yes + n_no AS n_tested", "roc_auc")
 
 
 def separability(
@@ -99,39 +92,58 @@ def separability(
 
     An area near 0.5 means that the features, taken together, have not moved. The label is not used.
     """
-    batches, sliced = _slice_by_batch(base_rows, rows, batch, spec, spec.features)
-    pairs = [[0, place + 1] for place in range(len(batches))]
-    in_batch = F.col(SLICE) > 0
-    statistics = FeatureStatistics(sliced, spec, pairs, trainable=F.lit(True), positive=in_batch)
-
-    def separate_batch(place: int) -> tuple:
-        preparation = statistics.preparation(place)
-        both = sliced.where(F.col(SLICE).isin(pairs[place])).withColumn("actual", in_batch)
-        model = Classifier.fit(preparation, preparation.transform(both), in_batch, penalty=penalty)
-        n_batch, n_base, area = _area(model, both)
-        return batches[place], n_base, n_batch, area
-
-    results = run_each(rows.sparkSession, separate_batch, range(len(batches)))
-    return _per_batch(rows, batch, ["base_rows", "batch_rows"], results)
-
-
-def _slice_by_batch(
-    base_rows: DataFrame, rows: DataFrame, batch: str, spec: DatasetSpec, columns: Sequence[str]
-) -> tuple[list, DataFrame]:
-    """The batches in order, and all rows stored by slice: 0 for the baseline, then one slice per batch."""
-    batches = sorted(row[batch] for row in rows.select(batch).distinct().collect())
-    known = constant(list(map(str, batches)), "array<string>").cast(ArrayType(rows.schema[batch].dataType))
-    both = base_rows.select(*columns, F.lit(0).alias(SLICE)).unionByName(
-        rows.select(*columns, F.array_position(known, F.col(batch)).cast("int").alias(SLICE))
-    )
-    return batches, materialize(with_numbers(both, spec.numeric), "slices", [SLICE])
-
-
-def _area(model: Classifier, rows: DataFrame) -> tuple[int, int, float | None]:
-    area = roc_auc(model.score(rows), [], "log_odds").first()
-    return area.n_yes or 0, area.n_no or 0, area.roc_auc
-
-
-def _per_batch(rows: DataFrame, batch: str, counts: Sequence[str], results: Iterable[tuple]) -> DataFrame:
-    fields = [rows.schema[batch], *[StructField(name, LongType()) for name in counts]]
-    return local_frame(rows.sparkSession, results, StructType([*fields, StructField("roc_auc", DoubleType())]))
+    history = _History(base_rows, rows, batch, spec.features, spec.numeric)
+    pairs, in_batch = [[0, place] for place in history.places], F.col(SLICE) > 0
+    statistics = FeatureStatistics(history.rows, spec, pairs, trainable=F.lit(True), positive=in_batch)
+
+    def pair(place: int) -> DataFrame:
+        return history.rows.where(F.col(SLICE).isin(0, place)).withColumn("actual", in_batch)
+
+    def fit_pair(place: int) -> Classifier:
+        preparation = statistics.preparation(place - 1)
+        return Classifier.fit(preparation, training_examples(preparation, pair(place), in_batch), penalty=penalty)
+
+    return history.test_each(fit_pair, pair).selectExpr(batch, "n_no AS base_rows", "n_yes AS batch_rows", "roc_auc")
+
+
+class _History:
+    """A baseline and the batches after it, stored by slice: 0 for the baseline, then each batch's place in order."""
+
+    def __init__(
+        self, base_rows: DataFrame, rows: DataFrame, batch: str, columns: Sequence[str], numeric: Sequence[str]
+    ):
+        self._batch = rows.schema[batch]
+        self._batches = sorted(row[batch] for row in rows.select(batch).distinct().collect())
+        self.places = range(1, len(self._batches) + 1)
+        known = constant(list(map(str, self._batches)), "array<string>").cast(ArrayType(self._batch.dataType))
+        both = base_rows.select(*columns, F.lit(0).alias(SLICE)).unionByName(
+            rows.select(*columns, F.array_position(known, F.col(batch)).cast("int").alias(SLICE))
+        )
+        self.rows = materialize(with_numbers(both, numeric), "slices", [SLICE])
+
+    def test_each(self, fit: Callable[[int], Classifier], test_rows: Callable[[int], DataFrame]) -> DataFrame:
+        """Fit and test a model for each place. Give its batch, ``n_trained`` and the columns of ``roc_auc``.
+
+        Where there is nothing to learn from, ``n_trained`` is 0 and the area is null.
+        """
+
+        def test(place: int) -> tuple[int, DataFrame]:
+            try:
+                model = fit(place)
+                n_trained, scored = model.preparation.n_rows, model.score(test_rows(place))
+            except (NoNumbersError, NoTrainingRowsError):
+                n_trained, scored = 0, test_rows(place).withColumn("log_odds", F.lit(0.0))
+            return n_trained, materialize(scored.select(F.lit(place).alias(SLICE), "actual", "log_odds"), "outcomes")
+
+        spark = self.rows.sparkSession
+        # Later batches tend to take longest, so they start first.
+        tests = run_each(spark, test, self.places[::-1])[::-1]
+        nothing = local_frame(spark, [], f"{SLICE} int, actual boolean, log_odds double")
+        outcomes = reduce(DataFrame.union, [scored for _, scored in tests], nothing)
+        schema = StructType([self._batch, *StructType.fromDDL(f"{SLICE} int, n_trained bigint")])
+        return (
+            local_frame(spark, zip(self._batches, self.places, [n_trained for n_trained, _ in tests]), schema)
+            .join(roc_auc(outcomes, [SLICE], "log_odds"), SLICE, "left")
+            .fillna({"n_yes": 0, "n_no": 0})
+            .withColumn("roc_auc", F.expr("if(n_trained > 0, roc_auc, NULL)"))
+        )

@@ -57,12 +57,14 @@ def evaluate_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each training customer with a model that never saw them, and log each of the five folds' quality."""
-    held_out = studies.cross_validate(load_table(spark, data_dir, "train_data"), folds=5)
+    scored = studies.cross_validate(load_table(spark, data_dir, "train_data"), folds=5)
+    columns = [CHURN.id_column, "tenure", CHURN.label, "fold", "probability"]
+    held_out = materialize(scored.select(*columns, "prediction"), "held-out")
     tracker = Tracker(spark, scratch_folder(spark, "tracking"))
     with tracker.run("CROSS_VALIDATION") as run_id:
         for fold in quality(checkable_predictions(held_out), ["fold"]).collect():
             tracker.log_metrics(run_id, {key: fold[column] for key, column in QUALITY_METRICS.items()}, fold.fold)
-    return held_out.select(CHURN.id_column, "tenure", CHURN.label, "fold", "probability")
+    return held_out.select(columns)
 
 
 def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:

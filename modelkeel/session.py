@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A workflow runs the same few hundred pieces of generated code for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -9,7 +9,11 @@ from tests import brute_force, made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

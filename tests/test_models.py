@@ -106,6 +106,20 @@ def test_backtest_trains_on_earlier_batches_only(spark, data_dir, training, prod
     assert sorted(map(tuple, models.backtest_retraining(spark, data_dir).collect())) == expected
 
 
+def test_without_a_training_set_the_first_model_is_absent(spark, untrained_dir):
+    first, second, *_ = sorted(models.backtest_retraining(spark, untrained_dir).collect())
+    january = next(iter(by_month(brute_force.read(untrained_dir, "prod_data")).values()))
+    assert (first.n_trained, first.n_tested, first.roc_auc) == (0, len(labelled(january)), None)
+    assert second.n_trained == len(trainable(january))
+    separated = models.drift_classifier_by_month(spark, untrained_dir).collect()
+    assert {(row.base_rows, row.roc_auc) for row in separated} == {(0, None)}
+
+
+@pytest.mark.parametrize("query", [models.backtest_retraining, models.drift_classifier_by_month])
+def test_without_batches_a_study_is_empty(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
+
+
 def test_batches_are_told_from_the_training_set(spark, data_dir, training, production):
     expected = []
     for month, batch in by_month(production).items():
