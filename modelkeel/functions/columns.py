@@ -21,14 +21,15 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parameters(values: Mapping[str, float]) -> Column:
-    """Numbers as columns of those names, to be selected beside others.
+def parameters(*sets: Mapping[str, float]) -> Column:
+    """Numbers as columns of those names, to be selected beside others. Several sets give a row each.
 
     A literal number is written into the generated code, so every model would get code of its own, to be compiled
     and warmed up anew. As columns, the numbers leave the code the same for all models.
     """
-    fields = ", ".join(f"coalesce(double('{value!r}'), 0) AS `{name}`" for name, value in values.items())
-    return F.expr(f"inline(array(struct({fields})))")
+    # A cast may be null in principle. ``coalesce`` spares the generated code those checks.
+    rows = [", ".join(f"coalesce(double('{value}'), 0) AS `{name}`" for name, value in each.items()) for each in sets]
+    return F.expr(f"inline(array({', '.join(f'struct({row})' for row in rows)}))")
 
 
 def month_of(moment: str) -> Column:

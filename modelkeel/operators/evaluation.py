@@ -104,6 +104,16 @@ def confusion_matrix(rows: DataFrame, keys: Sequence[str], spec: DatasetSpec = C
     )
 
 
+def count_outcomes(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Shrink scored rows to one per group, ``actual`` and ``log_odds``, with their number in ``COPIES``.
+
+    The log-odds are rounded to four decimals, which is about as far as a fit determines them. The result therefore
+    stops growing with the number of rows.
+    """
+    rounded = F.expr("rint(log_odds * 10000) / 10000 AS log_odds")
+    return scored.groupBy(*keys, "actual", rounded).agg(F.count("*").alias(COPIES))
+
+
 def roc_auc(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Per group, ``n_yes``, ``n_no`` and the exact area under the ROC curve; null if a class is absent.
 
@@ -117,11 +127,12 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
         return counts.withColumn("no_below", no_below).groupBy(*group).agg(*map(F.expr, totals))
 
     per_score = (
-        rows.groupBy(*keys, score)
-        .agg(F.expr("count_if(actual) AS n_yes"), F.expr("count_if(NOT actual) AS n_no"))
+        with_copies(rows)
+        .groupBy(*keys, score)
+        .agg(F.expr(f"sum(if(actual, {COPIES}, 0)) AS n_yes"), F.expr(f"sum(if(actual, 0, {COPIES})) AS n_no"))
         .withColumn("wins", F.expr("double(n_yes) * n_no / 2"))
     )
-    per_group = add_up(add_up(with_ranges(per_score, [*keys, score]), [*keys, RANGE], score), keys, RANGE)
+    per_group = add_up(add_up(with_ranges(per_score, [*keys, score]), [RANGE, *keys], score), keys, RANGE)
     return per_group.selectExpr(*keys, "n_yes", "n_no", "try_divide(wins, double(n_yes) * n_no) AS roc_auc")
 
 

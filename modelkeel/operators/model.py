@@ -57,21 +57,12 @@ class Classifier:
         fitted = estimator.fit(examples)
         return cls(preparation, dict(zip(preparation.order, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
-    def log_odds(self) -> Column:
-        """The model's log-odds for a row that ``preparation`` has encoded."""
-        terms = [f"double('{weight!r}') * `{encoded(name)}`" for name, weight in self.coefficients.items()]
-        return F.expr(" + ".join([f"double('{self.intercept!r}')", *terms]))
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``probability`` and ``prediction`` to raw rows, or fail naming the absent features."""
         spec = self.preparation.spec
-        weights = {"_intercept": self.intercept} | {f"_weight_{name}": each for name, each in self.coefficients.items()}
-        log_odds = " + ".join(["_intercept", *(f"`_weight_{name}` * `{encoded(name)}`" for name in self.coefficients)])
         return (
-            self.preparation.transform(rows)
-            .select("*", parameters(weights))
-            .withColumn("log_odds", evaluated_once(F.expr(log_odds)))
-            .drop(*weights, *map(encoded, spec.features))
+            log_odds_of_each([self], rows)
+            .drop("model_no")
             .withColumn("probability", F.expr("1 / (1 + exp(-log_odds))"))
             .withColumn("prediction", F.when(F.expr("probability > 0.5D"), spec.positive).otherwise(spec.negative))
         )
@@ -126,3 +117,20 @@ class Classifier:
         stored = Revisions(spark, location).read()
         preparation = Preparation.from_document(spark, stored["preparation"], location)
         return cls(preparation, stored["coefficients"], stored["intercept"])
+
+
+def log_odds_of_each(models: Sequence[Classifier], rows: DataFrame) -> DataFrame:
+    """Each raw row once per model, with ``model_no`` and ``log_odds``. The models must share their preparation."""
+    preparation = models[0].preparation
+    weights = {name: f"_weight_{name}" for name in preparation.order}
+    numbers = [
+        {"model_no": no, "_intercept": model.intercept} | {weights[name]: model.coefficients[name] for name in weights}
+        for no, model in enumerate(models)
+    ]
+    log_odds = " + ".join(["_intercept", *(f"`{weight}` * `{encoded(name)}`" for name, weight in weights.items())])
+    return (
+        preparation.transform(rows)
+        .select("*", parameters(*numbers))
+        .withColumn("log_odds", evaluated_once(F.expr(log_odds)))
+        .drop("_intercept", *weights.values(), *map(encoded, weights))
+    )

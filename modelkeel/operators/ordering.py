@@ -53,7 +53,7 @@ def numbered_rows(
     if hot is None:
         return numbered
 
-    piece, across = [*keys, RANGE], Window.partitionBy(*keys).orderBy(RANGE)
+    piece, across = [RANGE, *keys], Window.partitionBy(*keys).orderBy(RANGE)
     pieces = hot.groupBy(*piece).agg(F.count("*").alias("_size"))
     pieces = pieces.withColumn("_before", F.sum("_size").over(across) - F.col("_size"))
     if leads:

@@ -18,8 +18,8 @@ MOST_HOT_KEYS = 10_000
 FEWEST_PIECES = 32
 MOST_PIECES = 65_536
 
-# Ranges are later hashed to tasks. With several per task, those that collide even out.
-RANGES_PER_PARTITION = 4
+# No window over a range holds more rows than this.
+RANGE_ROWS = 50_000
 
 PIECES = "_pieces"
 RANGE = "_range"
@@ -33,7 +33,6 @@ class HotKeys:
         sizes = rows.groupBy(self._hash.alias("_hash")).count().where(F.col("count") > HOT_KEY_ROWS)
         largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
         self._pieces = {key: min(FEWEST_PIECES * size // HOT_KEY_ROWS, MOST_PIECES) for key, size in largest}
-        self.n_pieces = sum(self._pieces.values())
 
     def __bool__(self) -> bool:
         return bool(self._pieces)
@@ -44,14 +43,14 @@ class HotKeys:
         return rows.join(F.broadcast(known), self._hash == F.col("_hash"), "left").drop("_hash")
 
 
-def with_ranges(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
-    """Cut the rows into stretches of about equal size, numbered along ``order`` in the column ``RANGE``.
+def with_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into stretches of at most ``RANGE_ROWS``, numbered along ``order`` in the column ``RANGE``.
 
-    By default Spark chooses their ``count``. The cuts rest on a sample, so a plan may use the result only once unless
-    it is materialized first.
+    The cuts rest on Spark's range partitioning, which differs from query to query. A plan may therefore use the
+    result only once, unless it is materialized first.
     """
-    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
-    return ranged.withColumn(RANGE, F.spark_partition_id())
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(RANGE, F.expr(f"monotonically_increasing_id() DIV {RANGE_ROWS}"))
 
 
 def split_hot_groups(
@@ -64,6 +63,5 @@ def split_hot_groups(
     marked, is_hot = hot_keys.mark(rows), F.col(PIECES).isNotNull()
     # Rows that tie in the order are told apart by the task that read them, so a cut can fall between copies too.
     hot = marked.where(is_hot).select(*rows.columns, F.spark_partition_id().alias("_origin"))
-    count = RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = with_ranges(hot, [*keys, *order, "_origin"], min(count, hot_keys.n_pieces)).drop("_origin")
+    ranged = with_ranges(hot, [*order, "_origin"]).drop("_origin")
     return marked.where(~is_hot).drop(PIECES), materialize(ranged, "ranges")

@@ -14,13 +14,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError, SingleClassError
 from modelkeel.functions.columns import constant
-from modelkeel.operators.evaluation import roc_auc, with_outcomes
+from modelkeel.operators.evaluation import count_outcomes, roc_auc, with_outcomes
 from modelkeel.operators.features import FeatureStatistics, Preparation
-from modelkeel.operators.model import Classifier, training_examples
+from modelkeel.operators.model import Classifier, log_odds_of_each, training_examples
 from modelkeel.operators.prepare import is_trainable, with_numbers
 from modelkeel.session import run_each
 from modelkeel.sources.workspace import local_frame, materialize
-from modelkeel.spec import CHURN, SLICE, DatasetSpec
+from modelkeel.spec import CHURN, COPIES, SLICE, DatasetSpec
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,8 @@ def try_settings(
     examples = materialize(training_examples(preparation, rows.where(is_trainable(spec))), "examples")
     models = run_each(rows.sparkSession, lambda each: Classifier.fit(preparation, examples, **each), settings)
 
-    log_odds = F.posexplode(F.array(*[model.log_odds() for model in models])).alias("candidate", "log_odds")
-    scores = preparation.transform(with_outcomes(test_rows, spec)).select("actual", log_odds)
-    areas = sorted(roc_auc(scores, ["candidate"], "log_odds").collect())
+    outcomes = count_outcomes(log_odds_of_each(models, with_outcomes(test_rows, spec)), ["model_no"])
+    areas = sorted(roc_auc(outcomes, ["model_no"], "log_odds").collect())
     if not areas or areas[0].roc_auc is None:
         raise SingleClassError("the test rows do not hold both labels")
     return [Candidate(model, area.n_yes + area.n_no, area.roc_auc) for model, area in zip(models, areas)]
@@ -133,12 +132,12 @@ class _History:
                 n_trained, scored = model.preparation.n_rows, model.score(test_rows(place))
             except (NoNumbersError, NoTrainingRowsError):
                 n_trained, scored = 0, test_rows(place).withColumn("log_odds", F.lit(0.0))
-            return n_trained, materialize(scored.select(F.lit(place).alias(SLICE), "actual", "log_odds"), "outcomes")
+            return n_trained, materialize(count_outcomes(scored).withColumn(SLICE, F.lit(place)), "outcomes")
 
         spark = self.rows.sparkSession
         # Later batches tend to take longest, so they start first.
         tests = run_each(spark, test, self.places[::-1])[::-1]
-        nothing = local_frame(spark, [], f"{SLICE} int, actual boolean, log_odds double")
+        nothing = local_frame(spark, [], f"actual boolean, log_odds double, {COPIES} bigint, {SLICE} int")
         outcomes = reduce(DataFrame.union, [scored for _, scored in tests], nothing)
         schema = StructType([self._batch, *StructType.fromDDL(f"{SLICE} int, n_trained bigint")])
         return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.operators import studies
-from modelkeel.operators.evaluation import QUALITY_METRICS, checkable_predictions, quality, roc_auc
+from modelkeel.operators.evaluation import QUALITY_METRICS, checkable_predictions, count_outcomes, quality, roc_auc
 from modelkeel.operators.model import CONVERGED_FIT, QUICK_FIT, Classifier
 from modelkeel.operators.prepare import is_trainable
 from modelkeel.session import run_each
@@ -50,7 +50,7 @@ def evaluate_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the model on each later batch, to see whether drift costs any quality."""
     training, production = load_tables(spark, data_dir, "train_data", "prod_data")
     scored = checkable_predictions(Classifier.train(training).score(production))
-    outcomes = materialize(scored.select(BATCH, "actual", "predicted", "log_odds"), "outcomes")
+    outcomes = materialize(count_outcomes(scored, [BATCH, "predicted"]), "outcomes")
     areas = roc_auc(outcomes, [BATCH], "log_odds").select(BATCH, "roc_auc")
     return quality(outcomes, [BATCH]).select(BATCH, "n_rows", "n_yes", "accuracy").join(areas, BATCH)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.jobs.drift import LARGE_SHIFT, MODERATE_SHIFT
 from modelkeel.jobs.monthly import MonthlyWorkflow, Rules
-from modelkeel.operators.evaluation import checkable_predictions, quality, roc_auc
+from modelkeel.operators.evaluation import checkable_predictions, count_outcomes, quality, roc_auc
 from modelkeel.operators.prepare import is_labelled
 from modelkeel.plans.models import train_and_save
 from modelkeel.sources.tables import BATCH, RUN_METRICS, SCORED_ROWS, load_table, record_schema, table_path
@@ -83,7 +83,7 @@ def stream_score_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
         served.join(workflow.tracker.inputs.read().select("run_id", "dataset_version").distinct(), "run_id")
         .join(workflow.steps.read().selectExpr("*", f"date(batch) AS {BATCH}"), BATCH)
         .join(quality(checked, [BATCH]), BATCH, "left")
-        .join(roc_auc(checked, [BATCH], "log_odds"), BATCH, "left")
+        .join(roc_auc(count_outcomes(checked, [BATCH]), [BATCH], "log_odds"), BATCH, "left")
         .selectExpr(
             BATCH,
             "int(dataset_version) AS model_version",

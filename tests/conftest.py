@@ -79,6 +79,7 @@ def as_if_huge(monkeypatch, settings):
     """Lower every size limit, so that small tables take the paths that are meant for large ones."""
     monkeypatch.setattr("modelkeel.operators.joins.BROADCAST_ROWS", 3)
     monkeypatch.setattr("modelkeel.operators.skew.HOT_KEY_ROWS", 5)
+    monkeypatch.setattr("modelkeel.operators.skew.RANGE_ROWS", 4)
     monkeypatch.setattr("modelkeel.operators.vocabulary.COMMON_CATEGORIES", 7)
     monkeypatch.setattr("modelkeel.operators.vocabulary.BROADCAST_CATEGORIES", 2)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

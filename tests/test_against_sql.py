@@ -101,6 +101,7 @@ SIZE_DEPENDENT = [
     drift.psi_decile_buckets,
     drift.psi_month_over_month,
     evaluation.model_quality_by_contract,
+    evaluation.roc_auc_by_run,
 ]
 
 COMPARE_WITH_TRAINING = [
