@@ -40,7 +40,7 @@ class PublicationError(ModelkeelError):
 
 
 class NotStoredError(ModelkeelError):
-    """The requested version or model does not exist."""
+    """The requested dataset, version or model does not exist."""
 
 
 class NoSharedFolderError(ModelkeelError):

@@ -4,11 +4,12 @@ A location starts as a plain file or folder. Publishing to it leaves those files
 ``<location>.versions``; from then on, reading the location gives its newest version.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from modelkeel.errors import MissingColumnsError
+from modelkeel.errors import MissingColumnsError, NotStoredError
 from modelkeel.sources.files import spark_uri
 from modelkeel.sources.formats import CSV, PARQUET, UNDIVIDED_CSV, FileFormat
 from modelkeel.sources.versioned import VersionedTable
@@ -25,10 +26,15 @@ def read_dataset(
     paths = [spark_uri(spark, location)]
     if published := _versions(spark, location, StructType(), CSV).version().parts:
         paths, files = [part.path for part in published], CSV
+    try:
+        found = spark.read.load(paths, files.name, inferSchema=schema is None, **files.read_options)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise NotStoredError(f"there is no dataset at {location}") from error
+        raise
     if schema is None:
-        return spark.read.load(paths, files.name, inferSchema=True, **files.read_options)
+        return found
 
-    found = files.read(spark, paths)
     spelled = {name.lower(): name for name in found.columns}
     if absent := [name for name in schema.names if name.lower() not in spelled]:
         raise MissingColumnsError(absent, location)

@@ -3,6 +3,7 @@
 import json
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from modelkeel.errors import NotStoredError, PublicationError
@@ -23,7 +24,7 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._to_path(spark_uri(spark, location))
         self._file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._file_system.getScheme() == "file":
+        if is_instance_of(spark.sparkContext._gateway, self._file_system, "org.apache.hadoop.fs.LocalFileSystem"):
             # Otherwise every file would get a checksum file beside it.
             self._file_system = self._file_system.getRawFileSystem()
         self._path = self._file_system.makeQualified(path)

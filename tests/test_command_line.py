@@ -41,7 +41,15 @@ def test_monthly_workflow_from_a_named_batch_and_from_arriving_files(spark, run,
     assert [Classifier.load(spark, uri).preparation.n_rows for uri in (first_model, last_model)] == [20, 45]
 
 
-def test_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
-    unlabelled = write_csv(tmp_path / "train.csv", TRAINING, CHURN.features)
-    assert main(["train", "--train-uri", unlabelled, "--tracking-uri", str(tmp_path / "runs")]) == 1
-    assert "lacks required columns: churn" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    "command, message",
+    [
+        ("train --train-uri {0}/unlabelled.csv --tracking-uri {0}/runs", "lacks required columns: churn"),
+        ("train --train-uri {0}/absent.csv --tracking-uri {0}/runs", "there is no dataset at"),
+        ("consume-arrived --workflow-uri {0}/workflow --landing-uri {0}/*.parquet", "was never started"),
+    ],
+)
+def test_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys, command, message):
+    write_csv(tmp_path / "unlabelled.csv", TRAINING, CHURN.features)
+    assert main([word.format(tmp_path) for word in command.split()]) == 1
+    assert message in capsys.readouterr().err
