@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.operators import categories, prepare
 from modelkeel.operators.features import Preparation
+from modelkeel.operators.ordering import without_copies
 from modelkeel.operators.vocabulary import encoded
 from modelkeel.session import background_jobs
 from modelkeel.sources.tables import BATCH, load_table, load_tables
@@ -69,7 +70,7 @@ def encode_prod_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Preparation.fit(training).save(spark, folder)
     preparation = Preparation.load(spark, folder)
     records = preparation.transform(production).select("record_id", *map(encoded, CHURN.features))
-    return records.dropDuplicates(["record_id"]).select(
+    return without_copies(records, ["record_id"]).select(
         "record_id", preparation.vector().alias("features"), preparation.vocabulary.n_unknown().alias("n_unknown")
     )
 
