@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -126,6 +127,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("modelkeel").setLevel(logging.INFO)
     try:
         print(json.dumps(args.command(start_session(), args)))
     except ModelkeelError as error:

@@ -13,12 +13,17 @@ from modelkeel.spec import CHURN, DatasetSpec, require_columns
 MERGE_ACTION = "merge_action"
 
 
+def batch_names(rows: DataFrame, batch_column: str) -> set[str | None]:
+    names = rows.select(batch_column).distinct().select(F.col(batch_column).cast("string"))
+    return {row[0] for row in names.collect()}
+
+
 def held_batches(table: VersionedTable, batch_column: str) -> set[str]:
     """The names of the table's batches. Only parts that are not a single named batch have to be read for it."""
     parts = table.version().parts
     held = {part.batch for part in parts}
     if mixed := [part for part in parts if part.batch is None]:
-        held |= _batch_names(table.read_parts(mixed), batch_column)
+        held |= batch_names(table.read_parts(mixed), batch_column)
     return held - {None}
 
 
@@ -70,7 +75,7 @@ def append_unseen_by_batch(table: VersionedTable, rows: DataFrame, keys: Sequenc
     rows = require_columns(rows, table.schema.names).select(*table.schema.names)
     unseen = without_copies(rows, keys)
     if stored := table.version().parts:
-        names = _batch_names(rows, batch_column)
+        names = batch_names(rows, batch_column)
         held = table.read_parts([part for part in stored if part.batch is None or part.batch in names])
         unseen = join_on(unseen, held.select(*keys), keys, "left_anti")
     if parts := table.stage_batches(unseen, batch_column):
@@ -114,8 +119,3 @@ def merge_latest_records(
     merged = latest.select(*columns).join(known, key, "left").fillna({MERGE_ACTION: "inserted"})
     kept = salted_join(stored, identified.select(key).distinct(), [key], "left_anti")
     training.publish(merged.unionByName(kept.withColumn(MERGE_ACTION, F.lit("kept"))))
-
-
-def _batch_names(rows: DataFrame, batch_column: str) -> set[str | None]:
-    names = rows.select(batch_column).distinct().select(F.col(batch_column).cast("string"))
-    return {row[0] for row in names.collect()}

@@ -1,9 +1,11 @@
 """The monthly workflow, driven by the arrival of Parquet files at a landing location.
 
 All files of a batch must be in place when the stream starts, for instance by moving its finished folder in. A batch
-is known by its month: files of a month that was consumed before are taken to be a redelivery and are skipped.
+is known by its month: files of a month that was consumed before are taken to be a redelivery, and are skipped with a
+warning.
 """
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import Future
 
@@ -12,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelkeel.jobs.monthly import MonthlyWorkflow
+from modelkeel.jobs.upkeep import batch_names
 from modelkeel.session import background_jobs
-from modelkeel.sources.tables import batched_schema
+from modelkeel.sources.tables import BATCH, batched_schema
 from modelkeel.sources.versioned import Part, VersionedTable
 from modelkeel.streaming.files import arriving_files, catch_up
 
+_log = logging.getLogger(__name__)
+
 _SCORES = "model_run_id string, log_odds double, probability double, prediction string"
 
 
@@ -57,6 +62,9 @@ def _on_arrival(landing: str, workflow: MonthlyWorkflow, work: Callable[[], None
     """The size of a micro-batch is not limited, because a limit could cut a monthly batch in two."""
 
     def receive_and_work(rows: DataFrame) -> None:
+        received = {batch.batch for batch in workflow.batches()}
+        if received and (repeated := received & batch_names(rows, BATCH)):
+            _log.warning("skipping new files of batches that were received before: %s", ", ".join(sorted(repeated)))
         workflow.receive(rows)
         work()
 

@@ -123,7 +123,7 @@ def test_a_file_that_lacks_columns_is_named_and_nothing_of_it_is_stored(spark, t
 
 
 @pytest.mark.parametrize("job", [consume_arriving_batches, score_and_retrain])
-def test_batches_take_effect_once_despite_a_stop_and_a_redelivery(spark, tmp_path, stop_after_commit, job):
+def test_batches_take_effect_once_despite_a_stop_and_a_redelivery(spark, tmp_path, stop_after_commit, caplog, job):
     def open_workflow():
         return MonthlyWorkflow(spark, str(tmp_path / "workflow"))
 
@@ -137,6 +137,7 @@ def test_batches_take_effect_once_despite_a_stop_and_a_redelivery(spark, tmp_pat
     stop_after_commit(start, "/training")
     write_file(tmp_path / "landing" / "again.parquet", "prod_data", STEADY)
     predictions = start()
+    assert "received before: 2023-01-01" in caplog.text
 
     steps = open_workflow().steps.read().select("batch", "drift_detected", "pending_rows", "train_rows")
     assert_same_rows(steps, [("2023-01-01", 0, 20, 20), ("2023-02-01", 1, 0, 45)])
