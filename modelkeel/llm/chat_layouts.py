@@ -25,7 +25,7 @@ class UnknownLayoutError(ModelkeelError):
 
 @dataclass(frozen=True)
 class Said:
-    """One turn of a fixed role, whose text is those of ``fields`` that are not empty, with a blank line between them."""
+    """One turn of a fixed role, whose text is those of ``fields`` that are not empty, joined by a blank line."""
 
     role: str
     fields: tuple[str, ...]
@@ -170,7 +170,8 @@ def turns_from_json(records: DataFrame, column: str, layouts: Sequence[Layout] =
         return F.when(F.col("_layout") == layout.name, let(record, lambda each: layout.turns(each, layout.paths)))
 
     named = records.drop("_layout").withColumn("_layout", evaluated_once(chosen))
-    return named.withColumns({"turns": F.coalesce(*map(converted, layouts)), "layout": F.col("_layout")}).drop("_layout")
+    turns = F.coalesce(*map(converted, layouts))
+    return named.withColumns({"turns": turns, "layout": F.col("_layout")}).drop("_layout")
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -38,7 +38,8 @@ class ChatTemplate:
         """Replace ``turns`` by the text ``formatted`` and its ``loss_spans``: start from 0 and length, in UTF-8 bytes.
 
         No turns give an empty text, and null turns give null. A null role or text is empty. Every row is written alone,
-        so repeated rows stay and an empty table stays empty. Other columns pass through unless a new one has their name.
+        so repeated rows stay and an empty table stays empty. Other columns pass through unless a new one has their
+        name.
         """
 
         def written(turn: Column) -> Column:

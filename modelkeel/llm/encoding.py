@@ -1,21 +1,23 @@
 """Turning batches of texts into token ids.
 
-A corpus repeats its words endlessly, and common tokenizers never let a token reach across the space before a word.
-Texts are therefore cut at those spaces, only the chunks that a worker has not met yet are tokenized, and the ids of
-whole texts are gathered from a table.
+A corpus repeats its words endlessly, and common tokenizers never let a token reach across the space before a word or
+into the punctuation after it. Texts are therefore cut at those places, only the chunks that a worker has not met yet
+are tokenized, and the ids of whole texts are gathered from a table.
 """
 
 import os
 from functools import cached_property
-from itertools import batched, islice, repeat
+from itertools import batched, chain, islice, repeat
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from modelkeel.errors import ModelkeelError
-from modelkeel.llm.ragged import Ragged
+from modelkeel.llm.ragged import Ragged, offsets_of
 from modelkeel.llm.words import as_texts, is_one_of, utf8
 
 # A tokenizer's definition is broadcast, so its size is limited.
@@ -28,8 +30,15 @@ REMEMBERED_IDS = 4_000_000
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-_PROBE = "One of the  best,\n \n it's in the 12 345 ... (Über) , a \t b \u0301c ΟΔΟΣ 中 文 "
-_CHUNKS_PER_CALL = 500
+_CLOSING_MARKS = b'.,;:!?)]"*#$%&'
+_PROBE = (
+    "One of the  best,\n \n it's in the 12 345 ... (Über) , a \t b \u0301c ΟΔΟΣ 中 文 "
+    + "".join(f" a{mark}b{mark}{mark} c{mark}\n" for mark in _CLOSING_MARKS.decode())
+)
+
+# A space and Latin or Cyrillic letters, none of which a normaliser turns into anything but letters.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-įĲ-ľŁ-ňŊ-žЀ-џ]+$"
+_WORDS_PER_TEXT = 200
 
 
 class TokenizerError(ModelkeelError):
@@ -48,7 +57,7 @@ class Encoder:
     """Gives the ids that the tokenizers library gives, without truncation, padding or added special tokens.
 
     Only the machine that creates it needs the file. Broadcast it, so that a worker keeps its table from task to task.
-    A tokenizer whose tokens depend on what lies beyond a space is given whole texts.
+    A tokenizer that does not itself split a probe text at all the cuts is given whole texts.
     """
 
     def __init__(self, path: str):
@@ -63,6 +72,8 @@ class Encoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -70,54 +81,85 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if one is given."""
-        chunks, offsets = _cut(texts, self._openers)
+        chunks, offsets = _cut(texts, *self._cuts)
         encoded = chunks.dictionary_encode()
-        known = self._ids_of(encoded.dictionary.to_numpy(zero_copy_only=False))
+        known = self._ids_of(encoded.dictionary)
         ids = known.take(encoded.indices.to_numpy()).regroup(offsets)
         if end_id is None:
             return ids
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
-    def tokenize(self, chunks: list[str]) -> Ragged:
-        """The ids of each of one or more chunks."""
-        parts = []
-        for some in batched(chunks, _CHUNKS_PER_CALL):
-            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            parts.append(Ragged.from_rows(np.array(found.ids, np.uint32), np.array(found.word_ids, int), len(some)))
-        return Ragged.stack(parts)
+    def tokenize(self, texts: list[str]) -> Ragged:
+        """The ids of each text, worked out afresh."""
+        found = [each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return Ragged(np.fromiter(chain.from_iterable(found), np.uint32), offsets_of([len(ids) for ids in found]))
+
+    def pre_tokens(self, text: str) -> list[str]:
+        """The parts of a text within which the model forms tokens."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(normal)]
 
     @cached_property
-    def _openers(self) -> bytes:
-        """The bytes after a space that allow a cut before that space."""
+    def _cuts(self) -> tuple[bytes, bytes]:
+        """The bytes after a space that allow a cut before that space, and the marks that allow one after a letter."""
         added = self.tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or " " in token.content for token in added):
-            return b""
+        if any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added):
+            return b"", b""
         unsafe = {*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)}
         openers = bytes(byte for byte in range(ord("!"), 256) if byte not in unsafe)
-        chunks = _cut(pa.array([_PROBE]), openers)[0].to_pylist()
-        in_chunks = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        return openers if in_chunks.ids == self.tokenizer.encode(_PROBE, add_special_tokens=False).ids else b""
+        marks = _CLOSING_MARKS.translate(None, "".join(token.content for token in added).encode())
+        for cuts in ((openers, marks), (openers, b"")):
+            chunks = _cut(pa.array([_PROBE]), *cuts)[0].to_pylist()
+            if [part for chunk in chunks for part in self.pre_tokens(chunk)] == self.pre_tokens(_PROBE):
+                return cuts
+        return b"", b""
 
-    def _ids_of(self, chunks: np.ndarray) -> Ragged:
+    @cached_property
+    def _word_edges(self) -> tuple[np.ndarray, bool]:
+        """Which ids lie at the edge of a word, and whether that edge is its end rather than its start."""
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        space = self.pre_tokens(" a")[0].removesuffix("a")
+        is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, token_id in vocabulary.items():
+            is_edge[token_id] = token.endswith(suffix) if suffix else bool(space) and token.startswith(space)
+        return is_edge, bool(suffix)
+
+    def _ids_of(self, chunks: pa.Array) -> Ragged:
         while len(self._places) > REMEMBERED_CHUNKS or len(self._table.values) > REMEMBERED_IDS:
             # Frequent chunks tend to be met early, so the later half is forgotten.
             self._places = dict(islice(self._places.items(), len(self._places) // 2))
             self._table = self._table.take(np.arange(len(self._places)))
-        places = np.fromiter(map(self._places.get, chunks, repeat(-1)), np.int64, len(chunks))
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._table) + np.arange(len(new))
-            self._table = Ragged.stack([self._table, self.tokenize(chunks[new].tolist())])
-            self._places.update(zip(chunks[new], places[new].tolist()))
+        spelled = chunks.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int64, len(spelled))
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(chunks.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, tokenize in ((new[is_plain], self._tokenize_words), (new[~is_plain], self.tokenize)):
+            if len(some):
+                places[some] = len(self._table) + np.arange(len(some))
+                self._table = Ragged.stack([self._table, tokenize(spelled[some].tolist())])
+                self._places.update(zip(spelled[some], places[some].tolist()))
         return self._table.take(places)
 
+    def _tokenize_words(self, words: list[str]) -> Ragged:
+        """Words cost half as much in running text. Each has an edge, so as many edges as words tell them apart."""
+        if self._cuts[0]:
+            is_edge, at_end = self._word_edges
+            ids = self.tokenize(["".join(some) for some in batched(words, _WORDS_PER_TEXT)]).values
+            if len(edges := np.flatnonzero(is_edge[ids])) == len(words):
+                return Ragged(ids, np.append(0, edges + 1) if at_end else np.append(edges, len(ids)))
+        return self.tokenize(words)
+
 
-def _cut(texts: pa.Array, openers: bytes) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, openers: bytes, marks: bytes) -> tuple[pa.Array, np.ndarray]:
     """All chunks, and the number of chunks before each text."""
     data = utf8(texts)
+    earlier, later = data.values[:-1], data.values[1:]
     is_cut = np.zeros(len(data.values) + 1, bool)
-    is_cut[:-2] = (data.values[:-1] == ord(" ")) & is_one_of(data.values[1:], openers)
+    is_cut[:-2] = (earlier == ord(" ")) & is_one_of(later, openers)
     # What follows a text's last byte belongs to another text.
     is_cut[data.offsets - 1] = False
+    is_cut[1:-1] |= is_one_of(earlier, ascii_letters.encode()) & is_one_of(later, marks)
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_texts(Ragged(data.values, cuts)), np.searchsorted(cuts, data.offsets)

@@ -24,8 +24,8 @@ def scan_licenses(documents: DataFrame, catalog: Catalog = COMMON_LICENSES) -> D
 
     ``licenses`` lists SPDX identifiers in order of appearance, and ``category`` is the most restrictive of theirs.
     Without any, the category is "unknown" if a sentence speaks of licence or copyright, and "none" otherwise, as for a
-    null or empty text. ``sentence_ids`` gives the recognised sentences in order, and ``n_unrecognized`` counts the other
-    sentences that speak of licence or copyright.
+    null or empty text. ``sentence_ids`` gives the recognised sentences in order, and ``n_unrecognized`` counts the
+    other sentences that speak of licence or copyright.
 
     Every row is scanned alone, without a shuffle, so repeated rows and null ids are returned like any other and an
     empty table stays empty. Other columns pass through unless a new one has their name.
@@ -75,11 +75,10 @@ def _recognize(sentence: Column, catalog: Catalog) -> Column:
 
 
 def _apply_rules(sentence_ids: Column, catalog: Catalog) -> Column:
-    """Write the identifiers as ``<a><b>``, let each rule in turn rewrite its sequence to ``[licence]``, and read those."""
+    """Write the identifiers as ``<a><b>``, let each rule in turn rewrite its own to ``[licence]``, and read those."""
     rewrites = [["".join(f"<{name}>" for name in rule.sentences), f"[{rule.license}]"] for rule in catalog.rules]
     written = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))
-    rewritten = F.aggregate(
-        constant(rewrites, "array<array<string>>"), written, lambda sequence, rule: F.replace(sequence, rule[0], rule[1])
-    )
+    rules = constant(rewrites, "array<array<string>>")
+    rewritten = F.aggregate(rules, written, lambda sequence, rule: F.replace(sequence, rule[0], rule[1]))
     found = F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]")))
     return F.when(F.size(sentence_ids) > 0, found).otherwise(F.array())

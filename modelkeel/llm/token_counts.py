@@ -100,27 +100,22 @@ class MergingEncoder(Encoder):
         self._inner_symbols, self._last_symbols = _symbol_table(vocabulary, ""), _symbol_table(vocabulary, suffix)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
-    def tokenize(self, chunks: list[str]) -> Ragged:
-        by_chunk = [self._pre_tokens(chunk) for chunk in chunks]
-        codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(by_chunk), object))
+    def tokenize(self, texts: list[str]) -> Ragged:
+        by_text = [self._parts(text) for text in texts]
+        codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(by_text), object))
         merged = self._merges.apply(self._symbols(distinct))
-        return merged.take(codes).regroup(offsets_of(np.fromiter(map(len, by_chunk), int)))
+        return merged.take(codes).regroup(offsets_of([len(parts) for parts in by_text]))
 
     @cached_property
     def _added_pattern(self) -> re.Pattern:
         longest_first = sorted(self._added, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def _pre_tokens(self, chunk: str) -> list[str | int]:
-        """The pre-tokens of a chunk, with each added token as its id."""
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+    def _parts(self, text: str) -> list[str | int]:
+        """The pre-tokens of a text, with each added token as its id."""
         found: list[str | int] = []
-        for part in self._added_pattern.split(chunk):
-            if part in self._added:
-                found.append(self._added[part])
-            else:
-                normal = part if normalizer is None else normalizer.normalize_str(part)
-                found += [pre_token for pre_token, _ in splitter.pre_tokenize_str(normal)]
+        for part in self._added_pattern.split(text):
+            found += [self._added[part]] if part in self._added else self.pre_tokens(part)
         return found
 
     def _symbols(self, pre_tokens: np.ndarray) -> Ragged:

@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, write_tables
 @pytest.fixture(scope="session")
 def odd_corpus_dir(tmp_path_factory) -> str:
     shared = [f"{prose(40, seed)}\n {'Shared' if seed % 2 else 'SHARED'} line.\t\n" for seed in range(200, 211)]
-    items = [prose(60, 3), "Two, words!", "one", None, "...", prose(60, 3), "round we go round and round we go round and"]
+    items = [prose(60, 3), "Two, words!", "one", None, "...", prose(60, 3), "round we go round and " * 2]
     return write_tables(tmp_path_factory.mktemp("odd-corpus"), [*ODD_TEXTS, *ODD_TEXTS, *shared], items)
 
 

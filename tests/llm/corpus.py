@@ -33,8 +33,8 @@ ODD_TEXTS = [
     "two words ",
     "trailing spaces  ",
     "a\x00b \x1f c",
-    "Ünïcode ΟΔΟΣ İstanbul é ́x 中文。 🙂🙂 ﻿",
-    "no break     wide 　space\u0085next line",
+    "Ünïcode ΟΔΟΣ İstanbul e\u0301 \u0301x 中文。 🙂🙂 \ufeff",
+    "no\u00a0break \u00a0 \u2003 wide \u3000space\u0085next\u2028line",
     "it's we'll 'S 12345 3.14  double  spaces\r\nand\r\nreturns\r\n",
     "a <|endoftext|> b<|startoftext|>c  <|endoftext|><|endoftext|> <|ENDOFTEXT|>",
     "a" * 5001,

@@ -18,10 +18,14 @@ EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
 RECORDS = [
     ({"prompt": "Hi", "response": "Hello", "meta": {"tags": [{"role": "x"}]}}, "prompt-response", EXCHANGE),
-    ({"completion": "Hello", "prompt": "Hi", "system": "Be kind"}, "prompt-completion", [("system", "Be kind"), *EXCHANGE]),
+    ({"completion": "Hello", "prompt": "Hi", "system": "Help"}, "prompt-completion", [("system", "Help"), *EXCHANGE]),
     ({"question": "1 + 1?", "answer": 2}, "question-answer", [("user", "1 + 1?"), ("assistant", "2")]),
     ({"instruction": "Hi", "output": "Hello"}, "instruction-output", EXCHANGE),
-    ({"instruction": "Say", "input": "it", "output": None}, "instruction-output", [("user", "Say\n\nit"), ("assistant", "")]),
+    (
+        {"instruction": "Say", "input": "it", "output": None},
+        "instruction-output",
+        [("user", "Say\n\nit"), ("assistant", "")],
+    ),
     ({"instruction": "Hi", "context": "", "response": "Hello"}, "instruction-response", EXCHANGE),
     ({"messages": [{"role": role, "content": text, "name": "x"} for role, text in EXCHANGE]}, "messages", EXCHANGE),
     ({"messages": [{"role": "user", "content": [{"text": "H"}, {"text": "i"}]}]}, "message-parts", EXCHANGE[:1]),
@@ -49,7 +53,8 @@ def test_each_json_record_is_converted_by_its_own_layout(spark):
 @pytest.mark.parametrize(("record", "layout", "turns"), RECORDS)
 def test_a_typed_table_is_converted_by_its_schema(spark, record, layout, turns):
     text = F.lit(json.dumps(record))
-    row = turns_from_columns(spark.range(1).select(F.inline(F.array(F.from_json(text, F.schema_of_json(text)))))).first()
+    table = spark.range(1).select(F.inline(F.array(F.from_json(text, F.schema_of_json(text)))))
+    row = turns_from_columns(table).first()
     assert (row.layout, row.turns) == (layout, turns)
 
 
@@ -62,7 +67,7 @@ def test_a_table_of_unknown_layout_is_refused(spark):
 def test_hostile_texts_survive_the_round_trip_and_forge_nothing(spark, template):
     chance = random.Random(0)
     marks = [template.opening, template.separator, template.closing, *template.reserved]
-    fragments = [*marks, *(mark[:2] for mark in marks), *(mark[2:] for mark in marks), *"\\\\012\n#é🙂﻿"]
+    fragments = [*marks, *(mark[:2] for mark in marks), *(mark[2:] for mark in marks), *"\\\\012\n#é🙂\ufeff"]
 
     def hostile() -> str:
         return "".join(chance.choices(fragments, k=chance.randint(0, 6)))

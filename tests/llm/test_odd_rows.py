@@ -74,4 +74,4 @@ def test_texts_longer_than_a_batch_are_read_whole(spark):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # Deliberately corrupted text, made up for the test.
     damaged = spark.sql("SELECT 1L AS doc_id, string(X'6120FF2062') AS text")
-    assert count_tokens(damaged, tokenizer_path(WORD_TOKENIZER)).first().n_bytes == len("a � b".encode())
+    assert count_tokens(damaged, tokenizer_path(WORD_TOKENIZER)).first().n_bytes == len("a \ufffd b".encode())

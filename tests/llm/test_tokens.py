@@ -19,8 +19,8 @@ from modelkeel.llm.token_store import TokenStore
 from tests.llm.corpus import ODD_TEXTS, prose, rows_frame
 
 FRAGMENTS = st.sampled_from(
-    [" ", " ", "  ", "\n", "\t", " ", " ", "́", "a", "aa", "the", "Σ", "İ", "'s", "'", "1", "!", "<", "中"]
-    + ["<|endoftext|>", "<|startoftext|>"]
+    [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u0301", "a", "aa", "the", "Σ", "İ", "'s", "'"]
+    + ["1", "!", "<", "中", "<|endoftext|>", "<|startoftext|>", ".", " Été", " word"]
 )
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=5)
 
@@ -38,7 +38,7 @@ def library_ids(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 def test_ids_equal_the_librarys_on_whole_texts(kind, name, monkeypatch):
     monkeypatch.setattr("modelkeel.llm.encoding.REMEMBERED_CHUNKS", 50)
     encoder = kind(tokenizer_path(name))
-    assert encoder._openers
+    assert all(encoder._cuts)
 
     @hypothesis.settings(max_examples=300, deadline=None, database=None)
     @hypothesis.given(TEXTS)
