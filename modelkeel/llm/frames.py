@@ -1,23 +1,18 @@
 """DataFrame plumbing that the corpus operators share."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from importlib import resources
 from itertools import pairwise
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelkeel.sources.files import Folder
-from modelkeel.sources.workspace import as_schema, scratch_folder
+from modelkeel.sources.shipping import ship_library
+from modelkeel.sources.workspace import as_schema
 
 # A task works on about this much text at a time, or on one document if that is longer.
 BATCH_BYTES = 1 << 20
@@ -25,26 +20,6 @@ BATCH_BYTES = 1 << 20
 # Up to this many document ids, about 64 MB as a hash table, are broadcast.
 BROADCAST_IDS = 2_000_000
 
-_contexts_with_library: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even if it is installed only where the application was started."""
-    if spark.sparkContext in _contexts_with_library:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [("modelkeel", resources.files("modelkeel"))]
-        for name, entry in pending:
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.create("modelkeel-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/modelkeel-tasks.zip")
-    _contexts_with_library.add(spark.sparkContext)
-
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 are replacement characters."""

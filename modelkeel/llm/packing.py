@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.llm.encoding import Encoder
-from modelkeel.llm.frames import map_texts, ship_library
+from modelkeel.llm.frames import map_texts
 from modelkeel.llm.ragged import Ragged, arrow_lists, offsets_of, ranges
+from modelkeel.sources.shipping import ship_library
 from modelkeel.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048

@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from modelkeel.errors import NotStoredError, PublicationError
 from modelkeel.llm import perfect_hash
 from modelkeel.llm.encoding import Encoder
-from modelkeel.llm.frames import ship_library, small_batches, whole_text
+from modelkeel.llm.frames import small_batches, whole_text
 from modelkeel.llm.perfect_hash import PILOT
 from modelkeel.llm.ragged import Ragged, mix, offsets_of
 from modelkeel.sources.files import Folder
+from modelkeel.sources.shipping import ship_library
 from modelkeel.sources.workspace import materialize, store
 
 COUNT = np.dtype("<i8")
