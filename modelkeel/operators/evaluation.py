@@ -105,13 +105,8 @@ def confusion_matrix(rows: DataFrame, keys: Sequence[str], spec: DatasetSpec = C
 
 
 def count_outcomes(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Shrink scored rows to one per group, ``actual`` and ``log_odds``, with their number in ``COPIES``.
-
-    The log-odds are rounded to four decimals, which is about as far as a fit determines them. The result therefore
-    stops growing with the number of rows.
-    """
-    rounded = F.expr("rint(log_odds * 10000) / 10000 AS log_odds")
-    return scored.groupBy(*keys, "actual", rounded).agg(F.count("*").alias(COPIES))
+    """Shrink scored rows to one per group, ``actual`` and ``log_odds``, with their number in ``COPIES``."""
+    return scored.groupBy(*keys, "actual", "log_odds").agg(F.count("*").alias(COPIES))
 
 
 def roc_auc(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:

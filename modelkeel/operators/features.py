@@ -6,7 +6,7 @@ These are the numbers that MLlib's ``StringIndexer``, ``Imputer`` and ``Standard
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ class Preparation:
             "n_rows": self.n_rows,
             "n_positive": self.n_positive,
             "fills": self.fills,
-            "moments": {name: astuple(moments) for name, moments in self.moments.items()},
+            "moments": {name: asdict(moments) for name, moments in self.moments.items()},
             "vocabulary": self.vocabulary.to_document(location),
         }
 
@@ -89,7 +89,7 @@ class Preparation:
             n_rows=document["n_rows"],
             n_positive=document["n_positive"],
             fills=document["fills"],
-            moments={name: Moments(*values) for name, values in document["moments"].items()},
+            moments={name: Moments(**values) for name, values in document["moments"].items()},
             vocabulary=Vocabulary.from_document(spark, document["vocabulary"], location),
         )
 

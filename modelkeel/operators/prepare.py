@@ -14,24 +14,33 @@ from modelkeel.functions.numbers import number_sql
 from modelkeel.operators.joins import Lookup
 from modelkeel.spec import CHURN, COPIES, DatasetSpec, require_columns
 
+# Numbers whose squares overflow are measured at this scale. It is a power of two, so it changes no digit.
+_SHRINK = 2.0**-600
+
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, mean and summed squared deviation of some numbers. Moments of separate sets can be pooled."""
+    """The count, mean and population standard deviation of some numbers. Moments of separate sets can be pooled."""
 
     count: int = 0
     mean: float = 0.0
-    squares: float = 0.0
+    spread: float = 0.0
 
     @staticmethod
     def aggregate(column: str) -> Column:
         """The aggregate whose result ``from_row`` reads."""
-        return F.struct(F.count(column), mean_of(column), F.var_pop(column))
+        value, shrunk = f"`{column}`", f"`{column}` * {_SHRINK}D"
+        measures = f"avg({value}), stddev_pop({value}), avg({shrunk}), stddev_pop({shrunk})"
+        return F.expr(f"struct(count({value}), min({value}), max({value}), {measures})")
 
     @classmethod
     def from_row(cls, row: Row, copies: int = 1) -> "Moments":
-        count, mean, variance = row
-        return cls(count * copies, mean, variance * count * copies) if count else cls()
+        count, low, high, mean, spread, *shrunk = row
+        if not count:
+            return cls()
+        if not math.isfinite(mean + spread):
+            mean, spread = (measure / _SHRINK for measure in shrunk)
+        return cls(count * copies, min(max(mean, low), high), spread)
 
     @classmethod
     def pool(cls, sets: Iterable["Moments"]) -> "Moments":
@@ -39,13 +48,14 @@ class Moments:
         if not sets:
             return cls()
         count, origin = sum(each.count for each in sets), min(each.mean for each in sets)
-        mean = origin + math.fsum(each.count * (each.mean - origin) for each in sets) / count
-        return cls(count, mean, math.fsum(each.squares + each.count * (each.mean - mean) ** 2 for each in sets))
+        mean = origin + math.fsum(each.count / count * (each.mean - origin) for each in sets)
+        distances = (math.sqrt(each.count / count) * math.hypot(each.spread, each.mean - mean) for each in sets)
+        return cls(count, mean, math.hypot(*distances))
 
     @property
     def deviation(self) -> float:
         """The sample standard deviation, 0 for fewer than two numbers."""
-        return math.sqrt(self.squares / (self.count - 1)) if self.count > 1 else 0.0
+        return self.spread * math.sqrt(self.count / (self.count - 1)) if self.count > 1 else 0.0
 
     def standardize(self, value: Column) -> Column:
         """(value - mean) / deviation; 0 if the numbers were all equal. Null stays null."""

@@ -10,9 +10,8 @@ from modelkeel.sources.workspace import local_frame, materialize
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 100_000
 
-# Only this many keys, the largest, are treated as hot. Any other holds under 0.01% of the rows and takes the
-# ordinary path, which gives the same result.
-MOST_HOT_KEYS = 10_000
+# This many hot keys, the largest, are broadcast. Any others are looked up in a stored table.
+BROADCAST_HOT_KEYS = 10_000
 
 # A key that is just hot is spread over this many pieces, and a larger one over more in proportion.
 FEWEST_PIECES = 32
@@ -31,16 +30,26 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         sizes = rows.groupBy(self._hash.alias("_hash")).count().where(F.col("count") > HOT_KEY_ROWS)
-        largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
-        self._pieces = {key: min(FEWEST_PIECES * size // HOT_KEY_ROWS, MOST_PIECES) for key, size in largest}
+        pieces = F.expr(f"least({FEWEST_PIECES} * count DIV {HOT_KEY_ROWS}, {MOST_PIECES})")
+        largest = sizes.orderBy(F.desc("count")).limit(BROADCAST_HOT_KEYS + 1)
+        self._largest = largest.select("_hash", pieces).collect()
+        self._all = None
+        if len(self._largest) > BROADCAST_HOT_KEYS:
+            self._all = materialize(sizes.select("_hash", pieces.alias("_stored_pieces")), "hot-keys")
 
     def __bool__(self) -> bool:
-        return bool(self._pieces)
+        return bool(self._largest)
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``PIECES``: the number of pieces to spread the row's key over, null if it is not hot."""
-        known = local_frame(rows.sparkSession, self._pieces.items(), f"_hash bigint, {PIECES} bigint")
-        return rows.join(F.broadcast(known), self._hash == F.col("_hash"), "left").drop("_hash")
+        known = local_frame(rows.sparkSession, self._largest, f"_hash bigint, {PIECES} bigint")
+        marked = rows.join(F.broadcast(known), self._hash == F.col("_hash"), "left").drop("_hash")
+        if self._all is None:
+            return marked
+        # The largest keys are marked already, so their rows may go anywhere in this join instead of to one task.
+        route = F.when(F.col(PIECES).isNull(), self._hash).otherwise(F.spark_partition_id())
+        looked_up = marked.withColumn("_hash", route).join(self._all, "_hash", "left")
+        return looked_up.withColumn(PIECES, F.coalesce(PIECES, "_stored_pieces")).drop("_hash", "_stored_pieces")
 
 
 def with_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

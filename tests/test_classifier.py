@@ -100,6 +100,13 @@ def test_counted_copies_train_like_repeated_rows(spark, awkward_dir):
     assert first.evaluate(counted).first() == approx(first.evaluate(repeated).first())
 
 
+@pytest.mark.parametrize("huge", ["1e200", "-1.7e308"])
+def test_numbers_whose_squares_overflow_are_still_standardised(spark, huge):
+    rows = frame(spark, "train_data", [customer(totalcharges=text) for text in (huge, huge, "1", "2", " ")])
+    scores = np.array(Preparation.fit(rows).transform(rows).select("totalcharges_encoded").collect())
+    assert (scores.mean(), scores.std(ddof=1)) == approx((0, 1))
+
+
 def test_columns_without_a_number_are_named(spark):
     rows = frame(spark, "train_data", [customer(monthlycharges=float("nan"), totalcharges=" ")])
     with pytest.raises(NoNumbersError) as refusal:

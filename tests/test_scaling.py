@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.operators.joins import Lookup, as_of_join, join_on, salted_join
 from modelkeel.operators.ordering import numbered_rows, without_copies
-from modelkeel.operators.skew import RANGE, split_hot_groups
+from modelkeel.operators.skew import PIECES, RANGE, HotKeys, split_hot_groups
 from modelkeel.plans import drift, evaluation, preparation, tracking, uploads
 from tests.comparing import assert_same_rows
 
@@ -49,6 +49,13 @@ def test_salt_spreads_hot_keys_and_identical_rows(spark, skewed):
     assert largest_share(salted_join(skewed, table, ["key"]), F.spark_partition_id()) < 1 / 5
 
 
+def test_hot_keys_beyond_the_broadcast_ones_are_split_too(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("modelkeel.operators.skew.BROADCAST_HOT_KEYS", 3)
+    rows = spark.range(300).selectExpr("if(id < 200, id % 20, id) AS key")
+    marked = HotKeys(rows, ["key"]).mark(rows).select("key", F.isnotnull(PIECES))
+    assert_same_rows(marked, [(row.key, row.key < 20) for row in rows.collect()])
+
+
 def test_hot_groups_are_cut_even_between_copies(skewed):
     ordinary, hot = split_hot_groups(skewed, ["key"], ["value"])
     assert ordinary.count() + hot.count() == N_ROWS
