@@ -1,26 +1,28 @@
 """Studies that fit many models: cross-validation, tuning, backtests and joint drift detection.
 
-The models of a study share their work. The rows are parsed once and stored by slice, so that each model reads only
-its own slices; one set of statistics yields all their preparations; and the fits run side by side.
+The models of a study share their work: one set of statistics yields all their preparations. Studies with a model per
+batch also share every pass of the optimiser, so their number of Spark jobs does not grow with the batches.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError, SingleClassError
 from modelkeel.functions.columns import constant
-from modelkeel.operators.evaluation import count_outcomes, roc_auc, with_outcomes
+from modelkeel.operators.evaluation import roc_auc, with_outcomes
 from modelkeel.operators.features import FeatureStatistics, Preparation
+from modelkeel.operators.joint_fit import Task, fit_and_test
 from modelkeel.operators.model import Classifier, log_odds_of_each, training_examples
-from modelkeel.operators.prepare import is_trainable, with_numbers
+from modelkeel.operators.prepare import is_labelled, is_positive, is_trainable
 from modelkeel.session import run_each
 from modelkeel.sources.workspace import local_frame, materialize
-from modelkeel.spec import CHURN, COPIES, SLICE, DatasetSpec
+from modelkeel.spec import CHURN, SLICE, DatasetSpec
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def try_settings(
     examples = materialize(training_examples(preparation, rows.where(is_trainable(spec))), "examples")
     models = run_each(rows.sparkSession, lambda each: Classifier.fit(preparation, examples, **each), settings)
 
-    outcomes = count_outcomes(log_odds_of_each(models, with_outcomes(test_rows, spec)), ["model_no"])
+    outcomes = log_odds_of_each(models, with_outcomes(test_rows, spec))
     areas = sorted(roc_auc(outcomes, ["model_no"], "log_odds").collect())
     if not areas or areas[0].roc_auc is None:
         raise SingleClassError("the test rows do not hold both labels")
@@ -72,16 +74,10 @@ def try_settings(
 
 def backtest(base_rows: DataFrame, rows: DataFrame, batch: str, spec: DatasetSpec = CHURN) -> DataFrame:
     """Per batch: ``n_trained``, ``n_tested`` and the ``roc_auc`` on it of a model fitted on everything before it."""
-    history = _History(base_rows, rows, batch, spec.required, spec.numeric)
-    statistics = FeatureStatistics(history.rows, spec, [range(place) for place in history.places])
-
-    def fit_before(place: int) -> Classifier:
-        preparation = statistics.preparation(place - 1)
-        earlier = history.rows.where((F.col(SLICE) < place) & is_trainable(spec))
-        return Classifier.fit(preparation, training_examples(preparation, earlier))
-
-    areas = history.test_each(fit_before, lambda place: with_outcomes(history.rows.where(F.col(SLICE) == place), spec))
-    return areas.selectExpr(batch, "n_trained", "n_yes + n_no AS n_tested", "roc_auc")
+    history = _History(base_rows, rows, batch, spec, spec.required)
+    actual = F.when(is_labelled(spec), is_positive(spec))
+    areas = history.test_each(lambda place: (range(place), [place]), is_trainable(spec), actual)
+    return areas.selectExpr(batch, "n_trained", "n_tested", "roc_auc")
 
 
 def separability(
@@ -91,58 +87,54 @@ def separability(
 
     An area near 0.5 means that the features, taken together, have not moved. The label is not used.
     """
-    history = _History(base_rows, rows, batch, spec.features, spec.numeric)
-    pairs, in_batch = [[0, place] for place in history.places], F.col(SLICE) > 0
-    statistics = FeatureStatistics(history.rows, spec, pairs, trainable=F.lit(True), positive=in_batch)
-
-    def pair(place: int) -> DataFrame:
-        return history.rows.where(F.col(SLICE).isin(0, place)).withColumn("actual", in_batch)
-
-    def fit_pair(place: int) -> Classifier:
-        preparation = statistics.preparation(place - 1)
-        return Classifier.fit(preparation, training_examples(preparation, pair(place), in_batch), penalty=penalty)
-
-    return history.test_each(fit_pair, pair).selectExpr(batch, "n_no AS base_rows", "n_yes AS batch_rows", "roc_auc")
+    history = _History(base_rows, rows, batch, spec, spec.features)
+    areas = history.test_each(lambda place: ([0, place], [0, place]), F.lit(True), F.col(SLICE) > 0, penalty)
+    return areas.selectExpr(batch, "n_no AS base_rows", "n_yes AS batch_rows", "roc_auc")
 
 
 class _History:
-    """A baseline and the batches after it, stored by slice: 0 for the baseline, then each batch's place in order."""
+    """A baseline and the batches after it, numbered by slice: 0 for the baseline, then each batch's place in order."""
 
-    def __init__(
-        self, base_rows: DataFrame, rows: DataFrame, batch: str, columns: Sequence[str], numeric: Sequence[str]
-    ):
-        self._batch = rows.schema[batch]
+    def __init__(self, base_rows: DataFrame, rows: DataFrame, batch: str, spec: DatasetSpec, columns: Sequence[str]):
+        self._spec, self._batch = spec, rows.schema[batch]
         self._batches = sorted(row[batch] for row in rows.select(batch).distinct().collect())
-        self.places = range(1, len(self._batches) + 1)
         known = constant(list(map(str, self._batches)), "array<string>").cast(ArrayType(self._batch.dataType))
-        both = base_rows.select(*columns, F.lit(0).alias(SLICE)).unionByName(
+        self._rows = base_rows.select(*columns, F.lit(0).alias(SLICE)).unionByName(
             rows.select(*columns, F.array_position(known, F.col(batch)).cast("int").alias(SLICE))
         )
-        self.rows = materialize(with_numbers(both, numeric), "slices", [SLICE])
-
-    def test_each(self, fit: Callable[[int], Classifier], test_rows: Callable[[int], DataFrame]) -> DataFrame:
-        """Fit and test a model for each place. Give its batch, ``n_trained`` and the columns of ``roc_auc``.
 
-        Where there is nothing to learn from, ``n_trained`` is 0 and the area is null.
+    def test_each(
+        self,
+        slices_of: Callable[[int], tuple[Collection[int], Collection[int]]],
+        trainable: Column,
+        actual: Column,
+        penalty: float = 0.0,
+    ) -> DataFrame:
+        """Fit and test a model for each batch, on the slices that ``slices_of`` gives for its place.
+
+        Give the batch, ``n_trained``, ``n_tested`` and the columns of ``roc_auc``. Where there is nothing to learn
+        from, ``n_trained`` is 0 and the area is null.
         """
-
-        def test(place: int) -> tuple[int, DataFrame]:
-            try:
-                model = fit(place)
-                n_trained, scored = model.preparation.n_rows, model.score(test_rows(place))
-            except (NoNumbersError, NoTrainingRowsError):
-                n_trained, scored = 0, test_rows(place).withColumn("log_odds", F.lit(0.0))
-            return n_trained, materialize(count_outcomes(scored).withColumn(SLICE, F.lit(place)), "outcomes")
-
-        spark = self.rows.sparkSession
-        # Later batches tend to take longest, so they start first.
-        tests = run_each(spark, test, self.places[::-1])[::-1]
-        nothing = local_frame(spark, [], f"actual boolean, log_odds double, {COPIES} bigint, {SLICE} int")
-        outcomes = reduce(DataFrame.union, [scored for _, scored in tests], nothing)
-        schema = StructType([self._batch, *StructType.fromDDL(f"{SLICE} int, n_trained bigint")])
+        spark, places = self._rows.sparkSession, range(1, len(self._batches) + 1)
+        training_sets = [slices_of(place)[0] for place in places]
+        statistics = FeatureStatistics(self._rows, self._spec, training_sets, trainable, actual)
+        tasks = {}
+        for place in places:
+            with suppress(NoNumbersError, NoTrainingRowsError):
+                tasks[place] = Task(statistics.preparation(place - 1), *slices_of(place))
+
+        outcomes = [local_frame(spark, [], "model_no int, actual boolean, log_odds double")]
+        if tasks:
+            outcomes.append(fit_and_test(self._rows, tasks, trainable, actual, penalty))
+        for place in set(places) - tasks.keys():
+            tested = self._rows.where(F.col(SLICE).isin(*slices_of(place)[1]) & actual.isNotNull())
+            outcomes.append(tested.select(F.lit(place), actual, F.lit(0.0)))
+
+        sizes = [tasks[place].preparation.n_rows if place in tasks else 0 for place in places]
+        schema = StructType([self._batch, *StructType.fromDDL("model_no int, n_trained bigint")])
         return (
-            local_frame(spark, zip(self._batches, self.places, [n_trained for n_trained, _ in tests]), schema)
-            .join(roc_auc(outcomes, [SLICE], "log_odds"), SLICE, "left")
+            local_frame(spark, zip(self._batches, places, sizes), schema)
+            .join(roc_auc(reduce(DataFrame.union, outcomes), ["model_no"], "log_odds"), "model_no", "left")
             .fillna({"n_yes": 0, "n_no": 0})
-            .withColumn("roc_auc", F.expr("if(n_trained > 0, roc_auc, NULL)"))
+            .withColumns({"n_tested": F.expr("n_yes + n_no"), "roc_auc": F.expr("if(n_trained > 0, roc_auc, NULL)")})
         )

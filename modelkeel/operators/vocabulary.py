@@ -76,6 +76,10 @@ class Vocabulary:
         rare = spark.read.parquet(f"{spark_uri(spark, location)}/{document['rare']}") if document["rare"] else None
         return cls(tuple(document["flags"]), document["common"], document["sizes"], rare)
 
+    def key_sql(self, feature: str) -> str:
+        """SQL for the key of a raw row's category."""
+        return _key_sql(self._text_sql(feature))
+
     def _text_sql(self, feature: str) -> str:
         return flag_sql(feature) if feature in self.flags else f"string(`{feature}`)"
 
@@ -84,7 +88,7 @@ class Vocabulary:
         maps, ranks = [], []
         for no, (name, keys) in enumerate(self.common.items()):
             maps.append({key: rank for rank, key in enumerate(keys)})
-            key = _key_sql(self._text_sql(name)) if _DIGEST_LENGTH in map(len, keys) else self._text_sql(name)
+            key = self.key_sql(name) if _DIGEST_LENGTH in map(len, keys) else self._text_sql(name)
             ranks.append(f"_ranks[{no}][{key}] AS `{encoded(name)}`")
         known = constant(maps, "array<map<string, int>>")
         return rows.withColumn("_ranks", known).selectExpr("* EXCEPT (_ranks)", *ranks)
@@ -102,7 +106,7 @@ class Vocabulary:
     def _join_rare_ranks(self, rows: DataFrame, features: Sequence[str], broadcast: bool) -> DataFrame:
         for name in features:
             ranks = self.rare.where(F.col("feature") == name).select("category_key", "category_index")
-            key = _key_sql(self._text_sql(name))
+            key = self.key_sql(name)
             keyed = rows.selectExpr("*", f"if(`{encoded(name)}` IS NULL, {key}, NULL) AS category_key")
             if broadcast:
                 found = keyed.join(F.broadcast(ranks), "category_key", "left")
