@@ -8,10 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelkeel.errors import ModelkeelError
 from modelkeel.jobs.combine import combine_datasets
 from modelkeel.jobs.drift import ANY_SHIFT, detect_drift
+from modelkeel.jobs.export import export_model
+from modelkeel.jobs.gate import ModelGate
 from modelkeel.jobs.monthly import MonthlyWorkflow, Rules
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.jobs.training import train_from_files
@@ -20,12 +23,12 @@ from modelkeel.operators.tracking import DRIFT_EXPERIMENT, TRAINING_EXPERIMENT
 from modelkeel.session import start_session
 from modelkeel.sources.datasets import read_dataset
 from modelkeel.sources.files import spark_uri
-from modelkeel.sources.formats import CSV, PARQUET, SPLITTABLE_CSV
+from modelkeel.sources.formats import CSV, PARQUET
 from modelkeel.sources.workspace import store
-from modelkeel.spec import CHURN
+from modelkeel.spec import CHURN, CHURN_HEADER
 from modelkeel.streaming.batches import consume_arriving_batches
 
-FORMATS = {"csv": CSV, "single-line-csv": SPLITTABLE_CSV, "parquet": PARQUET}
+FORMATS = {"csv": CSV, "parquet": PARQUET}
 
 OPTIONS = {
     "--train-uri": {"required": True, "help": "the training dataset"},
@@ -36,7 +39,9 @@ OPTIONS = {
     "--model-uri": {"required": True, "help": "the folder of a saved model"},
     "--tracking-uri": {"required": True, "help": "the folder of the tracking tables and models"},
     "--workflow-uri": {"required": True, "help": "the folder in which the monthly workflow keeps its state"},
-    "--landing-uri": {"required": True, "help": "the folder or pattern at which batches arrive as Parquet files"},
+    "--landing-uri": {"required": True, "help": "the folder or pattern at which batches arrive"},
+    "--landing-format": {"choices": FORMATS, "default": "parquet", "help": "of the arriving files (default: parquet)"},
+    "--model-run": {"required": True, "help": "the run that trained the model"},
     "--pending-uri": {"help": "rows that are already waiting for promotion"},
     "--batch": {"required": True, "help": "the batch's name, such as its month; a name is consumed once"},
     "--run-id": {"help": "the run to work under; give a retry the same id"},
@@ -44,6 +49,7 @@ OPTIONS = {
     "--threshold": {"type": float, "default": ANY_SHIFT, "help": "a score above this is drift (default: 0)"},
     "--max-iter": {"type": int, "default": QUICK_FIT, "help": "the optimiser's iteration limit (default: 2)"},
     "--single-file": {"action": "store_true", "help": "write one CSV file; only for small datasets"},
+    "--exact-header": {"action": "store_true", "help": "demand names spelled like SeniorCitizen and TotalCharges"},
     "--keep-pending": {"action": "store_true", "help": "leave promoted rows pending, to be promoted again next time"},
 }
 
@@ -59,7 +65,8 @@ def check_drift(spark: SparkSession, args: argparse.Namespace) -> dict:
 def combine(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Append one dataset to another and publish the result, which may replace either."""
     locations = args.data_a_uri, args.data_b_uri, args.dest_uri
-    return {"folder": combine_datasets(spark, args.run_id, *locations, args.single_file, files=FORMATS[args.format])}
+    options = {"files": FORMATS[args.format], "header": CHURN_HEADER if args.exact_header else None}
+    return {"dest_uri": combine_datasets(spark, args.run_id, *locations, args.single_file, **options)}
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -74,11 +81,29 @@ def score(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write a saved model's prediction for each production row to a new Parquet folder."""
     model = Classifier.load(spark, args.model_uri)
     spec = model.preparation.spec
-    rows = read_dataset(spark, args.prod_uri, spec.schema_of([spec.id_column, *spec.features]), FORMATS[args.format])
+    rows = _model_input(spark, args, spec.input_schema([spec.id_column, *spec.features]))
     predictions = model.score(rows).select(spec.id_column, "probability", "prediction")
     return {"n_rows": store(predictions, spark_uri(spark, args.dest_uri)).count()}
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Export a run's model as a plain Spark ML pipeline, and prove on production rows that it predicts the same."""
+    tracker, rows = Tracker(spark, args.tracking_uri), _model_input(spark, args, CHURN.input_schema(CHURN.features))
+    return export_model(tracker, args.model_run, args.dest_uri, rows).first().asDict()
+
+
+def gate(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Put a run's model into service if there is none yet, or if it ranks labelled production rows better."""
+    tracker = Tracker(spark, args.tracking_uri)
+    models, contest = ModelGate(tracker), []
+    if models.has_serving_model():
+        rows = _model_input(spark, args, CHURN.input_schema(CHURN.required))
+        contest = models.challenge(args.model_run, rows).collect()
+    else:
+        models.appoint(args.model_run)
+    return {"model_uri": tracker.model_folder(models.serving_run()), "contest": [row.asDict() for row in contest]}
+
+
 def start(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Set up the monthly workflow with its first training set, and train its first model."""
     workflow = MonthlyWorkflow(spark, args.workflow_uri, Rules(max_iter=args.max_iter))
@@ -99,7 +124,7 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> dict:
 def consume_arrived(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Take every batch that has newly arrived through the monthly workflow."""
     workflow = _workflow(spark, args)
-    consume_arriving_batches(args.landing_uri, workflow)
+    consume_arriving_batches(args.landing_uri, workflow, FORMATS[args.landing_format])
     steps = workflow.steps.read().orderBy("batch").collect()
     return {"model_uri": workflow.model_in_service(), "steps": [step.asDict() for step in steps]}
 
@@ -108,12 +133,17 @@ _TRACKED = ["--tracking-uri", "--run-id"]
 _RULES = ["--threshold", "--keep-pending", "--max-iter"]
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], dict], list[str]]] = {
     "detect-drift": (check_drift, ["--train-uri", "--prod-uri", *_TRACKED, "--threshold", "--format"]),
-    "combine": (combine, ["--data-a-uri", "--data-b-uri", "--dest-uri", "--run-id", "--single-file", "--format"]),
+    "combine": (
+        combine,
+        ["--data-a-uri", "--data-b-uri", "--dest-uri", "--run-id", "--single-file", "--exact-header", "--format"],
+    ),
     "train": (train, ["--train-uri", *_TRACKED, "--max-iter", "--format"]),
     "score": (score, ["--model-uri", "--prod-uri", "--dest-uri", "--format"]),
+    "export": (export, ["--tracking-uri", "--model-run", "--prod-uri", "--dest-uri", "--format"]),
+    "gate": (gate, ["--tracking-uri", "--model-run", "--prod-uri", "--format"]),
     "start": (start, ["--workflow-uri", "--train-uri", "--pending-uri", "--max-iter", "--format"]),
     "consume": (consume, ["--workflow-uri", "--prod-uri", "--batch", "--format", *_RULES]),
-    "consume-arrived": (consume_arrived, ["--workflow-uri", "--landing-uri", *_RULES]),
+    "consume-arrived": (consume_arrived, ["--workflow-uri", "--landing-uri", "--landing-format", *_RULES]),
 }
 
 
@@ -138,7 +168,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _read(spark: SparkSession, uri: str, args: argparse.Namespace) -> DataFrame:
-    return read_dataset(spark, uri, CHURN.schema_of(CHURN.required), FORMATS[args.format])
+    return read_dataset(spark, uri, CHURN.schema_of(CHURN.required), FORMATS[args.format], keep_empty=True)
+
+
+def _model_input(spark: SparkSession, args: argparse.Namespace, schema: StructType) -> DataFrame:
+    """Production rows, read the way the training job reads its own."""
+    return read_dataset(spark, args.prod_uri, schema, FORMATS[args.format], keep_empty=True)
 
 
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> MonthlyWorkflow:

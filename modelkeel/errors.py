@@ -15,6 +15,21 @@ class MissingColumnsError(ModelkeelError):
         super().__init__(f"{dataset} lacks required columns: {', '.join(self.columns)}")
 
 
+class DamagedFileError(ModelkeelError):
+    """A CSV file holds a record that cannot be read without losing or shifting values."""
+
+    def __init__(self, file: str, excerpt: str, n_fields: int):
+        super().__init__(f"{file} holds a record that is not {n_fields} well-quoted fields: {excerpt!r}")
+
+
+class UnfitValueError(ModelkeelError):
+    """A value that is about to be stored does not fit its column's declared type."""
+
+
+class NoBatchError(ModelkeelError, ValueError):
+    """Arriving rows do not say which batch they belong to."""
+
+
 class NoNumbersError(ModelkeelError):
     """Numeric columns hold no usable number, so there is no mean to fill their gaps with."""
 
@@ -27,6 +42,14 @@ class NoTrainingRowsError(ModelkeelError):
     """No row is left to train on after cleaning."""
 
 
+class NoLabelledRowsError(ModelkeelError):
+    """There is no labelled row to test a model on."""
+
+
+class ExportMismatchError(ModelkeelError):
+    """An exported model does not predict what its original does."""
+
+
 class SingleClassError(ModelkeelError):
     """Rows that must hold both labels hold at most one."""
 

@@ -13,16 +13,18 @@ _LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 
-def is_well_formed(line: Column) -> Column:
-    return ~line.contains('"') | line.rlike(_LINE)
-
-
 def split_fields(line: Column) -> Column:
     """The fields of a line without their enclosing quotes, or null if it is malformed. Inner quotes stay doubled."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), contents)
 
 
+def count_fields(line: Column) -> Column:
+    """The number of a line's fields, or null if it is malformed."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(~line.contains('"'), commas + 1).otherwise(F.array_size(split_fields(line)))
+
+
 def field_text_sql(field: str) -> str:
     """The text that one of ``split_fields`` stands for, null if it is empty."""
     return f"""nullif(replace({field}, '""', '"'), '')"""

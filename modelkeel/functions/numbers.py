@@ -3,9 +3,11 @@
 The ``*_sql`` functions take and return SQL text, so that a wide projection is built in one call to the JVM.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField
 
 # A cast alone is too lenient: it also takes "1d", "0x1p3", "inf" and text padded with control characters.
 DECIMAL_TEXT = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -13,6 +15,10 @@ INTEGER_TEXT = r"^ *+[+-]?+[0-9]++ *+\z"
 
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
+# How a conversion complains from inside a task.
+UNFIT_VALUE = re.compile(r"unfit value <[^>]*> for <[^>]+>")
+
+_NOT_FINITE = "'NaN', 'Infinity', '-Infinity', 'Inf', '-Inf'"
 _BLOCKS_PER_LOG_UNIT = 128
 _LOG_OF_SMALLEST_DOUBLE = -745
 
@@ -40,6 +46,27 @@ def number_sql(field: StructField) -> str:
     return value if isinstance(field.dataType, IntegralType) else finite_sql(value)
 
 
+def converted_sql(field: StructField, wanted: DataType) -> str:
+    """A column as another type, without silent loss.
+
+    Any decimal notation counts as a number, so ``7.0`` and `` 7`` are the integer 7. Other text is a missing number.
+    A number that an integer type cannot hold, and text that is not the wanted date or time, fail the query.
+    """
+    name, kind = f"`{field.name}`", wanted.simpleString()
+    if field.dataType == wanted or isinstance(wanted, StringType):
+        return f"CAST({name} AS {kind})"
+    text, plain = f"string({name})", f"try_cast(string({name}) AS {kind})"
+    complaint = f"raise_error(concat('unfit value <', left({text}, 40), '> for <{field.name} {kind}>'))"
+    if isinstance(wanted, IntegralType):
+        exact = f"try_cast({text} AS decimal(38, 18))"
+        whole = f"if({exact} % 1 = 0, try_cast({exact} AS {kind}), NULL)"
+        return f"coalesce({plain}, if({text} RLIKE r'{DECIMAL_TEXT}', coalesce({whole}, {complaint}), NULL))"
+    if isinstance(wanted, NumericType):
+        is_number = f"{text} RLIKE r'{DECIMAL_TEXT}' OR {text} IN ({_NOT_FINITE})"
+        return f"if({is_number}, {plain}, NULL)" if field.dataType == StringType() else f"CAST({name} AS {kind})"
+    return f"if(trim({text}) != '', coalesce({plain}, {complaint}), NULL)"
+
+
 def type_width(text: Column) -> Column:
     """The position in ``TYPES_BY_WIDTH`` of the narrowest type that holds ``text``."""
     integer_width = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1)

@@ -1,8 +1,12 @@
 """The combine job: append one CSV dataset to another and publish the result."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
 
-from modelkeel.sources.datasets import publish_dataset, read_dataset
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelkeel.session import run_each
+from modelkeel.sources.datasets import publish_dataset, read_as_stored
 from modelkeel.sources.formats import CSV, FileFormat
 from modelkeel.spec import CHURN, DatasetSpec
 
@@ -16,13 +20,20 @@ def combine_datasets(
     single_file: bool = False,
     spec: DatasetSpec = CHURN,
     files: FileFormat = CSV,
+    header: Sequence[str] | None = None,
 ) -> str:
-    """Make all rows of both inputs, repeats included, the dataset at the destination, and return its folder.
+    """Make all rows of both inputs, repeats included, the dataset at the destination, and return its full name.
 
-    Both inputs are checked for the features and the label before anything is written; other columns are left out.
-    The destination may be one of the inputs. A run that is retried does not append its rows a second time.
+    Both inputs are checked for the features and the label, and for damaged records, before anything is written; other
+    columns are left out. Every field keeps its text, and the header keeps the first input's spelling. With ``header``,
+    both inputs must spell the columns exactly so. The destination may be one of the inputs. A run that is retried does
+    not append its rows a second time.
     """
-    schema = spec.schema_of(spec.required)
-    first, second = (read_dataset(spark, uri, schema, files) for uri in (first_uri, second_uri))
+
+    def as_text(uri: str) -> DataFrame:
+        rows = read_as_stored(spark, uri, header or spec.required, files, exact_names=header is not None)
+        return rows.select(*[F.col(name).cast("string") for name in rows.columns])
+
+    first, second = run_each(spark, as_text, [first_uri, second_uri])
     label = f"{run_id}: {first_uri} + {second_uri}" if run_id else None
-    return publish_dataset(first.unionByName(second), destination_uri, single_file, label)
+    return publish_dataset(first.union(second), destination_uri, single_file, label)

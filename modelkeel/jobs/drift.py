@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.operators.psi import psi_scores
 from modelkeel.operators.tracking import DRIFT_METRIC, psi_metric
+from modelkeel.session import run_together
 from modelkeel.sources.datasets import read_dataset
 from modelkeel.sources.formats import CSV, FileFormat
+from modelkeel.sources.workspace import materialize
 from modelkeel.spec import CHURN, DatasetSpec
 
 # Thresholds for the score. At 0 any difference between the two sides counts; the other two are the customary
@@ -40,7 +42,11 @@ def detect_drift(
     files: FileFormat = CSV,
 ) -> dict[str, float | None]:
     """Compare two stored datasets, which must have all feature columns, and log the metrics under the run."""
-    schema = spec.schema_of(spec.features)
-    training = read_dataset(tracker.spark, training_uri, schema, files)
-    production = read_dataset(tracker.spark, production_uri, schema, files)
+    spark, schema = tracker.spark, spec.input_schema(spec.features)
+    # The baseline is needed twice, for the edges and for the counts, so its few numbers are parsed once and stored.
+    training, production = run_together(
+        spark,
+        lambda: materialize(read_dataset(spark, training_uri, schema, files).select(*spec.numeric), "baseline"),
+        lambda: read_dataset(spark, production_uri, schema, files),
+    )
     return log_drift(tracker, run_id, psi_scores(training, production, spec.numeric), threshold)

@@ -7,10 +7,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 from modelkeel.functions.columns import month_of
 from modelkeel.jobs.monthly import MonthlyWorkflow
 from modelkeel.jobs.upkeep import append_absent
-from modelkeel.operators.uploads import check_headers, faulty_lines, malformed_lines, parse_records, resolve_locations
+from modelkeel.operators.uploads import (
+    check_headers,
+    classify_lines,
+    faulty_lines,
+    first_lines,
+    parse_records,
+    resolve_locations,
+)
 from modelkeel.session import run_together
+from modelkeel.sources.keyed import KeyedTable
 from modelkeel.sources.tables import BATCH
-from modelkeel.sources.versioned import VersionedTable
+from modelkeel.sources.versioned import Part, VersionedTable
+from modelkeel.sources.workspace import materialize
 from modelkeel.spec import CHURN, DatasetSpec
 
 LOADED, BAD_LOCATION, REPLACED, REFUSED = FATES = ("loaded", "bad_location", "replaced", "refused")
@@ -23,24 +32,32 @@ class UploadStore:
     """The tables that uploads are loaded into. Offering the same lines again adds nothing to any of them."""
 
     def __init__(self, spark: SparkSession, location: str, spec: DatasetSpec = CHURN):
-        self.spark, self.spec = spark, spec
+        self.spark, self.location, self.spec = spark, location, spec
         records = StructType([*(StructField(name, LongType()) for name in _LINE_KEY), *spec.schema_of(spec.required)])
         refusals = "file_id bigint, absent_columns array<string>, repeated_columns array<string>"
         self.records = VersionedTable(spark, f"{location}/records", records)
         self.refused_files = VersionedTable(spark, f"{location}/refused_files", refusals)
         self.malformed_lines = VersionedTable(spark, f"{location}/malformed_lines", _LINES)
         self.quarantined_lines = VersionedTable(spark, f"{location}/quarantined_lines", f"{_LINES}, reason string")
-        self.file_fates = VersionedTable(spark, f"{location}/file_fates", f"file_id bigint, {BATCH} date, fate string")
+        fates = StructType.fromDDL(f"file_id bigint, {BATCH} date, fate string")
+        self.file_fates = KeyedTable(spark, f"{location}/file_fates", fates, ["file_id"])
 
     def load(self, lines: DataFrame) -> None:
-        """Store the records of accepted files, the refused files with the columns at fault, and malformed lines."""
-        headers = check_headers(lines.select("file_id").distinct(), lines, self.spec.required)
-        run_together(
-            self.spark,
-            lambda: append_absent(self.records, parse_records(lines, self.spec), _LINE_KEY),
-            lambda: append_absent(self.refused_files, headers.where("NOT accepted"), ["file_id"]),
-            lambda: append_absent(self.malformed_lines, malformed_lines(lines), _LINE_KEY),
-        )
+        """Store the records of accepted files, the refused files with the columns at fault, and malformed lines.
+
+        The headers are stored first. One more pass over the text then writes records and malformed lines side by side.
+        """
+        headers = materialize(first_lines(lines), "headers")
+
+        def store_lines() -> None:
+            held = self.records.read().select(_LINE_KEY).union(self.malformed_lines.read().select(_LINE_KEY))
+            new = classify_lines(lines, headers, self.spec).join(held, _LINE_KEY, "left_anti")
+            staging = VersionedTable(self.spark, f"{self.location}/lines", new.schema)
+            for part in staging.stage_batches(new, "is_malformed"):
+                (self.malformed_lines if part.batch == "true" else self.records).commit([Part(part.path)])
+
+        refused = check_headers(headers, headers, self.spec.required).where("NOT accepted")
+        run_together(self.spark, store_lines, lambda: append_absent(self.refused_files, refused, ["file_id"]))
 
     def quarantine(self, lines: DataFrame) -> None:
         """Store every faulty line with its reason."""
@@ -50,7 +67,9 @@ class UploadStore:
         """Queue one batch per month of uploads with the workflow, and record each file's fate.
 
         A month's batch is the records of those files that stood at their location when the month ended. A file that
-        was replaced within its month, has no valid location or lacks a required column is not part of it.
+        was replaced within its month, has no valid location or lacks a required column is not part of it. Files that a
+        later call brings for the same month form a further batch. A file is loaded once, and is called loaded only
+        after its rows have been queued.
         """
         month = month_of("uploaded_at")
         fate = (
@@ -62,9 +81,11 @@ class UploadStore:
 
         def queue_batches() -> None:
             checked = resolve_locations(files).join(check_headers(files, lines, self.spec.required), "file_id")
-            self.file_fates.publish(checked.withColumns({BATCH: month, "fate": fate}))
-            loaded = self.file_fates.read().where(F.col("fate") == LOADED)
-            workflow.receive(parse_records(lines, self.spec, loaded.select("file_id", BATCH)))
+            is_loaded = F.col("fate") == LOADED
+            fresh = checked.join(self.file_fates.read().where(is_loaded), "file_id", "left_anti")
+            fates = materialize(fresh.select("file_id", month.alias(BATCH), fate.alias("fate")), "file-fates")
+            workflow.receive(parse_records(lines, self.spec, fates.where(is_loaded).drop("fate")), "file_id")
+            self.file_fates.upsert(fates)
 
         run_together(self.spark, queue_batches, lambda: self.quarantine(lines))
 

@@ -18,6 +18,7 @@ from modelkeel.operators.tracking import FAILED, FINISHED, RUNNING, current_metr
 from modelkeel.sources.files import Folder
 from modelkeel.sources.tables import EXPERIMENTS, RUN_METRICS, RUN_PARAMS, RUNS
 from modelkeel.sources.versioned import VersionedTable
+from modelkeel.sources.workspace import scratch_folder
 
 _RUN_ENDS = "run_id string, run_status string, ended_at timestamp_ntz"
 _INPUTS = """run_id string, input_context string, dataset_uri string, dataset_version bigint,
@@ -192,5 +193,10 @@ class Tracker:
         return highest.experiment_id + 1 if highest else 1
 
 
+def open_tracker(spark: SparkSession, location: str | None = None) -> Tracker:
+    """The tracker at ``location``, or a new one in the shared folder."""
+    return Tracker(spark, location or scratch_folder(spark, "tracking"))
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

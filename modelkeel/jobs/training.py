@@ -48,9 +48,10 @@ def train_from_files(
 ) -> Row:
     """Train on a stored dataset, and keep its rows without a valid label in ``unlabelled_rows`` of the run.
 
-    Training reads the rows several times, so CSV text is parsed once, into Parquet.
+    Training reads the rows several times, so CSV text is parsed once, into Parquet. A quoted empty field is a
+    category of its own, and a bare one is null.
     """
-    rows = read_dataset(tracker.spark, training_uri, spec.schema_of(spec.required), files)
+    rows = read_dataset(tracker.spark, training_uri, spec.input_schema(spec.required), files, keep_empty=True)
     if files is not PARQUET:
         rows = materialize(rows, "training")
     with background_jobs(tracker.spark) as submit:
@@ -68,4 +69,5 @@ def train_in_new_run(
 
 
 def unlabelled_rows(tracker: Tracker, run_id: str, spec: DatasetSpec = CHURN) -> VersionedTable:
-    return VersionedTable(tracker.spark, tracker.artifact_folder(run_id, "unlabelled"), spec.schema_of(spec.required))
+    folder = tracker.artifact_folder(run_id, "unlabelled")
+    return VersionedTable(tracker.spark, folder, spec.input_schema(spec.required))

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.errors import NoBatchError
+from modelkeel.operators.batches import held_once
 from modelkeel.operators.joins import join_on, salted_join
 from modelkeel.operators.ordering import first_rows, without_copies
-from modelkeel.sources.versioned import VersionedTable
+from modelkeel.sources.versioned import Part, VersionedTable
 from modelkeel.spec import CHURN, DatasetSpec, require_columns
 
 MERGE_ACTION = "merge_action"
@@ -27,14 +29,20 @@ def held_batches(table: VersionedTable, batch_column: str) -> set[str]:
     return held - {None}
 
 
+def stage_named_batches(table: VersionedTable, rows: DataFrame, batch_column: str) -> list[Part]:
+    """Stage a part per batch, or refuse all rows if one names no batch."""
+    parts = table.stage_batches(rows, batch_column)
+    if any(part.batch is None for part in parts):
+        raise NoBatchError(f"arriving rows must name their batch in {batch_column}")
+    return parts
+
+
 def append_new_batches(table: VersionedTable, rows: DataFrame, batch_column: str) -> list[str]:
     """Append, whole, each batch of ``rows`` that the table does not hold, and return the names of those."""
     require_columns(rows, table.schema.names, "arriving data")
     batch, batch_type = F.col(batch_column), rows.schema[batch_column].dataType
     held = [F.lit(name).cast(batch_type) for name in sorted(held_batches(table, batch_column))]
-    parts = table.stage_batches(rows.where(batch.isNull() | ~batch.isin(held)), batch_column)
-    if any(part.batch is None for part in parts):
-        raise ValueError(f"arriving rows must name their batch in {batch_column}")
+    parts = stage_named_batches(table, rows.where(batch.isNull() | ~batch.isin(held)), batch_column)
     if parts:
         table.commit(parts)
     return [part.batch for part in parts]
@@ -93,12 +101,17 @@ def append_if_any(table: VersionedTable, rows: DataFrame) -> None:
         table.commit([part])
 
 
-def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Replace the stored rows that share their ``keys`` with one of ``rows``, and add the rest."""
-    parts = [table.stage(rows)]
-    if table.version().parts:
-        parts.append(table.stage(join_on(table.read(), table.read_parts(parts).select(*keys), keys, "left_anti")))
-    table.commit(parts, keep=lambda part: False)
+def repair_sets(
+    training: VersionedTable, pending: VersionedTable, batch_column: str, spec: DatasetSpec = CHURN
+) -> None:
+    """Republish both sets with every batch held once, and without the pending rows that are in training already.
+
+    The training set loses no distinct row, so a stop between the two publications loses none either.
+    """
+    columns = [*spec.required, batch_column]
+    sets = [require_columns(each.read(), columns, each.uri).select(columns) for each in (training, pending)]
+    for table, rows in zip((training, pending), held_once(*sets, batch_column)):
+        table.publish(rows)
 
 
 def merge_latest_records(

@@ -1,4 +1,4 @@
-"""Finding batches that were appended more than once.
+"""Finding and undoing batches that were appended more than once.
 
 That happens when an append is retried, and at every promotion if the pending set is never cleared. Stored rows have
 no id, so a repeat shows only in that every row of the batch occurs several times.
@@ -9,6 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelkeel.operators.joins import Lookup
+from modelkeel.sources.workspace import materialize
+
+# One task writes at most this many copies of a row at a time.
+COPIES_PER_TASK = 100_000
+
+# The greatest common divisor of the array ``counts``. It divides the least of them, whose divisors come in pairs.
+_COMMON_DIVISOR = """array_max(filter(
+    flatten(transform(sequence(1, bigint(sqrt(least_count))), low -> array(low, least_count DIV low))),
+    divisor -> forall(counts, n -> n % divisor = 0)))"""
+
 
 def count_repeats(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``n_distinct`` of them by ``columns``, and ``n_copies``, the count of its rarest row."""
@@ -18,3 +29,46 @@ def count_repeats(rows: DataFrame, columns: Sequence[str], keys: Sequence[str])
         .groupBy(*keys)
         .agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_distinct"), F.min("n").alias("n_copies"))
     )
+
+
+def held_once(first: DataFrame, second: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+    """Both sets, after the second has lost the rows that the first holds, with each batch's repeated appends undone.
+
+    A batch was appended k times if k is the greatest common divisor of the counts of its distinct rows. Dividing by k
+    keeps the repeats within the batch itself. Rows without a batch all stay. The rows are shuffled once, as counts.
+    """
+    columns, group = first.columns, ["in_first", batch]
+    # Grouping turns -0.0 into 0.0, so the value as it was is carried along.
+    doubles = {name: f"_original_{name}" for name, kind in first.dtypes if kind == "double"}
+    counted = materialize(
+        first.withColumn("in_first", F.lit(True))
+        .unionByName(second.withColumn("in_first", F.lit(False)))
+        .groupBy(*columns)
+        .agg(
+            F.bool_or("in_first").alias("in_first"),
+            F.expr("coalesce(nullif(count_if(in_first), 0), count(*)) AS n"),
+            *[F.first(name).alias(original) for name, original in doubles.items()],
+        )
+        .select("in_first", "n", *[F.col(doubles.get(name, name)).alias(name) for name in columns]),
+        "row-counts",
+    )
+    appends = (
+        counted.dropna(subset=batch)
+        .groupBy(*group)
+        .agg(F.collect_set("n").alias("counts"), F.min("n").alias("least_count"))
+        .selectExpr(*group, f"{_COMMON_DIVISOR} AS n_appends")
+    )
+    wanted = Lookup(appends).join(counted, group).withColumn("n", F.expr("n DIV coalesce(n_appends, 1)"))
+    return _copies(wanted.where("in_first")).select(columns), _copies(wanted.where("NOT in_first")).select(columns)
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    """Each row ``n`` times. The copies of a very frequent row are dealt out over many tasks."""
+    shares = (
+        rows.where(F.col("n") > COPIES_PER_TASK)
+        .selectExpr("*", f"explode(sequence(0, n - 1, {COPIES_PER_TASK})) AS _before")
+        .repartition("_before")
+        .withColumn("n", F.expr(f"least(n - _before, {COPIES_PER_TASK})"))
+        .drop("_before")
+    )
+    return rows.where(F.col("n") <= COPIES_PER_TASK).union(shares).selectExpr("*", "explode(sequence(1, n))")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from modelkeel.functions.columns import constant, evaluated_once
-from modelkeel.functions.csv_text import field_text_sql, header_names, is_well_formed, split_fields
+from modelkeel.functions.csv_text import field_text_sql, header_names, split_fields
 from modelkeel.functions.numbers import TYPES_BY_WIDTH, decimal_sql, integer_sql, type_width
 from modelkeel.functions.uris import bucket_and_key
 from modelkeel.operators.joins import salted_join
@@ -85,14 +85,24 @@ def parse_records(lines: DataFrame, spec: DatasetSpec = CHURN, files: DataFrame
     ``files``, a table with one row per ``file_id``, selects the files to read; its other columns are handed on.
     """
     fields = _split_lines(lines, spec.required, files).where(_holds_record() & F.col("fields").isNotNull())
-    texts = _pick(fields, spec.required, spec.required, [*(["file_id"] if files is None else files.columns), "line_no"])
-    typed = [field for field in spec.schema_of(spec.required) if not isinstance(field.dataType, StringType)]
-    return texts.withColumns({field.name: _parse_number(field) for field in typed})
+    return _typed(fields, spec, [*(["file_id"] if files is None else files.columns), "line_no"])
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines whose quoting is broken."""
-    return lines.where(~is_well_formed(F.col("line_text")))
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Line 1 of every file, with null text if the file has only later lines."""
+    candidates = lines.selectExpr("file_id", "if(line_no = 1, line_text, NULL) AS line_text").distinct()
+    return candidates.groupBy("file_id").agg(F.lit(1).alias("line_no"), F.max("line_text").alias("line_text"))
+
+
+def classify_lines(lines: DataFrame, headers: DataFrame, spec: DatasetSpec = CHURN) -> DataFrame:
+    """From one pass: the rows of ``parse_records``, and the lines with broken quoting, told apart by ``is_malformed``.
+
+    Only the latter keep their ``line_text``. ``headers`` holds the result of ``first_lines``.
+    """
+    is_malformed = F.col("fields").isNull()
+    fields = _split_lines(lines, spec.required, headers=headers).where(_holds_record() | is_malformed)
+    marked = fields.withColumns({"is_malformed": is_malformed, "line_text": F.when(is_malformed, F.col("line_text"))})
+    return _typed(marked, spec, [*lines.columns, "is_malformed"])
 
 
 def faulty_lines(lines: DataFrame, spec: DatasetSpec = CHURN) -> DataFrame:
@@ -119,14 +129,21 @@ def faulty_lines(lines: DataFrame, spec: DatasetSpec = CHURN) -> DataFrame:
 
 def screen_for_drift(lines: DataFrame, baseline: Baseline, required: Sequence[str]) -> DataFrame:
     """Score every file that has the ``required`` columns against the baseline, even one without records."""
+    return baseline.compare(values_by_file(lines, baseline.features, required), ["file_id"])
+
+
+def values_by_file(lines: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """``file_id``, ``COPIES`` and the text of ``columns`` for each record of the files that have the required columns.
+
+    The header stays in as a row that counts 0 times, so that each such file has a row.
+    """
     is_record = _holds_record() & F.col("fields").isNotNull()
-    # The header stays in as a row that counts 0 times, so that each accepted file has a group.
     fields = (
         _split_lines(lines, required)
         .dropna(subset="header")
         .withColumns({COPIES: is_record.cast("int"), "fields": F.when(is_record, F.col("fields"))})
     )
-    return baseline.compare(_pick(fields, required, baseline.features, ["file_id", COPIES]), ["file_id"])
+    return _pick(fields, required, columns, ["file_id", COPIES])
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -137,13 +154,15 @@ def _holds_record() -> Column:
     return F.expr("line_no > 1 AND line_text != '' AND line_text != header")
 
 
-def _split_lines(lines: DataFrame, required: Sequence[str], files: DataFrame | None = None) -> DataFrame:
+def _split_lines(
+    lines: DataFrame, required: Sequence[str], files: DataFrame | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """Add each line's ``fields`` and, if its file is accepted, ``header``, ``n_names`` and ``places``."""
     wanted = constant(list(required), "array<string>")
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     n_wanted = F.size(F.filter("names", lambda name: F.array_contains(wanted, name)))
     accepted = (
-        _headers(lines)
+        _headers(lines if headers is None else headers)
         .withColumn("names", evaluated_once(header_names(F.col("header"))))
         .where(n_wanted == len(required))
         .select("file_id", "header", F.size("names").alias("n_names"), evaluated_once(places).alias("places"))
@@ -161,6 +180,12 @@ def _pick(fields: DataFrame, required: Sequence[str], columns: Sequence[str], ke
     return fields.selectExpr(*keep, *[f"{text} AS `{name}`" for name, text in texts.items()])
 
 
+def _typed(fields: DataFrame, spec: DatasetSpec, keep: Sequence[str]) -> DataFrame:
+    numbers = [field for field in spec.schema_of(spec.required) if not isinstance(field.dataType, StringType)]
+    texts = _pick(fields, spec.required, spec.required, keep)
+    return texts.withColumns({field.name: _parse_number(field) for field in numbers})
+
+
 def _parse_number(field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         return F.expr(integer_sql(f"`{field.name}`", field.dataType.simpleString()))

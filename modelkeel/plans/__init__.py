@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of the churn tables. Each takes ``(spark, data_dir)``.
 
-A query that stores anything does so in a new folder below ``spark.checkpoint.dir``; ``data_dir`` is only read.
+A query that stores anything does so in a new folder below ``spark.checkpoint.dir``, unless it is given a location
+as a third argument. ``data_dir`` is only read.
 The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """

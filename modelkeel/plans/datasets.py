@@ -47,16 +47,17 @@ def promote_pending_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_training_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one version of the training set per production batch, then read each version back and sum it up.
 
-    One more publication, of an export that has lost its rows, fails its check after writing and leaves no version.
+    One more publication breaks off while its files are being written, and leaves no version.
     """
     first, production = load_tables(spark, data_dir, "train_data", "prod_data")
     training = VersionedTable(spark, scratch_folder(spark, "training"), batched_schema())
     _, batches = run_together(spark, lambda: training.publish(first), lambda: training.stage_batches(production, BATCH))
     for batch in batches:
         training.commit([batch])
+    unreadable = training.read().where("raise_error('the source broke off') IS NULL")
     with suppress(PublicationError):
-        training.publish(training.read_parts([]), min_rows=1)
-    return _version_summaries(training)
+        training.publish(training.read_parts(batches[-1:]).union(unreadable), min_rows=1)
+    return version_summaries(training)
 
 
 def upsert_training_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +86,17 @@ def audit_repeated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.withColumn("in_both_sets", F.count(BATCH).over(Window.partitionBy(BATCH)) == 2)
 
 
-def _stored_set(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    table = VersionedTable(spark, scratch_folder(spark, name), batched_schema())
-    upkeep.replace_batches(table, load_table(spark, data_dir, name), BATCH)
-    return table
+def repair_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the damage of a pending set that was never cleared, and return both sets as they are stored afterwards.
+
+    Pending rows that the training set holds go, and a batch that was appended several times is left once.
+    """
+    training, pending = run_each(spark, partial(_stored_set, spark, data_dir), ["train_data", "untrained_data"])
+    upkeep.repair_sets(training, pending, BATCH)
+    return training.read().selectExpr("'training' AS dataset", "*").union(pending.read().selectExpr("'pending'", "*"))
 
 
-def _version_summaries(training: VersionedTable) -> DataFrame:
+def version_summaries(training: VersionedTable) -> DataFrame:
     """Versions share most of their parts, so each part is summed once and a version adds up the parts it lists."""
     current = training.version().number
     versions = [training.version(number) for number in range(current + 1)]
@@ -108,3 +113,9 @@ def _version_summaries(training: VersionedTable) -> DataFrame:
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
         .withColumn("is_current", F.col("version_no") == current)
     )
+
+
+def _stored_set(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    table = VersionedTable(spark, scratch_folder(spark, name), batched_schema())
+    upkeep.replace_batches(table, load_table(spark, data_dir, name), BATCH)
+    return table

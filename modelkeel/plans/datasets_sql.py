@@ -3,7 +3,7 @@
 from pyspark.sql.types import StringType
 
 from modelkeel.plans.shared_sql import REQUIRED
-from modelkeel.spec import CHURN
+from modelkeel.spec import CHURN, CHURN_HEADER
 
 _EMPTY_TEXT_AS_NULL = ", ".join(
     f"nullif({field.name}, '') AS {field.name}"
@@ -62,3 +62,31 @@ SELECT dataset, batch_month, count(*) AS n_rows, count(DISTINCT content) AS n_di
        EXISTS (FROM shared WHERE month = batch_month) AS in_both_sets
 FROM (SELECT *, count(*) OVER (PARTITION BY dataset, batch_month, content) AS occurrences FROM stored)
 GROUP BY dataset, batch_month"""
+
+_DESCRIBED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, {no} AS column_no, '{name}' AS column_name, count(*) AS n_rows,
+               count(*) - count(nullif({name}::VARCHAR, '')) AS n_empty,
+               if('{name}' = 'MonthlyCharges', NULL, coalesce(sum(length({name}::VARCHAR)), 0))::BIGINT AS n_chars
+        FROM {dataset}"""
+    for dataset in ("training", "pending")
+    for no, name in enumerate(CHURN_HEADER, 1)
+)
+PUBLISHED_CSV_COLUMNS = f"""
+WITH pending AS (SELECT {REQUIRED} FROM untrained_data UNION ALL SELECT {REQUIRED} FROM prod_data),
+training AS (SELECT {REQUIRED} FROM train_data UNION ALL FROM pending)
+{_DESCRIBED_COLUMNS}"""
+
+REPAIRED_SETS = f"""
+WITH stored AS (
+    SELECT 'training' AS dataset, {REQUIRED}, batch_month FROM train_data
+    UNION ALL
+    SELECT 'pending', {REQUIRED}, batch_month FROM untrained_data
+), counted AS (
+    FROM (SELECT *, count(*) AS n FROM stored GROUP BY ALL)
+    QUALIFY dataset = max(dataset) OVER (PARTITION BY {REQUIRED}, batch_month)
+), appends AS (
+    SELECT dataset, batch_month, list_reduce(list(n), lambda so_far, each: gcd(so_far, each)) AS k
+    FROM counted GROUP BY ALL
+)
+SELECT dataset, {REQUIRED}, batch_month
+FROM (counted LEFT JOIN appends USING (dataset, batch_month)), unnest(range(n // coalesce(k, 1)))"""

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelkeel.functions.columns import month_of
-from modelkeel.jobs.tracker import Tracker
+from modelkeel.jobs.tracker import open_tracker
 from modelkeel.operators import evaluation
 from modelkeel.operators.joins import as_of_join
 from modelkeel.sources.tables import load_table
-from modelkeel.sources.workspace import materialize, scratch_folder
+from modelkeel.sources.workspace import materialize
 
 
-def weighted_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_metrics_by_run(spark: SparkSession, data_dir: str, tracking_uri: str | None = None) -> DataFrame:
     """Compute and log each model's accuracy and class-weighted precision, recall and F1."""
     measured = evaluation.quality(_checkable(spark, data_dir), ["run_id"])
     report = materialize(measured.select("run_id", *evaluation.QUALITY_COLUMNS), "quality")
-    Tracker(spark, scratch_folder(spark, "tracking")).log_metric_columns(report, evaluation.QUALITY_METRICS)
+    open_tracker(spark, tracking_uri).log_metric_columns(report, evaluation.QUALITY_METRICS)
     return report
 
 
@@ -23,10 +23,10 @@ def confusion_matrix_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(load_table(spark, data_dir, "scored_rows"), ["run_id"])
 
 
-def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc_by_run(spark: SparkSession, data_dir: str, tracking_uri: str | None = None) -> DataFrame:
     """Compute and log each model's exact area under the ROC curve."""
     report = materialize(evaluation.roc_auc(_outcomes(spark, data_dir), ["run_id"], "probability"), "roc-auc")
-    Tracker(spark, scratch_folder(spark, "tracking")).log_metric_columns(report, {"roc_auc": "roc_auc"})
+    open_tracker(spark, tracking_uri).log_metric_columns(report, {"roc_auc": "roc_auc"})
     return report
 
 

@@ -4,11 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelkeel.jobs.tracker import Tracker
+from modelkeel.jobs.export import export_model
+from modelkeel.jobs.gate import retrain_behind_gate
+from modelkeel.jobs.tracker import open_tracker
 from modelkeel.operators import studies
 from modelkeel.operators.evaluation import QUALITY_METRICS, checkable_predictions, count_outcomes, quality, roc_auc
 from modelkeel.operators.model import CONVERGED_FIT, QUICK_FIT, Classifier
 from modelkeel.operators.prepare import is_trainable
+from modelkeel.operators.tracking import TRAINING_EXPERIMENT
 from modelkeel.session import run_each
 from modelkeel.sources.tables import BATCH, load_table, load_tables
 from modelkeel.sources.workspace import local_frame, materialize, scratch_folder, store
@@ -46,6 +49,22 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(predictions, scratch_folder(spark, "predictions"))
 
 
+def export_portable_model(spark: SparkSession, data_dir: str, tracking_uri: str | None = None) -> DataFrame:
+    """Export the model as a plain Spark ML pipeline, and show batch by batch that the export predicts the same."""
+    training, production = load_tables(spark, data_dir, "train_data", "prod_data")
+    tracker = open_tracker(spark, tracking_uri)
+    with tracker.run(TRAINING_EXPERIMENT) as run_id:
+        Classifier.train(training).save(spark, tracker.model_folder(run_id))
+        return export_model(tracker, run_id, tracker.artifact_folder(run_id, "export"), production, [BATCH])
+
+
+def gate_retrained_model(spark: SparkSession, data_dir: str, tracking_uri: str | None = None) -> DataFrame:
+    """Let a model retrained on the earlier batches serve only if it ranks the newest labelled batch better."""
+    tables = load_tables(spark, data_dir, "train_data", "prod_data")
+    report = retrain_behind_gate(open_tracker(spark, tracking_uri), *tables)
+    return report.select("model_role", "test_month", "n_trained", "n_tested", "roc_auc", "in_service")
+
+
 def evaluate_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the model on each later batch, to see whether drift costs any quality."""
     training, production = load_tables(spark, data_dir, "train_data", "prod_data")
@@ -55,24 +74,24 @@ def evaluate_model_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality(outcomes, [BATCH]).select(BATCH, "n_rows", "n_yes", "accuracy").join(areas, BATCH)
 
 
-def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_model(spark: SparkSession, data_dir: str, tracking_uri: str | None = None) -> DataFrame:
     """Score each training customer with a model that never saw them, and log each of the five folds' quality."""
     scored = studies.cross_validate(load_table(spark, data_dir, "train_data"), folds=5)
     columns = [CHURN.id_column, "tenure", CHURN.label, "fold", "probability"]
     held_out = materialize(scored.select(*columns, "prediction"), "held-out")
-    tracker = Tracker(spark, scratch_folder(spark, "tracking"))
+    tracker = open_tracker(spark, tracking_uri)
     with tracker.run("CROSS_VALIDATION") as run_id:
         for fold in quality(checkable_predictions(held_out), ["fold"]).collect():
             tracker.log_metrics(run_id, {key: fold[column] for key, column in QUALITY_METRICS.items()}, fold.fold)
     return held_out.select(columns)
 
 
-def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_penalty(spark: SparkSession, data_dir: str, tracking_uri: str | None = None) -> DataFrame:
     """Try several penalties, each under a run of its own, and save the model that ranks production rows best."""
     settings = [{"penalty": penalty} for penalty in PENALTIES]
     candidates = studies.try_settings(*load_tables(spark, data_dir, "train_data", "prod_data"), settings)
     best = max(candidates, key=lambda candidate: candidate.roc_auc)
-    tracker, report = Tracker(spark, scratch_folder(spark, "tracking")), []
+    tracker, report = open_tracker(spark, tracking_uri), []
     for penalty, candidate in zip(PENALTIES, candidates):
         with tracker.run("PENALTY_TUNING") as run_id:
             tracker.log_params(run_id, {"penalty": penalty})

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from modelkeel.jobs.drift import LARGE_SHIFT, MODERATE_SHIFT
 from modelkeel.jobs.monthly import MonthlyWorkflow, Rules
-from modelkeel.operators.evaluation import checkable_predictions, count_outcomes, quality, roc_auc
+from modelkeel.operators.evaluation import checkable_predictions, quality, roc_auc
 from modelkeel.operators.prepare import is_labelled
 from modelkeel.plans.models import train_and_save
-from modelkeel.sources.tables import BATCH, RUN_METRICS, SCORED_ROWS, load_table, record_schema, table_path
+from modelkeel.sources.formats import CSV
+from modelkeel.sources.tables import BATCH, RUN_METRICS, SCORED_ROWS, load_table, load_tables, record_schema, table_path
 from modelkeel.sources.workspace import scratch_folder
 from modelkeel.spec import CHURN
 from modelkeel.streaming import batches, monitors, records
+from modelkeel.streaming.csv_batches import CsvIntake
 from modelkeel.streaming.files import arriving_files
 
 
@@ -69,6 +71,23 @@ def stream_consume_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.selectExpr(f"date(batch) AS {BATCH}", "max_psi", "drift_detected", "pending_rows", "train_rows")
 
 
+def stream_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take monthly CSV files into a pending set as they arrive, and report each month's size and drift verdict.
+
+    The production table is delivered in two halves, each with files of every month, and the stream stops in between.
+    """
+    training, production = load_tables(spark, data_dir, "train_data", "prod_data")
+    landing, state = scratch_folder(spark, "landing"), scratch_folder(spark, "intake")
+    by_folder = production.withColumn("month", F.col(BATCH))
+    for half in range(2):
+        delivery = by_folder.where(F.pmod(F.xxhash64("record_id"), F.lit(2)) == half)
+        CSV.write(delivery, f"{landing}/delivery-{half}", ["month"])
+        intake = CsvIntake(spark, state)
+        intake.take_arrived(landing, training)
+    counts = F.count("*").alias("n_rows"), F.count_if(is_labelled()).alias("n_labelled")
+    return intake.pending.read().groupBy(BATCH).agg(*counts).join(intake.verdicts.read(), BATCH)
+
+
 def stream_score_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve, watch and renew the model in one loop, retraining when a batch scores above 0.1.
 
@@ -83,7 +102,7 @@ def stream_score_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
         served.join(workflow.tracker.inputs.read().select("run_id", "dataset_version").distinct(), "run_id")
         .join(workflow.steps.read().selectExpr("*", f"date(batch) AS {BATCH}"), BATCH)
         .join(quality(checked, [BATCH]), BATCH, "left")
-        .join(roc_auc(count_outcomes(checked, [BATCH]), [BATCH], "log_odds"), BATCH, "left")
+        .join(roc_auc(checked, [BATCH], "log_odds"), BATCH, "left")
         .selectExpr(
             BATCH,
             "int(dataset_version) AS model_version",

@@ -37,3 +37,11 @@ SELECT latest.*,
        last_logged_at
 FROM latest JOIN (SELECT run_id, max(logged_at) AS last_logged_at FROM run_metrics
                   WHERE metric_key IN {_DRIFT_KEYS} GROUP BY run_id) USING (run_id)"""
+
+CSV_BATCH_VERDICTS = f"""
+WITH {psi_tables(numeric_values("prod_data", "batch_month"))}
+SELECT grp AS batch_month, max(n_rows) AS n_rows,
+       (SELECT count(*) FROM prod_data WHERE prod_data.batch_month = grp AND churn IN ('Yes', 'No')) AS n_labelled,
+       {", ".join(f"max(psi) FILTER (feature = '{name}') AS psi_{name}" for name in CHURN.numeric)},
+       bool_or(psi IS NULL OR psi > 0)::INT AS drift_detected
+FROM scores GROUP BY grp"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkeel.jobs.tracker import Tracker
+from modelkeel.jobs.tracker import open_tracker
 from modelkeel.operators import tracking
+from modelkeel.operators.replay import replay_drift_checks
 from modelkeel.sources.tables import load_table, load_tables
 from modelkeel.sources.workspace import scratch_folder, store
 
@@ -12,7 +13,7 @@ from modelkeel.sources.workspace import scratch_folder, store
 def ensure_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the requested experiments that do not exist, and list all. Requests without a name are stored apart."""
     experiments, requests = load_tables(spark, data_dir, "experiments", "run_requests")
-    tracker = _new_tracker(spark)
+    tracker = open_tracker(spark)
     tracker.adopt(experiments)
     store(tracker.ensure_experiments(requests), f"{tracker.uri}/refused_requests")
     return (
@@ -27,7 +28,7 @@ def ensure_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request its run, opening one only if it has none. Requests for unknown experiments are stored apart."""
     requests, experiments, runs = load_tables(spark, data_dir, "run_requests", "experiments", "runs")
-    tracker = _new_tracker(spark)
+    tracker = open_tracker(spark)
     tracker.adopt(experiments, runs)
     answers, refused = tracker.open_requested_runs(requests)
     store(refused, f"{tracker.uri}/refused_requests")
@@ -36,7 +37,7 @@ def create_missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log all metric calls twice, as a retry would, and return the stored history in order. It holds each once."""
-    calls, tracker = load_table(spark, data_dir, "run_metrics"), _new_tracker(spark)
+    calls, tracker = load_table(spark, data_dir, "run_metrics"), open_tracker(spark)
     for _ in range(2):
         tracker.log_metric_entries(calls)
     history = tracking.metric_history(tracker.metrics.read())
@@ -55,7 +56,7 @@ def decide_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first value of each run's parameters, with the number of other values that were tried."""
-    tracker = _new_tracker(spark)
+    tracker = open_tracker(spark)
     tracker.log_param_entries(load_table(spark, data_dir, "run_params"))
     return tracker.settle_params()
 
@@ -66,6 +67,17 @@ def trace_run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(lineage, scratch_folder(spark, "lineage"))
 
 
+def replay_drift_runs(spark: SparkSession, data_dir: str, report_uri: str | None = None) -> DataFrame:
+    """Score every recorded drift check again from the uploads that it read, and store the result in ``scores``.
+
+    Checks that cannot be replayed are stored in ``not_replayed``, with the reason.
+    """
+    scores, not_replayed = replay_drift_checks(*load_tables(spark, data_dir, "run_inputs", "csv_files", "csv_lines"))
+    folder = report_uri or scratch_folder(spark, "replay")
+    store(not_replayed, f"{folder}/not_replayed")
+    return store(scores, f"{folder}/scores")
+
+
 def best_runs_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten finished runs of each experiment with the best F1, to choose a model from."""
     tables = load_tables(spark, data_dir, "experiments", "runs", "run_metrics", "run_params")
@@ -75,7 +87,3 @@ def best_runs_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_workflow_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the monthly executions that saw drift but never finished retraining, or retrained for no reason."""
     return tracking.execution_outcomes(*load_tables(spark, data_dir, "experiments", "runs", "run_metrics"))
-
-
-def _new_tracker(spark: SparkSession) -> Tracker:
-    return Tracker(spark, scratch_folder(spark, "tracking"))

@@ -102,3 +102,30 @@ SELECT file_id, files.feature, coalesce(n_rows, 0) AS n_rows, psi
 FROM (SELECT file_id, unnest({list(CHURN.numeric)}) AS feature FROM headers
       WHERE {_names_each_once(CHURN.features)}) files
 LEFT JOIN scores ON grp = file_id AND scores.feature = files.feature"""
+
+
+def _upload_of(context: str) -> str:
+    return f"""(
+    SELECT run_id, (SELECT file_id FROM csv_files WHERE file_uri = dataset_uri AND uploaded_at <= logged_at
+                    ORDER BY uploaded_at DESC, file_id DESC LIMIT 1) AS file_id
+    FROM (FROM run_inputs WHERE input_context = '{context}' AND dataset_uri IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC, dataset_uri DESC) = 1))"""
+
+
+def _values_of(side: str) -> str:
+    return f"""(SELECT [base_file_id, prod_file_id] AS grp, feature, v
+                FROM (SELECT DISTINCT base_file_id, prod_file_id FROM checks)
+                JOIN {_UPLOADED_VALUES} uploaded ON uploaded.grp = {side})"""
+
+
+REPLAYED_DRIFT_CHECKS = f"""{_SPLIT},
+usable AS (SELECT file_id FROM headers WHERE {_names_each_once(CHURN.features)}),
+checks AS (
+    SELECT run_id, base.file_id AS base_file_id, prod.file_id AS prod_file_id
+    FROM {_upload_of("baseline")} base JOIN {_upload_of("production")} prod USING (run_id)
+    WHERE base.file_id IN (FROM usable) AND prod.file_id IN (FROM usable)
+), {psi_tables(_values_of("prod_file_id"), _values_of("base_file_id"))}
+SELECT run_id, wanted.feature, base_file_id, prod_file_id, coalesce(base_rows, 0) AS base_rows,
+       coalesce(n_rows, 0) AS prod_rows, psi
+FROM (SELECT *, unnest({list(CHURN.numeric)}) AS feature FROM checks) wanted
+LEFT JOIN scores ON grp = [base_file_id, prod_file_id] AND scores.feature = wanted.feature"""

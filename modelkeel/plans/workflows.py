@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from modelkeel.jobs.combine import combine_datasets
 from modelkeel.jobs.drift import MODERATE_SHIFT, detect_drift
@@ -21,7 +22,7 @@ from modelkeel.sources.datasets import read_dataset
 from modelkeel.sources.formats import CSV
 from modelkeel.sources.tables import BATCH, load_table, load_tables, table_path
 from modelkeel.sources.workspace import local_frame, scratch_folder
-from modelkeel.spec import CHURN
+from modelkeel.spec import CHURN, CHURN_HEADER
 
 _TRAINING_REPORT = """n_rows bigint, n_yes bigint, n_predicted_yes bigint, n_true_yes bigint, accuracy double,
                       weighted_precision double, weighted_recall double, f1_score double, log_loss double"""
@@ -43,6 +44,20 @@ def combine_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, training_uri, CHURN.schema_of(CHURN.required))
 
 
+def publish_csv_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the arriving data to the pending CSV dataset, and that to the training dataset, each at its own location.
+
+    One row per dataset and column tells what a plain CSV reader then finds there: the name in the header, the records,
+    the empty fields and the characters. The last are not counted for doubles, whose notation is free.
+    """
+    spelling = dict(zip(CHURN.required, CHURN_HEADER))
+    training, pending, arriving = _as_csv(spark, data_dir, "train_data", "untrained_data", "prod_data", header=spelling)
+    run_id = uuid4().hex
+    combine_datasets(spark, run_id, pending, arriving, pending, header=CHURN_HEADER)
+    combine_datasets(spark, run_id, training, pending, training, header=CHURN_HEADER)
+    return _describe_csv(spark, "training", training).union(_describe_csv(spark, "pending", pending))
+
+
 def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the churn model, and return its counts and quality on the rows it was fitted on."""
     (training_uri,) = _as_csv(spark, data_dir, "train_data")
@@ -137,16 +152,28 @@ def consume_uploads_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _as_csv(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+def _as_csv(spark: SparkSession, data_dir: str, *names: str, header: dict[str, str] | None = None) -> list[str]:
     folder = scratch_folder(spark, "csv")
 
     def write(name: str) -> str:
-        CSV.write(load_table(spark, data_dir, name), f"{folder}/{name}.csv")
+        CSV.write(load_table(spark, data_dir, name).withColumnsRenamed(header or {}), f"{folder}/{name}.csv")
         return f"{folder}/{name}.csv"
 
     return run_each(spark, write, names)
 
 
+def _describe_csv(spark: SparkSession, dataset: str, location: str) -> DataFrame:
+    rows, columns = CSV.read(spark, [location]), []
+    for no, (name, field) in enumerate(zip(rows.columns, CHURN.schema_of(CHURN.required), strict=True), 1):
+        n_chars = "NULL" if field.dataType == DoubleType() else f"coalesce(sum(length(`{name}`)), 0)"
+        columns.append(
+            f"""struct({no} AS column_no, '{name}' AS column_name, count(*) AS n_rows,
+                       count_if(`{name}` IS NULL) AS n_empty, bigint({n_chars}) AS n_chars)"""
+        )
+    described = rows.agg(F.expr(f"array({', '.join(columns)}) AS columns"))
+    return described.select(F.lit(dataset).alias("dataset"), F.inline("columns"))
+
+
 def _loaded_workflow(spark: SparkSession, data_dir: str, rules: Rules) -> MonthlyWorkflow:
     training, production = load_tables(spark, data_dir, "train_data", "prod_data")
     workflow = MonthlyWorkflow(spark, scratch_folder(spark, "workflow"), rules)

@@ -1,59 +1,139 @@
-"""Named datasets, read where they lie and replaced without being overwritten.
+"""Named datasets: files or folders that other tools also read and upload.
 
-A location starts as a plain file or folder. Publishing to it leaves those files alone and keeps versions, as CSV, in
-``<location>.versions``; from then on, reading the location gives its newest version.
+Publishing puts the new dataset at the location itself. What stood there is kept, in ``<location>.versions``.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from modelkeel.errors import MissingColumnsError, NotStoredError
-from modelkeel.sources.files import spark_uri
+from modelkeel.functions.numbers import TYPES_BY_WIDTH, converted_sql, type_width
+from modelkeel.sources.csv_files import SOURCE_FILE, CsvFiles, first_header
+from modelkeel.sources.files import Folder, Revisions, spark_uri
 from modelkeel.sources.formats import CSV, PARQUET, UNDIVIDED_CSV, FileFormat
-from modelkeel.sources.versioned import VersionedTable
 
 
 def read_dataset(
-    spark: SparkSession, location: str, schema: StructType | None = None, files: FileFormat = CSV
+    spark: SparkSession,
+    location: str,
+    schema: StructType | None = None,
+    files: FileFormat = CSV,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema`` from CSV files with header or from Parquet, or fail naming all that are absent.
 
-    The files may give them in any order and letter case; other columns are skipped. A value that does not fit its
-    declared type is null. Without a schema all columns are read, and the types of CSV are inferred in an extra pass.
+    The files may give them in any order and letter case; other columns are skipped. Values are converted as
+    ``converted_sql`` describes. Without a schema all columns are read, and the types of CSV are inferred from all
+    values. See ``CsvFiles`` for damaged records and for ``keep_empty``.
     """
-    paths = [spark_uri(spark, location)]
-    if published := _versions(spark, location, StructType(), CSV).version().parts:
-        paths, files = [part.path for part in published], CSV
+    rows = read_as_stored(spark, location, schema and schema.names, files, keep_empty=keep_empty)
+    if schema is None:
+        return rows if files is PARQUET else with_types(rows, _inferred_schema(rows))
+    return with_types(rows.toDF(*schema.names), schema)
+
+
+def read_as_stored(
+    spark: SparkSession,
+    location: str,
+    names: Sequence[str] | None = None,
+    files: FileFormat = CSV,
+    exact_names: bool = False,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """The named columns, by default all, spelled and typed as the files have them. Those of CSV are text."""
+    paths = [_Location(spark, location).current()]
     try:
-        found = spark.read.load(paths, files.name, inferSchema=schema is None, **files.read_options)
+        if files is PARQUET:
+            return _select_stored(spark.read.parquet(*paths), names, exact_names, location)
+        names = names or first_header(spark, paths)
+        if names and (found := CsvFiles(spark, paths, names, exact_names)):
+            return found.read([found.spelling(name) for name in names], keep_empty).drop(SOURCE_FILE)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise NotStoredError(f"there is no dataset at {location}") from error
-        raise
-    if schema is None:
-        return found
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    raise NotStoredError(f"there is no dataset at {location}")
 
-    spelled = {name.lower(): name for name in found.columns}
-    if absent := [name for name in schema.names if name.lower() not in spelled]:
-        raise MissingColumnsError(absent, location)
-    types = {spelled[field.name.lower()]: field.dataType for field in schema}
-    if files is PARQUET:
-        return found.select([F.col(name).try_cast(wanted) for name, wanted in types.items()]).toDF(*schema.names)
-    layout = StructType([StructField(name, types.get(name, StringType())) for name in found.columns])
-    return files.read(spark, paths, layout).select(*types).toDF(*schema.names)
+
+def with_types(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, converted to its types."""
+    stored = rows.schema
+    return rows.selectExpr(*[f"{converted_sql(stored[each.name], each.dataType)} AS `{each.name}`" for each in schema])
 
 
 def publish_dataset(rows: DataFrame, location: str, single_file: bool = False, label: str | None = None) -> str:
-    """Make ``rows`` the dataset at ``location`` and return the folder that holds its CSV files.
+    """Make ``rows``, which may derive from it, the CSV dataset at ``location``, and return its full name.
+
+    The dataset is a folder of files or, with ``single_file``, one plain file. That sends every row through one task and
+    is meant for small datasets. A ``label`` takes effect once, which makes a publication safe to retry.
+    """
+    place = _Location(rows.sparkSession, location)
+    if not (label and place.has_published(label)):
+        place.publish(rows, single_file, label)
+    return place.uri
+
 
-    ``single_file`` sends every row through one task. It is meant for small datasets that other tools must open.
+class _Location:
+    """A dataset's place, with a journal of the publications there.
+
+    New files are written aside and entered in the journal. Then the standing dataset moves into the archive, and the
+    new one into its place. After a stop between the two moves, the archived dataset counts as still standing.
     """
-    versions = _versions(rows.sparkSession, location, rows.schema, UNDIVIDED_CSV if single_file else CSV)
-    versions.publish(rows.repartition(1) if single_file else rows, label)
-    return versions.version().parts[0].path
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.uri = Folder(spark, spark_uri(spark, location)).uri
+        parent, _, self._name = self.uri.rpartition("/")
+        self._spark, self._parent, self._archive = spark, Folder(spark, f"{parent}/."), f"{self._name}.versions"
+        self._journal = Revisions(spark, f"{self.uri}.versions/journal")
+
+    def current(self) -> str:
+        return self._full_name(self._standing())
+
+    def has_published(self, label: str) -> bool:
+        entries = map(self._journal.read, range(self._journal.latest(), -1, -1))
+        return any(entry["label"] == label and not self._parent.has(entry["incoming"]) for entry in entries)
+
+    def publish(self, rows: DataFrame, single_file: bool, label: str | None) -> None:
+        incoming = f"{self._archive}/incoming-{uuid.uuid4().hex}"
+        if single_file:
+            UNDIVIDED_CSV.write(rows.repartition(1), self._full_name(incoming))
+            (part,) = (name for name in Folder(self._spark, self._full_name(incoming)).names() if name.endswith(".csv"))
+            incoming = f"{incoming}/{part}"
+        else:
+            CSV.write(rows, self._full_name(incoming))
+
+        is_taken, number = self._parent.has(self._name), self._journal.latest() + 1
+        earlier = f"{self._archive}/before-{number:06d}-{self._name}" if is_taken else self._standing()
+        self._journal.write({"label": label, "incoming": incoming, "earlier": earlier}, number)
+        if is_taken:
+            self._parent.move(self._name, earlier, with_checksum=True)
+        # A checksum beside the dataset would make Spark refuse the next file that another tool puts there.
+        self._parent.move(incoming, self._name, with_checksum=False)
+
+    def _standing(self) -> str:
+        if self._parent.has(self._name) or self._journal.latest() < 0:
+            return self._name
+        last = self._journal.read()
+        return last["earlier"] if self._parent.has(last["incoming"]) else self._name
+
+    def _full_name(self, name: str) -> str:
+        return f"{self._parent.uri.rstrip('/')}/{name}"
+
+
+def _select_stored(rows: DataFrame, names: Sequence[str] | None, exact_names: bool, location: str) -> DataFrame:
+    fold = str if exact_names else str.lower
+    spelled, names = {fold(name): name for name in rows.columns}, names or rows.columns
+    if absent := [name for name in names if fold(name) not in spelled]:
+        raise MissingColumnsError(absent, location)
+    return rows.select(*[f"`{spelled[fold(name)]}`" for name in names])
 
 
-def _versions(spark: SparkSession, location: str, schema: StructType, files: FileFormat) -> VersionedTable:
-    return VersionedTable(spark, f"{spark_uri(spark, location)}.versions", schema, files)
+def _inferred_schema(texts: DataFrame) -> StructType:
+    columns = [F.col(f"`{name}`") for name in texts.columns]
+    widths = texts.agg(*[F.max(F.when(text.isNotNull(), type_width(text))) for text in columns]).first()
+    types = [TYPES_BY_WIDTH[-1 if width is None else width] for width in widths]
+    return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in zip(texts.columns, types)))

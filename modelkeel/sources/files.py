@@ -1,4 +1,4 @@
-"""Small metadata files on any file system that Spark can reach. Datasets never pass through here."""
+"""Small metadata files and folder entries on any file system that Spark can reach. No rows pass through here."""
 
 import json
 import uuid
@@ -23,7 +23,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._to_path(spark_uri(spark, location))
-        self._file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = self._with_checksums = path.getFileSystem(spark._jsc.hadoopConfiguration())
         if is_instance_of(spark.sparkContext._gateway, self._file_system, "org.apache.hadoop.fs.LocalFileSystem"):
             # Otherwise every file would get a checksum file beside it.
             self._file_system = self._file_system.getRawFileSystem()
@@ -57,6 +57,13 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise PublicationError(f"{self.uri}/{name} was written by someone else")
 
+    def move(self, name: str, new_name: str, with_checksum: bool) -> None:
+        """Rename a file or folder, with or without the checksum file that a local one may have. Nothing is replaced."""
+        source, target = self._to_path(self._path, name), self._to_path(self._path, new_name)
+        file_system = self._with_checksums if with_checksum else self._file_system
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise PublicationError(f"{self.uri}/{name} could not be moved to {new_name}")
+
 
 class Revisions:
     """A JSON document whose revisions are kept as numbered files, starting at 0."""

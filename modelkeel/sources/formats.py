@@ -3,9 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from modelkeel.errors import UnfitValueError
+from modelkeel.functions.numbers import UNFIT_VALUE
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -18,7 +23,12 @@ class FileFormat:
 
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Write to a folder that must not exist yet."""
-        rows.write.save(folder, self.name, partitionBy=list(partition_by), **self.write_options)
+        try:
+            rows.write.save(folder, self.name, partitionBy=list(partition_by), **self.write_options)
+        except (PySparkException, Py4JJavaError) as error:
+            if complaint := UNFIT_VALUE.search(str(error)):
+                raise UnfitValueError(complaint[0]) from error
+            raise
 
 
 PARQUET = FileFormat("parquet")
@@ -41,13 +51,10 @@ CSV = FileFormat(
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        # Each file will be read by a single task.
+        # A file with line breaks inside values will be read by a single task.
         "maxRecordsPerFile": 250_000,
     },
 )
 
-# For files without line breaks inside values. Many tasks can then share one large file.
-SPLITTABLE_CSV = FileFormat("csv", {**CSV.read_options, "multiLine": False}, CSV.write_options)
-
 # For writing everything that a task holds to one file.
 UNDIVIDED_CSV = FileFormat("csv", CSV.read_options, {**CSV.write_options, "maxRecordsPerFile": 0})

@@ -3,7 +3,7 @@
 Spark cannot overwrite a folder that the same job reads, and an overwrite that stops midway loses the data. Here
 rows are only ever written to new folders (parts), and a version is a short list of parts. A version appears when
 its list does, so readers see all of it or none, and earlier versions stay readable. Moving a batch from one table
-to another only lists its part there; no row is copied.
+to another only lists its part there; no row is copied. Most versions are stored as their change to the one before.
 
 One application may write to a table at a time. Its threads may share the object.
 """
@@ -12,12 +12,14 @@ import io
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +30,9 @@ from modelkeel.sources.formats import PARQUET, FileFormat
 from modelkeel.sources.workspace import arrow_table, as_schema, local_frame
 from modelkeel.spec import require_columns
 
+# This many files of ``append_records`` are merged into one part.
+MOST_SMALL_FILES = 256
+
 _BATCH_FOLDER = "batch_name"
 _NULL_BATCH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,6 +53,10 @@ class Version:
     parts: tuple[Part, ...] = ()
     labels: Mapping[str, int] = field(default_factory=dict)
 
+    def changed(self, added: Iterable[Part], dropped: Collection[Part], label: str | None) -> "Version":
+        labels = {**self.labels, label: self.number + 1} if label else self.labels
+        return Version(self.number + 1, (*(part for part in self.parts if part not in dropped), *added), labels)
+
 
 class VersionedTable:
     """A table with a declared schema. Before its first version it has columns but no rows.
@@ -63,21 +72,33 @@ class VersionedTable:
         self._files = files
         self._versions = Revisions(spark, f"{self.uri}/versions")
         self._last_read = Version()
-        self._commit_lock = threading.Lock()
+        self._commit_lock, self._merge_lock = threading.Lock(), threading.Lock()
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the current one."""
         number = self._versions.latest() if number is None else number
-        version = self._last_read
-        if version.number != number:
-            stored = self._versions.read(number)
-            version = Version(number, tuple(Part(**part) for part in stored["parts"]), stored["labels"])
-            self._last_read = version
+        version, changes = self._last_read, []
+        while number != version.number:
+            stored = self._versions.read(number) if number >= 0 else asdict(Version())
+            if "parts" in stored:
+                version = Version(number, _parts(stored["parts"]), stored["labels"])
+            else:
+                changes.append(stored)
+                number -= 1
+        for change in reversed(changes):
+            version = version.changed(_parts(change["added"]), set(_parts(change["dropped"])), change["label"])
+        self._last_read = version
         return version
 
     def has_label(self, label: str | None) -> bool:
         return label in self.version().labels
 
+    def added_by(self, label: str) -> list[Part]:
+        """The parts that the change with that label brought."""
+        number = self.version().labels[label]
+        before = set(self.version(number - 1).parts)
+        return [part for part in self.version(number).parts if part not in before]
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. A part counts as often as it is listed."""
         listed = Counter(self.version(number).parts)
@@ -112,17 +133,20 @@ class VersionedTable:
             current = self.version()
             if label in current.labels:
                 return
-            number = current.number + 1
-            labels = {**current.labels, label: number} if label else current.labels
-            version = Version(number, (*filter(keep, current.parts), *parts), labels)
-            self._versions.write(asdict(version), number)
+            added, dropped = list(parts), {part for part in current.parts if not keep(part)}
+            version = current.changed(added, dropped, label)
+            change = {"added": [*map(asdict, added)], "dropped": [*map(asdict, dropped)], "label": label}
+            self._versions.write(asdict(version) if _is_stored_whole(version.number) else change, version.number)
             self._last_read = version
 
     def publish(self, rows: DataFrame, label: str | None = None, min_rows: int = 0) -> None:
         """Replace the table's rows, which ``rows`` may derive from. Fewer than ``min_rows`` rows are refused."""
         if self.has_label(label):
             return
-        part = self.stage(rows)
+        try:
+            part = self.stage(rows)
+        except (PySparkException, Py4JJavaError) as error:
+            raise PublicationError(f"a new version of {self.uri} could not be written: {error}") from error
         if min_rows and (written := self.read_parts([part]).count()) < min_rows:
             raise PublicationError(f"{self.uri} would hold {written} rows, fewer than the {min_rows} required")
         self.commit([part], label, keep=lambda part: False)
@@ -143,9 +167,26 @@ class VersionedTable:
         name = f"parts/{uuid.uuid4().hex}.parquet"
         self._folder.create(name, content.getvalue())
         self.commit([Part(f"{self.uri}/{name}", batch)], label)
+        self._merge_small_files()
+
+    def _merge_small_files(self) -> None:
+        with self._merge_lock:
+            small = {part for part in self.version().parts if part.path.endswith(".parquet")}
+            if len(small) >= MOST_SMALL_FILES:
+                merged = self.stage(self.read_parts(list(small)).coalesce(1))
+                self.commit([merged], keep=lambda part: part not in small)
 
     def _new_folder(self) -> str:
         return f"{self.uri}/parts/{uuid.uuid4().hex}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return require_columns(rows, self.schema.names).to(self.schema)
+
+
+def _parts(stored: Iterable[dict]) -> tuple[Part, ...]:
+    return tuple(Part(**part) for part in stored)
+
+
+def _is_stored_whole(number: int) -> bool:
+    """Four versions in each doubling of their count are. All of them together then grow in proportion to that count."""
+    return number % (1 << max(number.bit_length() - 3, 0)) == 0

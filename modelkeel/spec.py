@@ -50,6 +50,12 @@ class DatasetSpec:
     def schema_of(self, columns: Iterable[str]) -> StructType:
         return StructType([self.schema[name] for name in columns])
 
+    def input_schema(self, columns: Iterable[str]) -> StructType:
+        """Like ``schema_of``, but with doubles for integers, so that any number in a file counts as it stands."""
+        wide = {IntegerType(): DoubleType()}
+        fields = self.schema_of(columns)
+        return StructType([StructField(each.name, wide.get(each.dataType, each.dataType)) for each in fields])
+
     def to_document(self) -> dict:
         """The spec as JSON values."""
         return {**vars(self), "schema": self.schema.jsonValue()}
@@ -103,3 +109,10 @@ CHURN = DatasetSpec(
     flags=("seniorcitizen",),
     nonzero=("tenure",),
 )
+
+# The features and the label as the provider's own CSV files spell them.
+CHURN_HEADER = (
+    "gender", "SeniorCitizen", "Partner", "Dependents", "tenure", "PhoneService", "MultipleLines", "InternetService",
+    "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies", "Contract",
+    "PaperlessBilling", "PaymentMethod", "MonthlyCharges", "TotalCharges", "Churn",
+)

@@ -1,36 +1,32 @@
-"""The monthly workflow, driven by the arrival of Parquet files at a landing location.
+"""The monthly workflow, driven by the arrival of Parquet or CSV files at a landing location.
 
-All files of a batch must be in place when the stream starts, for instance by moving its finished folder in. A batch
-is known by its month: files of a month that was consumed before are taken to be a redelivery, and are skipped with a
-warning.
+The files of a month that have arrived when the stream starts form its batch. Files that come later form a further
+batch of that month, without the rows whose ``record_id`` was delivered before.
 """
 
-import logging
 from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from modelkeel.jobs.monthly import MonthlyWorkflow
-from modelkeel.jobs.upkeep import batch_names
 from modelkeel.session import background_jobs
-from modelkeel.sources.tables import BATCH, batched_schema
+from modelkeel.sources.formats import PARQUET, FileFormat
+from modelkeel.sources.tables import batched_schema
 from modelkeel.sources.versioned import Part, VersionedTable
-from modelkeel.streaming.files import arriving_files, catch_up
-
-_log = logging.getLogger(__name__)
+from modelkeel.streaming.files import arriving_files, catch_up, catch_up_on_csv
 
 _SCORES = "model_run_id string, log_odds double, probability double, prediction string"
 
 
-def consume_arriving_batches(landing: str, workflow: MonthlyWorkflow) -> None:
+def consume_arriving_batches(landing: str, workflow: MonthlyWorkflow, files: FileFormat = PARQUET) -> None:
     """Take each batch that has arrived through the workflow, by ascending month, and end."""
-    _on_arrival(landing, workflow, workflow.run)
+    _on_arrival(landing, files, workflow, workflow.run)
 
 
-def score_and_retrain(landing: str, workflow: MonthlyWorkflow) -> DataFrame:
+def score_and_retrain(landing: str, workflow: MonthlyWorkflow, files: FileFormat = PARQUET) -> DataFrame:
     """Score each arriving batch with the model in service, then consume it and switch to the model it leads to.
 
     Return all predictions so far, with the ``model_run_id`` that made them. No batch is ever scored by a model that
@@ -54,19 +50,19 @@ def score_and_retrain(landing: str, workflow: MonthlyWorkflow) -> DataFrame:
                 if workflow.led_to_promotion(batch):
                     in_service = submit_training(workflow.retrain, batch)
 
-    _on_arrival(landing, workflow, work_through_batches)
+    _on_arrival(landing, files, workflow, work_through_batches)
     return predictions.read()
 
 
-def _on_arrival(landing: str, workflow: MonthlyWorkflow, work: Callable[[], None]) -> None:
+def _on_arrival(landing: str, files: FileFormat, workflow: MonthlyWorkflow, work: Callable[[], None]) -> None:
     """The size of a micro-batch is not limited, because a limit could cut a monthly batch in two."""
 
-    def receive_and_work(rows: DataFrame) -> None:
-        received = {batch.batch for batch in workflow.batches()}
-        if received and (repeated := received & batch_names(rows, BATCH)):
-            _log.warning("skipping new files of batches that were received before: %s", ", ".join(sorted(repeated)))
-        workflow.receive(rows)
+    def receive_and_work(rows: DataFrame, label: str) -> None:
+        workflow.receive(rows, label=label)
         work()
 
-    arriving = arriving_files(workflow.spark, landing, batched_schema(workflow.spec), workflow.spec.required)
-    catch_up(arriving, f"{workflow.location}/checkpoint", receive_and_work)
+    source = workflow.spark, landing, batched_schema(workflow.spec).add("record_id", LongType()), workflow.spec.required
+    if files is PARQUET:
+        catch_up(arriving_files(*source), f"{workflow.location}/checkpoint", receive_and_work)
+    else:
+        catch_up_on_csv(*source, f"{workflow.location}/csv-checkpoint", receive_and_work)

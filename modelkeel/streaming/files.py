@@ -1,19 +1,26 @@
-"""Streams of arriving Parquet files, and running one until it has caught up."""
+"""Streams of arriving files, and running one until it has caught up."""
 
 import re
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from modelkeel.errors import MissingColumnsError
 from modelkeel.functions.columns import evaluated_once
+from modelkeel.sources.csv_files import SOURCE_FILE, CsvFiles, literal_path
+from modelkeel.sources.datasets import with_types
 from modelkeel.sources.files import spark_uri
+from modelkeel.sources.tables import BATCH
+from modelkeel.sources.workspace import local_frame
 
-# Under a declared schema a column that a file lacks would read as nulls. A required one reads as this value instead.
-_ABSENT = -2_146_913_587
 _COMPLAINT = re.compile(r"absent columns <(?P<columns>[^>]+)> in <(?P<file>[^>]+)>")
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
+_LAST_MONTH_IN_PATH = r".*(?<![0-9a-f])([0-9]{4}-(?:0[1-9]|1[0-2]))(?![0-9a-f])"
 
 
 def arriving_files(
@@ -25,36 +32,42 @@ def arriving_files(
 ) -> DataFrame:
     """The rows of the Parquet files that appear at a location. A file is taken however old it is.
 
-    A file that lacks any of the ``required`` text or number columns fails the scan, so the check needs no pass of
-    its own. ``max_bytes_per_step``, such as ``"500g"``, divides a long backlog into several micro-batches.
+    A file whose own schema lacks any of the ``required`` text or number columns fails the scan, so the check needs no
+    pass of its own. ``max_bytes_per_step``, such as ``"500g"``, divides a long backlog into several micro-batches.
     """
-    marks = {name: f"CAST({_ABSENT} AS {schema[name].dataType.simpleString()})" for name in required}
+    # The reader fills a column that a file's schema lacks with its default. Integers are read as bigint, so that none
+    # can equal this default. Other values would have to guess 50 random bits, which are drawn anew at each start.
+    absent = -(2**52) - secrets.randbits(50)
+    widened = {name for name in required if schema[name].dataType == IntegerType()}
+    types = {each.name: LongType() if each.name in widened else each.dataType for each in schema}
+    marks = {name: f"CAST({absent} AS {types[name].simpleString()})" for name in required}
     defaults = {name: {"EXISTS_DEFAULT": mark} for name, mark in marks.items()}
-    marked = StructType([StructField(each.name, each.dataType, metadata=defaults.get(each.name)) for each in schema])
-    reader = spark.readStream.schema(marked).option("maxFileAge", "36500d")
-    if max_bytes_per_step:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_step)
-    rows = reader.parquet(spark_uri(spark, location))
+    marked = StructType([StructField(name, kind, metadata=defaults.get(name)) for name, kind in types.items()])
+    rows = _reader(spark, marked, max_bytes_per_step).parquet(spark_uri(spark, location))
     if not required:
         return rows
     is_absent = {name: f"`{name}` <=> {mark}" for name, mark in marks.items()}
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in is_absent.items())
     complaint = f"concat('absent columns <', concat_ws(',', {names}), '> in <', _metadata.file_path, '>')"
     check = F.expr(f"if({' OR '.join(is_absent.values())}, raise_error({complaint}), true)")
-    return rows.withColumn("_checked", evaluated_once(check)).drop("_checked")
+    checked = rows.withColumn("_checked", evaluated_once(check))
+    return checked.select(*[F.col(each.name).cast(each.dataType).alias(each.name, metadata={}) for each in schema])
 
 
-def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
-    """Pass everything that has arrived to ``handle``, micro-batch by micro-batch, and end.
+def catch_up(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
+) -> None:
+    """Pass everything that has arrived to ``handle(rows, label)``, micro-batch by micro-batch, and end.
 
-    After a stop the last micro-batch may be passed again, so ``handle`` must be safe to repeat. An error that it
-    raises reaches the caller as itself, not wrapped by Spark.
+    After a stop the last micro-batch may be passed again, with the same label, so ``handle`` must be safe to repeat.
+    An error that it raises reaches the caller as itself, not wrapped by Spark.
     """
     failures: list[Exception] = []
 
-    def guarded(rows: DataFrame, _batch_id: int) -> None:
+    def guarded(rows: DataFrame, batch_id: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            handle(rows)
+            handle(rows, f"stream {stream_id} step {batch_id}")
         except Exception as error:
             found = _COMPLAINT.search(str(error))
             failures.append(MissingColumnsError(found["columns"].split(","), found["file"]) if found else error)
@@ -68,3 +81,36 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], N
         query.stop()
         if failures:
             raise failures[0]
+
+
+def catch_up_on_csv(
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    required: Sequence[str],
+    checkpoint: str,
+    handle: Callable[[DataFrame, str], None],
+    max_bytes_per_step: str | None = None,
+) -> None:
+    """Like ``catch_up`` for the ``.csv`` files that appear anywhere below a location, read by ``CsvFiles``.
+
+    Spark's CSV stream would need one column order for all files, so the stream carries only their names. A row without
+    a batch month takes the last ``YYYY-MM`` in its file's path.
+    """
+
+    def read_and_handle(listing: DataFrame, label: str) -> None:
+        paths = [literal_path(row.file_path) for row in listing.collect()]
+        if not (paths and (files := CsvFiles(spark, paths, required))):
+            handle(local_frame(spark, [], schema), label)
+            return
+        month = F.coalesce(BATCH, F.nullif(F.regexp_extract(SOURCE_FILE, _LAST_MONTH_IN_PATH, 1), F.lit("")))
+        handle(with_types(files.read(schema.names).withColumn(BATCH, month), schema), label)
+
+    reader = _reader(spark, _LISTING, max_bytes_per_step).options(recursiveFileLookup=True, pathGlobFilter=_CSV_NAMES)
+    listing = reader.load(spark_uri(spark, location), "binaryFile").select("_metadata.file_path")
+    catch_up(listing, checkpoint, read_and_handle)
+
+
+def _reader(spark: SparkSession, schema: StructType | str, max_bytes_per_step: str | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes_per_step) if max_bytes_per_step else reader

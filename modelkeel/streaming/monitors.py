@@ -10,17 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import month_of, week_of
-from modelkeel.jobs.upkeep import upsert
 from modelkeel.operators.evaluation import QUALITY_COLUMNS, checkable_predictions, quality
 from modelkeel.operators.prepare import category_values, text_columns, with_feature_names
 from modelkeel.operators.psi import HISTOGRAM_SCHEMA, Baseline
 from modelkeel.operators.tracking import DRIFT_METRIC, metric_columns, next_step, psi_metric
+from modelkeel.sources.keyed import KeyedTable
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.sources.workspace import materialize
 from modelkeel.spec import CHURN, DatasetSpec
 from modelkeel.streaming.files import catch_up
 
 
+def stored_baseline(training: DataFrame, location: str, spec: DatasetSpec = CHURN) -> Baseline:
+    """The baseline at ``location``, which is fitted on ``training`` and stored there if there is none yet."""
+    stored = VersionedTable(training.sparkSession, location, HISTOGRAM_SCHEMA)
+    if stored.version().parts:
+        return Baseline.from_table(stored.read(), spec.numeric)
+    baseline = Baseline.fit(training, spec.numeric)
+    stored.publish(baseline.to_table(training.sparkSession))
+    return baseline
+
+
 def follow_weekly_psi(records: DataFrame, training: DataFrame, location: str, spec: DatasetSpec = CHURN) -> DataFrame:
     """The drift score of each calendar week of ``observed_at`` and numeric feature.
 
@@ -28,16 +38,10 @@ def follow_weekly_psi(records: DataFrame, training: DataFrame, location: str, sp
     micro-batch. The baseline is stored at the first start and kept, because those counts depend on its edges.
     """
     spark, week = records.sparkSession, ["week_start"]
-    stored = VersionedTable(spark, f"{location}/baseline", HISTOGRAM_SCHEMA)
-    if stored.version().parts:
-        baseline = Baseline.from_table(stored.read(), spec.numeric)
-    else:
-        baseline = Baseline.fit(training, spec.numeric)
-        stored.publish(baseline.to_table(spark))
-
+    baseline = stored_baseline(training, f"{location}/baseline", spec)
     scores = VersionedTable(spark, f"{location}/table", "week_start date, feature string, n_rows bigint, psi double")
 
-    def publish_scores(cells: DataFrame) -> None:
+    def publish_scores(cells: DataFrame, _label: str) -> None:
         scores.publish(baseline.compare_tallies(cells, week))
 
     weeks = records.dropna(subset="observed_at").withColumn("week_start", week_of("observed_at"))
@@ -86,6 +90,6 @@ def follow_drift_runs(metrics: DataFrame, location: str, spec: DatasetSpec = CHU
 def _follow(
     summary: DataFrame, keys: Sequence[str], location: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
-    table = VersionedTable(summary.sparkSession, f"{location}/table", summary.schema)
-    catch_up(summary, f"{location}/checkpoint", lambda changed: upsert(table, select(changed), keys), "update")
+    table = KeyedTable(summary.sparkSession, f"{location}/table", summary.schema, keys)
+    catch_up(summary, f"{location}/checkpoint", lambda changed, _: table.upsert(select(changed)), "update")
     return table.read()

@@ -21,7 +21,7 @@ def accumulate_records(records: DataFrame, location: str, spec: DatasetSpec = CH
     """Add the arriving records to the pending set at ``location``, and return that set."""
     require_columns(records, spec.required, "arriving data")
     pending = VersionedTable(records.sparkSession, f"{location}/table", record_schema(spec))
-    catch_up(records, f"{location}/checkpoint", lambda rows: _store_once(pending, rows))
+    catch_up(records, f"{location}/checkpoint", lambda rows, _: _store_once(pending, rows))
     return pending.read()
 
 
@@ -29,7 +29,7 @@ def score_records(records: DataFrame, model_location: str, location: str) -> Dat
     """Add the saved model's predictions for the arriving records to the table at ``location``, and return it."""
     model = Classifier.load(records.sparkSession, model_location)
     predictions = VersionedTable(records.sparkSession, f"{location}/table", _PREDICTIONS)
-    catch_up(records, f"{location}/checkpoint", lambda rows: _store_once(predictions, model.score(rows)))
+    catch_up(records, f"{location}/checkpoint", lambda rows, _: _store_once(predictions, model.score(rows)))
     return predictions.read()
 
 

@@ -6,7 +6,11 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import SparkSession
 
 from modelkeel.sources.tables import table_path
 from modelkeel.spec import CHURN
@@ -131,3 +135,20 @@ def roc_auc(scores: np.ndarray, actual: np.ndarray) -> float | None:
     if actual.all() or not actual.any():
         return None
     return float((np.sign(scores[actual, None] - scores[~actual]).mean() + 1) / 2)
+
+
+def weighted_f1(predicted: np.ndarray, actual: np.ndarray) -> float:
+    def weighted(said: np.ndarray, true: np.ndarray) -> float:
+        return true.mean() * 2 * (said & true).sum() / max(said.sum() + true.sum(), 1)
+
+    return weighted(predicted, actual) + weighted(~predicted, ~actual)
+
+
+def fit_briefly(spark: SparkSession, rows: Rows, max_iter: int) -> Callable[[Rows], np.ndarray]:
+    """The log-odds of plain MLlib, stopped early, on the features that ``fit_encoder`` defines."""
+    training = trainable(rows)
+    encode = fit_encoder(training, rows)
+    examples = spark.createDataFrame(pa.table({"values": list(encode(training)), "label": outcomes(training) * 1.0}))
+    vectors = examples.withColumn("features", array_to_vector(examples["values"]))
+    fitted = LogisticRegression(maxIter=max_iter).fit(vectors.coalesce(1))
+    return lambda others: encode(others) @ fitted.coefficients.toArray() + fitted.intercept

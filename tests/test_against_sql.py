@@ -83,6 +83,10 @@ SQL = {
     streams.stream_new_categories: streams_sql.NEW_CATEGORIES,
     streams.stream_monthly_quality: streams_sql.MONTHLY_QUALITY,
     streams.stream_drift_run_status: streams_sql.DRIFT_RUN_STATUS,
+    streams.stream_csv_batches: streams_sql.CSV_BATCH_VERDICTS,
+    workflows.publish_csv_datasets: datasets_sql.PUBLISHED_CSV_COLUMNS,
+    datasets.repair_training_sets: datasets_sql.REPAIRED_SETS,
+    tracking.replay_drift_runs: uploads_sql.REPLAYED_DRIFT_CHECKS,
 }
 
 NEED_TRAINING_ROWS = [
@@ -94,6 +98,7 @@ NEED_TRAINING_ROWS = [
 
 SIZE_DEPENDENT = [
     *[query for query in SQL if query.__module__ in (uploads.__name__, tracking.__name__, preparation.__name__)],
+    datasets.repair_training_sets,
     datasets.upsert_training_customers,
     drift.categorical_psi_by_month,
     drift.ks_distance_by_month,

@@ -6,18 +6,19 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from modelkeel.functions.csv_text import field_text_sql, header_names, is_well_formed, split_fields
+from modelkeel.functions.csv_text import count_fields, field_text_sql, header_names, split_fields
 from modelkeel.sources.workspace import local_frame
 
 FIELD = r'("([^"]|"")*"|[^",]*)'
 
 
 def split(spark, lines):
-    """By line: whether it is well formed, its texts as a record and its names as a header."""
+    """By line: whether its fields could be counted, its texts as a record and its names as a header."""
     line = F.col("line")
     rows = local_frame(spark, [(each,) for each in lines], "line string").withColumn("fields", split_fields(line))
     texts = F.expr(f"transform(fields, field -> {field_text_sql('field')})")
-    return {row[0]: row[1:] for row in rows.select(line, is_well_formed(line), texts, header_names(line)).collect()}
+    is_counted = F.coalesce(count_fields(line) == F.size("fields"), count_fields(line).isNotNull())
+    return {row[0]: row[1:] for row in rows.select(line, is_counted, texts, header_names(line)).collect()}
 
 
 def test_every_short_line_splits_as_the_csv_module_splits_it(spark):

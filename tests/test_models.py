@@ -5,10 +5,14 @@ import pytest
 from pytest import approx
 
 from modelkeel.errors import SingleClassError
+from modelkeel.jobs.tracker import Tracker
+from modelkeel.operators import studies
 from modelkeel.plans import models, streams, workflows
+from modelkeel.sources.tables import BATCH, load_tables
 from modelkeel.spec import CHURN
 from tests import brute_force, made_up
 from tests.brute_force import by_month, fit_model, labelled, outcomes, probability, roc_auc, trainable
+from tests.comparing import assert_same_rows
 
 TERMS = [*CHURN.categorical, *CHURN.numeric]
 
@@ -50,8 +54,11 @@ def test_quality_by_month(spark, data_dir, production, exact):
         assert found[month].roc_auc == approx(roc_auc(exact(rows), actual), abs=2e-3)
 
 
-def test_cross_validation_holds_out_whole_customers(spark, data_dir, training):
-    found = models.cross_validate_model(spark, data_dir).collect()
+def test_cross_validation_holds_out_whole_customers(spark, data_dir, training, tmp_path):
+    found = models.cross_validate_model(spark, data_dir, str(tmp_path)).collect()
+    logged = Tracker(spark, str(tmp_path)).metrics.read().collect()
+    accuracies = {entry.step_no: entry.metric_value for entry in logged if entry.metric_key == "accuracy"}
+    assert len(logged) == 5 * 4
     fold_of = {row.customerid: row.fold for row in found}
     assert all(fold_of[row.customerid] == row.fold for row in found)
     assert set(fold_of.values()) == set(range(5))
@@ -60,16 +67,24 @@ def test_cross_validation_holds_out_whole_customers(spark, data_dir, training):
         model = fit_model([row for row in rows if fold_of[row["customerid"]] != fold], training)
         expected = probability(model([row for row in rows if fold_of[row["customerid"]] == fold]))
         assert sorted(row.probability for row in found if row.fold == fold) == approx(sorted(expected), abs=1e-3)
+        right = [(row.probability > 0.5) == (row.churn == "Yes") for row in found if row.fold == fold]
+        assert accuracies[fold] == approx(np.mean(right))
 
 
-def test_tuning_marks_the_best_penalty(spark, data_dir, training, production):
-    found, tested = sorted(models.tune_penalty(spark, data_dir).collect()), labelled(production)
+def test_tuning_marks_the_best_penalty(spark, data_dir, training, production, tmp_path):
+    found, tested = sorted(models.tune_penalty(spark, data_dir, str(tmp_path)).collect()), labelled(production)
     assert [row.penalty for row in found] == [0, 0.001, 0.01, 0.1, 1]
     for row in found:
         model = fit_model(trainable(training), training, row.penalty)
         assert (row.n_tested, row.roc_auc) == (len(tested), approx(roc_auc(model(tested), outcomes(tested)), abs=1e-3))
     assert [row for row in found if row.is_best] == [max(found, key=lambda row: row.roc_auc)]
 
+    tracker = Tracker(spark, str(tmp_path))
+    runs = tracker.param_calls.read().join(tracker.metrics.read(), "run_id").collect()
+    saved = [path.parent.name for path in tmp_path.glob("artifacts/*/model")]
+    logged = sorted((float(run.param_value), run.metric_value, run.run_id in saved) for run in runs)
+    assert logged == [(row.penalty, row.roc_auc, row.is_best) for row in found]
+
 
 @pytest.mark.parametrize("one_sided", ["train_data", "prod_data"])
 def test_tuning_needs_both_labels(spark, tmp_path, one_sided):
@@ -79,12 +94,13 @@ def test_tuning_needs_both_labels(spark, tmp_path, one_sided):
         models.tune_penalty(spark, made_up.write_tables(tmp_path, tables))
 
 
-def test_iteration_limits_are_measured_against_the_exact_fit(spark, data_dir, production, exact):
+def test_iteration_limits_are_measured_against_the_exact_fit(spark, data_dir, training, production, exact):
     found, tested = sorted(models.compare_iteration_limits(spark, data_dir).collect()), labelled(production)
-    assert found[0].max_iter == 2
-    assert found[0].auc_lost != 0
-    for row in found:
-        assert row.roc_auc + row.auc_lost == approx(roc_auc(exact(tested), outcomes(tested)), abs=1e-3)
+    fits = {limit: brute_force.fit_briefly(spark, training, limit) for limit in (2, 5, 10)} | {500: exact}
+    areas = {limit: roc_auc(fit(tested), outcomes(tested)) for limit, fit in fits.items()}
+    for row, (limit, area) in zip(found, areas.items(), strict=True):
+        assert row[:3] == (limit, len(tested), approx(area, abs=1e-3 if limit == 500 else 1e-6))
+        assert row.auc_lost == approx(areas[500] - area, abs=1e-3)
 
 
 def test_a_leaked_label_makes_any_model_look_perfect(spark, data_dir, training, exact):
@@ -106,6 +122,23 @@ def test_backtest_trains_on_earlier_batches_only(spark, data_dir, training, prod
     assert sorted(map(tuple, models.backtest_retraining(spark, data_dir).collect())) == expected
 
 
+def test_rare_categories_do_not_change_a_backtest(spark, awkward_dir, monkeypatch):
+    expected = models.backtest_retraining(spark, awkward_dir).collect()
+    monkeypatch.setattr("modelkeel.operators.vocabulary.COMMON_CATEGORIES", 4)
+    assert_same_rows(models.backtest_retraining(spark, awkward_dir), expected)
+
+
+def test_the_jobs_of_a_backtest_do_not_grow_with_its_batches(spark, small_dir):
+    training, production = load_tables(spark, small_dir, "train_data", "prod_data")
+    context, n_jobs = spark.sparkContext, []
+    for months in (2, 12):
+        context.setJobGroup(f"{months} months", "backtest")
+        studies.backtest(training, production.where(f"month({BATCH}) <= {months}"), BATCH).collect()
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{months} months")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < n_jobs[1] < 1.5 * n_jobs[0]
+
+
 def test_without_a_training_set_the_first_model_is_absent(spark, untrained_dir):
     first, second, *_ = sorted(models.backtest_retraining(spark, untrained_dir).collect())
     january = next(iter(by_month(brute_force.read(untrained_dir, "prod_data")).values()))
@@ -149,3 +182,8 @@ def test_training_job_reports_consistent_quality(spark, data_dir, training):
     assert report.accuracy == report.weighted_recall == approx((report.n_true_yes + n_true_no) / report.n_rows)
     assert report.accuracy > max(rate, 1 - rate) - 0.02
     assert report.log_loss < brute_force.log_loss(np.full(len(actual), np.log(rate / (1 - rate))), actual)
+
+    log_odds = brute_force.fit_briefly(spark, training, max_iter=2)(trainable(training))
+    assert (report.n_predicted_yes, report.n_true_yes) == ((log_odds > 0).sum(), (log_odds[actual] > 0).sum())
+    assert report.f1_score == approx(brute_force.weighted_f1(log_odds > 0, actual))
+    assert report.log_loss == approx(brute_force.log_loss(log_odds, actual), abs=1e-9)

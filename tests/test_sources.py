@@ -2,7 +2,6 @@
 
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -12,9 +11,11 @@ from modelkeel.errors import MissingColumnsError, NoSharedFolderError, NotStored
 from modelkeel.jobs import upkeep
 from modelkeel.jobs.combine import combine_datasets
 from modelkeel.jobs.ingest import UploadStore
+from modelkeel.plans.datasets import version_summaries
 from modelkeel.sources.datasets import publish_dataset, read_dataset
 from modelkeel.sources.files import Revisions, spark_uri
-from modelkeel.sources.formats import PARQUET, SPLITTABLE_CSV
+from modelkeel.sources.formats import PARQUET
+from modelkeel.sources.keyed import KeyedTable
 from modelkeel.sources.tables import BATCH, batched_schema, record_schema
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.sources.workspace import local_frame, scratch_folder
@@ -46,7 +47,7 @@ def test_every_value_but_empty_text_survives_csv(spark, tmp_path_factory, record
 
 def test_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Note,TotalCharges,Tenure\nx, ,7\ny,12.5,seven\n")
-    rows = read_dataset(spark, str(tmp_path / "a.csv"), CHURN.schema_of(["tenure", "totalcharges"]), SPLITTABLE_CSV)
+    rows = read_dataset(spark, str(tmp_path / "a.csv"), CHURN.schema_of(["tenure", "totalcharges"]))
     assert rows.dtypes == [("tenure", "int"), ("totalcharges", "string")]
     assert_same_rows(rows, [(7, " "), (None, "12.5")])
 
@@ -67,8 +68,8 @@ def test_combining_into_a_header_only_input_once_per_run(spark, tmp_path):
     pending = write_csv(tmp_path / "pending.csv", [])
     batch = write_csv(tmp_path / "batch.csv", [customer(), customer()], CHURN.schema.names[::-1])
     for run_id in ("first", "first", "second"):
-        folder = combine_datasets(spark, run_id, pending, batch, pending, single_file=True)
-    assert len(list(Path(urlparse(folder).path).glob("*.csv"))) == 1
+        combine_datasets(spark, run_id, pending, batch, pending, single_file=True)
+    assert Path(pending).is_file()
     assert_same_rows(read_dataset(spark, pending, REQUIRED), [[customer()[name] for name in CHURN.required]] * 4)
 
 
@@ -92,7 +93,7 @@ def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, table):
 
 def test_a_write_that_fails_midway_leaves_the_current_version(spark, table):
     table.publish(spark.range(2))
-    with pytest.raises(Exception, match="disk full"):
+    with pytest.raises(PublicationError, match="disk full"):
         table.publish(spark.range(1000, numPartitions=4).where("if(id = 999, raise_error('disk full'), true)"))
     with pytest.raises(PublicationError):
         table.publish(spark.range(1), min_rows=2)
@@ -100,6 +101,54 @@ def test_a_write_that_fails_midway_leaves_the_current_version(spark, table):
     assert (reopened.version().number, ids(reopened.read())) == (0, [0, 1])
 
 
+def test_version_summaries_agree_with_each_version_as_read(spark, tmp_path):
+    training = VersionedTable(spark, str(tmp_path), batched_schema())
+    training.publish(frame(spark, "train_data", [customer(tenure=None)]))
+    for month in (1, 2):
+        upkeep.append_new_batches(training, frame(spark, "prod_data", [record(1, month, churn="Yes")] * month), BATCH)
+    measures = "count(*)", "count_if(churn = 'Yes')", "coalesce(sum(tenure), 0)"
+    expected = [(number, *training.read(number).selectExpr(*measures).first()) for number in range(3)]
+    assert_same_rows(version_summaries(training).drop(BATCH, "is_current"), expected)
+
+
+def test_metadata_grows_in_proportion_to_the_changes_and_small_files_are_merged(spark, tmp_path, table):
+    sizes = {}
+    for number in range(400):
+        table.append_records([(number,)], label=f"call {number}")
+        if number + 1 in (50, 200):
+            sizes[number + 1] = sum(path.stat().st_size for path in tmp_path.rglob("*.json"))
+    assert sizes[200] < 4.5 * sizes[50]
+    reopened = VersionedTable(spark, table.uri, table.schema)
+    assert reopened.version() == table.version() and len(reopened.version().parts) < 200
+    assert (ids(reopened.read()), ids(reopened.read(98))) == (list(range(400)), list(range(99)))
+
+
+def test_an_upsert_writes_only_its_own_rows_until_changes_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("modelkeel.sources.keyed.MOST_CHANGES", 2)
+    rows = spark.range(100).selectExpr("id", "0 AS value")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.upsert(rows)
+    for value in range(1, 5):
+        table.upsert(spark.range(1).selectExpr("id", f"{value} AS value"))
+    assert spark.read.parquet(str(tmp_path / "parts" / "*")).count() == 100 + 4 + 1
+    assert_same_rows(table.read(), [(number, 0 if number else 4) for number in range(100)])
+    table.upsert(spark.range(1, 120).selectExpr("id", "9 AS value"))
+    assert_same_rows(table.read(), [(number, 9 if number else 4) for number in range(120)])
+
+
+def test_repairing_keeps_repeats_within_a_batch_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("modelkeel.operators.batches.COPIES_PER_TASK", 2)
+    training, pending = (VersionedTable(spark, str(tmp_path / name), batched_schema()) for name in ("train", "pending"))
+    january, february = [record(1, tenure=1)] * 5 + [record(2, tenure=2)] * 2, [record(3, 2, tenure=3)]
+    training.publish(frame(spark, "train_data", january * 6 + [customer(tenure=9, monthlycharges=-0.0)] * 2))
+    pending.publish(frame(spark, "untrained_data", january + february * 4))
+    for _ in range(2):
+        upkeep.repair_sets(training, pending, BATCH)
+        assert_same_rows(training.read().groupBy("tenure").count(), [(1, 5), (2, 2), (9, 2)])
+        assert_same_rows(pending.read().select("tenure"), [(3,)])
+    assert str(training.read().where("tenure = 9").first().monthlycharges) == "-0.0"
+
+
 def test_a_labelled_change_takes_effect_once(spark, table):
     for _ in range(2):
         table.append(spark.range(1), label="rows")

@@ -4,20 +4,23 @@ import random
 
 import pytest
 
-from modelkeel.errors import MissingColumnsError
-from modelkeel.jobs.monthly import MonthlyWorkflow
+from modelkeel.errors import DamagedFileError, MissingColumnsError
+from modelkeel.jobs import upkeep
+from modelkeel.jobs.monthly import MonthlyWorkflow, Rules
 from modelkeel.operators.model import QUICK_FIT, Classifier
 from modelkeel.plans import streams, streams_sql
-from modelkeel.sources.tables import load_table, load_tables, record_schema, table_path
+from modelkeel.sources.formats import CSV
+from modelkeel.sources.tables import BATCH, load_table, load_tables, record_schema, table_path
 from modelkeel.sources.versioned import VersionedTable
 from modelkeel.spec import CHURN
 from modelkeel.streaming import monitors
 from modelkeel.streaming.batches import consume_arriving_batches, score_and_retrain
+from modelkeel.streaming.csv_batches import CsvIntake
 from modelkeel.streaming.files import arriving_files
 from modelkeel.streaming.records import accumulate_records, score_records
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import SHIFTED, STEADY, TRAINING, frame, record, write_file
+from tests.made_up import SHIFTED, STEADY, TRAINING, frame, record, write_csv, write_file
 
 
 class Stopped(Exception):
@@ -113,7 +116,8 @@ def test_a_file_that_lacks_columns_is_named_and_nothing_of_it_is_stored(spark, t
         stream = arriving_files(spark, str(tmp_path / "landing"), record_schema(), CHURN.required)
         return accumulate_records(stream, str(tmp_path / "state"))
 
-    write_file(tmp_path / "landing" / "nulls.parquet", "prod_data", [record(1, tenure=None, churn=None)])
+    extreme = {"seniorcitizen": -(2**31), "totalcharges": "-2146913587"}
+    write_file(tmp_path / "landing" / "nulls.parquet", "prod_data", [record(1, tenure=None, churn=None, **extreme)])
     assert start().count() == 1
     write_file(tmp_path / "landing" / "short.parquet", "prod_data", [record(2)], ("tenure", "monthlycharges", "churn"))
     with pytest.raises(MissingColumnsError, match="short.parquet") as refusal:
@@ -123,7 +127,7 @@ def test_a_file_that_lacks_columns_is_named_and_nothing_of_it_is_stored(spark, t
 
 
 @pytest.mark.parametrize("job", [consume_arriving_batches, score_and_retrain])
-def test_batches_take_effect_once_despite_a_stop_and_a_redelivery(spark, tmp_path, stop_after_commit, caplog, job):
+def test_batches_take_effect_once_despite_a_stop_and_a_redelivery(spark, tmp_path, stop_after_commit, job):
     def open_workflow():
         return MonthlyWorkflow(spark, str(tmp_path / "workflow"))
 
@@ -137,7 +141,6 @@ def test_batches_take_effect_once_despite_a_stop_and_a_redelivery(spark, tmp_pat
     stop_after_commit(start, "/training")
     write_file(tmp_path / "landing" / "again.parquet", "prod_data", STEADY)
     predictions = start()
-    assert "received before: 2023-01-01" in caplog.text
 
     steps = open_workflow().steps.read().select("batch", "drift_detected", "pending_rows", "train_rows")
     assert_same_rows(steps, [("2023-01-01", 0, 20, 20), ("2023-02-01", 1, 0, 45)])
@@ -147,3 +150,48 @@ def test_batches_take_effect_once_despite_a_stop_and_a_redelivery(spark, tmp_pat
     files = set(tmp_path.rglob("*"))
     start()
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_later_files_of_a_month_are_stored_in_full(spark, tmp_path):
+    workflow = MonthlyWorkflow(spark, str(tmp_path / "workflow"), Rules(threshold=99))
+    workflow.start_from(frame(spark, "train_data", TRAINING))
+    for name, rows in {"first": STEADY[:10], "second": STEADY[8:] + STEADY[-1:], "again": STEADY}.items():
+        write_file(tmp_path / "landing" / f"{name}.parquet", "prod_data", rows)
+        consume_arriving_batches(str(tmp_path / "landing"), MonthlyWorkflow(spark, workflow.location, workflow.rules))
+    steps = workflow.steps.read().select("batch", "batch_rows", "pending_rows")
+    assert_same_rows(steps, [("2023-01-01", 10, 10), ("2023-01-01 part 2", 11, 21)])
+    assert sorted(row.tenure for row in workflow.pending.read().collect()) == [*range(1, 21), 20]
+
+
+def test_exported_months_feed_the_workflow(spark, tmp_path):
+    export = VersionedTable(spark, str(tmp_path / "export"), record_schema(), CSV)
+    upkeep.replace_batches(export, frame(spark, "prod_data", STEADY + SHIFTED), BATCH)
+    workflow = MonthlyWorkflow(spark, str(tmp_path / "workflow"), Rules(threshold=99))
+    workflow.start_from(frame(spark, "train_data", TRAINING))
+    consume_arriving_batches(export.uri, workflow, CSV)
+    assert_same_rows(workflow.steps.read().select("batch", "batch_rows"), [("2023-01-01", 20), ("2023-02-01", 5)])
+
+
+def test_csv_deliveries_of_a_month_revise_its_verdict_once_each(spark, tmp_path, stop_after_commit):
+    def start():
+        intake = CsvIntake(spark, str(tmp_path / "state"))
+        intake.take_arrived(str(tmp_path / "landing"), frame(spark, "train_data", TRAINING))
+        return intake.pending.read().count(), intake.verdicts.read().select("drift_detected").collect()
+
+    (month := tmp_path / "landing" / "2023-01").mkdir(parents=True)
+    write_csv(month / "first half.csv", TRAINING[:10])
+    assert start() == (10, [(1,)])
+    write_csv(month / "second.csv", TRAINING[10:15], CHURN.required[::-1])
+    write_csv(month / "third.csv", TRAINING[15:])
+    stop_after_commit(start, "/pending")
+    assert start() == (20, [(0,)])
+    files = set(tmp_path.rglob("*"))
+    assert start() == (20, [(0,)]) and set(tmp_path.rglob("*")) == files
+
+    write_csv(month / "late.csv", TRAINING, CHURN.features)
+    with pytest.raises(MissingColumnsError, match="late.csv lacks required columns: churn"):
+        start()
+    # A record that is cut short on purpose.
+    (month / "late.csv").write_text(",".join(CHURN.required) + "\nMale,0\n")
+    with pytest.raises(DamagedFileError):
+        start()

@@ -6,7 +6,8 @@ import pytest
 
 from modelkeel.errors import MissingMetricError
 from modelkeel.jobs.tracker import Tracker
-from modelkeel.plans import tracking
+from modelkeel.operators.evaluation import QUALITY_METRICS
+from modelkeel.plans import evaluation, tracking
 from modelkeel.sources.tables import load_table, load_tables
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -75,6 +76,17 @@ def test_the_highest_step_is_current_however_it_was_logged(spark, tracker):
     assert tracker.current_metrics("run") == {"loss": 0.2, "roc_auc": 0.75}
 
 
+@pytest.mark.parametrize(
+    "query, columns",
+    [(evaluation.weighted_metrics_by_run, QUALITY_METRICS), (evaluation.roc_auc_by_run, {"roc_auc": "roc_auc"})],
+)
+def test_reports_log_what_they_return(spark, awkward_dir, tracker, query, columns):
+    report = query(spark, awkward_dir, tracker.uri).collect()
+    entries = [(row.run_id, key, row[column]) for row in report for key, column in columns.items()]
+    logged = tracker.metrics.read().select("run_id", "metric_key", "metric_value")
+    assert_same_rows(logged, [entry for entry in entries if entry[2] is not None])
+
+
 def test_a_verdict_that_was_never_logged_is_an_error(tracker):
     tracker.log_metrics("run", {"psi_tenure": 0.0})
     with pytest.raises(MissingMetricError, match="drift_detected"):

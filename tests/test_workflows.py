@@ -1,7 +1,7 @@
 """The monthly and the training workflow: their outcomes, what they store, and stops at any point."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import islice
 from unittest import mock
 
@@ -9,17 +9,18 @@ import pytest
 from pytest import approx
 
 from modelkeel.errors import MissingColumnsError, NotStoredError
+from modelkeel.jobs.ingest import UploadStore
 from modelkeel.jobs.monthly import MonthlyWorkflow, Stage
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.jobs.training import train_from_files, unlabelled_rows
 from modelkeel.operators.model import Classifier
 from modelkeel.operators.prepare import is_trainable
 from modelkeel.operators.tracking import execution_outcomes
-from modelkeel.plans import streams, uploads, workflows
+from modelkeel.plans import streams, uploads_sql, workflows
 from modelkeel.sources.formats import PARQUET
 from modelkeel.sources.tables import load_table, table_path
 from tests import brute_force, made_up
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import SHIFTED, STEADY, TRAINING, frame
 
 
@@ -118,23 +119,37 @@ def test_a_pending_set_that_is_never_cleared_is_promoted_again(spark, data_dir,
 def test_each_batch_is_scored_by_the_model_from_before_it(spark, data_dir, training, production):
     found = sorted(streams.stream_score_and_retrain(spark, data_dir).collect())
     steps = brute_force.monthly_steps(training, production, threshold=0.1, clear_pending=True)
-    batches, version = brute_force.by_month(production), 0
-    for row, (month, *_, drifted, _, train_rows) in zip(found, steps, strict=True):
+    batches, version, model = brute_force.by_month(production), 0, brute_force.fit_briefly(spark, training, 2)
+    for row, (month, *scores, drifted, _, train_rows) in zip(found, steps, strict=True):
+        assert row.max_psi == approx(max(score for score in scores if score is not None))
+        assert (row.accuracy, row.f1_score, row.roc_auc) == approx(_quality(model, batches[month]))
         assert (row.batch_month, row.drift_detected, row.train_rows) == (month, drifted, train_rows)
         assert (row.n_scored, row.n_labelled) == (len(batches[month]), len(brute_force.labelled(batches[month])))
         assert (row.model_version, row.next_model_version) == (version, version + drifted)
-        version += drifted
-    assert found[0].roc_auc > 0.65
+        if drifted:
+            history = [*training, *(each for each in production if each["batch_month"] <= month)]
+            version, model = version + 1, brute_force.fit_briefly(spark, history, 2)
 
 
 def test_uploads_are_accounted_for_and_consumed_by_month(spark, data_dir, training):
     found = sorted(workflows.consume_uploads_end_to_end(spark, data_dir).collect())
     month_of = {row["file_id"]: _month(row["uploaded_at"]) for row in brute_force.read(data_dir, "csv_files")}
-    fates = {row.batch_month: sum(row[name] for name in row.asDict() if name.startswith("files_")) for row in found}
-    assert fates == Counter(month_of.values())
+    locations = {file_id: rest for file_id, *rest in run_sql(data_dir, uploads_sql.DATASET_URIS)[1]}
+    accepted = {file_id for file_id, *_, passed in run_sql(data_dir, uploads_sql.HEADER_CHECKS)[1] if passed}
+
+    def fate(file_id):
+        bucket, _, _, replaced_at, _ = locations[file_id]
+        if not bucket or _month(replaced_at) == month_of[file_id]:
+            return "files_replaced" if bucket else "files_bad_location"
+        return "files_loaded" if file_id in accepted else "files_refused"
+
+    standing = {file_id for file_id in month_of if fate(file_id) == "files_loaded"}
+    faulty = [file_id for file_id, *_ in run_sql(data_dir, uploads_sql.QUARANTINED_LINES)[1] if file_id in standing]
+    account = Counter((month, fate(file_id)) for file_id, month in month_of.items())
+    account += Counter((month_of[file_id], "faulty_lines") for file_id in faulty)
+    counted = [name for name in found[0].asDict() if name.startswith(("files_", "faulty_"))]
+    assert Counter({(row.batch_month, name): row[name] for row in found for name in counted}) == account
 
-    locations = uploads.resolve_dataset_uris(spark, data_dir).collect()
-    standing = {row.file_id for row in locations if row.bucket and _month(row.replaced_at) != month_of[row.file_id]}
     records = [row.asDict() for row in uploads.ingest_csv_uploads(spark, data_dir).collect() if row.file_id in standing]
     batches = brute_force.by_month([row | {"batch_month": month_of[row["file_id"]]} for row in records])
     promoted = {row["batch_month"] for row in training}
@@ -142,9 +157,29 @@ def test_uploads_are_accounted_for_and_consumed_by_month(spark, data_dir, traini
     expected = brute_force.monthly_steps(training, sum(batches.values(), []), 0.1, True, pending)
     columns = ["psi_tenure", "psi_monthlycharges", "psi_totalcharges", "drift_detected", "pending_rows", "train_rows"]
     assert_same_rows([(row.batch_month, *(row[name] for name in columns)) for row in found if row.batch_rows], expected)
+    history, version = [*training, *pending], 0
+    for row in (row for row in found if row.batch_rows):
+        history, version = history + batches[row.batch_month], version + row.drift_detected
+        assert (row.batch_rows, row.train_version) == (len(batches[row.batch_month]), version)
+        assert row.max_psi == max(row[name] for name in columns[:3] if row[name] is not None)
+        assert row.next_step == ("start_retrain" if row.drift_detected else "end_run")
+        if row.drift_detected:
+            model = brute_force.fit_briefly(spark, history, 2)
+            assert row.retrained_f1 == approx(_quality(model, brute_force.trainable(history))[1])
     assert all((row.retrained_f1 is not None) == (row.drift_detected == 1) for row in found)
 
 
+def test_uploads_fed_in_two_calls_within_a_month_are_all_queued_once(spark, tmp_path, workflow):
+    store, sound = UploadStore(spark, str(tmp_path / "uploads")), ",".join(map(str, made_up.customer().values()))
+    for file_id in (1, 2, 2):
+        upload = {"file_id": file_id, "file_uri": f"s3://b/{file_id}", "uploaded_at": datetime(2023, 1, file_id)}
+        texts = enumerate([made_up.HEADER, sound, sound], 1)
+        lines = [{"file_id": file_id, "line_no": line_no, "line_text": text} for line_no, text in texts]
+        store.feed(workflow, frame(spark, "csv_files", [upload]), frame(spark, "csv_lines", lines))
+    assert workflow.inbox.read().count() == 4
+    assert store.monthly_account().select("files_loaded").collect() == [(2,)]
+
+
 @pytest.mark.parametrize("experiment_exists", [True, False])
 def test_training_workflow_finds_or_creates_its_experiment(spark, tmp_path, experiment_exists):
     tables = made_up.awkward_tables()
@@ -168,5 +203,14 @@ def test_a_training_run_keeps_its_model_metrics_and_unlabelled_rows(spark, awkwa
     assert unlabelled_rows(tracker, "run").read().count() == len(rows) - len(brute_force.labelled(rows)) > 0
 
 
+def _quality(model, rows):
+    """Accuracy, F1 and ROC area on the labelled rows."""
+    if not (tested := brute_force.labelled(rows)):
+        return None, None, None
+    log_odds, actual = model(tested), brute_force.outcomes(tested)
+    accuracy = ((log_odds > 0) == actual).mean()
+    return accuracy, brute_force.weighted_f1(log_odds > 0, actual), brute_force.roc_auc(log_odds, actual)
+
+
 def _month(moment):
     return moment and date(moment.year, moment.month, 1)
