@@ -60,9 +60,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as indexed binary shards, and read back each document's place, length and checksum."""
-    written = TokenStore.write(_texts(spark, data_dir), scratch_folder(spark, "tokens"), tokenizer_path(BYTE_TOKENIZER))
-    return written.read(spark).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    """Write the corpus as binary shards, and fetch each document by its key: its place, length and checksum."""
+    documents = _texts(spark, data_dir)
+    written = TokenStore.write(documents, scratch_folder(spark, "tokens"), tokenizer_path(BYTE_TOKENIZER))
+    return written.fetch(documents).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ accepted. Executors reach the files through Arrow, which knows local or mounted
 
 import json
 import secrets
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain, pairwise
 from math import ceil
 
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem, SubTreeFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelkeel.errors import NotStoredError, PublicationError
@@ -32,13 +34,14 @@ from modelkeel.llm.encoding import Encoder
 from modelkeel.llm.frames import small_batches, whole_text
 from modelkeel.llm.perfect_hash import PILOT
 from modelkeel.llm.ragged import Ragged, mix, offsets_of
+from modelkeel.operators.ordering import first_rows
 from modelkeel.sources.files import Folder
 from modelkeel.sources.shipping import ship_library
 from modelkeel.sources.workspace import materialize, store
 
 COUNT = np.dtype("<i8")
 DOCUMENT = np.dtype([("key", "<i8"), ("has_key", "?"), ("n_tokens", "<u4")])
-SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<i8"), ("n_tokens", "<u4")])
+SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<i8"), ("start", "<i8"), ("n_tokens", "<u4")])
 
 # A shard is closed once it holds this many ids or documents, and an index part holds about this many keys.
 SHARD_TOKENS = 1 << 27
@@ -46,7 +49,9 @@ SHARD_DOCUMENTS = 1 << 20
 PART_KEYS = 100_000
 
 _READ_TOKENS = 1 << 20
-_PART_SEED, _FINGERPRINT_SEED = 3, 4
+_FINGERPRINT_SEED = 4
+_PLACES = "doc_id bigint, shard bigint, offset bigint, start bigint, n_tokens bigint"
+_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
 @dataclass(frozen=True)
@@ -99,7 +104,7 @@ class TokenStore:
     def lookup(self, doc_id: int) -> np.ndarray | None:
         """A document's ids, by four small reads. Fingerprints are one to one, so an absent id always gives None."""
         key, files = np.array([doc_id], np.int64), self._files()
-        name = _index_name(self._parts_of(key)[0])
+        name = _index_name(zlib.crc32(str(doc_id).encode()) % self.index_parts)
         if files.get_file_info(name).type == FileType.NotFound:
             return None
         with files.open_input_file(name) as index:
@@ -112,29 +117,37 @@ class TokenStore:
         with files.open_input_file(_shard_name(slot["shard"], "ids")) as payload:
             return _read(payload, self._id_type, self.id_bytes * slot["offset"], slot["n_tokens"])
 
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        """``lookup`` for any number of keys: the rows of ``read`` for each different ``doc_id`` that is stored.
+
+        Keys go to their index part, and what is found there goes on in file order, so neighbours are read in one piece.
+        """
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            load_part = lru_cache(maxsize=1)(self._load_part)
+            for batch in batches:
+                parts, wanted = batch["part"].to_numpy(), batch["doc_id"].to_numpy()
+                for part in np.unique(parts):
+                    (pilots, slots), own = load_part(part), wanted[parts == part]
+                    if n_keys := len(slots):
+                        found = slots[perfect_hash.slots_of(own, pilots[perfect_hash.buckets_of(own, n_keys)], n_keys)]
+                        places = {"doc_id": own} | {name: found[name].astype(np.int64) for name in SLOT.names[1:]}
+                        yield pa.record_batch(places).filter(found["fingerprint"] == mix(own, _FINGERPRINT_SEED))
+
+        ship_library(keys.sparkSession)
+        wanted = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct().withColumn("part", self._part())
+        places = wanted.repartition("part").sortWithinPartitions("part").mapInArrow(locate, _PLACES)
+        # A place is small but stands for a whole document, so the number of tasks follows the size of the store.
+        n_tasks = max(self.index_parts, keys.sparkSession.sparkContext.defaultParallelism)
+        in_order = places.repartition(n_tasks, F.expr(f"start DIV {_READ_TOKENS // 16}")).sortWithinPartitions("start")
+        return in_order.mapInArrow(self._read_places, _DOCUMENTS)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """All documents: ``doc_id``, ``start`` (the count of ids before it), ``n_tokens`` and ``ids``.
+        """All documents, by a scan: ``doc_id``, ``start`` (the count of ids before it), ``n_tokens`` and ``ids``.
 
         ``ids`` holds little-endian unsigned 32-bit integers, whatever their width in the files.
         """
-
-        def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, records, offsets in self._shard_contents(batches):
-                firsts = np.flatnonzero(np.diff(offsets[1:] // _READ_TOKENS, prepend=-1))
-                with self._files().open_input_file(_shard_name(shard["shard"], "ids")) as payload:
-                    for first, end in pairwise([*firsts, len(records)]):
-                        some, bounds = records[first:end], offsets[first : end + 1]
-                        ids = _read(payload, self._id_type, self.id_bytes * bounds[0], bounds[-1] - bounds[0])
-                        yield pa.record_batch(
-                            {
-                                "doc_id": pa.array(some["key"].copy(), mask=~some["has_key"]),
-                                "start": shard["start"] + bounds[:-1],
-                                "n_tokens": np.diff(bounds),
-                                "ids": Ragged(ids.astype("<u4"), bounds - bounds[0]).to_binary().cast(pa.binary()),
-                            }
-                        )
-
-        return self._shards(spark).mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        return self._shards(spark).mapInArrow(lambda shards: self._read_places(self._list_places(shards)), _DOCUMENTS)
 
     def _write_shards(self, documents: DataFrame, encoder: Encoder, end_id: int, shard_tokens: int) -> None:
         shared = documents.sparkSession.sparkContext.broadcast(encoder)
@@ -173,26 +186,11 @@ class TokenStore:
         return {"shard": shard, "n_documents": n_documents, "n_tokens": n_tokens}
 
     def _write_index(self, spark: SparkSession) -> None:
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, records, offsets in self._shard_contents(batches):
-                keys, firsts = np.unique(records["key"][records["has_key"]], return_index=True)
-                yield pa.record_batch(
-                    {
-                        "part": self._parts_of(keys),
-                        "key": keys,
-                        "start": shard["start"] + offsets[firsts],
-                        "shard": np.full(len(keys), shard["shard"]),
-                        "offset": offsets[firsts],
-                        "n_tokens": np.diff(offsets)[firsts],
-                    }
-                )
-
         def write_part(part: tuple, entries: pa.Table) -> pa.Table:
-            entries = entries.sort_by("start")
-            keys, firsts = np.unique(entries["key"].to_numpy(), return_index=True)
+            keys = entries["doc_id"].to_numpy()
             pilots = perfect_hash.find_pilots(keys)
             places = perfect_hash.slots_of(keys, pilots[perfect_hash.buckets_of(keys, len(keys))], len(keys))
-            fields = [mix(keys, _FINGERPRINT_SEED), *(entries[name].to_numpy()[firsts] for name in SLOT.names[1:])]
+            fields = [mix(keys, _FINGERPRINT_SEED), *(entries[name].to_numpy() for name in SLOT.names[1:])]
             slots = np.rec.fromarrays(fields, SLOT)[np.argsort(places)]
             # Every attempt writes the same bytes, and the file appears whole.
             files, draft = self._files(), f"index/.{secrets.token_hex(8)}.draft"
@@ -201,8 +199,8 @@ class TokenStore:
             files.move(draft, _index_name(part[0].as_py()))
             return pa.table({"n_keys": [len(keys)]})
 
-        schema = "part bigint, key bigint, start bigint, shard bigint, offset bigint, n_tokens bigint"
-        entries = self._shards(spark).mapInArrow(locate, schema).repartition(self.index_parts, "part")
+        places = self._shards(spark).mapInArrow(self._list_places, _PLACES).dropna(subset="doc_id")
+        entries = first_rows(places, ["doc_id"], ["start"]).withColumn("part", self._part())
         entries.groupBy("part").applyInArrow(write_part, "n_keys bigint").write.format("noop").mode("append").save()
 
     def _shards(self, spark: SparkSession) -> DataFrame:
@@ -211,15 +209,48 @@ class TokenStore:
         manifest = spark.read.schema("shard bigint, start bigint").parquet(f"{self.uri}/manifest")
         return manifest.repartition(manifest.count() or 1)
 
-    def _shard_contents(self, manifest: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-        """Each row of the manifest, with its shard's document records and their offsets."""
+    def _list_places(self, manifest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where each document of some shards lies."""
         for shard in chain.from_iterable(batch.to_pylist() for batch in manifest):
             with self._files().open_input_stream(_shard_name(shard["shard"], "docs")) as listing:
                 records = np.frombuffer(listing.read(), DOCUMENT)
-            yield shard, records, offsets_of(records["n_tokens"])
+            offsets = offsets_of(records["n_tokens"])
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array(records["key"].copy(), mask=~records["has_key"]),
+                    "shard": np.full(len(records), shard["shard"]),
+                    "offset": offsets[:-1],
+                    "start": shard["start"] + offsets[:-1],
+                    "n_tokens": np.diff(offsets),
+                }
+            )
+
+    def _read_places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents at some places. Those that follow each other in a shard are read together."""
+        files = self._files()
+        for places in filter(len, batches):
+            shards, offsets, sizes = (places[name].to_numpy() for name in ("shard", "offset", "n_tokens"))
+            ends = offsets + sizes
+            is_apart = (np.diff(shards) != 0) | (offsets[1:] != ends[:-1]) | (np.diff(ends // _READ_TOKENS) != 0)
+            for first, end in pairwise([0, *(np.flatnonzero(is_apart) + 1), len(places)]):
+                bounds = offsets_of(sizes[first:end])
+                with files.open_input_file(_shard_name(shards[first], "ids")) as payload:
+                    ids = _read(payload, self._id_type, self.id_bytes * offsets[first], bounds[-1]).astype("<u4")
+                found = places.select(["doc_id", "start", "n_tokens"]).slice(first, end - first)
+                yield found.append_column("ids", Ragged(ids, bounds).to_binary().cast(pa.binary()))
+
+    def _load_part(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pilots and slots of an index part. A part without keys has no file."""
+        files = self._files()
+        if files.get_file_info(_index_name(part)).type == FileType.NotFound:
+            return np.empty(0, PILOT), np.empty(0, SLOT)
+        with files.open_input_file(_index_name(part)) as index:
+            n_keys = int(_read(index, COUNT, 0)[0])
+            pilots = _read(index, PILOT, COUNT.itemsize, perfect_hash.bucket_count(n_keys))
+            return pilots, _read(index, SLOT, COUNT.itemsize + pilots.nbytes, n_keys)
 
-    def _parts_of(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys, _PART_SEED) % np.uint64(self.index_parts)).astype(np.int64)
+    def _part(self) -> Column:
+        return F.crc32(F.col("doc_id").cast("string")) % self.index_parts
 
     @property
     def _id_type(self) -> np.dtype:

@@ -99,6 +99,10 @@ def test_documents_are_found_by_key_across_shards_and_index_parts(spark, setting
     in_order = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in sorted(rows, key=lambda row: row.start)]
     assert in_order == [(key, expected[key]) for key in [*sorted([*texts, 6]), None]]
 
+    wanted = rows_frame(spark, [(key, None) for key in (None, 0, 0, 1, 3, 6, 12, 2**63 - 1)])
+    firsts = {row.doc_id: row for row in sorted(rows, key=lambda row: -row.start)}
+    assert sorted(reader.fetch(wanted).collect()) == [firsts[key] for key in (0, 3, 6, 12, 2**63 - 1)]
+
 
 def test_ids_beyond_sixteen_bits_are_stored_whole(spark, tmp_path):
     written = TokenStore.write(rows_frame(spark, [(1, "")]), str(tmp_path), tokenizer_path(BYTE_TOKENIZER), 70_000)
