@@ -8,8 +8,7 @@ the number of runs grows with the logarithm of the number of batches.
 Everything here is a DataFrame expression. Lines travel as hashes, and each text is shuffled once, to be rebuilt.
 """
 
-import uuid
-from dataclasses import asdict, dataclass
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelkeel.llm.frames import let, whole_text
 from modelkeel.operators.joins import join_on, salted_join
-from modelkeel.sources.files import Folder, Revisions
+from modelkeel.sources.versioned import Part, VersionedTable
 from modelkeel.sources.workspace import materialize, scratch_folder
 
 MIN_DOCUMENTS = 10
@@ -27,12 +26,6 @@ _RUN_SCHEMA = "line_hash binary, n_documents bigint"
 _ROW_KEY = ["doc_id", "_text_hash"]
 
 
-@dataclass(frozen=True)
-class Run:
-    name: str
-    level: int
-
-
 class LineIndex:
     """Counts, over all batches so far, the documents that hold each line. One application may write at a time.
 
@@ -45,13 +38,13 @@ class LineIndex:
     ):
         if runs_per_level < 2:
             raise ValueError("a level must hold at least two runs")
-        self._spark, self._runs_per_level, self._min_key_chars = spark, runs_per_level, min_key_chars
-        self._uri = Folder(spark, location).uri
-        self._manifests = Revisions(spark, f"{self._uri}/manifests")
+        self._runs_per_level, self._min_key_chars = runs_per_level, min_key_chars
+        self._table = VersionedTable(spark, location, _RUN_SCHEMA)
 
     @property
-    def runs(self) -> list[Run]:
-        return [Run(**run) for run in self._manifest()["runs"]]
+    def runs(self) -> tuple[Part, ...]:
+        """The current runs. Each is named after its level."""
+        return self._table.version().parts
 
     def ingest(self, documents: DataFrame, batch: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
         """Add a batch, and return it without the lines that are now known from ``min_documents`` documents.
@@ -84,19 +77,21 @@ class LineIndex:
         return _with_row_key(documents).select(*_ROW_KEY, hashes.alias("line_hashes"))
 
     def _add(self, hashed: DataFrame, batch: str) -> None:
-        batches = self._manifest()["batches"]
-        if batch in batches:
+        if self._table.has_label(batch):
             return
         distinct = let(F.sort_array(F.array_compact("line_hashes")), _without_repeats)
         lines = hashed.select(F.explode(distinct).alias("line_hash"), F.lit(1).alias("n_documents"))
-        runs, level = [*self.runs, self._write_run(lines, 0)], 0
-        while len(full := [run for run in runs if run.level == level]) >= self._runs_per_level:
-            level += 1
-            runs = [run for run in runs if run not in full] + [self._write_run(self._read(full), level)]
-        self._manifests.write({"runs": [asdict(run) for run in runs], "batches": [*batches, batch]})
+        run, merged = self._write_run(lines, 0), []
+        for level in count(1):
+            older = [each for each in self.runs if each.batch == run.batch]
+            if len(older) + 1 < self._runs_per_level:
+                break
+            run = self._write_run(self._table.read_parts([*older, run]), level)
+            merged += older
+        self._table.commit([run], batch, keep=lambda each: each not in merged)
 
     def _without_frequent(self, documents: DataFrame, hashed: DataFrame, min_documents: int) -> DataFrame:
-        frequent = _totals(self._read(self.runs)).where(F.col("n_documents") >= min_documents).select("line_hash")
+        frequent = _totals(self._table.read()).where(F.col("n_documents") >= min_documents).select("line_hash")
         lines = hashed.select(*_ROW_KEY, F.posexplode("line_hashes").alias("place", "line_hash"))
         exempt, counted = lines.where("line_hash IS NULL"), lines.where("line_hash IS NOT NULL")
         rare = salted_join(counted, frequent.hint("merge"), ["line_hash"], "anti", spread_by=["doc_id"])
@@ -112,16 +107,8 @@ class LineIndex:
         joined = join_on(_with_row_key(documents.drop("_places")), survivors, _ROW_KEY)
         return joined.withColumns(rebuilt).drop("_text_hash", "_places")
 
-    def _write_run(self, counts: DataFrame, level: int) -> Run:
-        run = Run(f"level-{level}-{uuid.uuid4().hex}", level)
-        _totals(counts).orderBy("line_hash").write.parquet(f"{self._uri}/runs/{run.name}")
-        return run
-
-    def _read(self, runs: list[Run]) -> DataFrame:
-        return self._spark.read.schema(_RUN_SCHEMA).parquet(*(f"{self._uri}/runs/{run.name}" for run in runs))
-
-    def _manifest(self) -> dict:
-        return self._manifests.read() if self._manifests.latest() >= 0 else {"runs": [], "batches": []}
+    def _write_run(self, counts: DataFrame, level: int) -> Part:
+        return self._table.stage(_totals(counts).orderBy("line_hash"), f"level {level}")
 
 
 def remove_repeated_lines(

@@ -11,11 +11,11 @@ def test_batches_are_cleaned_against_all_earlier_ones_through_compactions(spark,
         index = LineIndex(spark, str(tmp_path), runs_per_level=2)
         batch = frame(spark, [f"News of day {day}\n Footer\nFOOTER\t"])
         cleaned += by_id(index.ingest(batch, f"day {day}", min_documents=4), "n_dropped")
-        levels.append(sorted(run.level for run in index.runs))
+        levels.append(sorted(int(run.batch.removeprefix("level ")) for run in index.runs))
     assert cleaned == [0, 0, 0, 2, 2]
     assert levels == [[0], [1], [0, 1], [2], [0, 2]]
 
-    stored = pq.read_table(tmp_path / "runs" / max(index.runs, key=lambda run: run.level).name).to_pydict()
+    stored = pq.read_table(index.runs[0].path.removeprefix("file:")).to_pydict()
     assert stored["line_hash"] == sorted(stored["line_hash"])
     assert sorted(stored["n_documents"]) == [1, 1, 1, 1, 4]
 
