@@ -29,6 +29,11 @@ def test_check_combine_train_and_score(run, tmp_path):
     assert trained["n_rows"] == 25
     assert run("score", model_uri=trained["model_uri"], prod_uri=batch, dest_uri=tmp_path / "scores") == {"n_rows": 5}
 
+    given = {"tracking_uri": tmp_path / "runs", "model_run": trained["run_id"], "prod_uri": train}
+    assert run("export", dest_uri=tmp_path / "export", **given)["n_rows"] == 25
+    assert run("gate", **given) == {"model_uri": trained["model_uri"], "contest": []}
+    assert [each["in_service"] for each in run("gate", **given)["contest"]] == [True, False]
+
 
 def test_monthly_workflow_from_a_named_batch_and_from_arriving_files(spark, run, tmp_path):
     folder, train = tmp_path / "workflow", write_csv(tmp_path / "train.csv", TRAINING)

@@ -16,7 +16,7 @@ from modelkeel.jobs.training import train_from_files, unlabelled_rows
 from modelkeel.operators.model import Classifier
 from modelkeel.operators.prepare import is_trainable
 from modelkeel.operators.tracking import execution_outcomes
-from modelkeel.plans import streams, uploads_sql, workflows
+from modelkeel.plans import streams, uploads, uploads_sql, workflows
 from modelkeel.sources.formats import PARQUET
 from modelkeel.sources.tables import load_table, table_path
 from tests import brute_force, made_up
