@@ -70,7 +70,7 @@ def _find_groups(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     if crowded.count():
         links = connected_components(links)
         unsettled = materialize(_unsettled(texts, crowded, links, similarity), "unsettled")
-        if unsettled.count():
+        if unsettled.where("is_outside").count():
             links = links.union(_compare(filter_by_id(texts, unsettled, "semi"), _tiles(unsettled), similarity))
     copy_links = materialize(copies.where("doc_id != first").select("doc_id", "first"), "copies")
     return sketches, connected_components(links.union(copy_links))
@@ -112,57 +112,63 @@ def _compare(texts: DataFrame, cells: DataFrame, similarity: Similarity) -> Data
 
 
 def _unsettled(texts: DataFrame, crowded: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of crowded neighbourhoods that could still be linked to another component.
+    """The rows of ``_crowds``, without the outsiders that cannot be linked to another component.
 
-    Such a member must find enough of its shingles in other components. That rules out, in linear time, the many
-    documents that share a bucket only because they quote the same passage.
+    To be linked, an outsider must find enough of its shingles in other components. That rules out, in linear time, the
+    many documents that share a bucket only because they quote the same passage. A main component, which may be a huge
+    group of copies, is not tested and only lends its distinct shingles.
     """
-    labelled = crowded.join(components, "doc_id", "left").selectExpr(
-        "pivot", "doc_id", "share", "coalesce(component_id, doc_id) AS component_id"
-    )
-    members = materialize(join_on(labelled, _in_several_components(labelled, "pivot"), ["pivot"], "semi"), "open")
+    members = materialize(_crowds(crowded, components), "crowds")
 
     def hashed(batch: pa.Array) -> list:
         sets = similarity.hashed_sets(batch)
         return [Ragged(sets.values.view(np.int64), sets.offsets).to_arrow()]
 
+    roles = members.groupBy("doc_id", "component_id").agg(F.max("is_outside").alias("is_outside"))
     sets = map_texts(filter_by_id(texts, members, "semi"), hashed, "shingles array<bigint>")
-    sets = materialize(sets.join(members.select("doc_id", "component_id").distinct(), "doc_id"), "shingles")
-    shingles = sets.selectExpr("doc_id", "component_id", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = join_on(shingles, _in_several_components(shingles, "shingle"), ["shingle"], "semi")
+    shingles = materialize(sets.join(roles, "doc_id"), "shingles").selectExpr(
+        "* EXCEPT (shingles)", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
+    spread = shingles.groupBy("shingle").agg((F.min("component_id") != F.max("component_id")).alias("is_shared"))
+    shared = join_on(shingles.where("is_outside"), spread.where("is_shared").select("shingle"), ["shingle"], "semi")
     hopeful = shared.groupBy("doc_id", "size").count().where(f"100 * count >= {similarity.percent}L * size")
-    return members.join(hopeful, "doc_id", "semi")
+    return members.where("NOT is_outside").unionByName(members.where("is_outside").join(hopeful, "doc_id", "semi"))
 
 
-def _tiles(unsettled: DataFrame) -> DataFrame:
-    """Cells in which each member outside its neighbourhood's main component meets every other member.
+def _crowds(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of crowded neighbourhoods that are not one component yet, by their largest component, ``main``.
 
-    Members of the main component need not meet each other. Neighbourhoods with the same main component are taken as
-    one, since they hold much the same documents.
+    Neighbourhoods with the same main component are taken as one, since they hold much the same documents.
     """
-    sizes = unsettled.groupBy("pivot", "component_id").count()
-    mains = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
-    members = join_on(unsettled, mains, ["pivot"]).groupBy("main", "doc_id", "component_id")
-    members = materialize(members.agg(F.max("share").alias("share")), "tiled")
+    labelled = crowded.join(components, "doc_id", "left").selectExpr(
+        "pivot", "doc_id", "share", "coalesce(component_id, doc_id) AS component_id"
+    )
+    mains = (
+        labelled.groupBy("pivot", "component_id")
+        .count()
+        .groupBy("pivot")
+        .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"), F.count("*").alias("n_components"))
+        .where("n_components > 1")
+    )
+    members = join_on(labelled, mains, ["pivot"], "inner").groupBy("main", "doc_id", "component_id")
+    return members.agg(F.max("share").alias("share")).withColumn("is_outside", F.expr("component_id != main"))
+
 
-    is_outside = F.col("component_id") != F.col("main")
+def _tiles(unsettled: DataFrame) -> DataFrame:
+    """Cells in which each outsider meets every other member of its crowd. The main component need not meet itself."""
+    is_outside = F.col("is_outside")
     outer, inner = (_blocks_for(F.when(side, F.col("share")).otherwise(0)) for side in (is_outside, ~is_outside))
-    counts = members.groupBy("main").agg(outer.alias("n_outer"), inner.alias("n_inner")).where("n_outer > 0")
+    counts = unsettled.groupBy("main").agg(outer.alias("n_outer"), inner.alias("n_inner")).where("n_outer > 0")
     n_outer, n_inner, lot = F.col("n_outer"), F.col("n_inner"), F.xxhash64("doc_id")
     block = F.when(is_outside, F.pmod(lot, n_outer)).otherwise(n_outer + F.pmod(lot, n_inner))
     partners = _numbers_below(F.when(is_outside, n_outer + n_inner).otherwise(n_outer))
     return (
-        join_on(members, counts, ["main"], "inner")
+        join_on(unsettled, counts, ["main"], "inner")
         .select("doc_id", "main", block.alias("block"), F.explode(partners).alias("partner"))
         .selectExpr("doc_id", "main", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
 
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    spread = rows.groupBy(key).agg((F.min("component_id") != F.max("component_id")).alias("is_spread"))
-    return spread.where("is_spread").select(key)
-
-
 def _blocks_for(share: Column) -> Column:
     return F.ceil(F.sum(share)).cast("bigint")
 
