@@ -1,7 +1,7 @@
 """Reading CSV files with header so that no record is lost and large files are shared by many tasks.
 
 Spark's reader either takes each line as a record, which breaks values that hold line breaks, or gives each file to one
-task, where a stray quote swallows all that follows. So the lines are surveyed first, in a pass that can be split.
+task, where a stray quote swallows all that follows. So the lines are inspected first, in a pass that can be split.
 Files whose lines are all whole records are then read split. The others must prove that their odd lines add up to whole
 records, and only they are read a file to a task.
 """
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,7 +30,7 @@ _EXCERPT_CHARS = 80
 
 
 class CsvFiles:
-    """Surveyed files that all have the ``required`` columns, each in its own order.
+    """Inspected files that all have the ``required`` columns, each in its own order.
 
     Names match in any letter case unless ``exact_names`` is set. A record with broken quoting, or with more or fewer
     fields than its header, is refused here, before anything is read or written. Blank lines are no records.
@@ -39,7 +39,7 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, paths: Sequence[str], required: Sequence[str], exact_names: bool = False):
         self._spark, self._fold = spark, str if exact_names else str.lower
         self._groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
-        for file in sorted(_survey(spark, paths, max(required, key=len))):
+        for file in sorted(_inspect(spark, paths, max(required, key=len))):
             header = tuple(file.header or first_header(spark, [literal_path(file.path)]))
             if absent := [name for name in required if self._place(header, name) is None]:
                 raise MissingColumnsError(absent, unquote(file.path))
@@ -97,7 +97,7 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ).withColumn("n_fields", evaluated_once(F.coalesce(count_fields(F.col("line")), F.lit(0))))
 
 
-def _survey(spark: SparkSession, paths: Sequence[str], header_word: str) -> list[Row]:
+def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str) -> list[Row]:
     """Per file: its ``header`` if that holds the word, and ``is_plain``: whether all lines are records of one width.
 
     Only lines that hold the word are kept apart, so all others collapse into one row per file within their task.
