@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from modelkeel.errors import ModelkeelError
 from modelkeel.functions.columns import constant, evaluated_once
 from modelkeel.llm.frames import let
+from modelkeel.operators.ordering import numbered_rows
 
 
 class UnknownLayoutError(ModelkeelError):
@@ -130,13 +131,21 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def nest_rows(rows: DataFrame, key: str, fields: Sequence[str], name: str = "turns") -> DataFrame:
-    """Turn a table with a row per turn into one with a row per ``key`` and the list ``name`` of their ``fields``.
+def nest_rows(rows: DataFrame, key: str, max_turns: int | None = None) -> DataFrame:
+    """Turn rows of ``turn``, ``role`` and ``text`` into a row per ``key`` with the list ``turns``.
 
-    A conversation becomes one training text, so it must fit into one row. Repeated rows all stay, and rows with a null
-    key form one conversation.
+    A conversation is one training text, and so by default one row. With ``max_turns`` it is cut into parts of that many
+    turns, numbered from 0 in ``part``, and no task sees the whole of a huge one; the formatted parts, joined, are the
+    formatted conversation. Repeated rows all stay, and rows with a null key form one conversation.
     """
-    return rows.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias(name))
+    fields = ["turn", "role", "text"]
+    rows, keys = rows.select(key, *fields), [key]
+    if max_turns:
+        ties = [F.coalesce(name, F.lit("")) for name in ("role", "text")]
+        order = [F.col("turn").try_cast("bigint").asc_nulls_last(), *ties]
+        rows = numbered_rows(rows, keys, order, "part").withColumn("part", F.expr(f"(part - 1) DIV {max_turns}"))
+        keys = [key, "part"]
+    return rows.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("turns"))
 
 
 def turns_from_columns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:

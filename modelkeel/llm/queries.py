@@ -108,7 +108,7 @@ def packing_plan(documents: DataFrame) -> DataFrame:
 
 def chat_digests(turn_rows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what can be read back from the output."""
-    conversations = turns_from_columns(nest_rows(turn_rows, "conv_id", ["turn", "role", "text"]))
+    conversations = turns_from_columns(nest_rows(turn_rows, "conv_id"))
     read_back = template.format(conversations).select(
         "conv_id",
         template.parse(F.col("formatted")).alias("turns"),

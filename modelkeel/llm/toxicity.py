@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine, with those examples as evidence.
 
-Over all words, a document's neighbours share its language and topic, and a few insults hardly move the cosine. As is
+Over all words, a document's neighbours share its language and topic, and a few insults move the cosine little. As is
 usual for nearest-neighbour text classification, the vectors therefore span only terms chosen by their association
 with the label. Clean examples that use those terms vote against.
 """

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from modelkeel.llm.chat_layouts import UnknownLayoutError, turns_from_columns, turns_from_json
+from modelkeel.llm.chat_layouts import UnknownLayoutError, nest_rows, turns_from_columns, turns_from_json
 from modelkeel.llm.chat_template import ChatTemplate
 from modelkeel.llm.queries import chat_digests
 from modelkeel.sources.workspace import local_frame
@@ -98,6 +98,13 @@ def test_an_ambiguous_template_is_refused(marks):
         ChatTemplate(**marks)
 
 
+def test_a_huge_conversation_is_formatted_in_parts_that_join_to_the_whole(spark, as_if_huge):
+    rows = local_frame(spark, [(1, place % 7 or None, "user", str(place)) for place in range(40)], TURN_ROWS)
+    whole, parts = (ChatTemplate().format(turns_from_columns(nest_rows(rows, "conv_id", most))) for most in (None, 6))
+    texts = [row.formatted for row in parts.orderBy("part").collect()]
+    assert (len(texts), "".join(texts)) == (7, whole.first().formatted)
+
+
 def test_turn_rows_with_nulls_ties_and_repeats(spark, capsys):
     rows = [(1, None, "user", "last"), (1, 2, "assistant", "b"), (1, 2, "assistant", "a"), (1, 2, "assistant", "a")]
     rows += [(1, 0, None, None), (None, 0, "assistant", None)]
