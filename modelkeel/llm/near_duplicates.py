@@ -12,15 +12,14 @@ Hot buckets and large groups of copies are aggregated before each shuffle. They
 both sides, which adaptive execution splits.
 """
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkeel.llm.components import connected_components
 from modelkeel.llm.frames import filter_by_id, map_texts, whole_text
-from modelkeel.llm.ragged import Ragged
+from modelkeel.llm.lonely_shingles import count_lonely_shingles
 from modelkeel.llm.shingles import Similarity
 from modelkeel.operators.joins import join_on
 from modelkeel.sources.workspace import materialize
@@ -64,14 +63,14 @@ def _find_groups(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     own_block = F.array(F.pmod(F.xxhash64("doc_id", "pivot"), "n_blocks"))
     blocks = F.when(F.col("doc_id") == F.col("pivot"), _numbers_below(F.col("n_blocks"))).otherwise(own_block)
     cells = members.select("doc_id", "pivot", F.explode(blocks).alias("block"))
-    links = _compare(filter_by_id(texts, members, "semi"), cells, similarity)
+    links = _compare(_texts_of(texts, members), cells, similarity)
 
     crowded = members.where("n_blocks > 1")
     if crowded.count():
         links = connected_components(links)
         unsettled = materialize(_unsettled(texts, crowded, links, similarity), "unsettled")
         if unsettled.where("is_outside").count():
-            links = links.union(_compare(filter_by_id(texts, unsettled, "semi"), _tiles(unsettled), similarity))
+            links = links.union(_compare(_texts_of(texts, unsettled), _tiles(unsettled), similarity))
     copy_links = materialize(copies.where("doc_id != first").select("doc_id", "first"), "copies")
     return sketches, connected_components(links.union(copy_links))
 
@@ -86,15 +85,16 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(distinct: DataFrame) -> DataFrame:
-    """A row per pivot and member, with the ``share`` of a block that the member takes and the pivot's ``n_blocks``."""
+    """A row per pivot and member, with the member's ``n_shingles`` and the pivot's ``n_blocks``."""
     entries = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     placed = join_on(entries, buckets.where("size > 1").drop("size"), ["bucket"], "inner")
-    share = F.greatest(F.max("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    # Shares are decimals because their sums must not depend on the order of adding.
-    members = placed.groupBy("pivot", "doc_id").agg(F.least(share, F.lit(0.5)).cast("decimal(8, 7)").alias("share"))
-    members = materialize(members, "members")
-    return join_on(members, members.groupBy("pivot").agg(_blocks_for(F.col("share")).alias("n_blocks")), ["pivot"])
+    members = materialize(placed.groupBy("pivot", "doc_id").agg(F.max("n_shingles").alias("n_shingles")), "members")
+    return join_on(members, members.groupBy("pivot").agg(_blocks_for(F.lit(True)).alias("n_blocks")), ["pivot"])
+
+
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    return filter_by_id(texts, members, "semi").select("doc_id", whole_text().alias("text")).distinct()
 
 
 def _compare(texts: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,7 +107,7 @@ def _compare(texts: DataFrame, cells: DataFrame, similarity: Similarity) -> Data
         return pa.table({"doc_id": ids[ids != firsts], "first": firsts[ids != firsts]})
 
     places = cells.select("doc_id", F.xxhash64(*cells.drop("doc_id").columns).alias("cell"))
-    filled = join_on(places, texts.select("doc_id", whole_text().alias("text")).distinct(), ["doc_id"], "inner")
+    filled = join_on(places, texts, ["doc_id"], "inner")
     return materialize(filled.groupBy("cell").applyInArrow(spanning_links, "doc_id bigint, first bigint"), "links")
 
 
@@ -119,20 +119,13 @@ def _unsettled(texts: DataFrame, crowded: DataFrame, components: DataFrame, simi
     group of copies, is not tested and only lends its distinct shingles.
     """
     members = materialize(_crowds(crowded, components), "crowds")
-
-    def hashed(batch: pa.Array) -> list:
-        sets = similarity.hashed_sets(batch)
-        return [Ragged(sets.values.view(np.int64), sets.offsets).to_arrow()]
-
     roles = members.groupBy("doc_id", "component_id").agg(F.max("is_outside").alias("is_outside"))
-    sets = map_texts(filter_by_id(texts, members, "semi"), hashed, "shingles array<bigint>")
-    shingles = materialize(sets.join(roles, "doc_id"), "shingles").selectExpr(
-        "* EXCEPT (shingles)", "size(shingles) AS size", "explode(shingles) AS shingle"
-    )
-    spread = shingles.groupBy("shingle").agg((F.min("component_id") != F.max("component_id")).alias("is_shared"))
-    shared = join_on(shingles.where("is_outside"), spread.where("is_shared").select("shingle"), ["shingle"], "semi")
-    hopeful = shared.groupBy("doc_id", "size").count().where(f"100 * count >= {similarity.percent}L * size")
-    return members.where("NOT is_outside").unionByName(members.where("is_outside").join(hopeful, "doc_id", "semi"))
+    has_one_text = F.count("*").over(Window.partitionBy("doc_id")) == 1
+    described = _texts_of(texts, members).join(roles, "doc_id")
+    described = described.withColumn("is_tested", F.col("is_outside") & has_one_text)
+    lonely = count_lonely_shingles(described, similarity, members.agg(F.sum("n_shingles")).first()[0] or 0)
+    n_shared = F.col("n_shingles") - F.coalesce("n_lonely", F.lit(0))
+    return members.join(lonely, "doc_id", "left").where(100 * n_shared >= similarity.percent * F.col("n_shingles"))
 
 
 def _crowds(crowded: DataFrame, components: DataFrame) -> DataFrame:
@@ -141,7 +134,7 @@ def _crowds(crowded: DataFrame, components: DataFrame) -> DataFrame:
     Neighbourhoods with the same main component are taken as one, since they hold much the same documents.
     """
     labelled = crowded.join(components, "doc_id", "left").selectExpr(
-        "pivot", "doc_id", "share", "coalesce(component_id, doc_id) AS component_id"
+        "pivot", "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
     )
     mains = (
         labelled.groupBy("pivot", "component_id")
@@ -151,13 +144,13 @@ def _crowds(crowded: DataFrame, components: DataFrame) -> DataFrame:
         .where("n_components > 1")
     )
     members = join_on(labelled, mains, ["pivot"], "inner").groupBy("main", "doc_id", "component_id")
-    return members.agg(F.max("share").alias("share")).withColumn("is_outside", F.expr("component_id != main"))
+    return members.agg(F.max("n_shingles").alias("n_shingles")).withColumn("is_outside", F.expr("component_id != main"))
 
 
 def _tiles(unsettled: DataFrame) -> DataFrame:
     """Cells in which each outsider meets every other member of its crowd. The main component need not meet itself."""
     is_outside = F.col("is_outside")
-    outer, inner = (_blocks_for(F.when(side, F.col("share")).otherwise(0)) for side in (is_outside, ~is_outside))
+    outer, inner = _blocks_for(is_outside), _blocks_for(~is_outside)
     counts = unsettled.groupBy("main").agg(outer.alias("n_outer"), inner.alias("n_inner")).where("n_outer > 0")
     n_outer, n_inner, lot = F.col("n_outer"), F.col("n_inner"), F.xxhash64("doc_id")
     block = F.when(is_outside, F.pmod(lot, n_outer)).otherwise(n_outer + F.pmod(lot, n_inner))
@@ -169,8 +162,10 @@ def _tiles(unsettled: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_for(share: Column) -> Column:
-    return F.ceil(F.sum(share)).cast("bigint")
+def _blocks_for(counted: Column) -> Column:
+    """The blocks that the counted members fill. Decimals keep the sum independent of the order of adding."""
+    share = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.5))
+    return F.ceil(F.sum(F.when(counted, share).otherwise(0).cast("decimal(8, 7)"))).cast("bigint")
 
 
 def _numbers_below(count: Column) -> Column:

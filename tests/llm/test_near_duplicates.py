@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 
 from modelkeel.llm import near_duplicates
 from modelkeel.llm.components import connected_components
+from modelkeel.llm.lonely_shingles import count_lonely_shingles
 from modelkeel.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from modelkeel.llm.ragged import Ragged, mix
 from modelkeel.llm.shingles import Similarity, sketch
@@ -47,6 +49,18 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_doc
     assert by_id(near_duplicate_groups(frame(spark, texts)), "component_id") == all_pairs_components(texts, 5)
 
 
+def test_lonely_shingles_are_counted_across_tasks(spark):
+    texts = tangled_texts()
+    rows = [(doc_id, doc_id % 50, doc_id % 3 > 0, text) for doc_id, text in enumerate(texts)]
+    sets, owners = [set(pairwise(text.split())) for text in texts], defaultdict(set)
+    for doc_id, component, *_ in rows:
+        for shingle in sets[doc_id]:
+            owners[shingle].add(component)
+    counts = [(doc_id, sum(len(owners[each]) == 1 for each in sets[doc_id])) for doc_id, _, tested, _ in rows if tested]
+    members = local_frame(spark, rows, "doc_id bigint, component_id bigint, is_tested boolean, text string")
+    assert_same_rows(count_lonely_shingles(members, Similarity(width=2), 0), [each for each in counts if each[1]])
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle():
     texts = ["a b c d e f g h", "a b c d e f g", "a b c d e f", "x y", "X  y", "x y z", "", " "]
     assert Similarity(width=4).groups(pa.array(texts)).tolist() == [0, 0, 2, 3, 3, 5, 6, 7]
