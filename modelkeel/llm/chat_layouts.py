@@ -1,8 +1,10 @@
 """Converting prompt, instruction and message layouts to canonical turns, in DataFrame expressions alone.
 
 A record's *fingerprint* is a hash of its nested field paths, such as ``messages[].role``. It selects a ``Layout``,
-which declares where the roles and texts are. Paths that no layout reads are left out of the hash, so metadata fields
-do not make a new layout. Canonical turns are an ``array<struct<role, text>>`` without nulls.
+which declares where the roles and texts are. Only the paths that a layout reads enter the hash that is compared with
+its own, so further fields do no harm, and the first layout that matches is used.
+
+Canonical turns are an ``array<struct<role, text>>`` without nulls.
 """
 
 import hashlib
@@ -92,9 +94,9 @@ class Layout:
     def paths(self) -> frozenset[str]:
         return frozenset(path for source in self.sources for path in source.paths)
 
-    def fingerprints(self) -> set[str]:
+    def fingerprints(self) -> list[str]:
         absences = (some for size in range(len(self.optional) + 1) for some in combinations(self.optional, size))
-        return {fingerprint(self.paths.difference(absent)) for absent in absences}
+        return [fingerprint(self.paths.difference(absent)) for absent in absences]
 
     def turns(self, record: Column, present: frozenset[str]) -> Column:
         return F.concat(*(source.turns(record, present) for source in self.sources))
@@ -102,8 +104,15 @@ class Layout:
 
 _SYSTEM = Said("system", ("system",), skip_if_empty=True)
 
-# The layouts in which public fine-tuning sets usually come.
+# The layouts in which public fine-tuning sets usually come. A list of turns says more than a prompt beside it.
 LAYOUTS = (
+    Layout("messages", (_SYSTEM, Messages("messages", "role", "content"))),
+    Layout("message-parts", (_SYSTEM, Messages("messages", "role", "content", part="text"))),
+    Layout(
+        "speakers",
+        (_SYSTEM, Messages("conversations", "from", "value", aliases={"human": "user", "gpt": "assistant"})),
+    ),
+    Layout("numbered-turns", (_SYSTEM, Messages("turns", "role", "text", order="turn"))),
     Layout("prompt-response", (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("response",)))),
     Layout("prompt-completion", (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("completion",)))),
     Layout("question-answer", (_SYSTEM, Said("user", ("question",)), Said("assistant", ("answer",)))),
@@ -117,13 +126,6 @@ LAYOUTS = (
         (_SYSTEM, Said("user", ("instruction", "context")), Said("assistant", ("response",))),
         optional=("system", "context"),
     ),
-    Layout("messages", (_SYSTEM, Messages("messages", "role", "content"))),
-    Layout("message-parts", (_SYSTEM, Messages("messages", "role", "content", part="text"))),
-    Layout(
-        "speakers",
-        (_SYSTEM, Messages("conversations", "from", "value", aliases={"human": "user", "gpt": "assistant"})),
-    ),
-    Layout("numbered-turns", (_SYSTEM, Messages("turns", "role", "text", order="turn"))),
 )
 
 
@@ -155,10 +157,10 @@ def turns_from_columns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS)
     unless a new one has their name.
     """
     paths = frozenset(_schema_paths(records.schema))
-    present = paths & _known_paths(layouts)
-    layout = _by_fingerprint(layouts).get(fingerprint(present))
+    layout = next((each for each in layouts if fingerprint(paths & each.paths) in each.fingerprints()), None)
     if layout is None:
         raise UnknownLayoutError(f"no layout reads the fields {', '.join(sorted(paths))}")
+    present = paths & layout.paths
     record = F.struct(*sorted({path.partition("[]")[0] for path in present}))
     return records.withColumns({"turns": layout.turns(record, present), "layout": F.lit(layout.name)})
 
@@ -168,16 +170,20 @@ def turns_from_json(records: DataFrame, column: str, layouts: Sequence[Layout] =
 
     A record that is null, malformed or of an unknown layout stays, with null for ``layout`` and ``turns``.
     """
-    known = sorted(_known_paths(layouts))
-    paths = _json_paths(F.try_parse_json(column), depth=max(path.count("[]") for path in known))
-    present = F.array_intersect(constant(known, "array<string>"), paths)
-    names = constant({key: layout.name for key, layout in _by_fingerprint(layouts).items()}, "map<string, string>")
-    chosen = names[F.sha2(F.array_join(F.sort_array(present), "\n"), 256)]
+    depth = max(path.count("[]") for layout in layouts for path in layout.paths)
+
+    def name_if_matched(layout: Layout, paths: Column) -> Column:
+        present = F.array_intersect(constant(sorted(layout.paths), "array<string>"), paths)
+        return F.when(F.sha2(F.array_join(F.sort_array(present), "\n"), 256).isin(layout.fingerprints()), layout.name)
+
+    def first_match(paths: Column) -> Column:
+        return F.coalesce(*(name_if_matched(layout, paths) for layout in layouts))
 
     def converted(layout: Layout) -> Column:
         record = F.from_json(column, _schema_of(layout.paths))
         return F.when(F.col("_layout") == layout.name, let(record, lambda each: layout.turns(each, layout.paths)))
 
+    chosen = let(_json_paths(F.try_parse_json(column), depth), first_match)
     named = records.drop("_layout").withColumn("_layout", evaluated_once(chosen))
     turns = F.coalesce(*map(converted, layouts))
     return named.withColumns({"turns": turns, "layout": F.col("_layout")}).drop("_layout")
@@ -187,15 +193,6 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def _known_paths(layouts: Sequence[Layout]) -> frozenset[str]:
-    return frozenset().union(*(layout.paths for layout in layouts))
-
-
-def _by_fingerprint(layouts: Sequence[Layout]) -> dict[str, Layout]:
-    """Of layouts that read the same paths, the first is used."""
-    return {key: layout for layout in reversed(layouts) for key in layout.fingerprints()}
-
-
 def _schema_paths(kind: DataType, prefix: str = "") -> Iterator[str]:
     if isinstance(kind, StructType):
         for inner in kind:

@@ -12,6 +12,7 @@ from modelkeel.llm.words import Windows, Words
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
 _VALUE_BITS = 40
+_MOST_MISSED = 1e-4
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,10 @@ class Similarity:
     bands: int = 40
     band_size: int = 5
 
+    def __post_init__(self):
+        if (1 - (self.percent / 100) ** self.band_size) ** self.bands > _MOST_MISSED:
+            raise ValueError(f"at {self.percent}% these bands would miss links; take more bands or smaller ones")
+
     def hashed_sets(self, texts: pa.Array) -> Ragged:
         """The set of each text as ascending 64-bit hashes, which mean the same in every task."""
         words = Words(pc.ascii_lower(texts))

@@ -28,6 +28,7 @@ RECORDS = [
     ),
     ({"instruction": "Hi", "context": "", "response": "Hello"}, "instruction-response", EXCHANGE),
     ({"messages": [{"role": role, "content": text, "name": "x"} for role, text in EXCHANGE]}, "messages", EXCHANGE),
+    ({"prompt": "?", "response": "!", "messages": [{"role": "user", "content": "Hi"}]}, "messages", EXCHANGE[:1]),
     ({"messages": [{"role": "user", "content": [{"text": "H"}, {"text": "i"}]}]}, "message-parts", EXCHANGE[:1]),
     ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, "speakers", EXCHANGE),
     (

@@ -81,6 +81,12 @@ def test_sketches_are_full_and_agree_as_often_as_their_sets(scale):
     assert (keys[::2] == keys[1::2]).any(axis=1).all()
 
 
+def test_bands_that_would_miss_links_at_the_threshold_are_refused():
+    assert Similarity(percent=50, band_size=2)
+    with pytest.raises(ValueError, match="miss links"):
+        Similarity(percent=50)
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(50, 1), prose(50, 2)
     documents = rows_frame(spark, [(None, one), (1, one), (5, one), (5, other), (7, other), (8, None), (9, None)])
