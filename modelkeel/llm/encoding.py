@@ -7,7 +7,7 @@ are tokenized, and the ids of whole texts are gathered from a table.
 
 import os
 from functools import cached_property
-from itertools import batched, chain, islice, repeat
+from itertools import chain, islice, repeat
 from pathlib import Path
 from string import ascii_letters
 
@@ -23,9 +23,9 @@ from modelkeel.llm.words import as_texts, is_one_of, utf8
 # A tokenizer's definition is broadcast, so its size is limited.
 MAX_DEFINITION_BYTES = 64 << 20
 
-# A worker remembers about this many chunks and ids at most, which take some 100 MB.
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_IDS = 4_000_000
+# A worker remembers about this many chunks and ids at most, which take some 50 MB.
+REMEMBERED_CHUNKS = 320_000
+REMEMBERED_IDS = 2_000_000
 
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -36,9 +36,9 @@ _PROBE = (
     + "".join(f" a{mark}b{mark}{mark} c{mark}\n" for mark in _CLOSING_MARKS.decode())
 )
 
-# A space and Latin or Cyrillic letters, none of which a normaliser turns into anything but letters.
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-įĲ-ľŁ-ňŊ-žЀ-џ]+$"
-_WORDS_PER_TEXT = 200
+# Most chunks are a space and some of these: the Latin and Cyrillic letters, but for İ, whose lower case is two signs.
+_LETTER_CODES = [*range(0x80), *range(0xC0, 0x180), *range(0x400, 0x460)]
+_LETTERS = "".join(filter(str.isalpha, map(chr, _LETTER_CODES))).replace("İ", "")
 
 
 class TokenizerError(ModelkeelError):
@@ -91,8 +91,12 @@ class Encoder:
 
     def tokenize(self, texts: list[str]) -> Ragged:
         """The ids of each text, worked out afresh."""
-        found = [each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return Ragged(np.fromiter(chain.from_iterable(found), np.uint32), offsets_of([len(ids) for ids in found]))
+        calls = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        return _as_rows([found.ids for (found,) in calls])
+
+    def apply_model(self, pre_tokens: list[str]) -> Ragged:
+        """The ids of each pre-token."""
+        return _as_rows([[token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, pre_tokens)])
 
     def pre_tokens(self, text: str) -> list[str]:
         """The parts of a text within which the model forms tokens."""
@@ -116,14 +120,18 @@ class Encoder:
         return b"", b""
 
     @cached_property
-    def _word_edges(self) -> tuple[np.ndarray, bool]:
-        """Which ids lie at the edge of a word, and whether that edge is its end rather than its start."""
-        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        space = self.pre_tokens(" a")[0].removesuffix("a")
-        is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
-        for token, token_id in vocabulary.items():
-            is_edge[token_id] = token.endswith(suffix) if suffix else bool(space) and token.startswith(space)
-        return is_edge, bool(suffix)
+    def _spelling(self) -> dict[int, str] | None:
+        """What each character of a word becomes in its pre-token, if a probe shows that to depend on nothing else.
+
+        The space that opens the word is kept as a separator.
+        """
+        opening = "".join(self.pre_tokens(" a")).removesuffix("a")
+        spelling = {ord(letter): "".join(self.pre_tokens(f" {letter}")).removeprefix(opening) for letter in _LETTERS}
+        spelling[ord(" ")] = f" {opening}"
+        probe = f" {_LETTERS} {_LETTERS[::-1]}"
+        has_added_words = any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        is_by_letter = probe.translate(spelling).split(" ")[1:] == self.pre_tokens(probe)
+        return spelling if is_by_letter and not has_added_words else None
 
     def _ids_of(self, chunks: pa.Array) -> Ragged:
         while len(self._places) > REMEMBERED_CHUNKS or len(self._table.values) > REMEMBERED_IDS:
@@ -133,7 +141,7 @@ class Encoder:
         spelled = chunks.to_numpy(zero_copy_only=False)
         places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int64, len(spelled))
         new = np.flatnonzero(places < 0)
-        is_plain = pc.match_substring_regex(chunks.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(chunks.take(new), f"^ [{_LETTERS}]+$").to_numpy(zero_copy_only=False)
         for some, tokenize in ((new[is_plain], self._tokenize_words), (new[~is_plain], self.tokenize)):
             if len(some):
                 places[some] = len(self._table) + np.arange(len(some))
@@ -142,13 +150,14 @@ class Encoder:
         return self._table.take(places)
 
     def _tokenize_words(self, words: list[str]) -> Ragged:
-        """Words cost half as much in running text. Each has an edge, so as many edges as words tell them apart."""
-        if self._cuts[0]:
-            is_edge, at_end = self._word_edges
-            ids = self.tokenize(["".join(some) for some in batched(words, _WORDS_PER_TEXT)]).values
-            if len(edges := np.flatnonzero(is_edge[ids])) == len(words):
-                return Ragged(ids, np.append(0, edges + 1) if at_end else np.append(edges, len(ids)))
-        return self.tokenize(words)
+        """Normalising and splitting are half of the library's work, and a plain word needs only its spelling."""
+        if self._spelling is None:
+            return self.tokenize(words)
+        return self.apply_model("".join(words).translate(self._spelling).split(" ")[1:])
+
+
+def _as_rows(ids: list[list[int]]) -> Ragged:
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), np.int64)))
 
 
 def _cut(texts: pa.Array, openers: bytes, marks: bytes) -> tuple[pa.Array, np.ndarray]:

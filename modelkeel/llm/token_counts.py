@@ -102,9 +102,12 @@ class MergingEncoder(Encoder):
 
     def tokenize(self, texts: list[str]) -> Ragged:
         by_text = [self._parts(text) for text in texts]
-        codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(by_text), object))
-        merged = self._merges.apply(self._symbols(distinct))
-        return merged.take(codes).regroup(offsets_of([len(parts) for parts in by_text]))
+        merged = self.apply_model(list(chain.from_iterable(by_text)))
+        return merged.regroup(offsets_of([len(parts) for parts in by_text]))
+
+    def apply_model(self, pre_tokens: list[str | int]) -> Ragged:
+        codes, distinct = pd.factorize(np.fromiter(pre_tokens, object))
+        return self._merges.apply(self._symbols(distinct)).take(codes)
 
     @cached_property
     def _added_pattern(self) -> re.Pattern:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models
 
 from modelkeel.errors import NotStoredError, PublicationError
 from modelkeel.llm import perfect_hash
-from modelkeel.llm.encoding import Encoder, TokenizerError, tokenizer_path
+from modelkeel.llm.encoding import _LETTERS, Encoder, TokenizerError, tokenizer_path
 from modelkeel.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from modelkeel.llm.ragged import Ragged
 from modelkeel.llm.token_counts import MergeTable, MergingEncoder
@@ -38,7 +38,7 @@ def library_ids(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 def test_ids_equal_the_librarys_on_whole_texts(kind, name, monkeypatch):
     monkeypatch.setattr("modelkeel.llm.encoding.REMEMBERED_CHUNKS", 50)
     encoder = kind(tokenizer_path(name))
-    assert all(encoder._cuts)
+    assert all(encoder._cuts) and encoder._spelling
 
     @hypothesis.settings(max_examples=300, deadline=None, database=None)
     @hypothesis.given(TEXTS)
@@ -115,3 +115,10 @@ def test_a_store_is_neither_overwritten_nor_opened_unfinished(spark, tmp_path):
         TokenStore.write(rows_frame(spark, []), str(tmp_path), tokenizer_path(BYTE_TOKENIZER))
     with pytest.raises(NotStoredError):
         TokenStore.open(str(tmp_path))
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_pair_of_plain_letters_is_spelled_as_the_library_spells_it(name):
+    encoder = Encoder(tokenizer_path(name))
+    texts = ["".join(f" {first}{second}" for second in _LETTERS) for first in _LETTERS]
+    assert rows_of(encoder.encode(pa.array(texts))) == library_ids(encoder, texts)
