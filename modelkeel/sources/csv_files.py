@@ -102,7 +102,8 @@ def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str) -> lis
 
     Only lines that hold the word are kept apart, so all others collapse into one row per file within their task.
     """
-    possible_header = F.when(F.lower("line").contains(header_word.lower()), F.col("line")).alias("line")
+    # ``lower`` would make every executor spend seconds on loading Unicode tables.
+    possible_header = F.when(F.col("line").rlike(rf"(?iu)\Q{header_word}\E"), F.col("line")).alias("line")
     return (
         _lines(spark, paths)
         .groupBy("path", "block", "n_fields", possible_header)
