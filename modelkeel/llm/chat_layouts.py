@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from modelkeel.errors import ModelkeelError
 from modelkeel.functions.columns import constant, evaluated_once
-from modelkeel.llm.frames import let
+from modelkeel.llm.frames import let, with_others_aside
 from modelkeel.operators.ordering import numbered_rows
 
 
@@ -184,9 +184,12 @@ def turns_from_json(records: DataFrame, column: str, layouts: Sequence[Layout] =
         return F.when(F.col("_layout") == layout.name, let(record, lambda each: layout.turns(each, layout.paths)))
 
     chosen = let(_json_paths(F.try_parse_json(column), depth), first_match)
-    named = records.drop("_layout").withColumn("_layout", evaluated_once(chosen))
-    turns = F.coalesce(*map(converted, layouts))
-    return named.withColumns({"turns": turns, "layout": F.col("_layout")}).drop("_layout")
+    added = {"turns": F.coalesce(*map(converted, layouts)), "layout": F.col("_layout")}
+
+    def convert(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_layout", evaluated_once(chosen)).withColumns(added).drop("_layout")
+
+    return with_others_aside(records, [column], convert)
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import evaluated_once
-from modelkeel.llm.frames import let
+from modelkeel.llm.frames import let, with_others_aside
 
 _ESCAPE = "\\"
 
@@ -41,7 +41,9 @@ class ChatTemplate:
         so repeated rows stay and an empty table stays empty. Other columns pass through unless a new one has their
         name.
         """
+        return with_others_aside(conversations, ["turns"], self._format)
 
+    def _format(self, conversations: DataFrame) -> DataFrame:
         def written(turn: Column) -> Column:
             role = _escaped(turn["role"], self._role_controls)
             return F.struct(
@@ -58,8 +60,7 @@ class ChatTemplate:
         whole = F.transform("_written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(self._ending)))
         ends = let(F.transform(whole, lambda each: F.octet_length(each)), _running_sums)
         return (
-            conversations.drop("_written")
-            .withColumn("_written", evaluated_once(F.transform("turns", written)))
+            conversations.withColumn("_written", evaluated_once(F.transform("turns", written)))
             .withColumn("formatted", F.array_join(whole, ""))
             .withColumn("loss_spans", F.array_compact(F.zip_with("_written", ends, span)))
             .drop("turns", "_written")

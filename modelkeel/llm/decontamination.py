@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkeel.llm.frames import map_texts, whole_text
+from modelkeel.llm.frames import map_texts, whole_text, with_others_aside
 from modelkeel.llm.ragged import Ragged, arrow_lists, hash_tuples, number_tuples, ranges, row_sums
 from modelkeel.llm.words import ASCII_NON_ALPHANUMERIC, Windows, Words, stretches
 from modelkeel.operators.joins import Lookup
@@ -52,21 +52,7 @@ def find_contamination(
     """
     context = documents.sparkSession.sparkContext
     blocks = (context.broadcast(BenchmarkWindows(items, width)) for items in _blocks(benchmark, block_bytes))
-    keyed = documents.withColumn("_text_key", F.sha2(whole_text(), 256))
-    block, earlier = next(blocks), []
-    for following in blocks:
-        hits = _scan(keyed.select("_text_key", "text"), block).where("n_hit > 0")
-        earlier.append(materialize(hits.dropDuplicates(["_text_key"]), "benchmark-hits"))
-        block.destroy()
-        block = following
-    if not earlier:
-        return _scan(documents, block, keep_text=keep_text)
-
-    gathered = [F.flatten(F.collect_list(name)).alias(f"_earlier_{name}") for name in ("spans", "item_ids")]
-    by_text = Lookup(reduce(DataFrame.unionByName, earlier).groupBy("_text_key").agg(*gathered))
-    found = _scan(by_text.join(keyed, ["_text_key"]), block, "_earlier_spans", keep_text=keep_text)
-    all_items = F.array_union("item_ids", F.coalesce("_earlier_item_ids", "item_ids"))
-    return found.withColumn("item_ids", F.sort_array(all_items)).drop("_text_key", "_earlier_item_ids")
+    return with_others_aside(documents, ["text"], lambda rows: _scan_blocks(rows, blocks, keep_text))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -167,6 +153,25 @@ def _scan(documents: DataFrame, block: Broadcast, *arguments: str, keep_text: bo
     return map_texts(documents, lambda *columns: block.value.scan(*columns), _COLUMNS, arguments, keep_text)
 
 
+def _scan_blocks(documents: DataFrame, blocks: Iterator[Broadcast], keep_text: bool) -> DataFrame:
+    """The hits of all blocks but the last are stored by text, and the scan with the last block takes them in."""
+    keyed = documents.withColumn("_text_key", F.sha2(whole_text(), 256))
+    block, earlier = next(blocks), []
+    for following in blocks:
+        hits = _scan(keyed.select("_text_key", "text"), block).where("n_hit > 0")
+        earlier.append(materialize(hits.dropDuplicates(["_text_key"]), "benchmark-hits"))
+        block.destroy()
+        block = following
+    if not earlier:
+        return _scan(documents, block, keep_text=keep_text)
+
+    gathered = [F.flatten(F.collect_list(name)).alias(f"_earlier_{name}") for name in ("spans", "item_ids")]
+    by_text = Lookup(reduce(DataFrame.unionByName, earlier).groupBy("_text_key").agg(*gathered))
+    found = _scan(by_text.join(keyed, ["_text_key"]), block, "_earlier_spans", keep_text=keep_text)
+    all_items = F.array_union("item_ids", F.coalesce("_earlier_item_ids", "item_ids"))
+    return found.withColumn("item_ids", F.sort_array(all_items)).drop("_text_key", "_earlier_item_ids")
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
     """The items in blocks of bounded size, fetched as they are needed. There is at least one block."""
     items, size = [], 0

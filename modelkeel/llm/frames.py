@@ -35,6 +35,20 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
             yield batch.slice(start, end - start)
 
 
+def with_others_aside(rows: DataFrame, used: Sequence[str], transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``transform(rows)``, with all but the ``used`` columns under neutral names, so that no working column can clash.
+
+    They then get their names back, except where the result has a new column of that name.
+    """
+    visible = {name.lower() for name in used}
+    aliases = [name if name.lower() in visible else f"_aside_{place}" for place, name in enumerate(rows.columns)]
+    hidden = {alias: name for alias, name in zip(aliases, rows.columns) if name.lower() not in visible}
+    result = transform(rows.toDF(*aliases))
+    added = {name.lower() for name in result.columns if name not in hidden}
+    result = result.drop(*[alias for alias, name in hidden.items() if name.lower() in added])
+    return result.toDF(*[hidden.get(name, name) for name in result.columns])
+
+
 def map_texts(
     documents: DataFrame,
     function: Callable[..., Sequence],

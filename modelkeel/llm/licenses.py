@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import constant, evaluated_once
-from modelkeel.llm.frames import let, whole_text
+from modelkeel.llm.frames import let, whole_text, with_others_aside
 from modelkeel.llm.license_catalog import CATEGORIES, COMMON_LICENSES, Catalog
 
 # A sentence ends at a closing mark that does not belong to an abbreviation, or at a line without letters or digits.
@@ -30,6 +30,10 @@ def scan_licenses(documents: DataFrame, catalog: Catalog = COMMON_LICENSES) -> D
     Every row is scanned alone, without a shuffle, so repeated rows and null ids are returned like any other and an
     empty table stays empty. Other columns pass through unless a new one has their name.
     """
+    return with_others_aside(documents, ["text"], lambda rows: _scan(rows, catalog))
+
+
+def _scan(documents: DataFrame, catalog: Catalog) -> DataFrame:
     sentences = F.transform(_legal_sentences(whole_text(), catalog), lambda each: _recognize(each, catalog))
     sentence_ids = F.flatten("_sentences.ids")
     n_unrecognized = F.size(F.filter("_sentences", lambda each: each["is_legal"] & (F.size(each["ids"]) == 0)))
@@ -37,8 +41,7 @@ def scan_licenses(documents: DataFrame, catalog: Catalog = COMMON_LICENSES) -> D
     strictest = F.get(constant(CATEGORIES, "array<string>"), F.array_max(F.transform("licenses", lambda x: ranks[x])))
     otherwise = F.when(F.exists("_sentences", lambda each: each["is_legal"]), "unknown").otherwise("none")
     return (
-        documents.drop("_sentences")
-        .withColumn("_sentences", evaluated_once(sentences))
+        documents.withColumn("_sentences", evaluated_once(sentences))
         .withColumn("licenses", _apply_rules(sentence_ids, catalog))
         .withColumn("category", F.coalesce(strictest, otherwise))
         .withColumns({"sentence_ids": sentence_ids, "n_unrecognized": n_unrecognized.cast("bigint")})

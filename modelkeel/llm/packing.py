@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkeel.llm.encoding import Encoder
-from modelkeel.llm.frames import map_texts
+from modelkeel.llm.frames import map_texts, with_others_aside
 from modelkeel.llm.ragged import Ragged, arrow_lists, offsets_of, ranges
 from modelkeel.sources.shipping import ship_library
 from modelkeel.sources.workspace import materialize
@@ -59,9 +59,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     repeated rows are placed once each. Among equal lengths the earlier row is placed first. An empty table stays
     empty. Other columns pass through unless a new one has their name.
     """
+    return with_others_aside(pieces, ["length"], lambda rows: _place_pieces(rows, capacity, group_pieces))
+
+
+def _place_pieces(pieces: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
     ship_library(pieces.sparkSession)
-    numbered = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id())
-    numbered = materialize(numbered, "pieces")
+    numbered = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     n_groups = max(ceil(numbered.count() / group_pieces), 1)
 
     def place(key: tuple, group: pa.Table) -> pa.Table:
