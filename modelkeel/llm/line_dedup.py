@@ -1,21 +1,27 @@
 """Removing the lines that many documents share, against an index of levelled sorted runs.
 
 A line's key is the line without white space at its ends and with A to Z in lower case. A *run* is a Parquet table of
-128-bit key hashes in ascending order, each with the number of documents that hold it. Every batch adds a run to level
-0, and the runs of a full level are merged into one run of the next. A hash is so rewritten only once per level, and
-the number of runs grows with the logarithm of the number of batches.
+128-bit key hashes, each with the number of documents that hold it. Every batch adds a run to level 0, and the runs of
+a full level are merged into one run of the next. A hash is so rewritten only once per level, and the number of runs
+grows with the logarithm of the number of batches.
+
+All runs of an index are cut into the same buckets and sorted within them. A batch's hashes are sent to those buckets
+and merged with the runs there, so what a look-up shuffles follows the size of the batch, not that of the index.
 
 Everything here is a DataFrame expression. Lines travel as hashes, and each text is shuffled once, to be rebuilt.
 """
 
+import uuid
 from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkeel.llm.frames import let, whole_text
+from modelkeel.llm.buckets import Buckets
+from modelkeel.llm.frames import let, whole_text, with_others_aside
 from modelkeel.operators.joins import join_on, salted_join
+from modelkeel.sources.files import Revisions
 from modelkeel.sources.versioned import Part, VersionedTable
 from modelkeel.sources.workspace import materialize, scratch_folder
 
@@ -23,7 +29,7 @@ MIN_DOCUMENTS = 10
 RUNS_PER_LEVEL = 4
 
 _RUN_SCHEMA = "line_hash binary, n_documents bigint"
-_ROW_KEY = ["doc_id", "_text_hash"]
+_ROW_KEY = ["doc_id", "text_hash"]
 
 
 class LineIndex:
@@ -31,15 +37,27 @@ class LineIndex:
 
     Runs never change, and a batch takes effect when the list of runs is replaced, so a stopped job can be run again.
     Keys of fewer than ``min_key_chars`` code points are not counted, and their lines always stay.
+
+    ``n_buckets`` is the number of tasks that share a run, by default the session's shuffle partitions. It is fixed when
+    the index is first opened, so choose it for the size that the index will reach; a bucket may hold 10^7 hashes.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, runs_per_level: int = RUNS_PER_LEVEL, min_key_chars: int = 1
+        self,
+        spark: SparkSession,
+        location: str,
+        runs_per_level: int = RUNS_PER_LEVEL,
+        min_key_chars: int = 1,
+        n_buckets: int | None = None,
     ):
         if runs_per_level < 2:
             raise ValueError("a level must hold at least two runs")
         self._runs_per_level, self._min_key_chars = runs_per_level, min_key_chars
         self._table = VersionedTable(spark, location, _RUN_SCHEMA)
+        layout = Revisions(spark, f"{self._table.uri}/layout")
+        if layout.latest() < 0:
+            layout.write({"n_buckets": n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))})
+        self._buckets = Buckets("line_hash", layout.read()["n_buckets"])
 
     @property
     def runs(self) -> tuple[Part, ...]:
@@ -65,6 +83,15 @@ class LineIndex:
             self._add(hashed.where(F.col("batch") == batch), f"{name} {batch + 1}/{n_batches}")
         return self._without_frequent(documents, hashed, min_documents)
 
+    def look_up(self, hashes: DataFrame) -> DataFrame:
+        """Each different ``line_hash`` with ``n_documents``, the documents known to hold it. No run is shuffled."""
+        known = self._buckets.align(hashes.select("line_hash").distinct()).withColumn("n_documents", F.lit(0))
+        for run in self.runs:
+            stored = self._buckets.read(hashes.sparkSession, run.path, _RUN_SCHEMA).toDF("line_hash", "n_in_run")
+            merged = known.join(stored.hint("merge"), "line_hash", "left")
+            known = merged.selectExpr("line_hash", "n_documents + coalesce(n_in_run, 0) AS n_documents")
+        return known
+
     def _hash_lines(self, documents: DataFrame) -> DataFrame:
         """For each row the hashes of its lines, with null for those that are exempt."""
 
@@ -91,24 +118,19 @@ class LineIndex:
         self._table.commit([run], batch, keep=lambda each: each not in merged)
 
     def _without_frequent(self, documents: DataFrame, hashed: DataFrame, min_documents: int) -> DataFrame:
-        frequent = _totals(self._table.read()).where(F.col("n_documents") >= min_documents).select("line_hash")
         lines = hashed.select(*_ROW_KEY, F.posexplode("line_hashes").alias("place", "line_hash"))
         exempt, counted = lines.where("line_hash IS NULL"), lines.where("line_hash IS NOT NULL")
+        # The counts of a lone run are final, so its scan can pick the frequent hashes by itself.
+        known = self._table.read() if len(self.runs) == 1 else self.look_up(counted)
+        frequent = known.where(F.col("n_documents") >= min_documents).select("line_hash")
         rare = salted_join(counted, frequent.hint("merge"), ["line_hash"], "anti", spread_by=["doc_id"])
-        survivors = rare.unionByName(exempt).groupBy(*_ROW_KEY).agg(F.collect_set("place").alias("_places"))
-
-        places = F.sort_array(F.coalesce("_places", F.array().cast("array<int>")))
-        split = F.split(whole_text(), "\n")
-        rebuilt = {
-            "text": let(split, lambda each: F.array_join(F.transform(places, lambda place: each[place]), "\n")),
-            "n_lines": F.size(split).cast("bigint"),
-            "n_dropped": (F.size(split) - F.size(places)).cast("bigint"),
-        }
-        joined = join_on(_with_row_key(documents.drop("_places")), survivors, _ROW_KEY)
-        return joined.withColumns(rebuilt).drop("_text_hash", "_places")
+        survivors = rare.unionByName(exempt).groupBy(*_ROW_KEY).agg(F.collect_set("place").alias("places"))
+        return with_others_aside(documents, ["doc_id", "text"], lambda rows: _rebuilt(rows, survivors))
 
     def _write_run(self, counts: DataFrame, level: int) -> Part:
-        return self._table.stage(_totals(counts).orderBy("line_hash"), f"level {level}")
+        run = Part(f"{self._table.uri}/runs/{uuid.uuid4().hex}", f"level {level}")
+        self._buckets.write(counts.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents")), run.path)
+        return run
 
 
 def remove_repeated_lines(
@@ -126,11 +148,19 @@ def remove_repeated_lines(
 
 def _with_row_key(documents: DataFrame) -> DataFrame:
     """The text's hash tells apart rows whose ids are null or equal."""
-    return documents.withColumn("_text_hash", F.xxhash64("text"))
-
-
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
+    return documents.withColumn("text_hash", F.xxhash64("text"))
+
+
+def _rebuilt(documents: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Each row with only the lines at the ``places`` that ``survivors`` gives for it."""
+    places = F.sort_array(F.coalesce("places", F.array().cast("array<int>")))
+    split = F.split(whole_text(), "\n")
+    rebuilt = {
+        "text": let(split, lambda each: F.array_join(F.transform(places, lambda place: each[place]), "\n")),
+        "n_lines": F.size(split).cast("bigint"),
+        "n_dropped": (F.size(split) - F.size(places)).cast("bigint"),
+    }
+    return join_on(_with_row_key(documents), survivors, _ROW_KEY).withColumns(rebuilt).drop("text_hash", "places")
 
 
 def _without_repeats(ordered: Column) -> Column:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from modelkeel.llm.line_dedup import LineIndex, remove_repeated_lines
@@ -8,16 +10,34 @@ from tests.llm.corpus import by_id, frame, rows_frame
 def test_batches_are_cleaned_against_all_earlier_ones_through_compactions(spark, tmp_path):
     cleaned, levels = [], []
     for day in range(5):
-        index = LineIndex(spark, str(tmp_path), runs_per_level=2)
+        index = LineIndex(spark, str(tmp_path), runs_per_level=2, n_buckets=2)
         batch = frame(spark, [f"News of day {day}\n Footer\nFOOTER\t"])
         cleaned += by_id(index.ingest(batch, f"day {day}", min_documents=4), "n_dropped")
         levels.append(sorted(int(run.batch.removeprefix("level ")) for run in index.runs))
     assert cleaned == [0, 0, 0, 2, 2]
     assert levels == [[0], [1], [0, 1], [2], [0, 2]]
 
-    stored = pq.read_table(index.runs[0].path.removeprefix("file:")).to_pydict()
-    assert stored["line_hash"] == sorted(stored["line_hash"])
-    assert sorted(stored["n_documents"]) == [1, 1, 1, 1, 4]
+    files = Path(index.runs[0].path.removeprefix("file:")).glob("*.parquet")
+    buckets = [pq.read_table(file).to_pydict() for file in files]
+    assert len(buckets) <= 2
+    assert all(bucket["line_hash"] == sorted(bucket["line_hash"]) for bucket in buckets)
+    assert sorted(count for bucket in buckets for count in bucket["n_documents"]) == [1, 1, 1, 1, 4]
+
+
+def test_a_look_up_merges_with_the_runs_where_they_lie(spark, tmp_path, capsys):
+    location, tables = str(tmp_path / "it's 100% here"), spark.catalog.listTables()
+    LineIndex(spark, location, n_buckets=3).ingest(frame(spark, ["a\nb", "b"]), "first")
+    reopened = LineIndex(spark, location, n_buckets=5)
+    reopened.ingest(frame(spark, ["B\nc"]), "second")
+    known = reopened.look_up(frame(spark, ["a", "b", "b", "c", "d"]).selectExpr("unhex(md5(text)) AS line_hash"))
+    known.explain()
+    steps = capsys.readouterr().out.splitlines()
+    first_run = next(place for place, step in enumerate(steps) if "Bucketed: true" in step)
+    batch = next(place for place, step in enumerate(steps) if "Scan" in step)
+    assert batch < first_run and not any("Exchange" in step for step in steps[batch:])
+    assert sum("SortMergeJoin" in step for step in steps) == 2
+    assert sorted(row.n_documents for row in known.collect()) == [0, 1, 1, 3]
+    assert spark.catalog.listTables() == tables
 
 
 def test_a_batch_that_is_offered_again_is_not_counted_again(spark, tmp_path):

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from modelkeel.llm.chat_layouts import turns_from_json
+from modelkeel.llm.chat_template import ChatTemplate
 from modelkeel.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
 from modelkeel.llm.encoding import tokenizer_path
 from modelkeel.llm.frames import BATCH_BYTES
@@ -23,6 +25,8 @@ ROWS = [(None, prose(30, 1)), (None, None), (1, prose(30, 2)), (1, prose(30, 2))
 CLASHING = (
     "N_WORDS", "kept", "score", "terms", "licenses", "category", "n_tokens", "start", "ids", "n_hit", "spans", "row",
     "length", "offset", "component_id", "digest", "n_lines", "place", "batch", "toxic", "_carried_0", "_sentences",
+    "text_hash", "places", "line_hash", "_text_hash", "_places", "_other_doc_id", "_salt", "_text_key", "_row",
+    "_other__text_key", "_earlier_spans", "_earlier_item_ids", "_written", "_layout", "_aside_0", "_aside_2",
 )
 
 
@@ -35,16 +39,25 @@ def stored_and_read(documents):
     return TokenStore.write(documents, scratch_folder(spark, "test"), tokenizer_path(WORD_TOKENIZER)).read(spark)
 
 
+def formatted_as_chat(documents):
+    # Chat turns made up for the test: each text is both prompt and response.
+    record = F.expr("to_json(named_struct('prompt', text, 'response', text))")
+    return ChatTemplate().format(turns_from_json(documents.withColumn("text", record), "text"))
+
+
 KEEPING_COLUMNS = {
     "quality": clean_lines,
     "toxicity": lambda rows: ToxicityModel.fit(rows, rows.selectExpr("doc_id", "doc_id % 2 AS toxic")).score(rows),
     "licenses": scan_licenses,
     "contamination": lambda rows: find_contamination(rows, items(rows)),
+    "contamination_in_blocks": lambda rows: find_contamination(rows, items(rows).union(items(rows)), block_bytes=1),
     "drop_contaminated": lambda rows: drop_contaminated(rows, items(rows)),
     "cut_spans": lambda rows: cut_contaminated_spans(rows, items(rows)),
     "token_counts": lambda rows: count_tokens(rows, tokenizer_path(WORD_TOKENIZER)),
     "drop_near_duplicates": drop_near_duplicates,
     "line_dedup": remove_repeated_lines,
+    "placing": lambda rows: pack_pieces(rows.withColumn("length", F.lit(700))),
+    "chat": formatted_as_chat,
 }
 
 IGNORING_COLUMNS = {
@@ -62,7 +75,8 @@ def test_every_row_comes_back_whatever_its_id_and_other_columns(spark, name):
     assert sorted(str(row.doc_id) for row in rows) == sorted(str(doc_id) for doc_id, _ in ROWS)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     if name in KEEPING_COLUMNS:
-        assert {row["odd.`name"] for row in rows} == {"extra"}
+        working_names = [each for each in CLASHING if each.startswith("_")]
+        assert {row[each] for row in rows for each in (*working_names, "odd.`name")} == {"extra"}
 
 
 def test_texts_longer_than_a_batch_are_read_whole(spark):
