@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+_QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"(?![^,])'
 
 
 def split_fields(line: Column) -> Column:
@@ -21,8 +22,14 @@ def split_fields(line: Column) -> Column:
 
 def count_fields(line: Column) -> Column:
     """The number of a line's fields, or null if it is malformed."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(~line.contains('"'), commas + 1).otherwise(F.array_size(split_fields(line)))
+
+    def if_free_of_quotes(text: Column) -> Column:
+        commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+        return F.when(~text.contains('"'), commas + 1)
+
+    # A line is sound if no quote is left once its wholly quoted fields are emptied.
+    emptied = F.array(F.regexp_replace(line, _QUOTED_FIELD, ""))
+    return F.coalesce(if_free_of_quotes(line), F.transform(emptied, if_free_of_quotes)[0])
 
 
 def field_text_sql(field: str) -> str:

@@ -2,8 +2,8 @@
 
 Spark's reader either takes each line as a record, which breaks values that hold line breaks, or gives each file to one
 task, where a stray quote swallows all that follows. So the lines are inspected first, in a pass that can be split.
-Files whose lines are all whole records are then read split. The others must prove that their odd lines add up to whole
-records, and only they are read a file to a task.
+Files whose lines are all whole records are then read split. The others must prove, in that same pass, that their
+fragments add up to whole records, and only they are read a file to a task.
 """
 
 import re
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -39,14 +39,22 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, paths: Sequence[str], required: Sequence[str], exact_names: bool = False):
         self._spark, self._fold = spark, str if exact_names else str.lower
         self._groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
-        for file in sorted(_inspect(spark, paths, max(required, key=len))):
+        header_word, doubtful = max(required, key=len), defaultdict(list)
+        # A dataset of another kind is refused by its first line, without a pass over all of them.
+        for file in _first_line(spark, paths):
+            self._require_names(file.header, required, file.path)
+        # The other headers are not known yet, but a line with fewer fields than are required cannot be a record.
+        for file in _inspect(spark, paths, header_word, F.col("n_fields") < len(required)):
             header = tuple(file.header or first_header(spark, [literal_path(file.path)]))
-            if absent := [name for name in required if self._place(header, name) is None]:
-                raise MissingColumnsError(absent, unquote(file.path))
+            self._require_names(header, required, file.path)
             self._groups[header, file.is_plain].append(literal_path(file.path))
-        for (header, is_plain), group in self._groups.items():
-            if not is_plain:
-                _require_whole_records(spark, group, len(header))
+            if file.width == len(header):
+                _require_sound(file, len(header))
+            else:
+                doubtful[len(header)].append(literal_path(file.path))
+        for width, group in doubtful.items():
+            for file in _inspect(spark, group, header_word, F.col("n_fields") != width):
+                _require_sound(file, width)
 
     def __bool__(self) -> bool:
         """Whether any file has a line."""
@@ -73,13 +81,17 @@ class CsvFiles:
             scans.append(rows.selectExpr(*columns, "_metadata.file_path").toDF(*names, SOURCE_FILE))
         return reduce(DataFrame.union, scans)
 
+    def _require_names(self, header: Sequence[str], required: Sequence[str], path: str) -> None:
+        if absent := [name for name in required if self._place(header, name) is None]:
+            raise MissingColumnsError(absent, unquote(path))
+
     def _place(self, header: Sequence[str], name: str) -> int | None:
         return next((place for place, own in enumerate(header) if self._fold(own) == self._fold(name)), None)
 
 
 def first_header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    found = _lines(spark, paths).select(header_names(F.col("line"))).first()
-    return found[0] if found else []
+    found = _first_line(spark, paths)
+    return found[0].header if found else []
 
 
 def literal_path(uri: str) -> str:
@@ -97,43 +109,55 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ).withColumn("n_fields", evaluated_once(F.coalesce(count_fields(F.col("line")), F.lit(0))))
 
 
-def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str) -> list[Row]:
-    """Per file: its ``header`` if that holds the word, and ``is_plain``: whether all lines are records of one width.
+def _first_line(spark: SparkSession, paths: Sequence[str]) -> list[Row]:
+    """The ``path`` and ``header`` of one of the files, unless all are blank."""
+    return _lines(spark, paths).select("path", header_names(F.col("line")).alias("header")).take(1)
+
+
+def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str, is_fragment: Column) -> list[Row]:
+    """A row per file, in order of ``path``.
 
-    Only lines that hold the word are kept apart, so all others collapse into one row per file within their task.
+    It gives the ``header`` if that holds the word, ``is_plain`` if all lines are records of one width, the ``width`` of
+    the lines other than fragments if they agree, and the start of the first ``damaged`` record. Only fragments and
+    lines that hold the word are kept apart, so all others collapse into one row per file within their task.
     """
     # ``lower`` would make every executor spend seconds on loading Unicode tables.
-    possible_header = F.when(F.col("line").rlike(rf"(?iu)\Q{header_word}\E"), F.col("line")).alias("line")
-    return (
-        _lines(spark, paths)
-        .groupBy("path", "block", "n_fields", possible_header)
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy("path")
+    kept_apart = F.when(is_fragment | F.col("line").rlike(rf"(?iu)\Q{header_word}\E"), F.col("line")).alias("line")
+    fragment_no = F.when(is_fragment, F.col("line_no")).alias("fragment_no")
+    lines = _lines(spark, paths).groupBy("path", "block", "n_fields", kept_apart, fragment_no)
+    records = _join_fragments(lines.agg(F.min("line_no").alias("line_no")))
+    width = F.max(F.expr("if(record_no IS NULL AND fewest = most, most, NULL)")).over(Window.partitionBy("path"))
+    is_damaged = ~count_fields(F.col("text")).eqNullSafe(F.col("width"))
+    files = (
+        records.withColumn("width", width)
+        .groupBy("path", "width")
         .agg(
-            header_names(F.min_by("line", F.struct(*_LINE_ORDER))).alias("header"),
-            F.expr("min(n_fields) = max(n_fields) AS is_plain"),
+            header_names(F.min("first")["line"]).alias("header"),
+            F.expr("min(fewest) = max(most) AS is_plain"),
+            F.min_by(F.left("text", F.lit(_EXCERPT_CHARS)), F.when(is_damaged, F.col("record_no"))).alias("damaged"),
         )
-        .collect()
     )
+    return sorted(files.collect())
 
 
-def _require_whole_records(spark: SparkSession, paths: Sequence[str], n_fields: int) -> None:
-    """Join the lines that are no records by themselves while a quote is open. Each result must be a record."""
+def _join_fragments(lines: DataFrame) -> DataFrame:
+    """Join a file's fragments into one ``text`` while a quote is open. Its other lines share a null ``record_no``."""
     earlier = Window.partitionBy("path").orderBy(*_LINE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.regexp_count("line", F.lit('"'))
-    begins_record = (F.sum(quotes).over(earlier) - quotes) % 2 == 0
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "line")))["line"], "\n")
-    damaged = (
-        _lines(spark, paths)
-        .where(F.col("n_fields") != n_fields)
-        .withColumn("begins_record", begins_record)
-        .withColumn("record_no", F.count_if("begins_record").over(earlier))
+    is_fragment, placed = F.col("fragment_no").isNotNull(), F.struct(*_LINE_ORDER, "line")
+    quotes = F.when(is_fragment, F.regexp_count("line", F.lit('"')))
+    return (
+        lines.withColumn("begins_record", (F.sum(quotes).over(earlier) - quotes) % 2 == 0)
+        .withColumn("record_no", F.when(is_fragment, F.count_if("begins_record").over(earlier)))
         .groupBy("path", "record_no")
-        .agg(text.alias("text"))
-        .where(~count_fields(F.col("text")).eqNullSafe(n_fields))
-        .select("path", F.left("text", F.lit(_EXCERPT_CHARS)).alias("excerpt"), "record_no")
-        .orderBy("path", "record_no")
-        .first()
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.when(is_fragment, placed)))["line"], "\n").alias("text"),
+            F.min(placed).alias("first"),
+            F.min("n_fields").alias("fewest"),
+            F.max("n_fields").alias("most"),
+        )
     )
-    if damaged:
-        raise DamagedFileError(unquote(damaged.path), damaged.excerpt, n_fields)
+
+
+def _require_sound(file: Row, n_fields: int) -> None:
+    if file.damaged is not None:
+        raise DamagedFileError(unquote(file.path), file.damaged, n_fields)

@@ -1,6 +1,7 @@
 """Reading and publishing CSV datasets. All file contents here, the damaged ones too, are made up for the tests."""
 
 import csv
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -9,6 +10,7 @@ from modelkeel.errors import DamagedFileError, MissingColumnsError, NotStoredErr
 from modelkeel.jobs.combine import combine_datasets
 from modelkeel.jobs.drift import detect_drift
 from modelkeel.jobs.tracker import Tracker
+from modelkeel.sources import csv_files
 from modelkeel.sources.datasets import read_dataset
 from modelkeel.sources.files import Folder
 from modelkeel.sources.formats import PARQUET
@@ -43,6 +45,14 @@ def test_a_plain_file_is_split_while_line_breaks_in_another_survive(spark, tmp_p
     assert_same_rows(rows.groupBy("number", "note").count(), expected)
 
 
+@pytest.mark.parametrize(("note", "n_passes"), [("a\nb\nc", 1), ("a\nwider,than,a,record\nc", 2)])
+def test_only_a_fragment_that_could_be_a_record_costs_a_second_inspection(spark, tmp_path, note, n_passes):
+    location = write(tmp_path / "a.csv", f'number,note\n1,"{note}"\n2,d\n')
+    with mock.patch.object(csv_files, "_inspect", wraps=csv_files._inspect) as inspect:
+        assert_same_rows(read_dataset(spark, location, NOTES), [(1, note), (2, "d")])
+    assert inspect.call_count == n_passes
+
+
 def test_numbers_count_in_any_notation_and_are_never_cut_to_fit(spark, tmp_path):
     location = write(tmp_path / "a.csv", 'number,note\n7.0,\n 8,""\n1e2 ,x\nn/a,x\n')
     assert_same_rows(read_dataset(spark, location, NOTES), [(7, None), (8, None), (100, "x"), (None, "x")])
