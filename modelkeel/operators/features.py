@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError
 from modelkeel.functions.columns import parameters
 from modelkeel.functions.numbers import number_sql
-from modelkeel.operators.prepare import Moments, is_positive, is_trainable, with_copies, with_numbers
+from modelkeel.operators.prepare import (
+    Moments,
+    category_values,
+    is_positive,
+    is_trainable,
+    with_copies,
+    with_flags_as_text,
+    with_numbers,
+)
 from modelkeel.operators.vocabulary import Vocabulary, encoded, fit_vocabularies
 from modelkeel.session import run_together
 from modelkeel.sources.files import Revisions
+from modelkeel.sources.workspace import materialize
 from modelkeel.spec import CHURN, COPIES, SLICE, DatasetSpec, require_columns
 
 
@@ -95,7 +104,7 @@ class Preparation:
 
 
 class FeatureStatistics:
-    """Fits the preparations of several models that train on overlapping rows, reading each column once.
+    """Fits the preparations of several models that train on overlapping rows, from one scan.
 
     The rows carry a small whole number in the column ``SLICE``, such as a fold or a batch's position, and
     ``training_sets`` lists for each model the slices that it trains on. By default the spec decides which rows
@@ -118,50 +127,62 @@ class FeatureStatistics:
                 "positive": is_positive(spec) if positive is None else positive,
             }
         )
+        tallies = materialize(_tally(rows, spec), "feature-tallies")
         self._cells, self._vocabularies = run_together(
             rows.sparkSession,
-            lambda: self._measure_numbers(rows),
-            lambda: fit_vocabularies(rows.where("trainable"), spec, training_sets),
+            tallies.where(F.col("feature_no") >= len(spec.categorical)).collect,
+            lambda: fit_vocabularies(tallies.where("trainable"), spec, training_sets),
         )
 
     def preparation(self, model: int, fill_from_all_slices: bool = False) -> Preparation:
         """The preparation for ``training_sets[model]``. Gaps take the means of its slices, or of all rows."""
         own = [cell for cell in self._cells if cell[SLICE] in self._training_sets[model]]
         training = [cell for cell in own if cell.trainable]
-        n_rows = sum(cell.n_rows for cell in training)
+        sizes = [cell for cell in training if cell.feature_no == len(self._spec.categorical)]
+        n_rows = sum(cell.n_rows for cell in sizes)
 
-        given = {name: _pooled(self._cells if fill_from_all_slices else own, name) for name in self._spec.numeric}
+        given = {name: self._pooled(self._cells if fill_from_all_slices else own, name) for name in self._spec.numeric}
         if empty := [name for name, moments in given.items() if not moments.count]:
             raise NoNumbersError(empty)
         if not n_rows:
             raise NoTrainingRowsError("no row is both labelled and established")
 
         def after_filling(name: str) -> Moments:
-            present = _pooled(training, name)
+            present = self._pooled(training, name)
             return Moments.pool([present, Moments(n_rows - present.count, given[name].mean)])
 
         return Preparation(
             spec=self._spec,
             n_rows=n_rows,
-            n_positive=sum(cell.n_positive for cell in training),
+            n_positive=sum(cell.n_positive for cell in sizes),
             fills={name: moments.mean for name, moments in given.items()},
             moments={name: after_filling(name) for name in given},
             vocabulary=self._vocabularies[model],
         )
 
-    def _measure_numbers(self, rows: DataFrame) -> list[Row]:
-        """The moments of every slice's trainable and other rows: a few result rows per slice."""
-        return (
-            with_numbers(rows, self._spec.numeric)
-            .groupBy(SLICE, "trainable", COPIES)
-            .agg(
-                F.expr(f"sum({COPIES}) AS n_rows"),
-                F.expr(f"sum(if(positive, {COPIES}, 0)) AS n_positive"),
-                *[Moments.aggregate(name).alias(name) for name in self._spec.numeric],
-            )
-            .collect()
-        )
+    def _pooled(self, cells: Sequence[Row], feature: str) -> Moments:
+        feature_no = len(self._spec.categorical) + self._spec.numeric.index(feature)
+        own = (cell for cell in cells if cell.feature_no == feature_no)
+        return Moments.pool(Moments.from_row(cell.moments, cell[COPIES]) for cell in own)
+
 
+def _tally(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """``n_rows``, ``n_positive`` and ``moments`` per slice, ``trainable``, ``feature_no`` and ``category``.
 
-def _pooled(cells: Sequence[Row], feature: str) -> Moments:
-    return Moments.pool(Moments.from_row(cell[feature], cell[COPIES]) for cell in cells)
+    The numeric features are numbered after the categorical ones. They have no category, so each gives only a few rows
+    per slice. The first of those numbers also counts the rows, and so is there even if no feature is numeric.
+    """
+    keys, uncategorized = [SLICE, "trainable", COPIES], ["_no_category"] * max(len(spec.numeric), 1)
+    typed = with_flags_as_text(with_numbers(rows, spec.numeric), spec.flags).withColumn("_no_category", F.lit(None))
+    stacked = category_values(typed, [*spec.categorical, *uncategorized], [*keys, "positive", *spec.numeric])
+    numbered = enumerate(spec.numeric, len(spec.categorical))
+    values = [F.when(F.col("feature_no") == no, F.col(f"`{name}`")) for no, name in numbered]
+    return (
+        stacked.withColumn("_value", F.coalesce(*values, F.lit(None).cast("double")))
+        .groupBy(*keys, "feature_no", "category")
+        .agg(
+            F.expr(f"sum({COPIES}) AS n_rows"),
+            F.expr(f"sum(if(positive, {COPIES}, 0)) AS n_positive"),
+            Moments.aggregate("_value").alias("moments"),
+        )
+    )

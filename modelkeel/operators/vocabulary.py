@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkeel.functions.columns import constant, parameters
-from modelkeel.operators.categories import by_frequency, category_counts, index_categories
+from modelkeel.operators.categories import by_frequency, index_categories
 from modelkeel.operators.joins import salted_join
 from modelkeel.operators.ordering import top_rows
-from modelkeel.operators.prepare import flag_sql, with_feature_names, with_flags_as_text
+from modelkeel.operators.prepare import flag_sql, with_feature_names
 from modelkeel.sources.files import spark_uri
 from modelkeel.sources.workspace import materialize
-from modelkeel.spec import COPIES, SLICE, DatasetSpec
+from modelkeel.spec import SLICE, DatasetSpec
 
 # Per feature, this many categories are looked up without a join.
 COMMON_CATEGORIES = 900
@@ -116,10 +116,12 @@ class Vocabulary:
         return rows
 
 
-def fit_vocabularies(rows: DataFrame, spec: DatasetSpec, training_sets: Sequence[Collection[int]]) -> list[Vocabulary]:
-    """One vocabulary for each set of values of the column ``SLICE``, from one pass over the rows."""
+def fit_vocabularies(
+    tallies: DataFrame, spec: DatasetSpec, training_sets: Sequence[Collection[int]]
+) -> list[Vocabulary]:
+    """One vocabulary for each set of slices, from stored ``n_rows`` per ``SLICE``, ``feature_no`` and ``category``."""
     features = spec.categorical
-    counts = materialize(_counts_by_model(rows, spec, training_sets), "category-counts")
+    counts = _counts_by_model(tallies, training_sets)
     leaders = top_rows(counts, ["model", "feature_no"], by_frequency(), COMMON_CATEGORIES + 1, "place")
     keys = defaultdict(list)
     for _, model, feature_no, key in sorted(leaders.select("place", "model", "feature_no", "category_key").collect()):
@@ -127,6 +129,7 @@ def fit_vocabularies(rows: DataFrame, spec: DatasetSpec, training_sets: Sequence
 
     sizes, rare = Counter({group: len(found) for group, found in keys.items()}), None
     if any(size > COMMON_CATEGORIES for size in sizes.values()):
+        counts = materialize(counts, "category-counts")
         ranks = index_categories(counts, ["model"]).where(F.col("category_index") >= COMMON_CATEGORIES)
         rare = materialize(with_feature_names(ranks, features).drop("category", "n_rows"), "rare-categories")
         for model, name, n_rare in rare.groupBy("model", "feature").count().collect():
@@ -142,14 +145,13 @@ def fit_vocabularies(rows: DataFrame, spec: DatasetSpec, training_sets: Sequence
     ]
 
 
-def _counts_by_model(rows: DataFrame, spec: DatasetSpec, training_sets: Sequence[Collection[int]]) -> DataFrame:
+def _counts_by_model(tallies: DataFrame, training_sets: Sequence[Collection[int]]) -> DataFrame:
     slices = constant([list(each) for each in training_sets], "array<array<int>>")
     return (
-        category_counts(with_flags_as_text(rows, spec.flags), spec.categorical, [SLICE, COPIES])
-        .select("*", F.posexplode(slices).alias("model", "slices"))
+        tallies.select("*", F.posexplode(slices).alias("model", "slices"))
         .where(f"category IS NOT NULL AND array_contains(slices, {SLICE})")
         .groupBy("model", "feature_no", "category")
-        .agg(F.expr(f"sum(n_rows * {COPIES}) AS n_rows"), F.expr(f"{_key_sql('category')} AS category_key"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"{_key_sql('category')} AS category_key"))
     )
 
 

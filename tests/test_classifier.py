@@ -1,6 +1,7 @@
 """Preparation and classifier as library objects: agreement with MLlib's own stages, storage and refusals."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -148,3 +149,25 @@ def test_scoring_compiles_to_the_same_short_methods_for_all_models(spark, awkwar
         listings.append(capsys.readouterr().out)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", listings[0]))) < LONGEST_COMPILED_METHOD
     assert listings[0].partition("Generated code:")[2] == listings[1].partition("Generated code:")[2]
+
+
+def test_a_preparation_is_fitted_from_one_scan(spark, small_dir):
+    training, n_read = load_table(spark, small_dir, "train_data"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    Preparation.fit(training.mapInArrow(counted, training.schema))
+    assert n_read.value == training.count()
+
+
+@pytest.mark.parametrize("features", [("contract",), ("tenure", "monthlycharges")])
+def test_features_may_be_all_categorical_or_all_numeric(spark, awkward_dir, model, features):
+    numeric = tuple(name for name in features if name in CHURN.numeric)
+    spec = replace(CHURN, schema=CHURN.schema_of([*features, CHURN.label]), numeric=numeric, flags=(), nonzero=())
+    found = Preparation.fit(load_table(spark, awkward_dir, "train_data").where(is_trainable()), spec)
+    assert (found.n_rows, found.n_positive) == (model.preparation.n_rows, model.preparation.n_positive)
+    assert {name: each.count for name, each in found.moments.items()} == dict.fromkeys(numeric, found.n_rows)
+    assert found.vocabulary.common == {name: model.preparation.vocabulary.common[name] for name in spec.categorical}
