@@ -5,8 +5,8 @@ A line's key is the line without white space at its ends and with A to Z in lowe
 a full level are merged into one run of the next. A hash is so rewritten only once per level, and the number of runs
 grows with the logarithm of the number of batches.
 
-All runs of an index are cut into the same buckets and sorted within them. A batch's hashes are sent to those buckets
-and merged with the runs there, so what a look-up shuffles follows the size of the batch, not that of the index.
+The runs of a lasting index are cut into the same buckets and sorted within them. A batch's hashes are sent to those
+buckets and merged with the runs there, so what a look-up shuffles follows the size of the batch, not that of the index.
 
 Everything here is a DataFrame expression. Lines travel as hashes, and each text is shuffled once, to be rebuilt.
 """
@@ -38,8 +38,9 @@ class LineIndex:
     Runs never change, and a batch takes effect when the list of runs is replaced, so a stopped job can be run again.
     Keys of fewer than ``min_key_chars`` code points are not counted, and their lines always stay.
 
-    ``n_buckets`` is the number of tasks that share a run, by default the session's shuffle partitions. It is fixed when
-    the index is first opened, so choose it for the size that the index will reach; a bucket may hold 10^7 hashes.
+    Give ``n_buckets`` to an index that will take further batches, so that they need not shuffle its runs. It is fixed
+    when the index is first opened, so choose it for the size that the index will reach, at about 10^7 hashes a bucket.
+    Without it, a run is sorted as a whole and has as many files as its size calls for, which suits a single use.
     """
 
     def __init__(
@@ -56,8 +57,9 @@ class LineIndex:
         self._table = VersionedTable(spark, location, _RUN_SCHEMA)
         layout = Revisions(spark, f"{self._table.uri}/layout")
         if layout.latest() < 0:
-            layout.write({"n_buckets": n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))})
-        self._buckets = Buckets("line_hash", layout.read()["n_buckets"])
+            layout.write({"n_buckets": n_buckets})
+        n_buckets = layout.read()["n_buckets"]
+        self._buckets = Buckets("line_hash", n_buckets) if n_buckets else None
 
     @property
     def runs(self) -> tuple[Part, ...]:
@@ -84,11 +86,11 @@ class LineIndex:
         return self._without_frequent(documents, hashed, min_documents)
 
     def look_up(self, hashes: DataFrame) -> DataFrame:
-        """Each different ``line_hash`` with ``n_documents``, the documents known to hold it. No run is shuffled."""
-        known = self._buckets.align(hashes.select("line_hash").distinct()).withColumn("n_documents", F.lit(0))
+        """Each different ``line_hash`` with ``n_documents``, the number of documents known to hold it."""
+        wanted = hashes.select("line_hash").distinct()
+        known = (self._buckets.align(wanted) if self._buckets else wanted).withColumn("n_documents", F.lit(0))
         for run in self.runs:
-            stored = self._buckets.read(hashes.sparkSession, run.path, _RUN_SCHEMA).toDF("line_hash", "n_in_run")
-            merged = known.join(stored.hint("merge"), "line_hash", "left")
+            merged = known.join(self._read_run(run).toDF("line_hash", "n_in_run").hint("merge"), "line_hash", "left")
             known = merged.selectExpr("line_hash", "n_documents + coalesce(n_in_run, 0) AS n_documents")
         return known
 
@@ -127,9 +129,17 @@ class LineIndex:
         survivors = rare.unionByName(exempt).groupBy(*_ROW_KEY).agg(F.collect_set("place").alias("places"))
         return with_others_aside(documents, ["doc_id", "text"], lambda rows: _rebuilt(rows, survivors))
 
+    def _read_run(self, run: Part) -> DataFrame:
+        if self._buckets:
+            return self._buckets.read(self._table.spark, run.path, _RUN_SCHEMA)
+        return self._table.read_parts([run])
+
     def _write_run(self, counts: DataFrame, level: int) -> Part:
-        run = Part(f"{self._table.uri}/runs/{uuid.uuid4().hex}", f"level {level}")
-        self._buckets.write(counts.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents")), run.path)
+        totals, name = counts.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents")), f"level {level}"
+        if not self._buckets:
+            return self._table.stage(totals.orderBy("line_hash"), name)
+        run = Part(f"{self._table.uri}/runs/{uuid.uuid4().hex}", name)
+        self._buckets.write(totals, run.path)
         return run
 
 

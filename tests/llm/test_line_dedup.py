@@ -1,16 +1,18 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from modelkeel.llm.line_dedup import LineIndex, remove_repeated_lines
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import by_id, frame, rows_frame
 
 
-def test_batches_are_cleaned_against_all_earlier_ones_through_compactions(spark, tmp_path):
+@pytest.mark.parametrize("n_buckets", [None, 2])
+def test_batches_are_cleaned_against_all_earlier_ones_through_compactions(spark, tmp_path, n_buckets):
     cleaned, levels = [], []
     for day in range(5):
-        index = LineIndex(spark, str(tmp_path), runs_per_level=2, n_buckets=2)
+        index = LineIndex(spark, str(tmp_path), runs_per_level=2, n_buckets=n_buckets)
         batch = frame(spark, [f"News of day {day}\n Footer\nFOOTER\t"])
         cleaned += by_id(index.ingest(batch, f"day {day}", min_documents=4), "n_dropped")
         levels.append(sorted(int(run.batch.removeprefix("level ")) for run in index.runs))
