@@ -3,13 +3,13 @@
 Spark's reader either takes each line as a record, which breaks values that hold line breaks, or gives each file to one
 task, where a stray quote swallows all that follows. So the lines are inspected first, in a pass that can be split.
 Files whose lines are all whole records are then read split. The others must prove, in that same pass, that their
-fragments add up to whole records, and only they are read a file to a task.
+fragments add up to whole records. A small one is then read by one task, and a large one through ``whole_records``.
 """
 
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -20,11 +20,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from modelkeel.errors import DamagedFileError, MissingColumnsError
 from modelkeel.functions.columns import evaluated_once
 from modelkeel.functions.csv_text import count_fields, header_names
+from modelkeel.sources.csv_records import whole_records
 from modelkeel.sources.formats import CSV
 
 # The column that tells which file a row came from.
 SOURCE_FILE = "source_file"
 
+# A file with line breaks inside values is left to one task only if all its blocks start before this byte.
+UNDIVIDED_BYTES = 128 << 20
+
 _LINE_ORDER = ["block", "line_no"]
 _EXCERPT_CHARS = 80
 
@@ -38,7 +42,7 @@ class CsvFiles:
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], required: Sequence[str], exact_names: bool = False):
         self._spark, self._fold = spark, str if exact_names else str.lower
-        self._groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
+        self._groups: dict[tuple[tuple[str, ...], Callable], list[str]] = defaultdict(list)
         header_word, doubtful = max(required, key=len), defaultdict(list)
         # A dataset of another kind is refused by its first line, without a pass over all of them.
         for file in _first_line(spark, paths):
@@ -47,7 +51,7 @@ class CsvFiles:
         for file in _inspect(spark, paths, header_word, F.col("n_fields") < len(required)):
             header = tuple(file.header or first_header(spark, [literal_path(file.path)]))
             self._require_names(header, required, file.path)
-            self._groups[header, file.is_plain].append(literal_path(file.path))
+            self._groups[header, _parser_for(file)].append(literal_path(file.path))
             if file.width == len(header):
                 _require_sound(file, len(header))
             else:
@@ -73,12 +77,12 @@ class CsvFiles:
         # Spark takes a field for null if it equals this option, or if it is empty and not quoted.
         options = {**CSV.read_options, "enforceSchema": True, "nullValue": uuid.uuid4().hex if keep_empty else ""}
         scans = []
-        for (header, is_plain), paths in self._groups.items():
+        for (header, parse), paths in self._groups.items():
             layout = StructType([StructField(f"_c{place}", StringType()) for place in range(len(header))])
-            rows = self._spark.read.load(paths, "csv", layout, **options | {"multiLine": not is_plain})
+            rows = parse(self._spark, paths, layout, options)
             places = [self._place(header, name) for name in names]
             columns = ["string(NULL)" if place is None else f"_c{place}" for place in places]
-            scans.append(rows.selectExpr(*columns, "_metadata.file_path").toDF(*names, SOURCE_FILE))
+            scans.append(rows.selectExpr(*columns, "path").toDF(*names, SOURCE_FILE))
         return reduce(DataFrame.union, scans)
 
     def _require_names(self, header: Sequence[str], required: Sequence[str], path: str) -> None:
@@ -99,6 +103,26 @@ def literal_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
+def _parser_for(file: Row) -> Callable[..., DataFrame]:
+    """The cheapest way to get an inspected file's fields, beside its ``path``, without overloading a task."""
+    if file.is_plain:
+        return _parse_by_line
+    return _parse_by_file if file.last_block < UNDIVIDED_BYTES else _parse_by_record
+
+
+def _parse_by_file(spark: SparkSession, paths: list[str], layout: StructType, options: dict) -> DataFrame:
+    return spark.read.load(paths, "csv", layout, **options).selectExpr("*", "_metadata.file_path AS path")
+
+
+def _parse_by_line(spark: SparkSession, paths: list[str], layout: StructType, options: dict) -> DataFrame:
+    return _parse_by_file(spark, paths, layout, options | {"multiLine": False})
+
+
+def _parse_by_record(spark: SparkSession, paths: list[str], layout: StructType, options: dict) -> DataFrame:
+    fields = F.from_csv("record", layout.toDDL(), {name: str(value) for name, value in options.items()})
+    return whole_records(spark, paths).select(F.inline(F.array(fields)), "path")
+
+
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = spark.read.text(list(paths), recursiveFileLookup=True).where("trim(value) != ''")
     return lines.selectExpr(
@@ -118,8 +142,9 @@ def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str, is_fra
     """A row per file, in order of ``path``.
 
     It gives the ``header`` if that holds the word, ``is_plain`` if all lines are records of one width, the ``width`` of
-    the lines other than fragments if they agree, and the start of the first ``damaged`` record. Only fragments and
-    lines that hold the word are kept apart, so all others collapse into one row per file within their task.
+    the lines other than fragments if they agree, the start of the first ``damaged`` record, and the byte at which the
+    ``last_block`` starts. Only fragments and lines that hold the word are kept apart, so all others collapse into one
+    row per file within their task.
     """
     # ``lower`` would make every executor spend seconds on loading Unicode tables.
     kept_apart = F.when(is_fragment | F.col("line").rlike(rf"(?iu)\Q{header_word}\E"), F.col("line")).alias("line")
@@ -135,6 +160,7 @@ def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str, is_fra
             header_names(F.min("first")["line"]).alias("header"),
             F.expr("min(fewest) = max(most) AS is_plain"),
             F.min_by(F.left("text", F.lit(_EXCERPT_CHARS)), F.when(is_damaged, F.col("record_no"))).alias("damaged"),
+            F.max("last_block").alias("last_block"),
         )
     )
     return sorted(files.collect())
@@ -154,6 +180,7 @@ def _join_fragments(lines: DataFrame) -> DataFrame:
             F.min(placed).alias("first"),
             F.min("n_fields").alias("fewest"),
             F.max("n_fields").alias("most"),
+            F.max("block").alias("last_block"),
         )
     )
 

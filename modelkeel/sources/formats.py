@@ -51,7 +51,7 @@ CSV = FileFormat(
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        # A file with line breaks inside values will be read by a single task.
+        # A file with line breaks inside values is cheapest to read while a single task can take it.
         "maxRecordsPerFile": 250_000,
     },
 )

@@ -91,4 +91,5 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr("modelkeel.operators.skew.RANGE_ROWS", 4)
     monkeypatch.setattr("modelkeel.operators.vocabulary.COMMON_CATEGORIES", 7)
     monkeypatch.setattr("modelkeel.operators.vocabulary.BROADCAST_CATEGORIES", 2)
+    monkeypatch.setattr("modelkeel.sources.csv_files.UNDIVIDED_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

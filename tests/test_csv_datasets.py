@@ -1,6 +1,7 @@
 """Reading and publishing CSV datasets. All file contents here, the damaged ones too, are made up for the tests."""
 
 import csv
+import random
 from unittest import mock
 
 import pytest
@@ -45,6 +46,23 @@ def test_a_plain_file_is_split_while_line_breaks_in_another_survive(spark, tmp_p
     assert_same_rows(rows.groupBy("number", "note").count(), expected)
 
 
+@pytest.mark.parametrize("keep_empty", [False, True])
+def test_large_files_with_line_breaks_are_shared_by_many_tasks(spark, tmp_path, settings, as_if_huge, keep_empty):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    draw, parts = random.Random(1), ["a", "é", " ", ",", '"', "\\", "\0", "\n", "\r\n", "\r", "\n\n", "\n9,whole\n"]
+    notes = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(150)]
+    # This value spans several blocks, some of which hold no quote at all.
+    notes[70] = "\n9,looks whole" * 200 + "\n"
+    records = ['{},"{}"'.format(number, note.replace('"', '""')) for number, note in enumerate(notes)]
+    write(tmp_path / "unix.csv", "\n".join([*[""] * 800, "number,note", *records[:9], "", *records[9:], "150,"]))
+    write(tmp_path / "windows.csv", "\r\n".join(["\ufeffnumber,note", *records, "", "150,", ""]))
+    rows = read_dataset(spark, str(tmp_path), NOTES, keep_empty=keep_empty)
+    expected = [(number, note if keep_empty else note or None) for number, note in enumerate([*notes, None])]
+    found = rows.selectExpr("number", "note", "spark_partition_id() AS task").collect()
+    assert sorted((row[:2] for row in found), key=lambda row: row[0]) == [row for row in expected for _ in range(2)]
+    assert len({row.task for row in found}) > 3
+
+
 @pytest.mark.parametrize(("note", "n_passes"), [("a\nb\nc", 1), ("a\nwider,than,a,record\nc", 2)])
 def test_only_a_fragment_that_could_be_a_record_costs_a_second_inspection(spark, tmp_path, note, n_passes):
     location = write(tmp_path / "a.csv", f'number,note\n1,"{note}"\n2,d\n')
