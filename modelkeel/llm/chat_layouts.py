@@ -2,19 +2,20 @@
 
 A record's *fingerprint* is a hash of its nested field paths, such as ``messages[].role``. It selects a ``Layout``,
 which declares where the roles and texts are. Only the paths that a layout reads enter the hash that is compared with
-its own, so further fields do no harm, and the first layout that matches is used.
+its own, so further fields do no harm. Where several layouts match, as in a union of datasets, a record takes the one
+whose fields it fills best, and among those the first.
 
 Canonical turns are an ``array<struct<role, text>>`` without nulls.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from modelkeel.errors import ModelkeelError
 from modelkeel.functions.columns import constant, evaluated_once
@@ -48,8 +49,8 @@ class Said:
 class Messages:
     """A turn for each element of the list ``name``, with roles renamed by ``aliases``.
 
-    With ``part``, the text is a list, and that field of its elements is joined. With ``order``, turns are sorted by
-    that number, nulls last, and then by role and text.
+    With ``part``, the text is a list, and that field of its elements is joined; with ``mixed`` too, some texts are
+    plain, which only JSON allows. With ``order``, turns are sorted by that number, nulls last, then by role and text.
     """
 
     name: str
@@ -58,11 +59,13 @@ class Messages:
     part: str | None = None
     order: str | None = None
     aliases: Mapping[str, str] = field(default_factory=dict)
+    mixed: bool = False
 
     @property
     def paths(self) -> tuple[str, ...]:
-        text = f"{self.text}[].{self.part}" if self.part else self.text
-        return tuple(f"{self.name}[].{inner}" for inner in (self.role, text, self.order) if inner)
+        plain = self.text if self.mixed or not self.part else None
+        in_parts = f"{self.text}[].{self.part}" if self.part else None
+        return tuple(f"{self.name}[].{inner}" for inner in (self.role, plain, in_parts, self.order) if inner)
 
     def turns(self, record: Column, present: frozenset[str]) -> Column:
         if self.order:
@@ -72,10 +75,16 @@ class Messages:
         return F.coalesce(turns, F.array())
 
     def _converted(self, message: Column) -> Column:
-        role, text = message[self.role].cast("string"), message[self.text]
+        role = message[self.role].cast("string")
         if self.aliases:
             role = F.coalesce(constant(dict(self.aliases), "map<string, string>")[role], role)
-        return _turn(role, F.array_join(text[self.part], "") if self.part else text.cast("string"))
+        return _turn(role, self._text_of(message[self.text]))
+
+    def _text_of(self, content: Column) -> Column:
+        if self.mixed:
+            parts = F.try_variant_get(content, "$", f"array<struct<`{self.part}`: string>>")
+            return F.coalesce(F.array_join(parts[self.part], ""), content.cast("string"))
+        return F.array_join(content[self.part], "") if self.part else content.cast("string")
 
     def _numbered(self, message: Column) -> Column:
         number = message[self.order].try_cast("bigint")
@@ -98,6 +107,11 @@ class Layout:
         absences = (some for size in range(len(self.optional) + 1) for some in combinations(self.optional, size))
         return [fingerprint(self.paths.difference(absent)) for absent in absences]
 
+    def null_share(self, is_null: Callable[[str], Column]) -> Column:
+        """The share of the required top-level fields that a record leaves null."""
+        names = _top_level(self.paths.difference(self.optional))
+        return sum((is_null(name).cast("int") for name in names), F.lit(0)) / max(len(names), 1)
+
     def turns(self, record: Column, present: frozenset[str]) -> Column:
         return F.concat(*(source.turns(record, present) for source in self.sources))
 
@@ -106,6 +120,7 @@ _SYSTEM = Said("system", ("system",), skip_if_empty=True)
 
 # The layouts in which public fine-tuning sets usually come. A list of turns says more than a prompt beside it.
 LAYOUTS = (
+    Layout("mixed-messages", (_SYSTEM, Messages("messages", "role", "content", part="text", mixed=True))),
     Layout("messages", (_SYSTEM, Messages("messages", "role", "content"))),
     Layout("message-parts", (_SYSTEM, Messages("messages", "role", "content", part="text"))),
     Layout(
@@ -157,12 +172,16 @@ def turns_from_columns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS)
     unless a new one has their name.
     """
     paths = frozenset(_schema_paths(records.schema))
-    layout = next((each for each in layouts if fingerprint(paths & each.paths) in each.fingerprints()), None)
-    if layout is None:
+    matching = [each for each in layouts if fingerprint(paths & each.paths) in each.fingerprints()]
+    if not matching:
         raise UnknownLayoutError(f"no layout reads the fields {', '.join(sorted(paths))}")
-    present = paths & layout.paths
-    record = F.struct(*sorted({path.partition("[]")[0] for path in present}))
-    return records.withColumns({"turns": layout.turns(record, present), "layout": F.lit(layout.name)})
+    chosen = _best_filled({each.name: each.null_share(F.isnull) for each in matching})
+
+    def converted(layout: Layout) -> Column:
+        present = paths & layout.paths
+        return F.when(chosen == layout.name, layout.turns(F.struct(*_top_level(present)), present))
+
+    return records.withColumns({"turns": F.coalesce(*map(converted, matching)), "layout": chosen})
 
 
 def turns_from_json(records: DataFrame, column: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -172,18 +191,24 @@ def turns_from_json(records: DataFrame, column: str, layouts: Sequence[Layout] =
     """
     depth = max(path.count("[]") for layout in layouts for path in layout.paths)
 
-    def name_if_matched(layout: Layout, paths: Column) -> Column:
+    def matches(layout: Layout, paths: Column) -> Column:
         present = F.array_intersect(constant(sorted(layout.paths), "array<string>"), paths)
-        return F.when(F.sha2(F.array_join(F.sort_array(present), "\n"), 256).isin(layout.fingerprints()), layout.name)
+        return F.sha2(F.array_join(F.sort_array(present), "\n"), 256).isin(layout.fingerprints())
+
+    def best_match(record: Column) -> Column:
+        def is_null(name: str) -> Column:
+            return F.is_variant_null(F.try_variant_get(record, f"$['{name}']", "variant"))
 
-    def first_match(paths: Column) -> Column:
-        return F.coalesce(*(name_if_matched(layout, paths) for layout in layouts))
+        def choose(paths: Column) -> Column:
+            return _best_filled({each.name: F.when(matches(each, paths), each.null_share(is_null)) for each in layouts})
+
+        return let(_json_paths(record, depth), choose)
 
     def converted(layout: Layout) -> Column:
         record = F.from_json(column, _schema_of(layout.paths))
         return F.when(F.col("_layout") == layout.name, let(record, lambda each: layout.turns(each, layout.paths)))
 
-    chosen = let(_json_paths(F.try_parse_json(column), depth), first_match)
+    chosen = let(F.try_parse_json(column), best_match)
     added = {"turns": F.coalesce(*map(converted, layouts)), "layout": F.col("_layout")}
 
     def convert(rows: DataFrame) -> DataFrame:
@@ -192,6 +217,19 @@ def turns_from_json(records: DataFrame, column: str, layouts: Sequence[Layout] =
     return with_others_aside(records, [column], convert)
 
 
+def _best_filled(null_shares: Mapping[str, Column]) -> Column:
+    """The first of the names with the lowest share. A null share rules its name out."""
+    ranked = [
+        F.struct(share.alias("share"), F.lit(place).alias("place"), F.lit(name).alias("name"))
+        for place, (name, share) in enumerate(null_shares.items())
+    ]
+    return F.array_min(F.filter(F.array(*ranked), lambda each: each["share"].isNotNull()))["name"]
+
+
+def _top_level(paths: Iterable[str]) -> list[str]:
+    return sorted({path.partition("[]")[0] for path in paths})
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
@@ -220,11 +258,14 @@ def _json_paths(record: Column, depth: int) -> Column:
 
 
 def _schema_of(paths: Iterable[str]) -> StructType:
-    """The schema that reads these paths as text."""
+    """The schema that reads these paths as text. A field that may be a text or a list is a variant."""
     below: dict[str, list[str]] = {}
     for name, _, rest in (path.partition("[].") for path in sorted(paths)):
-        below.setdefault(name, []).extend(filter(None, [rest]))
+        below.setdefault(name, []).append(rest)
     schema = StructType()
     for name, inner in below.items():
-        schema.add(name, ArrayType(_schema_of(inner)) if inner else StringType())
+        if all(inner):
+            schema.add(name, ArrayType(_schema_of(inner)))
+        else:
+            schema.add(name, VariantType() if any(inner) else StringType())
     return schema

@@ -118,3 +118,27 @@ def test_turn_rows_with_nulls_ties_and_repeats(spark, capsys):
     assert chat_digests(local_frame(spark, [], TURN_ROWS)).count() == 0
     result.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_plain_texts_and_lists_of_parts_may_alternate_in_one_record(spark):
+    # The last text only looks like a list of parts.
+    contents = ["Be brief.", [{"text": "Hel"}, {"type": "image"}, {"text": "lo"}], None, '[{"text": "x"}]']
+    record = json.dumps({"messages": [{"role": "user", "content": content} for content in contents]})
+    row = turns_from_json(local_frame(spark, [(record,)], "record string"), "record").first()
+    assert [turn.text for turn in row.turns] == ["Be brief.", "Hello", "", '[{"text": "x"}]']
+
+
+@pytest.mark.parametrize("as_json", [False, True])
+def test_a_row_of_a_union_takes_the_layout_whose_fields_it_fills(spark, as_json):
+    schema = "prompt string, response string, completion string, messages array<struct<role: string, content: string>>"
+    cases = [
+        (("p", "r", None, None), ("prompt-response", ["p", "r"])),
+        (("p", None, "c", None), ("prompt-completion", ["p", "c"])),
+        (("p", None, None, None), ("prompt-response", ["p", ""])),
+        (("p", "r", None, [{"role": "user", "content": "m"}]), ("messages", ["m"])),
+    ]
+    rows = local_frame(spark, [record for record, _ in cases], schema)
+    if as_json:
+        rows = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+    found = turns_from_json(rows, "record") if as_json else turns_from_columns(rows)
+    assert [tuple(row) for row in found.select("layout", "turns.text").collect()] == [wanted for _, wanted in cases]
