@@ -43,12 +43,12 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, paths: Sequence[str], required: Sequence[str], exact_names: bool = False):
         self._spark, self._fold = spark, str if exact_names else str.lower
         self._groups: dict[tuple[tuple[str, ...], Callable], list[str]] = defaultdict(list)
-        header_word, doubtful = max(required, key=len), defaultdict(list)
+        doubtful = defaultdict(list)
         # A dataset of another kind is refused by its first line, without a pass over all of them.
         for file in _first_line(spark, paths):
             self._require_names(file.header, required, file.path)
         # The other headers are not known yet, but a line with fewer fields than are required cannot be a record.
-        for file in _inspect(spark, paths, header_word, F.col("n_fields") < len(required)):
+        for file in _inspect(spark, paths, required, F.col("n_fields") < len(required)):
             header = tuple(file.header or first_header(spark, [literal_path(file.path)]))
             self._require_names(header, required, file.path)
             self._groups[header, _parser_for(file)].append(literal_path(file.path))
@@ -57,7 +57,7 @@ class CsvFiles:
             else:
                 doubtful[len(header)].append(literal_path(file.path))
         for width, group in doubtful.items():
-            for file in _inspect(spark, group, header_word, F.col("n_fields") != width):
+            for file in _inspect(spark, group, required, F.col("n_fields") != width):
                 _require_sound(file, width)
 
     def __bool__(self) -> bool:
@@ -138,16 +138,15 @@ def _first_line(spark: SparkSession, paths: Sequence[str]) -> list[Row]:
     return _lines(spark, paths).select("path", header_names(F.col("line")).alias("header")).take(1)
 
 
-def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str, is_fragment: Column) -> list[Row]:
+def _inspect(spark: SparkSession, paths: Sequence[str], required: Sequence[str], is_fragment: Column) -> list[Row]:
     """A row per file, in order of ``path``.
 
-    It gives the ``header`` if that holds the word, ``is_plain`` if all lines are records of one width, the ``width`` of
-    the lines other than fragments if they agree, the start of the first ``damaged`` record, and the byte at which the
-    ``last_block`` starts. Only fragments and lines that hold the word are kept apart, so all others collapse into one
-    row per file within their task.
+    It gives the ``header`` if that may name the ``required`` columns, ``is_plain`` if all lines are records of one
+    width, the ``width`` of the lines other than fragments if they agree, the start of the first ``damaged`` record, and
+    the byte at which the ``last_block`` starts. Only fragments and possible headers are kept apart, so all other lines
+    collapse into one row per file within their task.
     """
-    # ``lower`` would make every executor spend seconds on loading Unicode tables.
-    kept_apart = F.when(is_fragment | F.col("line").rlike(rf"(?iu)\Q{header_word}\E"), F.col("line")).alias("line")
+    kept_apart = F.when(is_fragment | _may_name(F.col("line"), required), F.col("line")).alias("line")
     fragment_no = F.when(is_fragment, F.col("line_no")).alias("fragment_no")
     lines = _lines(spark, paths).groupBy("path", "block", "n_fields", kept_apart, fragment_no)
     records = _join_fragments(lines.agg(F.min("line_no").alias("line_no")))
@@ -166,6 +165,12 @@ def _inspect(spark: SparkSession, paths: Sequence[str], header_word: str, is_fra
     return sorted(files.collect())
 
 
+def _may_name(line: Column, names: Sequence[str]) -> Column:
+    """Most records are shorter than a list of all the names, which spares them the search for the longest one."""
+    # ``lower`` would make every executor spend seconds on loading Unicode tables.
+    return (F.octet_length(line) >= len(",".join(names))) & line.rlike(rf"(?iu)\Q{max(names, key=len)}\E")
+
+
 def _join_fragments(lines: DataFrame) -> DataFrame:
     """Join a file's fragments into one ``text`` while a quote is open. Its other lines share a null ``record_no``."""
     earlier = Window.partitionBy("path").orderBy(*_LINE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
