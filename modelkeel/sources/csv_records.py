@@ -53,7 +53,7 @@ def whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes, where they were opened and closed, and which line is a header."""
+    """For each block, whether it starts inside quotes, where they open and close, and which line is a header."""
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("path", "block").agg(
         F.count_if("toggles").alias("n_toggles"),
