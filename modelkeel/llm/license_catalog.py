@@ -35,6 +35,9 @@ class Catalog:
 # Parts of words that mark a sentence as legal text.
 _CUES = ("licen", "copyright", "rights", "warrant", "permission", "redistribut", "domain", "under")
 
+# Web pages often declare a Creative Commons licence by nothing but a link to it.
+_CC_ADDRESS = "creativecommons org"
+
 # The opening of a sentence or tag that grants a licence, unless it is negated.
 _GRANT = (
     r"(?:(?<!not )(?<!not be )(?<!never )(?<!longer )(?<!n t )"
@@ -47,16 +50,27 @@ def _version(number: str) -> str:
     return rf"(?: version | v | v| |v)?{number.replace('.', '[.]')}(?:[.]0)?(?![.0-9])"
 
 
+def _versioned(name: str, number: str) -> str:
+    return f"(?:{name}{_version(number)}|version{_version(number)} of the {name})"
+
+
+def _unversioned(name: str, numbers: tuple[str, ...]) -> str:
+    """A grant that gives none of the known versions, before the name or soon after it, names the family alone."""
+    guards = [f"(?<!version{_version(each)} of the )(?!.{{0,80}}?{_versioned(name, each)})" for each in numbers]
+    return f"(?={name}){''.join(guards)}{name}"
+
+
 def _gnu(abbreviation: str, kind: str) -> str:
     return rf"(?:{abbreviation}|gnu {kind}general public license(?: as published by .{{0,40}}?(?= version))?)"
 
 
 def _creative_commons(short: str, long: str = "") -> str:
     further_terms = "nc|nd|sa|non ?commercial|no ?deriv[a-z]*|share ?alike"
-    return rf"(?:cc by{short}|creative commons attribution{long})(?! (?:{further_terms})\b)"
+    return rf"(?:(?:cc|{_CC_ADDRESS} licenses) by{short}|creative commons attribution{long})(?! (?:{further_terms})\b)"
 
 
 _GPL, _LGPL, _AGPL = _gnu("gpl", ""), _gnu("lgpl", "(?:lesser|library) "), _gnu("agpl", "affero ")
+_CC_VERSIONS = ("2", "2.5", "3", "4")
 _APACHE, _MOZILLA = "apache(?: software)?(?: license)?", "(?:mpl|mozilla public license)"
 
 # Families of licences: the SPDX stem, the category, how a grant names the family, and its versions.
@@ -74,13 +88,13 @@ _FAMILIES = (
     ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)", ()),
     ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", ()),
     ("Unlicense", "public-domain", "unlicense", ()),
-    ("CC0-1.0", "public-domain", "(?:cc0|creative commons zero)", ()),
-    ("CC-BY", "permissive", _creative_commons(""), ("3", "4")),
-    ("CC-BY-SA", "copyleft", _creative_commons(" sa", " share ?alike"), ("3", "4")),
-    ("CC-BY-ND", "no-derivatives", _creative_commons(" nd", " no ?deriv[a-z]*"), ("3", "4")),
-    ("CC-BY-NC", "non-commercial", _creative_commons(" nc", " non ?commercial"), ("3", "4")),
-    ("CC-BY-NC-SA", "non-commercial", _creative_commons(" nc sa", " non ?commercial share ?alike"), ("3", "4")),
-    ("CC-BY-NC-ND", "non-commercial", _creative_commons(" nc nd", " non ?commercial no ?deriv[a-z]*"), ("3", "4")),
+    ("CC0-1.0", "public-domain", f"(?:cc0|creative commons zero|{_CC_ADDRESS} publicdomain zero)", ()),
+    ("CC-BY", "permissive", _creative_commons(""), _CC_VERSIONS),
+    ("CC-BY-SA", "copyleft", _creative_commons(" sa", " share ?alike"), _CC_VERSIONS),
+    ("CC-BY-ND", "no-derivatives", _creative_commons(" nd", " no ?deriv[a-z]*"), _CC_VERSIONS),
+    ("CC-BY-NC", "non-commercial", _creative_commons(" nc", " non ?commercial"), _CC_VERSIONS),
+    ("CC-BY-NC-SA", "non-commercial", _creative_commons(" nc sa", " non ?commercial share ?alike"), _CC_VERSIONS),
+    ("CC-BY-NC-ND", "non-commercial", _creative_commons(" nc nd", " non ?commercial no ?deriv[a-z]*"), _CC_VERSIONS),
 )
 
 # Sentences of licence texts that do not name their licence.
@@ -118,11 +132,9 @@ _TEXT_RULES = (
 def _common_licenses() -> Catalog:
     sentences, rules = dict(_CLAUSES), list(_TEXT_RULES)
     for stem, category, name, versions in _FAMILIES:
-        grants = {f"{stem}-{float(number)}": name + _version(number) for number in versions}
-        # A grant that gives none of the known versions names the family alone.
-        unversioned = f"(?!.{{0,80}}?(?:{'|'.join(grants.values())})){name}" if grants else name
-        for license_id, named in {**grants, stem: unversioned}.items():
-            sentences[f"grant-{license_id}"] = _GRANT + named
+        grants = {f"{stem}-{float(number)}": _versioned(name, number) for number in versions}
+        for license_id, named in {**grants, stem: _unversioned(name, versions)}.items():
+            sentences[f"grant-{license_id}"] = f"(?:{_GRANT}|(?={_CC_ADDRESS})){named}"
             rules.append(Rule(license_id, category, (f"grant-{license_id}",)))
     # Between a copyright line and a licence, "All rights reserved" is a customary part of that licence's notice.
     notices = [Rule(rule.license, rule.category, ("copyright", "rights-reserved", *rule.sentences)) for rule in rules]

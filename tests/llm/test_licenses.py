@@ -39,6 +39,12 @@ NOTICES = {
     "Licensed under CC BY 4.0.": (["CC-BY-4.0"], "permissive"),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non-commercial"),
     "Shared under Creative Commons Attribution-NonCommercial-ShareAlike 3.0.": (["CC-BY-NC-SA-3.0"], "non-commercial"),
+    "Licensed under version 3 of the GNU Affero General Public License.": (["AGPL-3.0"], "copyleft"),
+    "Photo by A. Person (https://creativecommons.org/licenses/by-sa/2.5/deed.en)": (["CC-BY-SA-2.5"], "copyleft"),
+    "See http://creativecommons.org/licenses/by-nc-nd/4.0/ for terms.": (["CC-BY-NC-ND-4.0"], "non-commercial"),
+    "Licensed under CC BY 2.0, https://creativecommons.org/licenses/by/2.0": (["CC-BY-2.0"], "permissive"),
+    "https://creativecommons.org/publicdomain/zero/1.0/": (["CC0-1.0"], "public-domain"),
+    "Choose one at https://creativecommons.org/licenses/ today.": ([], "unknown"),
     "menu without an end\nReleased under the MIT License.": (["MIT"], "permissive"),
     "Released under the MIT License.\nAll rights reserved.": (["MIT", RESERVED], "proprietary"),
     f"{prose(100_000, 1)}\nAll rights reserved.": ([RESERVED], "proprietary"),
