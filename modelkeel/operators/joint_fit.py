@@ -1,30 +1,26 @@
 """Fitting many logistic regressions on overlapping rows, with every pass over the rows shared by all of them.
 
-Each model has its own category ranks, fills and scales, so rows are stored once with codes that all models share, and
+Each model has its own category ranks, fills and scales, so rows are stored once, in blocks that all models share, and
 a task turns those into each model's features by table lookups. A pass yields every model's loss, gradient and
 curvature, a few hundred numbers each, and Newton's method needs about six passes however many models there are.
 """
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from modelkeel.functions.numbers import number_sql
+from modelkeel.operators.blocks import Block, Blocks, Encoder, Examples, map_blocks
+from modelkeel.operators.descent import loss_and_chances
 from modelkeel.operators.features import Preparation
-from modelkeel.operators.joins import salted_join
-from modelkeel.operators.vocabulary import Vocabulary, encoded
-from modelkeel.sources.shipping import ship_library
-from modelkeel.sources.workspace import materialize
-from modelkeel.spec import SLICE
+from modelkeel.spec import COPIES
 
 MOST_PASSES = 60
 
+OUTCOMES = f"model_no int, actual boolean, log_odds double, {COPIES} bigint"
+
 # A model takes its last step once that step promises less than this in mean loss. What is left is about its square.
 _LAST_GAIN = 1e-6
 
@@ -38,75 +34,53 @@ class Task:
     tested_on: Collection[int]
 
 
-def fit_and_test(
-    rows: DataFrame, tasks: Mapping[int, Task], trainable: Column, actual: Column, penalty: float = 0.0
-) -> DataFrame:
+def fit_and_test(blocks: Blocks, tasks: Mapping[int, Task], penalty: float = 0.0) -> DataFrame:
     """Fit one or more models to convergence, and give ``model_no``, ``actual`` and ``log_odds`` of their test rows.
 
-    Rows carry ``SLICE``. Those for which ``actual`` is null are not tested. The objective is that of
-    ``Classifier.fit``.
+    Equal results within a block are given once, with their number in ``COPIES``. Rows for which ``actual`` is null are
+    not tested. The objective is that of ``Classifier.fit``.
     """
-    ship_library(rows.sparkSession)
     preparations = [task.preparation for task in tasks.values()]
-    codes = _shared_codes(preparations)
-    stored = materialize(_encode(rows, codes, preparations, trainable, actual), "shared-features")
-    views = [_View.of(place, task, codes) for place, task in enumerate(tasks.values())]
+    examples = Examples(blocks, preparations)
+    views = [_View.of(encoder, task) for encoder, task in zip(examples.encoders, tasks.values())]
     searches = [_NewtonSearch(preparation, penalty) for preparation in preparations]
 
     for _ in range(MOST_PASSES):
         if not (unfinished := [place for place, search in enumerate(searches) if not search.is_done]):
             break
-        sums = _sum_up(stored.where("trainable"), [(views[place], searches[place].weights) for place in unfinished])
+        sums = _sum_up(examples, [(views[place], searches[place].weights) for place in unfinished])
         for place, own in zip(unfinished, sums):
             searches[place].advance(own)
 
     models = [(number, view, search.weights) for number, view, search in zip(tasks, views, searches)]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def score(found: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for block in found:
             for number, view, weights in models:
-                features, outcomes = view.examples(batch, view.tested_on)
+                if block.slice_no not in view.tested_on:
+                    continue
                 # Adding feature by feature gives equal rows exactly equal sums, which a matrix product need not.
-                log_odds = sum(weight * values for weight, values in zip(weights, features))
-                numbers = np.full(len(outcomes), number, np.int32)
-                yield pa.record_batch({"model_no": numbers, "actual": outcomes, "log_odds": log_odds})
+                scores = sum(weight * values for weight, values in zip(weights, view.encoder.features(block)))
+                log_odds, counts = np.unique(scores, return_counts=True)
+                numbers, actual = np.full(len(counts), number, np.int32), np.full(len(counts), block.actual)
+                copies = counts * block.copies
+                yield pa.record_batch({"model_no": numbers, "actual": actual, "log_odds": log_odds, COPIES: copies})
 
-    return stored.dropna(subset="actual").mapInArrow(score, "model_no int, actual boolean, log_odds double")
+    tested = examples.stored.dropna(subset="actual")
+    return map_blocks(tested, score, OUTCOMES)
 
 
 @dataclass(frozen=True)
 class _View:
     """How one model sees the stored rows."""
 
-    place: int
-    trained_on: list[int]
-    tested_on: list[int]
-    ranks: list[np.ndarray]
-    scalings: list[tuple[float, float, float]]
+    encoder: Encoder
+    trained_on: frozenset[int]
+    tested_on: frozenset[int]
 
     @classmethod
-    def of(cls, place: int, task: Task, codes: Vocabulary) -> "_View":
-        preparation, ranks = task.preparation, []
-        for name, keys in codes.common.items():
-            own = {key: rank for rank, key in enumerate(preparation.vocabulary.common[name])}
-            ranks.append(np.array([own.get(key, preparation.vocabulary.sizes[name]) for key in (*keys, None)]))
-        moments = preparation.moments
-        scalings = [(fill, moments[name].mean, moments[name].deviation) for name, fill in preparation.fills.items()]
-        return cls(place, list(task.trained_on), list(task.tested_on), ranks, scalings)
-
-    def examples(self, batch: pa.RecordBatch, slices: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """For the rows of those slices: a row of values per feature and one of ones, and the outcomes."""
-        batch = batch.filter(np.isin(batch[SLICE].to_numpy(), slices))
-        features = np.ones((len(self.ranks) + len(self.scalings) + 1, len(batch)))
-        for no, ranks in enumerate(self.ranks):
-            features[no] = ranks[batch[f"code_{no}"].to_numpy()]
-            if f"rare_{no}" in batch.schema.names:
-                rare = pc.list_element(batch[f"rare_{no}"], self.place).fill_null(-1).to_numpy()
-                features[no, rare >= 0] = rare[rare >= 0]
-        for no, (fill, mean, deviation) in enumerate(self.scalings):
-            values = batch[f"number_{no}"].fill_null(fill).to_numpy()
-            features[len(self.ranks) + no] = (values - mean) / deviation if deviation else 0
-        return features, batch["actual"].to_numpy(zero_copy_only=False)
+    def of(cls, encoder: Encoder, task: Task) -> "_View":
+        return cls(encoder, frozenset(task.trained_on), frozenset(task.tested_on))
 
 
 class _NewtonSearch:
@@ -140,60 +114,20 @@ class _NewtonSearch:
         self.weights, self.is_done = self.weights - step, slope @ step / 2 < _LAST_GAIN
 
 
-def _sum_up(examples: DataFrame, models: Sequence[tuple[_View, np.ndarray]]) -> np.ndarray:
+def _sum_up(examples: Examples, models: Sequence[tuple[_View, np.ndarray]]) -> np.ndarray:
     """A row per model: its summed loss, gradient and curvature at the given weights."""
     size = len(models[0][1])
     shape = len(models), 1 + size + size**2
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(block: Block) -> np.ndarray:
         totals = np.zeros(shape)
-        for batch in batches:
-            for total, (view, weights) in zip(totals, models):
-                features, outcomes = view.examples(batch, view.trained_on)
-                log_odds = weights @ features
-                softplus = np.logaddexp(0, log_odds)
-                chances = np.exp(log_odds - softplus)
-                total[0] += softplus.sum() - log_odds @ outcomes
-                total[1 : size + 1] += features @ (chances - outcomes)
-                total[size + 1 :] += (features * (chances * (1 - chances)) @ features.T).ravel()
-        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
-
-    summed = examples.mapInArrow(add, "place bigint, total double").groupBy("place").agg(F.sum("total").alias("total"))
-    return summed.toArrow().sort_by("place")["total"].to_numpy().reshape(shape)
-
-
-def _shared_codes(preparations: Sequence[Preparation]) -> Vocabulary:
-    """Numbers for the categories that are common in any of the models."""
-    vocabularies, spec = [each.vocabulary for each in preparations], preparations[0].spec
-    keys = {
-        name: list(dict.fromkeys(key for each in vocabularies for key in each.common[name]))
-        for name in spec.categorical
-    }
-    return Vocabulary(spec.flags, keys, {name: len(found) for name, found in keys.items()})
-
-
-def _encode(
-    rows: DataFrame, codes: Vocabulary, preparations: Sequence[Preparation], trainable: Column, actual: Column
-) -> DataFrame:
-    """Shared codes and parsed numbers. A feature with rare categories also gets their rank in each model."""
-    spec, schema, rare_columns = preparations[0].spec, rows.schema, []
-    for no, name in enumerate(spec.categorical):
-        tables = [
-            each.vocabulary.rare.where(F.col("feature") == name).withColumn("place", F.lit(place))
-            for place, each in enumerate(preparations)
-            if each.vocabulary.sizes[name] > len(each.vocabulary.common[name])
-        ]
-        if tables:
-            ranks = ", ".join(f"max(if(place = {place}, category_index, NULL))" for place in range(len(preparations)))
-            by_key = reduce(DataFrame.union, tables).groupBy("category_key").agg(F.expr(f"array({ranks}) AS rare_{no}"))
-            keyed = rows.withColumn("category_key", F.expr(codes.key_sql(name)))
-            rows = salted_join(keyed, by_key, ["category_key"])
-            rare_columns.append(f"rare_{no}")
-    return codes.with_ranks(rows).select(
-        SLICE,
-        trainable.alias("trainable"),
-        actual.alias("actual"),
-        *[F.col(encoded(name)).cast("int").alias(f"code_{no}") for no, name in enumerate(spec.categorical)],
-        *[F.expr(number_sql(schema[name])).alias(f"number_{no}") for no, name in enumerate(spec.numeric)],
-        *rare_columns,
-    )
+        for total, (view, weights) in zip(totals, models):
+            if block.slice_no in view.trained_on:
+                features = view.encoder.features(block)
+                total[0], chances = loss_and_chances(weights @ features, block.actual)
+                total[1 : size + 1] = features @ (chances - block.actual)
+                features *= np.sqrt(chances * (1 - chances))
+                total[size + 1 :] = (features @ features.T).ravel()
+        return totals
+
+    return examples.sum_up(measure, shape)

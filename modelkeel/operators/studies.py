@@ -15,9 +15,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from modelkeel.errors import NoNumbersError, NoTrainingRowsError, SingleClassError
 from modelkeel.functions.columns import constant
+from modelkeel.operators.blocks import Blocks, BlockStatistics
 from modelkeel.operators.evaluation import roc_auc, with_outcomes
 from modelkeel.operators.features import FeatureStatistics, Preparation
-from modelkeel.operators.joint_fit import Task, fit_and_test
+from modelkeel.operators.joint_fit import OUTCOMES, Task, fit_and_test
 from modelkeel.operators.model import Classifier, log_odds_of_each, training_examples
 from modelkeel.operators.prepare import is_labelled, is_positive, is_trainable
 from modelkeel.session import run_each
@@ -117,24 +118,26 @@ class _History:
         """
         spark, places = self._rows.sparkSession, range(1, len(self._batches) + 1)
         training_sets = [slices_of(place)[0] for place in places]
-        statistics = FeatureStatistics(self._rows, self._spec, training_sets, trainable, actual)
+        blocks = Blocks.pack(self._rows, self._spec, trainable, actual)
+        statistics = BlockStatistics(blocks, training_sets)
         tasks = {}
         for place in places:
             with suppress(NoNumbersError, NoTrainingRowsError):
                 tasks[place] = Task(statistics.preparation(place - 1), *slices_of(place))
 
-        outcomes = [local_frame(spark, [], "model_no int, actual boolean, log_odds double")]
+        outcomes = [local_frame(spark, [], OUTCOMES)]
         if tasks:
-            outcomes.append(fit_and_test(self._rows, tasks, trainable, actual, penalty))
+            outcomes.append(fit_and_test(blocks, tasks, penalty))
         for place in set(places) - tasks.keys():
-            tested = self._rows.where(F.col(SLICE).isin(*slices_of(place)[1]) & actual.isNotNull())
-            outcomes.append(tested.select(F.lit(place), actual, F.lit(0.0)))
+            tested = blocks.read().where(F.col(SLICE).isin(*slices_of(place)[1])).dropna(subset="actual")
+            outcomes.append(tested.select(F.lit(place), "actual", F.lit(0.0), "size"))
+        areas = roc_auc(reduce(DataFrame.union, outcomes), ["model_no"], "log_odds")
 
         sizes = [tasks[place].preparation.n_rows if place in tasks else 0 for place in places]
         schema = StructType([self._batch, *StructType.fromDDL("model_no int, n_trained bigint")])
         return (
             local_frame(spark, zip(self._batches, places, sizes), schema)
-            .join(roc_auc(reduce(DataFrame.union, outcomes), ["model_no"], "log_odds"), "model_no", "left")
+            .join(areas, "model_no", "left")
             .fillna({"n_yes": 0, "n_no": 0})
             .withColumns({"n_tested": F.expr("n_yes + n_no"), "roc_auc": F.expr("if(n_trained > 0, roc_auc, NULL)")})
         )

@@ -128,6 +128,22 @@ def test_rare_categories_do_not_change_a_backtest(spark, awkward_dir, monkeypatc
     assert_same_rows(models.backtest_retraining(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", [100_000, 0])
+def test_a_backtest_reads_its_rows_once_even_with_rare_categories(spark, awkward_dir, monkeypatch, broadcast_limit):
+    training, production = load_tables(spark, awkward_dir, "train_data", "prod_data")
+    expected, n_read = studies.backtest(training, production, BATCH).collect(), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("modelkeel.operators.vocabulary.COMMON_CATEGORIES", 2)
+    monkeypatch.setattr("modelkeel.operators.vocabulary.BROADCAST_CATEGORIES", broadcast_limit)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    assert_same_rows(studies.backtest(training.mapInArrow(counted, training.schema), production, BATCH), expected)
+    assert n_read.value == training.count()
+
+
 def test_the_jobs_of_a_backtest_do_not_grow_with_its_batches(spark, small_dir):
     training, production = load_tables(spark, small_dir, "train_data", "prod_data")
     context, n_jobs = spark.sparkContext, []
