@@ -1,8 +1,11 @@
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
+from modelkeel.operators.blocks import Blocks
 from modelkeel.session import start_session
 from tests import brute_force, made_up
 
@@ -93,3 +96,18 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr("modelkeel.operators.vocabulary.BROADCAST_CATEGORIES", 2)
     monkeypatch.setattr("modelkeel.sources.csv_files.UNDIVIDED_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def packed_sizes(monkeypatch) -> list[int]:
+    """The number of rows of each dataset that gets packed for training. A fit on cached vectors fails the test."""
+    sizes, pack = [], Blocks.pack
+
+    def pack_and_note(*args):
+        blocks = pack(*args)
+        sizes.append(sum(blocks.sizes.values()))
+        return blocks
+
+    monkeypatch.setattr(Blocks, "pack", pack_and_note)
+    monkeypatch.setattr(LogisticRegression, "fit", mock.Mock(side_effect=AssertionError("rows were cached as vectors")))
+    return sizes

@@ -10,10 +10,10 @@ from pytest import approx
 
 from modelkeel.errors import MissingColumnsError, NotStoredError
 from modelkeel.jobs.ingest import UploadStore
-from modelkeel.jobs.monthly import MonthlyWorkflow, Stage
+from modelkeel.jobs.monthly import CUMULATIVE_RULES, MonthlyWorkflow, Stage
 from modelkeel.jobs.tracker import Tracker
 from modelkeel.jobs.training import train_from_files, unlabelled_rows
-from modelkeel.operators.model import Classifier
+from modelkeel.operators.model import QUICK_FIT, Classifier
 from modelkeel.operators.prepare import is_trainable
 from modelkeel.operators.tracking import execution_outcomes
 from modelkeel.plans import streams, uploads, uploads_sql, workflows
@@ -94,6 +94,20 @@ def test_a_failed_retraining_is_reported_and_then_taken_up(spark, tmp_path, work
     assert restarted.tracker.inputs.read().select("dataset_version", "n_rows").collect() == [(1, 25)]
 
 
+def test_retrainings_share_one_parsing_of_each_delivery(spark, workflow, packed_sizes, monkeypatch):
+    cumulative = MonthlyWorkflow(spark, workflow.location, CUMULATIVE_RULES)
+    for size in (5, 4, 0):
+        cumulative.receive_as(frame(spark, "prod_data", SHIFTED[:size]), f"{size} rows")
+    cumulative.run()
+    assert sorted(packed_sizes) == [0, 4, 5, 20]
+
+    monkeypatch.undo()
+    model = Classifier.load(spark, cumulative.model_in_service())
+    expected = Classifier.train(cumulative.training.read(), max_iter=QUICK_FIT)
+    assert model.preparation.n_rows == expected.preparation.n_rows == 20 + 3 * 5 + 2 * 4
+    assert model.preparation.fills == approx(expected.preparation.fills)
+
+
 def test_a_batch_is_received_once_and_only_with_all_columns(spark, workflow):
     rows = frame(spark, "prod_data", STEADY)
     with pytest.raises(MissingColumnsError, match="partner, churn"):
