@@ -34,11 +34,13 @@ class Task:
     tested_on: Collection[int]
 
 
-def fit_and_test(blocks: Blocks, tasks: Mapping[int, Task], penalty: float = 0.0) -> DataFrame:
+def fit_and_test(blocks: Blocks, tasks: Mapping[int, Task], n_partitions: int, penalty: float = 0.0) -> DataFrame:
     """Fit one or more models to convergence, and give ``model_no``, ``actual`` and ``log_odds`` of their test rows.
 
     Equal results within a block are given once, with their number in ``COPIES``. Rows for which ``actual`` is null are
     not tested. The objective is that of ``Classifier.fit``.
+
+    A row gives a result for every model that is tested on it, so the blocks are dealt out to ``n_partitions`` first.
     """
     preparations = [task.preparation for task in tasks.values()]
     examples = Examples(blocks, preparations)
@@ -66,7 +68,7 @@ def fit_and_test(blocks: Blocks, tasks: Mapping[int, Task], penalty: float = 0.0
                 copies = counts * block.copies
                 yield pa.record_batch({"model_no": numbers, "actual": actual, "log_odds": log_odds, COPIES: copies})
 
-    tested = examples.stored.dropna(subset="actual")
+    tested = examples.stored.dropna(subset="actual").repartition(n_partitions)
     return map_blocks(tested, score, OUTCOMES)
 
 

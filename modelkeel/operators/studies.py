@@ -4,6 +4,7 @@ The models of a study share their work: one set of statistics yields all their p
 batch also share every pass of the optimiser, so their number of Spark jobs does not grow with the batches.
 """
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ from modelkeel.session import run_each
 from modelkeel.sources.workspace import local_frame, materialize
 from modelkeel.spec import CHURN, SLICE, DatasetSpec
 
+# In a study with a model per batch, one task makes or ranks about this many scores at most.
+SCORES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -125,13 +129,15 @@ class _History:
             with suppress(NoNumbersError, NoTrainingRowsError):
                 tasks[place] = Task(statistics.preparation(place - 1), *slices_of(place))
 
+        n_scores = sum(blocks.sizes.get(tested, 0) for place in places for tested in slices_of(place)[1])
+        n_partitions = max(math.ceil(n_scores / SCORES_PER_TASK), spark.sparkContext.defaultParallelism)
         outcomes = [local_frame(spark, [], OUTCOMES)]
         if tasks:
-            outcomes.append(fit_and_test(blocks, tasks, penalty))
+            outcomes.append(fit_and_test(blocks, tasks, n_partitions, penalty))
         for place in set(places) - tasks.keys():
             tested = blocks.read().where(F.col(SLICE).isin(*slices_of(place)[1])).dropna(subset="actual")
             outcomes.append(tested.select(F.lit(place), "actual", F.lit(0.0), "size"))
-        areas = roc_auc(reduce(DataFrame.union, outcomes), ["model_no"], "log_odds")
+        areas = roc_auc(reduce(DataFrame.union, outcomes), ["model_no"], "log_odds", n_partitions)
 
         sizes = [tasks[place].preparation.n_rows if place in tasks else 0 for place in places]
         schema = StructType([self._batch, *StructType.fromDDL("model_no int, n_trained bigint")])

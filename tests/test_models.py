@@ -1,5 +1,8 @@
 """The model queries against an exact fit by Newton's method, on ordinary and on awkward tables."""
 
+import math
+import re
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -179,6 +182,18 @@ def test_batches_are_told_from_the_training_set(spark, data_dir, training, produ
     assert sorted(map(tuple, models.drift_classifier_by_month(spark, data_dir).collect())) == expected
 
 
+def test_scores_are_made_and_ranked_by_more_tasks_as_they_grow(spark, awkward_dir, monkeypatch, settings, capsys):
+    expected = models.drift_classifier_by_month(spark, awkward_dir).collect()
+    n_scores = sum(row.base_rows + row.batch_rows for row in expected)
+    monkeypatch.setattr(studies, "SCORES_PER_TASK", math.ceil(n_scores / 11))
+    settings({"spark.sql.shuffle.partitions": "1"})
+    found = models.drift_classifier_by_month(spark, awkward_dir)
+    found.explain()
+    shuffles = re.findall(r"Exchange (\w+)\((?:.*, )?(\d+)\), [A-Z]", capsys.readouterr().out)
+    assert shuffles[-3:] == [("hashpartitioning", "11"), ("rangepartitioning", "11"), ("RoundRobinPartitioning", "11")]
+    assert_same_rows(found, expected)
+
+
 def test_feature_shifts_add_up_to_the_shift_of_the_log_odds(spark, data_dir, training, production, exact):
     found = {(row.batch_month, row.feature): row for row in models.drift_impact_by_month(spark, data_dir).collect()}
     base = trainable(training)
