@@ -35,8 +35,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def _row_order(row: Sequence) -> tuple:
-    """Floats come last, so that their noise does not decide the order where anything else can."""
-    return _order([None if isinstance(value, float) else value for value in row]), _order(row)
+    """Floats come last, rounded and then exact, so that their noise decides the order only where nothing else can."""
+    exact = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    return _order([None if isinstance(value, float) else value for value in row]), _order(row), exact
 
 
 def _order(value: object) -> tuple:
