@@ -195,3 +195,12 @@ def test_csv_deliveries_of_a_month_revise_its_verdict_once_each(spark, tmp_path,
     (month / "late.csv").write_text(",".join(CHURN.required) + "\nMale,0\n")
     with pytest.raises(DamagedFileError):
         start()
+
+
+def test_the_first_model_and_its_successor_share_the_packed_training_set(spark, tmp_path, packed_sizes):
+    workflow = MonthlyWorkflow(spark, str(tmp_path / "state"))
+    workflow.start_from(frame(spark, "train_data", TRAINING))
+    write_file(tmp_path / "landing" / "0.parquet", "prod_data", [*SHIFTED, record(200, 3, tenure=1)])
+    predictions = score_and_retrain(str(tmp_path / "landing"), workflow)
+    assert sorted(row["count"] for row in predictions.groupBy("model_run_id").count().collect()) == [1, 5]
+    assert sorted(packed_sizes) == [1, 5, 20]
