@@ -108,6 +108,16 @@ def test_retrainings_share_one_parsing_of_each_delivery(spark, workflow, packed_
     assert model.preparation.fills == approx(expected.preparation.fills)
 
 
+def test_a_restart_parses_each_delivery_once_and_a_needless_one_none(spark, workflow, packed_sizes):
+    for size in (5, 4):
+        workflow.receive_as(frame(spark, "prod_data", SHIFTED[:size]), f"{size} rows")
+    assert Stage.PROMOTED in workflow.stages(workflow.batches()[0])
+    for _ in range(2):
+        MonthlyWorkflow(spark, workflow.location).run()
+        assert sorted(packed_sizes) == [4, 5, 20]
+    assert outcomes(workflow) == ["retrained", "retrained"]
+
+
 def test_a_batch_is_received_once_and_only_with_all_columns(spark, workflow):
     rows = frame(spark, "prod_data", STEADY)
     with pytest.raises(MissingColumnsError, match="partner, churn"):
