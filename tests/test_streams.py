@@ -204,3 +204,11 @@ def test_the_first_model_and_its_successor_share_the_packed_training_set(spark,
     predictions = score_and_retrain(str(tmp_path / "landing"), workflow)
     assert sorted(row["count"] for row in predictions.groupBy("model_run_id").count().collect()) == [1, 5]
     assert sorted(packed_sizes) == [1, 5, 20]
+
+
+def test_arriving_batches_are_trained_on_without_caching_them(spark, tmp_path, packed_sizes):
+    workflow = MonthlyWorkflow(spark, str(tmp_path / "state"))
+    workflow.start_from(frame(spark, "train_data", TRAINING))
+    write_file(tmp_path / "landing" / "0.parquet", "prod_data", STEADY + SHIFTED)
+    consume_arriving_batches(str(tmp_path / "landing"), workflow)
+    assert Classifier.load(spark, workflow.model_in_service()).preparation.n_rows == sum(packed_sizes) == 45
