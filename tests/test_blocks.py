@@ -2,6 +2,7 @@
 
 from dataclasses import astuple, replace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
@@ -69,6 +70,25 @@ def test_packed_rows_with_a_single_label_give_a_constant_model(spark):
     assert_trains_like_mllib(frame(spark, "train_data", [customer(monthlycharges=0.1, churn="Yes")] * 3))
 
 
+def test_packed_categories_may_hold_any_characters(spark):
+    spec = replace(CHURN, schema=CHURN.schema_of(["gender", "contract", "churn"]), numeric=(), flags=(), nonzero=())
+    # These damaged categories are made up for the test.
+    texts = [None, "", "a", "b", "c", "\x1f", "\x1fa", "\x1fb", "\x1fc", "\x1f\x1fb", "é\x1f", "\0"]
+    pairs = [(first, second) for no, first in enumerate(texts) for second in texts[no:]]
+    records = [customer(gender=a, contract=b, churn="No" if no % 3 else "Yes") for no, (a, b) in enumerate(pairs)]
+    assert_trains_like_mllib(frame(spark, "train_data", records), spec)
+
+
+def test_no_packed_row_is_read_before_the_first_step(spark, awkward_dir, monkeypatch):
+    blocks, read = Blocks.pack(load_table(spark, awkward_dir, "train_data"), CHURN), Blocks.read
+    expected = BlockStatistics(blocks, [[0]]).preparation(0)
+    monkeypatch.setattr(Blocks, "read", lambda self: read(self).drop("codes", "numbers"))
+    preparation = BlockStatistics(blocks, [[0]]).preparation(0)
+    model = Classifier.fit_packed(preparation, Examples(blocks, [preparation]), max_iter=0)
+    assert preparation.fills == approx(expected.fills)
+    assert model.intercept == approx(np.log(expected.n_positive / (expected.n_rows - expected.n_positive)))
+
+
 def test_a_tracked_training_reads_its_rows_once(spark, small_dir, tmp_path):
     training, n_read = load_table(spark, small_dir, "train_data"), spark.sparkContext.accumulator(0)
 
