@@ -15,6 +15,7 @@ from modelkeel.jobs.tracker import Tracker
 from modelkeel.jobs.training import train_from_files, unlabelled_rows
 from modelkeel.operators.model import QUICK_FIT, Classifier
 from modelkeel.operators.prepare import is_trainable
+from modelkeel.operators.psi import psi_scores
 from modelkeel.operators.tracking import execution_outcomes
 from modelkeel.plans import streams, uploads, uploads_sql, workflows
 from modelkeel.sources.formats import PARQUET
@@ -118,6 +119,21 @@ def test_a_restart_parses_each_delivery_once_and_a_needless_one_none(spark, work
     assert outcomes(workflow) == ["retrained", "retrained"]
 
 
+def test_moved_bucket_edges_make_no_delivery_be_parsed_again(spark, workflow):
+    wider = [made_up.record(number, 2, tenure=40 + number) for number in range(5)]
+    for name, records in {"wider": wider, "steady": STEADY}.items():
+        workflow.receive_as(frame(spark, "prod_data", records), name)
+    first, second = workflow.batches()
+    workflow.consume(first)
+    assert workflow.led_to_promotion(first)
+    expected = psi_scores(workflow.training.read(), frame(spark, "prod_data", STEADY), ["tenure"])
+
+    restarted = MonthlyWorkflow(spark, workflow.location)
+    with mock.patch.object(restarted.inbox, "read_parts", side_effect=AssertionError("raw rows were read again")):
+        restarted.consume(second)
+    assert restarted.steps.read().where("batch = 'steady'").first().psi_tenure == approx(expected["tenure"])
+
+
 def test_a_batch_is_received_once_and_only_with_all_columns(spark, workflow):
     rows = frame(spark, "prod_data", STEADY)
     with pytest.raises(MissingColumnsError, match="partner, churn"):
