@@ -10,6 +10,7 @@ from modelkeel.operators.joins import Lookup, as_of_join, join_on, salted_join
 from modelkeel.operators.ordering import numbered_rows, without_copies
 from modelkeel.operators.skew import PIECES, RANGE, HotKeys, split_hot_groups
 from modelkeel.plans import drift, evaluation, preparation, tracking, uploads
+from modelkeel.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
 
 N_ROWS = 6000
@@ -92,6 +93,25 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, as_if_huge, plan_of, n
     assert ("BroadcastExchange" in plan_of(joined), joined.count()) == (is_broadcast, n_rows)
 
 
+def test_a_task_writes_its_batches_without_gathering_its_rows_to_sort_them(spark, tmp_path, settings):
+    # With a file for each row, the times of the files tell in which order the rows were written.
+    settings({"spark.sql.files.maxRecordsPerFile": "1"})
+    rows = spark.range(40, numPartitions=1).selectExpr("id", "if(id < 20, 'z', 'a') AS batch")
+    VersionedTable(spark, str(tmp_path), rows.schema).stage_batches(rows, "batch")
+    begun = {name: min(file.stat().st_mtime_ns for file in tmp_path.rglob(f"*={name}/*.parquet")) for name in "az"}
+    assert begun["z"] < begun["a"]
+
+
+@pytest.mark.parametrize("n_batches", [3, 40])
+def test_any_number_of_mixed_batches_is_staged_and_no_setting_left_behind(spark, tmp_path, n_batches):
+    rows = spark.range(200, numPartitions=1).selectExpr("id", f"string(id % {n_batches}) AS batch")
+    table, before = VersionedTable(spark, str(tmp_path), rows.schema), spark.conf.getAll
+    parts = table.stage_batches(rows, "batch")
+    assert (len(parts), spark.conf.getAll) == (n_batches, before)
+    folder = F.regexp_extract("_metadata.file_path", r"=(\d+)/", 1)
+    assert_same_rows(table.read_parts(parts).select("id", folder), rows)
+
+
 def test_scoring_all_batches_is_one_narrow_scan_that_shuffles_only_tallies(spark, small_dir, plan_of):
     plan = plan_of(drift.psi_by_month(spark, small_dir))
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [
